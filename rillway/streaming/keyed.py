@@ -1,0 +1,93 @@
+"""A user's own code per key, with state and named timers, fed in event-time order.
+
+A key's rows pass through one task, so this is for keys of modest size. The operators in ``gathering`` and ``panes``
+cover the common cases without that limit.
+"""
+
+import math
+import pickle
+from abc import ABC, abstractmethod
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from datetime import timedelta
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from rillway.functions.times import EPOCH, MILLISECOND, interval_text, micros
+from rillway.streaming.feeds import END_OF_STREAM, HEARTBEAT, is_heartbeat
+
+
+@dataclass
+class KeyContext:
+    """One key's view of the job. All times are epoch microseconds.
+
+    ``state`` holds any plain Python values: single ones, lists, sets and maps. ``timers`` maps names to times;
+    assigning sets or resets a timer and deleting clears it. A key with neither state nor timers is forgotten.
+    """
+
+    key: tuple
+    state: dict
+    timers: dict[str, int]
+    now: int = 0
+
+
+class KeyedProcessor(ABC):
+    """Both callbacks give rows with the columns in ``output``."""
+
+    output: str
+
+    @abstractmethod
+    def on_rows(self, rows: list[dict], context: KeyContext) -> Iterable[tuple]:
+        """Called with all of a key's rows of one instant, after the timers up to and including that instant."""
+
+    def on_timer(self, name: str, context: KeyContext) -> Iterable[tuple]:
+        return ()
+
+
+def process_in_time_order(
+    stream: DataFrame, keys: Sequence[str], time: str, max_disorder: timedelta, processor: KeyedProcessor
+) -> DataFrame:
+    """Hold each row until the stream is ``max_disorder`` past its ``time``, then hand it to ``processor``.
+
+    Rows that come later than that are dropped by Spark and show in its progress reports.
+    """
+    end = micros(END_OF_STREAM - EPOCH - max_disorder - MILLISECOND)
+
+    def timers_through(limit: float, context: KeyContext) -> Iterator[tuple]:
+        while context.timers and (due := min((at, name) for name, at in context.timers.items()))[0] <= limit:
+            context.now = context.timers.pop(due[1])
+            yield from processor.on_timer(due[1], context)
+
+    def update(key: tuple, frames: Iterator[pd.DataFrame], stored: GroupState) -> Iterator[pd.DataFrame]:
+        state, timers, held = pickle.loads(stored.get[0]) if stored.exists else ({}, {}, {})
+        for frame in frames:
+            for values in frame.to_numpy(dtype=object).tolist():
+                row = dict(zip(frame.columns, values, strict=True))
+                if not row.pop(HEARTBEAT):
+                    held.setdefault(row.pop("_instant"), []).append(row)
+        watermark = stored.getCurrentWatermarkMs() * 1000
+        complete = math.inf if watermark >= end else watermark
+        context, output = KeyContext(key, state, timers), []
+        for instant in sorted(instant for instant in held if instant <= complete):
+            output += timers_through(instant, context)
+            context.now = instant
+            output += processor.on_rows(held.pop(instant), context)
+        output += timers_through(complete, context)
+
+        if state or timers or held:
+            stored.update((pickle.dumps((state, timers, held)),))
+            if timers or held:
+                stored.setTimeoutTimestamp(min([*timers.values(), *held]) // 1000)
+        elif stored.exists:
+            stored.remove()
+        if output:
+            yield pd.DataFrame(output, dtype=object)
+
+    prepared = stream.withColumns({HEARTBEAT: is_heartbeat(stream), "_instant": F.unix_micros(time)})
+    watermarked = prepared.withWatermark(time, interval_text(max_disorder + MILLISECOND))
+    return watermarked.groupBy(*keys).applyInPandasWithState(
+        update, processor.output, "state binary", "append", GroupStateTimeout.EventTimeTimeout
+    )
