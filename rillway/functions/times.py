@@ -5,7 +5,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rillway.functions.columns import ColumnOrName
+from rillway.functions.columns import ColumnOrName, as_column
 
 MICROSECOND = timedelta(microseconds=1)
 MILLISECOND = timedelta(milliseconds=1)
@@ -50,11 +50,5 @@ def utc_midnight(day: ColumnOrName) -> Column:
 
 def utc_instant(wall_clock: ColumnOrName) -> Column:
     """Read a timestamp without time zone as UTC, which makes it usable as event time."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01'"), wall_clock))
-
-
-def rfc3339(time: ColumnOrName) -> Column:
-    """Text such as ``2024-03-04T08:00:15.000000Z``."""
-    wall_clock = F.timestamp_add("MICROSECOND", F.unix_micros(time), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
-    as_csv = F.to_csv(F.struct(wall_clock), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"})
-    return F.nullif(as_csv, F.lit(""))
+    since_epoch = as_column(wall_clock) - F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    return F.timestamp_seconds(since_epoch.cast("decimal(18,6)"))

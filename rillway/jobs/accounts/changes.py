@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rillway.operators.schemas import camel_case, flatten, rename_fields
 from rillway.streaming.feeds import Stream
 from rillway.streaming.flows import Flow, Merged
 
@@ -27,3 +28,9 @@ def apply_changes(table: DataFrame, changes: Stream, key: str = "id", changed_ke
         return alive.select(key, "newest.after_row.*", F.col("newest.change_seq").alias("last_seq"))
 
     return merged.shown_as(present)
+
+
+def flat_change_log(changes: DataFrame) -> DataFrame:
+    """The changes without nesting or card numbers and with camel-case names, for tools that expect that."""
+    visible = {row: F.col(row).dropFields("credit_card") for row in ("before_row", "after_row")}
+    return rename_fields(flatten(changes.withColumns(visible).drop("metadata", "arrival_time")), camel_case)

@@ -57,3 +57,17 @@ def tokenized_persons(spark: SparkSession, data_dir: str, secret: Secret = EXAMP
     written = protection.tokenize_table(persons, fields, secret, work_folder(spark, "protected"))
     restored = protection.restore_table(written, fields, secret)
     return restored.toDF("id", "state", "email_token", "card_token", "restored_email", "restored_card")
+
+
+def flat_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.flat_change_log(load_table(spark, data_dir, "person_changes"))
+
+
+FLAT_CHANGE_LOG_SQL = """
+SELECT change_seq AS changeSeq, person_id AS personId,
+       before_row.name AS beforeRowName, before_row.email_address AS beforeRowEmailAddress,
+       before_row.city AS beforeRowCity, before_row.state AS beforeRowState,
+       after_row.name AS afterRowName, after_row.email_address AS afterRowEmailAddress,
+       after_row.city AS afterRowCity, after_row.state AS afterRowState, change_time AS changeTime
+FROM person_changes
+"""

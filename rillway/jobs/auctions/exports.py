@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from rillway.functions.text import to_text
 from rillway.operators.frames import stack
 from rillway.operators.matrices import multiply_by_power
+from rillway.sources.files import write_sharded
 from rillway.sources.formats import FORMATS, export_rows, import_rows
 from rillway.sources.text import read_lines, write_lines
 
@@ -20,6 +21,11 @@ def export_catalogue(auctions: DataFrame, output: str, formats: Sequence[str] =
     return stack(copies, "file_format")
 
 
+def export_shards(auctions: DataFrame, output: str, shards: int = 16) -> DataFrame:
+    """Write the auctions as JSON lines into a fixed number of shards by id, and list the files with their sizes."""
+    return write_sharded(auctions, output, shards, "id", "json")
+
+
 def export_matrix_power(matrix: DataFrame, vector: DataFrame, output: str, exponent: int = 10) -> DataFrame:
     """Multiply a vector by a power of a sparse matrix, and write the product as ``index: entry`` lines."""
     write_lines(multiply_by_power(matrix, vector, exponent), to_text("row_id", "entry", delimiter=": "), output)

@@ -1,10 +1,12 @@
 """The auction jobs on a folder with the tables ``persons``, ``auctions``, ``bids`` and ``person_changes``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rillway.jobs.auctions import archive, bids, enrichment, exports, leads, panes, sales, sellers, statistics
+from rillway.jobs.auctions import activity, archive, bids, enrichment, exports, leads, panes, sales, sellers, statistics
 from rillway.plans.lineage import work_folder
 from rillway.sources.tables import load_table, table_path, write_table
+from rillway.sources.text import read_lines
 from rillway.streaming.feeds import replay, replay_table, stream_table
 from rillway.streaming.output import work_output
 
@@ -324,3 +326,107 @@ EXPORTED_CATALOGUE_SQL = """
 SELECT unnest(['csv', 'json', 'xml', 'avro', 'parquet']) AS file_format, id, item_name, description, reserve, date_time
 FROM auctions
 """
+
+
+def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of records in each file that the export lists."""
+    folder = work_folder(spark, "shards")
+    manifest = exports.export_shards(load_table(spark, data_dir, "auctions"), folder)
+    written = read_lines(spark, f"{folder}/shard=*/*.json", "\n", allow_empty=True)
+    per_file = written.groupBy(F.substring_index("_metadata.file_path", "/", -2).alias("file")).count()
+    listed = manifest.select("shard", F.substring_index("path", "/", -2).alias("file"))
+    return listed.join(per_file, "file").selectExpr("shard", "count AS records")
+
+
+SHARD_MANIFEST_SQL = "SELECT (id & 15)::INT AS shard, count(*) AS records FROM auctions GROUP BY ALL"
+
+
+def runner_up_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return statistics.runner_up_prices(load_table(spark, data_dir, "bids"))
+
+
+RUNNER_UP_PRICES_SQL = """
+SELECT (date_time AT TIME ZONE 'UTC')::DATE AS day, max(DISTINCT price, 2)[2] AS second_price FROM bids GROUP BY ALL
+"""
+
+
+def bid_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.bid_ranks(load_table(spark, data_dir, "bids"))
+
+
+BID_RANKS_SQL = """
+SELECT auction, bidder, price, date_time, rank() OVER (PARTITION BY auction ORDER BY price DESC) AS price_rank FROM bids
+"""
+
+
+def bidder_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.bidder_exposure(load_table(spark, data_dir, "bids"))
+
+
+BIDDER_EXPOSURE_SQL = """
+SELECT auction, bidder, price, date_time, (sum(price) OVER so_far)::BIGINT AS offered
+FROM bids
+WINDOW so_far AS (PARTITION BY bidder ORDER BY date_time, auction, price ROWS UNBOUNDED PRECEDING)
+"""
+
+
+def bids_while_open(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.bids_while_open(*[load_table(spark, data_dir, name) for name in ("auctions", "bids")])
+
+
+BIDS_WHILE_OPEN_SQL = """
+SELECT auction, count(*) AS bid_count, min(price) AS lowest, max(price) AS highest
+FROM bids b JOIN auctions a ON id = auction AND b.date_time >= a.date_time AND b.date_time < expires
+GROUP BY ALL
+"""
+
+
+def share_of_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.share_of_market(load_table(spark, data_dir, "bids"))
+
+
+SHARE_OF_MARKET_SQL = """
+SELECT *, (sum(bid_count) OVER (PARTITION BY time_bucket(INTERVAL 1 HOUR, window_start)))::BIGINT AS market_bids
+FROM (
+    SELECT auction, time_bucket(INTERVAL 10 MINUTE, date_time) AS window_start, count(*) AS bid_count
+    FROM bids
+    GROUP BY ALL
+)
+"""
+
+
+def reminder_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.reminder_times(load_table(spark, data_dir, "auctions"))
+
+
+REMINDER_TIMES_SQL = """
+SELECT id AS auction_id, unnest(generate_series(date_time, expires, INTERVAL 30 MINUTE)) AS remind_at FROM auctions
+"""
+
+
+def final_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.final_turnover(replay_table(spark, data_dir, "bids", "auction", "price", "date_time")).drain(spark)
+
+
+_PROMPT_BIDS_SQL = "SELECT * FROM bids WHERE abs(epoch_us(arrival_time) - epoch_us(date_time)) <= 600000000"
+
+FINAL_TURNOVER_SQL = f"""
+SELECT auction, window_start, window_start + INTERVAL 10 MINUTE AS window_end, count(*) AS bid_count,
+       sum(price)::BIGINT AS price_sum
+FROM (
+    SELECT *, time_bucket(INTERVAL 5 MINUTE, date_time) - to_minutes(unnest([0, 5])) AS window_start
+    FROM ({_PROMPT_BIDS_SQL})
+)
+GROUP BY ALL
+"""
+
+
+def final_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.final_sessions(replay_table(spark, data_dir, "bids", "bidder", "date_time")).drain(spark)
+
+
+FINAL_SESSIONS_SQL = f"""
+WITH prompt AS ({_PROMPT_BIDS_SQL})
+SELECT bidder, session_start AS window_start, session_end AS window_end, bid_count
+FROM (WITH bids AS (FROM prompt) {BIDDER_SESSIONS_SQL})
+"""

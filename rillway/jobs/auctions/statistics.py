@@ -11,11 +11,12 @@ from pyspark.sql.types import DoubleType, LongType
 
 from rillway.functions.numbers import divide_down, wide
 from rillway.functions.times import HOUR, MINUTE, utc_date
-from rillway.operators.combiners import Combiner, combine_per_key
+from rillway.operators.combiners import Combiner, combine_per_key, register_combiner
 from rillway.operators.joins import side_value, skew_join
 from rillway.operators.ordered import Total, over_last_rows, over_last_span
 from rillway.operators.patterns import Step, match_pattern, previous
 from rillway.operators.sketches import approx_distinct, approx_quantiles, distinct_sketch, merged_distinct
+from rillway.operators.sql import run_sql
 from rillway.operators.windows import fixed
 from rillway.plans.lineage import materialize
 from rillway.plans.skew import may_be_skewed
@@ -160,5 +161,19 @@ def price_profile(bids: DataFrame) -> DataFrame:
     )
 
 
+def runner_up_prices(bids: DataFrame) -> DataFrame:
+    """Each day's second-highest price, by a combiner that SQL calls on each input partition and then merges."""
+    register_combiner(bids.sparkSession, "second_highest", SecondHighest())
+    parts = bids.select("price", utc_date("date_time").alias("day"), F.spark_partition_id().alias("part"))
+    return run_sql(
+        """
+        SELECT day, second_highest_final(partial) AS second_price
+        FROM (SELECT day, second_highest_partial(price) AS partial FROM bids GROUP BY day, part)
+        GROUP BY day
+        """,
+        {"bids": parts},
+    )
+
+
 def _with_category(bids: DataFrame, auctions: DataFrame) -> DataFrame:
     return skew_join(bids, auctions.selectExpr("id AS auction", "category"), ["auction"])

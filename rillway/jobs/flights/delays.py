@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillway.functions.numbers import is_finite
+from rillway.operators.ranking import largest_with_ties
 from rillway.plans.skew import join_on_equal
 from rillway.sources.files import folder_name
 from rillway.sources.formats import export_rows, import_rows
@@ -53,6 +54,12 @@ def delays_at_top_airports(flights: DataFrame, output: str, start: date, end: da
     return import_rows(flights.sparkSession, output, "csv", delays.schema)
 
 
+def busiest_routes(flights: DataFrame, count: int = 100) -> DataFrame:
+    """The ``count`` routes with the most flights, and all that tie with the last of them."""
+    routes = flights.groupBy("departure_airport", "arrival_airport").agg(F.count("*").alias("flights"))
+    return largest_with_ties(routes, "flights", count)
+
+
 def ingest_flights(spark: SparkSession, inbox: str, out: Output) -> LiveResult:
     """Read JSON line files as they appear in ``inbox``, and write each report to the folder of its airline."""
     destination = folder_name(F.expr("coalesce(nullif(airline, ''), 'unknown')"))

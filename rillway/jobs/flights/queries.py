@@ -5,15 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillway.jobs.flights.delays import delays_at_top_airports
+from rillway.jobs.flights import delays
 from rillway.operators.bags import bag_diff
 from rillway.plans.lineage import work_folder
 from rillway.sources.tables import load_table
 
 
 def holiday_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    flights = load_table(spark, data_dir, "flights")
-    return delays_at_top_airports(flights, work_folder(spark, "delays"), date(2012, 12, 22), date(2012, 12, 26))
+    flights, output = load_table(spark, data_dir, "flights"), work_folder(spark, "delays")
+    return delays.delays_at_top_airports(flights, output, date(2012, 12, 22), date(2012, 12, 26))
 
 
 HOLIDAY_DELAYS_SQL = """
@@ -55,3 +55,15 @@ FROM (
     GROUP BY ALL
 )
 """
+
+
+def busiest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delays.busiest_routes(load_table(spark, data_dir, "flights"))
+
+
+BUSIEST_ROUTES_SQL = """
+SELECT departure_airport, arrival_airport, count(*) AS flights
+FROM flights
+GROUP BY departure_airport, arrival_airport
+QUALIFY rank() OVER (ORDER BY count(*) DESC) <= 100
+"""

@@ -41,10 +41,14 @@ def team_leaderboard(log: Stream, size: timedelta = HOUR, lateness: timedelta =
 
 
 def team_score_panes(
-    log: Arrivals, out: Output, size: timedelta = HOUR, every: timedelta = 10 * MINUTE, lateness: timedelta = 2 * HOUR
+    log: Arrivals, out: Output, size: timedelta = HOUR, slot: timedelta = 10 * MINUTE, lateness: timedelta = 2 * HOUR
 ) -> LiveResult:
     """Append each team's early, on-time and late results per window, as increments and as running totals."""
-    firing = Firing(fixed(size), Repeat(AfterCount(1)), lateness, tick=every)
+    return fire_team_scores(log, out, Firing(fixed(size), Repeat(AfterCount(1)), lateness, tick=slot))
+
+
+def fire_team_scores(log: Arrivals, out: Output, firing: Firing) -> LiveResult:
+    """Append the panes of team scores under any windows and trigger."""
     panes = fire_panes(parse_scores(log), ["team"], "event_time", firing, score=Total("sum", "score"))
     columns = ["window_start", "team", "pane_index", "fire_time", "timing", "pane_score", "total_score"]
     return append_to_files(panes.select(*columns), out)

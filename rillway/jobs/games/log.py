@@ -1,8 +1,12 @@
 """The game's log lines: ``user,team,score,epoch milliseconds,readable time``."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
+from rillway.operators.routing import try_map
 from rillway.streaming.feeds import is_heartbeat
 
 SCORE_LINE = r"^([^,]+),([^,]+),(-?[0-9]{1,9}),([0-9]{13}),"
@@ -25,3 +29,12 @@ def parse_scores(log: DataFrame) -> DataFrame:
             "timestamp_millis(try_cast(get(fields, 3) AS bigint)) AS event_time",
         )
     )
+
+
+def read_client_clocks(log: DataFrame) -> DataFrame:
+    """Each message's readable local time as Python reads ISO times, or else the exception that this raised."""
+
+    def local_time(line: str) -> datetime:
+        return datetime.fromisoformat(line.split(",")[4]).replace(tzinfo=None)
+
+    return try_map(log.select("message_id", "line"), "line", local_time, TimestampNTZType(), "local_time")

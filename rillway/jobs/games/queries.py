@@ -4,14 +4,16 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rillway.functions.times import DAY, MINUTE
-from rillway.jobs.games import leaderboards, scores, sessions, spam
-from rillway.jobs.games.log import SCORE_LINE
+from rillway.functions.times import DAY, HOUR, MINUTE
+from rillway.jobs.games import leaderboards, log, scores, sessions, spam
+from rillway.operators.windows import fixed
 from rillway.sources.catalog import work_table
 from rillway.sources.tables import load_table
 from rillway.streaming.feeds import ARRIVAL, replay_table, stream_table
 from rillway.streaming.gathering import deduplicate
 from rillway.streaming.output import work_output
+from rillway.streaming.panes import Firing
+from rillway.streaming.triggers import AfterCount, AfterDelay, Never, Repeat, at_window_end
 
 GAME_DAY = datetime(2024, 3, 4, tzinfo=UTC)
 
@@ -19,13 +21,13 @@ SCORE_EVENTS_SQL = f"""
 SELECT fields[1] AS user_name, fields[2] AS team, try_cast(fields[3] AS BIGINT) AS score,
        epoch_ms(try_cast(fields[4] AS BIGINT)) AT TIME ZONE 'UTC' AS event_time,
        time_bucket(INTERVAL 1 HOUR, event_time) AS window_start, gap_seconds, arrival_time
-FROM (SELECT *, string_split(line, ',') AS fields FROM game_log WHERE regexp_matches(line, '{SCORE_LINE}'))
+FROM (SELECT *, string_split(line, ',') AS fields FROM game_log WHERE regexp_matches(line, '{log.SCORE_LINE}'))
 """
 
 
 def hourly_team_scores(spark: SparkSession, data_dir: str, day: datetime = GAME_DAY) -> DataFrame:
-    log = load_table(spark, data_dir, "game_log")
-    return scores.total_team_scores(log, work_table(spark, "team_scores"), day, day + DAY).rows
+    lines = load_table(spark, data_dir, "game_log")
+    return scores.total_team_scores(lines, work_table(spark, "team_scores"), day, day + DAY).rows
 
 
 HOURLY_TEAM_SCORES_SQL = f"""
@@ -62,10 +64,9 @@ def team_score_panes(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaderboards.team_score_panes(replay_table(spark, data_dir, "game_log", "line"), work_output(spark)).wait()
 
 
-TEAM_SCORE_PANES_SQL = f"""
+_PANES_BY_FIRE_TIME_SQL = f"""
 WITH panes AS (
-    SELECT window_start, team, time_bucket(INTERVAL 10 MINUTE, arrival_time) + INTERVAL 10 MINUTE AS fire_time,
-           sum(score)::BIGINT AS pane_score
+    SELECT window_start, team, $fire_time AS fire_time, sum(score)::BIGINT AS pane_score
     FROM ({SCORE_EVENTS_SQL})
     WHERE arrival_time < window_start + INTERVAL 3 HOUR
     GROUP BY ALL
@@ -78,6 +79,45 @@ FROM panes
 WINDOW in_order AS (PARTITION BY window_start, team ORDER BY fire_time)
 """
 
+TEAM_SCORE_PANES_SQL = _PANES_BY_FIRE_TIME_SQL.replace(
+    "$fire_time", "time_bucket(INTERVAL 10 MINUTE, arrival_time) + INTERVAL 10 MINUTE"
+)
+
+
+def _team_panes(spark: SparkSession, data_dir: str, firing: Firing) -> DataFrame:
+    arrivals = replay_table(spark, data_dir, "game_log", "line")
+    return leaderboards.fire_team_scores(arrivals, work_output(spark), firing).wait()
+
+
+def on_time_and_late_panes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One pane at the end of each hour, and one for every minute that brings late events."""
+    return _team_panes(spark, data_dir, Firing(fixed(HOUR), lateness=2 * HOUR, tick=MINUTE))
+
+
+ON_TIME_AND_LATE_PANES_SQL = _PANES_BY_FIRE_TIME_SQL.replace(
+    "$fire_time",
+    "greatest(time_bucket(INTERVAL 1 MINUTE, arrival_time) + INTERVAL 1 MINUTE, window_start + INTERVAL 1 HOUR)",
+)
+
+
+def panes_at_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A single pane per hour, once no late event can be accepted any more."""
+    return _team_panes(spark, data_dir, Firing(fixed(HOUR), Never(), lateness=2 * HOUR, tick=10 * MINUTE))
+
+
+PANES_AT_EXPIRY_SQL = _PANES_BY_FIRE_TIME_SQL.replace("$fire_time", "window_start + INTERVAL 3 HOUR")
+
+
+def delayed_early_and_late_panes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Early panes five minutes after their first event, one at the end of the hour, and late ones after ten."""
+    trigger = at_window_end(early=AfterDelay(5 * MINUTE), late=AfterDelay(10 * MINUTE))
+    return _team_panes(spark, data_dir, Firing(fixed(HOUR), trigger, lateness=2 * HOUR, tick=MINUTE))
+
+
+def all_time_panes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A team's all-time score after every 25 events or more, and when the stream ends."""
+    return _team_panes(spark, data_dir, Firing(None, Repeat(AfterCount(25)), tick=MINUTE)).drop("window_start")
+
 
 def spam_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return spam.spam_users(load_table(spark, data_dir, "game_log"))
@@ -142,8 +182,8 @@ WITH spans AS (
 
 
 def deduplicated_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    log = replay_table(spark, data_dir, "game_log", "message_id", "line")
-    return deduplicate(log, ["message_id"], 10 * MINUTE).drain(spark).select("message_id", ARRIVAL, "line")
+    lines = replay_table(spark, data_dir, "game_log", "message_id", "line")
+    return deduplicate(lines, ["message_id"], 10 * MINUTE).drain(spark).select("message_id", ARRIVAL, "line")
 
 
 DEDUPLICATED_MESSAGES_SQL = """
@@ -156,3 +196,7 @@ WITH RECURSIVE kept AS (
 )
 SELECT DISTINCT message_id, arrival_time, line FROM kept JOIN game_log USING (message_id, arrival_time)
 """
+
+
+def client_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return log.read_client_clocks(load_table(spark, data_dir, "game_log"))

@@ -151,3 +151,107 @@ FROM (
     GROUP BY ALL
 )
 """
+
+
+def loyal_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _report(spark, data_dir, "loyal_customers", "orders")
+
+
+LOYAL_CUSTOMERS_SQL = """
+SELECT o_custkey FROM orders WHERE o_custkey IS NOT NULL
+GROUP BY ALL HAVING bool_or(year(o_orderdate) = 1999) AND bool_or(year(o_orderdate) = 2000)
+"""
+
+
+def lapsed_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _report(spark, data_dir, "lapsed_products")
+
+
+LAPSED_PRODUCTS_SQL = """
+SELECT l_partkey FROM lineitem WHERE l_partkey IS NOT NULL
+GROUP BY ALL HAVING bool_or(year(l_shipdate) = 2000) AND NOT bool_or(year(l_shipdate) = 2001)
+"""
+
+
+def overdrawn_partners(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _report(spark, data_dir, "overdrawn_partners", "customer", "supplier")
+
+
+OVERDRAWN_PARTNERS_SQL = """
+SELECT DISTINCT nation, name
+FROM (
+    SELECT c_nationkey AS nation, c_name AS name, c_acctbal AS balance FROM customer
+    UNION ALL SELECT s_nationkey, s_name, s_acctbal FROM supplier
+)
+WHERE balance < 0
+"""
+
+
+def year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _report(spark, data_dir, "year_over_year", "orders")
+
+
+YEAR_OVER_YEAR_SQL = """
+SELECT o_custkey, nullif(count(*) FILTER (year(o_orderdate) = 1999), 0) AS orders_before,
+       nullif(count(*) FILTER (year(o_orderdate) = 2000), 0) AS orders_now
+FROM orders
+WHERE o_custkey IS NOT NULL AND year(o_orderdate) IN (1999, 2000)
+GROUP BY ALL
+"""
+
+
+def urgent_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _report(spark, data_dir, "urgent_buyers", "orders", "customer")
+
+
+URGENT_BUYERS_SQL = """
+SELECT c_mktsegment, count(DISTINCT c_custkey) AS customers
+FROM customer JOIN orders ON o_custkey = c_custkey
+WHERE ends_with(o_orderpriority, 'URGENT') AND year(o_orderdate) = 2000
+GROUP BY ALL
+"""
+
+
+def unshipped_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _report(spark, data_dir, "unshipped_orders", "orders")
+
+
+UNSHIPPED_ORDERS_SQL = """
+SELECT o_orderkey, o_custkey, o_orderstatus FROM orders ANTI JOIN lineitem ON l_orderkey = o_orderkey
+"""
+
+
+def shipping_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _report(spark, data_dir, "shipping_delays", "orders")
+
+
+SHIPPING_DELAYS_SQL = """
+SELECT o_orderpriority, count(*) FILTER (days <= 30) AS within_30_days,
+       count(*) FILTER (days BETWEEN 31 AND 120) AS within_120_days, count(*) FILTER (days > 120) AS later
+FROM (SELECT *, l_shipdate::DATE - o_orderdate::DATE AS days FROM lineitem JOIN orders ON o_orderkey = l_orderkey)
+WHERE l_shipdate > o_orderdate
+GROUP BY ALL
+"""
+
+
+def bulk_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _report(spark, data_dir, "bulk_lines", "part")
+
+
+BULK_LINES_SQL = """
+SELECT p_brand, count(*) AS lines, sum(try_cast(round(l_extendedprice * 100) AS BIGINT))::BIGINT AS revenue_cents
+FROM (FROM lineitem QUALIFY l_quantity > 1.5 * avg(l_quantity) OVER (PARTITION BY l_partkey))
+JOIN part ON p_partkey = l_partkey
+GROUP BY ALL
+"""
+
+
+def varied_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _report(spark, data_dir, "varied_baskets")
+
+
+VARIED_BASKETS_SQL = """
+SELECT *
+FROM (SELECT l_orderkey, list_unique(list(l_partkey))::BIGINT AS products, count(*) AS lines FROM lineitem GROUP BY 1)
+WHERE products >= 8
+"""

@@ -26,6 +26,15 @@ REPORTS: dict[str, dict[str, Any]] = {
     "quarter_deviation": {},
     "channel_overlap": {},
     "regional_share": {"year": 2000},
+    "loyal_customers": {"year": 2000},
+    "lapsed_products": {"year": 2001},
+    "overdrawn_partners": {},
+    "year_over_year": {"year": 2000},
+    "urgent_buyers": {"year": 2000},
+    "unshipped_orders": {},
+    "shipping_delays": {},
+    "bulk_lines": {},
+    "varied_baskets": {"products": 8},
 }
 SCHEMAS = {
     "lineitem": (

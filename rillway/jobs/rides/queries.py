@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rillway.jobs.rides import decoding, monitoring
+from rillway.jobs.rides import decoding, monitoring, tracking
 from rillway.plans.lineage import work_folder
 from rillway.sources.catalog import work_table
 from rillway.sources.messages import MESSAGE_ID
@@ -134,3 +134,39 @@ FROM (
 )
 GROUP BY ALL
 """
+
+
+def last_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tracking.last_positions(load_table(spark, data_dir, "ride_messages"))
+
+
+LAST_POSITIONS_SQL = f"""
+SELECT ride_id, record_time, latitude, longitude
+FROM ({DECODED_MESSAGES_SQL})
+WHERE ride_id IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY ride_id ORDER BY record_time DESC, latitude DESC, longitude DESC) = 1
+"""
+
+
+def ride_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+    messages = load_table(spark, data_dir, "ride_messages").select(*MESSAGE_ID, "payload", "record_time")
+    return tracking.ride_legs(replay(messages, "record_time"), work_output(spark)).wait()
+
+
+RIDE_LEGS_SQL = f"""
+WITH instants AS (
+    SELECT ride_id, record_time, count(*) AS messages, list(ride_status) AS statuses,
+           CASE WHEN bool_or(ride_status = 'dropoff') THEN 'dropoff'
+                WHEN (lead(record_time) OVER ride < record_time + INTERVAL 5 MINUTE) IS NOT TRUE THEN 'silence'
+           END AS outcome
+    FROM ({DECODED_MESSAGES_SQL})
+    WHERE ride_id IS NOT NULL AND ride_status IS NOT NULL
+    GROUP BY ride_id, record_time
+    WINDOW ride AS (PARTITION BY ride_id ORDER BY record_time)
+)
+SELECT ride_id, min(record_time) AS started, max(record_time) + to_minutes(if(max(outcome) = 'silence', 5, 0)) AS ended,
+       sum(messages)::BIGINT AS messages,
+       array_to_string(list_sort(list_distinct(flatten(list(statuses)))), ',') AS statuses, max(outcome) AS outcome
+FROM (SELECT *, count(outcome) OVER (PARTITION BY ride_id ORDER BY record_time DESC) AS leg FROM instants)
+GROUP BY ride_id, leg
+"""

@@ -115,3 +115,29 @@ FROM (
 )
 GROUP BY ALL
 """
+
+
+def net_passenger_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    return zones.net_passenger_flow(load_table(spark, data_dir, "taxi_trips"))
+
+
+NET_PASSENGER_FLOW_SQL = """
+SELECT zone_id, sum(up)::BIGINT AS picked_up, sum(down)::BIGINT AS dropped_off, dropped_off - picked_up AS net_flow
+FROM (
+    SELECT pu_location_id AS zone_id, passenger_count AS up, NULL AS down FROM taxi_trips
+    UNION ALL SELECT do_location_id, NULL, passenger_count FROM taxi_trips
+)
+GROUP BY zone_id
+"""
+
+
+def tips_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
+    return zones.tips_by_company(load_table(spark, data_dir, "taxi_trips"))
+
+
+TIPS_BY_COMPANY_SQL = """
+SELECT company, sum(tips) AS tips
+FROM taxi_trips
+WHERE payment_type IN ('Card', 'Mobile') AND NOT isnan(tips) AND company IS NOT NULL
+GROUP BY company
+"""

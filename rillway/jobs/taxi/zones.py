@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rillway.functions.numbers import is_finite
 from rillway.functions.times import utc_date
-from rillway.operators.frames import pivot_table
+from rillway.operators.frames import align, pivot_table
 from rillway.operators.joins import left_join_or
 from rillway.operators.windows import WindowRule, assign_windows, calendar_months, result_time
 from rillway.plans.sizing import broadcast_if_small
@@ -62,6 +62,22 @@ def fares_by_payment(trips: DataFrame) -> DataFrame:
     return pivot_table(dated, ["pu_location_id", "pickup_day"], "payment_type", PAYMENT_HEADINGS, F.avg("fare"))
 
 
+def net_passenger_flow(trips: DataFrame) -> DataFrame:
+    """Passengers dropped off minus passengers picked up in each zone; null where a zone has only one of the two."""
+    totals = [
+        trips.groupBy(F.col(zone).alias("zone_id")).agg(F.sum("passenger_count").alias(name))
+        for zone, name in (("pu_location_id", "picked_up"), ("do_location_id", "dropped_off"))
+    ]
+    return align(totals, ["zone_id"]).withColumn("net_flow", F.expr("dropped_off - picked_up"))
+
+
+def tips_by_company(trips: DataFrame) -> DataFrame:
+    """Each company's tips on card and mobile payments, written with the pandas API on Spark."""
+    frame = trips.select("trip_id", "company", "payment_type", "tips").pandas_api(index_col="trip_id")
+    cashless = frame[frame["payment_type"].isin(["Card", "Mobile"]) & frame["tips"].notna()]
+    return cashless.groupby("company")["tips"].sum().to_frame().to_spark(index_col="company")
+
+
 def _passengers_by_zone(spark: SparkSession, trip_files: str) -> DataFrame:
     trips = read_csv(spark, trip_files, TRIP_CSV).where("do_location_id IS NOT NULL")
     return trips.groupBy("do_location_id").agg(F.expr("sum(coalesce(passenger_count, 0)) AS passengers"))

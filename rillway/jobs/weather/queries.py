@@ -105,3 +105,15 @@ FROM (
 ) UNPIVOT INCLUDE NULLS (value FOR variable IN (mean_temp, wind_speed, precipitation, departure_delay, arrival_delay))
 GROUP BY ALL
 """
+
+
+def yearly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.yearly_trends(load_table(spark, data_dir, "weather_days"))
+
+
+YEARLY_TRENDS_SQL = f"""
+SELECT station_id, year(obs_date)::INT AS obs_year, median(mean_temp) AS median_temp,
+       if(count(*) > 1, regr_slope(mean_temp, dayofyear(obs_date)), NULL) AS slope
+FROM ({DAILY_SERIES_SQL})
+GROUP BY ALL
+"""

@@ -2,6 +2,8 @@
 
 from collections.abc import Mapping
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +46,21 @@ def daily_series(reports: DataFrame) -> DataFrame:
     return fill_gaps(readings.where("obs_date IS NOT NULL"), ["station_id"], "obs_date")
 
 
+def yearly_trends(reports: DataFrame) -> DataFrame:
+    """The median and the daily slope of each station's temperatures per year, computed with pandas.
+
+    The reports are first reduced to a daily series, so no group that pandas gets has more than 366 rows.
+    """
+
+    def fit(key: tuple, days: pd.DataFrame) -> pd.DataFrame:
+        slope = np.polyfit(days["day"], days["mean_temp"], 1)[0] if len(days) > 1 else None
+        return pd.DataFrame([(*key, days["mean_temp"].median(), slope)])
+
+    days = daily_series(reports).selectExpr("*", "year(obs_date) AS obs_year", "dayofyear(obs_date) AS day")
+    per_year = days.drop("obs_date", "is_filled").groupBy("station_id", "obs_year")
+    return per_year.applyInPandas(fit, "station_id bigint, obs_year int, median_temp double, slope double")
+
+
 def temperature_lists(reports: DataFrame) -> DataFrame:
     """All temperatures of each station as one list, in the order of their dates."""
     order = ["obs_year", "obs_month", "obs_day", "mean_temp"]

@@ -97,13 +97,13 @@ def register_combiner(spark: SparkSession, name: str, combiner: Combiner) -> Non
     def accumulate(columns: Sequence[pa.Array]) -> Any:
         return next(_fold_runs(combiner, columns, np.array([0])))
 
-    def whole(*columns: pa.Array) -> Any:
+    def whole(*columns: pa.Array) -> object:
         return combiner.extract(accumulate(columns))
 
     def partial(*columns: pa.Array) -> bytes:
         return pickle.dumps(accumulate(columns))
 
-    def final(states: pa.Array) -> Any:
+    def final(states: pa.Array) -> object:
         return _result(combiner, states.to_pylist())
 
     for suffix, function, result_type in (
@@ -111,7 +111,7 @@ def register_combiner(spark: SparkSession, name: str, combiner: Combiner) -> Non
         ("_partial", partial, BinaryType()),
         ("_final", final, combiner.result_type),
     ):
-        spark.udf.register(name + suffix, F.arrow_udf(function, result_type, F.ArrowUDFType.GROUPED_AGG))
+        spark.udf.register(name + suffix, F.arrow_udf(function, result_type))
 
 
 def _fold_runs(combiner: Combiner, columns: Sequence[pa.Array | pa.ChunkedArray], starts: np.ndarray) -> Iterator[Any]:

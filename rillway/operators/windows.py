@@ -57,6 +57,13 @@ class Windows:
         return F.window(time, interval_text(self.size), interval_text(self.period), interval_text(self.offset))
 
 
+@dataclass(frozen=True)
+class Sessions:
+    """For streaming operators: windows of ``gap`` from each row's time, which merge where they overlap."""
+
+    gap: timedelta
+
+
 def fixed(size: timedelta, offset: timedelta = NO_TIME) -> Windows:
     return Windows(size, size, offset)
 

@@ -17,12 +17,12 @@ from rillway.operators.batching import number_batches
 from rillway.operators.ordered import Total, number_rows
 from rillway.plans.skew import join_on_equal
 from rillway.streaming.carry import Stepped, Turn
-from rillway.streaming.feeds import ARRIVAL, END_OF_STREAM
+from rillway.streaming.feeds import ARRIVAL, END_OF_STREAM, Arrivals
 from rillway.streaming.flows import Flow
 
 
 def gather_panes(
-    stream: DataFrame,
+    stream: Arrivals,
     keys: Sequence[str],
     *,
     max_wait: timedelta,
@@ -70,7 +70,7 @@ def gather_panes(
     return Stepped(stream, step, emit)
 
 
-def gather_batches(stream: DataFrame, keys: Sequence[str], value: str, size: int) -> Flow:
+def gather_batches(stream: Arrivals, keys: Sequence[str], value: str, size: int) -> Flow:
     """Emit each key's ``values`` in lists of ``size`` as soon as they are full, and the rest when the stream ends."""
 
     def step(turn: Turn) -> DataFrame:
@@ -90,7 +90,7 @@ def gather_batches(stream: DataFrame, keys: Sequence[str], value: str, size: int
     return Stepped(stream, step, emit)
 
 
-def deduplicate(stream: DataFrame, keys: Sequence[str], duration: timedelta) -> Flow:
+def deduplicate(stream: Arrivals, keys: Sequence[str], duration: timedelta) -> Flow:
     """Let a key's row through, drop its rows for the next ``duration``, and then forget the key.
 
     Dropped rows don't extend the time. Spark's ``dropDuplicatesWithinWatermark`` only promises a least duration.

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import DataType
 
 from rillway.functions.times import EPOCH, MILLISECOND, interval_text, micros
 from rillway.streaming.feeds import END_OF_STREAM, HEARTBEAT, is_heartbeat
@@ -55,6 +56,7 @@ def process_in_time_order(
     Rows that come later than that are dropped by Spark and show in its progress reports.
     """
     end = micros(END_OF_STREAM - EPOCH - max_disorder - MILLISECOND)
+    output_names = DataType.fromDDL(processor.output).names
 
     def timers_through(limit: float, context: KeyContext) -> Iterator[tuple]:
         while context.timers and (due := min((at, name) for name, at in context.timers.items()))[0] <= limit:
@@ -84,7 +86,7 @@ def process_in_time_order(
         elif stored.exists:
             stored.remove()
         if output:
-            yield pd.DataFrame(output, dtype=object)
+            yield pd.DataFrame(output, columns=output_names, dtype=object)
 
     prepared = stream.withColumns({HEARTBEAT: is_heartbeat(stream), "_instant": F.unix_micros(time)})
     watermarked = prepared.withWatermark(time, interval_text(max_disorder + MILLISECOND))

@@ -24,7 +24,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from rillway.functions.columns import as_column
 from rillway.functions.times import EPOCH, MILLISECOND, NO_TIME, SECOND, floor_time, interval_text, micros, shift
 from rillway.operators.ordered import Total
-from rillway.operators.windows import WindowRule, window_bounds
+from rillway.operators.windows import Sessions, WindowRule, window_bounds
 from rillway.plans.chunks import in_large_tables
 from rillway.sources.formats import EXACT_TIMES
 from rillway.streaming.feeds import ARRIVAL, END_OF_STREAM, is_heartbeat
@@ -35,13 +35,6 @@ _END = micros(END_OF_STREAM - EPOCH)
 _COMBINE = {"sum": add, "min": min, "max": max}
 
 
-@dataclass(frozen=True)
-class Sessions:
-    """Windows of ``gap`` from each row's time, which merge where they overlap."""
-
-    gap: timedelta
-
-
 @dataclass(frozen=True)
 class Firing:
     """How a stream is windowed and when its panes fire. Without ``windows`` there is one that ends with the stream.

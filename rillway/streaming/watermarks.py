@@ -1,12 +1,16 @@
 """Watermarks, and dropping rows that come too late for their window."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillway.functions.times import interval_text, shift
-from rillway.streaming.feeds import ARRIVAL
+from rillway.functions.columns import as_column
+from rillway.functions.times import MICROSECOND, MILLISECOND, interval_text, shift
+from rillway.operators.ordered import Total
+from rillway.operators.windows import Sessions, Windows
+from rillway.streaming.feeds import ARRIVAL, is_heartbeat
 
 DROPPED = "dropped_as_late"
 
@@ -26,3 +30,29 @@ def drop_expired(stream: DataFrame, window_end: Column, lateness: timedelta, clo
     """
     expired = (F.col(clock) >= shift(window_end, lateness)).eqNullSafe(True)
     return stream.observe(DROPPED, F.count_if(expired)).where(~expired)
+
+
+def closed_windows(
+    stream: DataFrame, keys: Sequence[str], time: str, windows: Windows | Sessions, max_skew: timedelta, **totals: Total
+) -> DataFrame:
+    """Each key's ``totals`` per window, given once when Spark's watermark closes the window.
+
+    Rows whose ``time`` is more than ``max_skew`` from their arrival are dropped first. So no wrong clock can move
+    the watermark, no other row falls behind it, and the result doesn't depend on how the stream is cut.
+    """
+    beat = is_heartbeat(stream)
+    plausible = F.col(time).between(shift(ARRIVAL, -max_skew), shift(ARRIVAL, max_skew))
+    timed = stream.where(beat | plausible).withColumn(time, F.coalesce(time, ARRIVAL))
+    if isinstance(windows, Sessions):
+        # Spark also merges sessions that only touch, so it is given the next shorter gap.
+        window, end = F.session_window(time, interval_text(windows.gap - MICROSECOND)), shift("window.end", MICROSECOND)
+    else:
+        window, end = windows.grouping(time), F.col("window.end")
+    aggregates = [total.of(F.when(~beat, as_column(total.value))).alias(name) for name, total in totals.items()]
+    return (
+        within_horizon(timed, time, 2 * max_skew + MILLISECOND)
+        .groupBy(*keys, window.alias("window"))
+        .agg(*aggregates, F.count_if(~beat).alias("_rows"))
+        .where("_rows > 0")
+        .select(*keys, F.col("window.start").alias("window_start"), end.alias("window_end"), *totals)
+    )
