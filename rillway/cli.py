@@ -138,5 +138,5 @@ def _finish(result: Any, options: argparse.Namespace) -> None:
         print(json.dumps(result.metrics))
     elif getattr(options, "result_path", None):
         write_table(result, options.result_path)
-    elif "result_path" in options:
+    elif "result_path" in options and "output" not in options:
         result.show(truncate=40)

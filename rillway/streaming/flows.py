@@ -82,7 +82,14 @@ class Upserted(Flow):
 
     def publish(self, out: Output) -> LiveResult:
         table = UpsertTable(self.totals.sparkSession, out.path(), self.keys)
-        return LiveResult(out.each_batch(self.totals, lambda rows, batch: table.add(batch, rows), "update"), table.read)
+
+        def handle(rows: DataFrame, batch: int) -> None:
+            if table.has_batch(batch):
+                # Spark only saves a batch's state if its rows are read, even when they are published already.
+                rows.write.format("noop").mode("append").save()
+            table.add(batch, rows)
+
+        return LiveResult(out.each_batch(self.totals, handle, "update"), table.read)
 
 
 @dataclass(frozen=True)

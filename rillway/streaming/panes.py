@@ -9,6 +9,7 @@ the shuffle. State and the task of a hot key only ever see those totals.
 """
 
 import json
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -28,9 +29,11 @@ from rillway.operators.windows import Sessions, WindowRule, window_bounds
 from rillway.plans.chunks import in_large_tables
 from rillway.sources.formats import EXACT_TIMES
 from rillway.streaming.feeds import ARRIVAL, END_OF_STREAM, is_heartbeat
-from rillway.streaming.triggers import NEVER, Trigger, at_window_end, merge_progress, round_up
+from rillway.streaming.triggers import Trigger, at_window_end, merge_progress, round_up
 from rillway.streaming.watermarks import drop_expired
 
+# Spark's watermark starts at the epoch, and would drop rows that claim to be no later than that.
+_EARLIEST = micros(MILLISECOND)
 _END = micros(END_OF_STREAM - EPOCH)
 _COMBINE = {"sum": add, "min": min, "max": max}
 
@@ -70,7 +73,7 @@ def fire_panes(
         arrivals.mapInArrow(lambda batches: _per_tick(batches, kinds), arrivals.schema)
         .select(
             "key",
-            F.timestamp_micros(F.col("tick") - micros(firing.tick)).alias("tick_start"),
+            F.timestamp_micros(F.greatest(F.col("tick") - micros(firing.tick), F.lit(_EARLIEST))).alias("tick_start"),
             F.to_json(F.struct("tick", "start", "end", F.struct(*totals).alias("values"))).alias("arrival"),
         )
         # Spark drops rows at its watermark, so it is held just short of the newest tick.
@@ -112,7 +115,7 @@ def _arrivals(
         spans, cell = F.array(window_bounds(F.col(time), shift(time, windows.gap))), floor_time(time, windows.gap)
     else:
         spans = windows(F.col(time))
-    placed = stream.select("*", F.inline_outer(spans)).where(beat | F.col("window_start").isNotNull())
+    placed = stream.select("*", F.inline_outer(F.when(~beat, spans))).where(beat | F.col("window_start").isNotNull())
     in_time = drop_expired(placed, F.col("window_end"), firing.watermark_delay + firing.lateness, clock)
     values = stream.select(*[as_column(total.value).alias(name) for name, total in totals.items()])
     wide = {name: "long" if kind.endswith("int") else "double" for name, kind in values.dtypes}
@@ -150,8 +153,7 @@ class _KeyWindows:
             return
         windows, waiting = json.loads(state.get[0]) if state.exists else ([], [])
         arrivals = sorted(waiting + fresh, key=itemgetter("tick", "start"))
-        now = max((state.getCurrentWatermarkMs() + 1) * 1000, arrivals[-1]["tick"] - self.tick if arrivals else 0)
-        now = NEVER if now + self.tick > _END else now
+        now = self._clock(state.getCurrentWatermarkMs(), arrivals)
 
         panes = []
         for tick, together in groupby((arrival for arrival in arrivals if arrival["tick"] <= now), itemgetter("tick")):
@@ -164,12 +166,18 @@ class _KeyWindows:
         if wake_times := [window["wake"] for window in windows] + [arrival["tick"] for arrival in waiting]:
             state.update((json.dumps([windows, waiting]),))
             # A timeout needs the watermark to pass it, and the watermark stands a millisecond before the clock.
-            state.setTimeoutTimestamp(min(wake_times) // 1000 - 2)
+            state.setTimeoutTimestamp(max(min(wake_times) // 1000 - 2, 1))
         elif state.exists:
             state.remove()
         if panes:
             yield pd.DataFrame([(key[0], json.dumps(pane)) for pane in panes], columns=["key", "pane"])
 
+    def _clock(self, watermark_ms: int, arrivals: list[dict]) -> float:
+        """The time up to which all ticks are complete. The key's own newest tick may be ahead of the watermark."""
+        by_watermark = (watermark_ms + 1) * 1000 if watermark_ms else -math.inf
+        now = max(by_watermark, arrivals[-1]["tick"] - self.tick) if arrivals else by_watermark
+        return math.inf if now + self.tick > _END else now
+
     def _add(self, windows: list[dict], arrival: dict) -> None:
         start, end = arrival["start"], arrival["end"]
         if self.merging:

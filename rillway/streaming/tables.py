@@ -80,6 +80,9 @@ class BatchTable:
     def replace(self, batch: int, rows: DataFrame) -> None:
         self._write(Segment(batch, True), rows)
 
+    def has_batch(self, batch: int) -> bool:
+        return any(segment.batch == batch for segment in self._folders.paths)
+
     def has_batches(self, through: int | None = None) -> bool:
         return bool(self._folders.current(through))
 
