@@ -10,13 +10,13 @@ from pyspark.sql.types import StructType
 
 from rillway.functions.times import DAY, HOUR, MINUTE, shift
 from rillway.jobs.auctions.bids import BID_FIELDS
-from rillway.operators.joins import tagged_union
+from rillway.operators.frames import stack
 from rillway.operators.windows import Windows, fixed
 from rillway.plans.sizing import shuffle_partitions
 from rillway.sources.filesystem import FileSystem
 from rillway.sources.formats import EXACT_TIMES
 from rillway.streaming.carry import Stepped, Turn
-from rillway.streaming.feeds import ARRIVAL, Arrivals, Stream, without_heartbeats
+from rillway.streaming.feeds import Arrivals, Stream, without_heartbeats
 from rillway.streaming.flows import Flow
 from rillway.streaming.output import LiveResult, Output
 from rillway.streaming.tables import BatchFolders, BatchTable, MergedTable, Segment, read_published
@@ -26,9 +26,8 @@ _EVENTS_PER_SHARD = 100_000
 
 
 def site_events(persons: DataFrame, auctions: DataFrame, bids: DataFrame) -> DataFrame:
-    """The three kinds of event as one table or stream: ``kind``, both times, and a struct for each kind."""
-    events = tagged_union(["date_time", ARRIVAL], person=persons, auction=auctions, bid=bids)
-    return events.selectExpr("nvl2(person, 'person', nvl2(auction, 'auction', 'bid')) AS kind", "*")
+    """The three kinds of event as one table or stream: ``kind``, and the fields of all three."""
+    return stack({"person": persons, "auction": auctions, "bid": bids}, "kind")
 
 
 def archive_events(
@@ -107,8 +106,8 @@ def summarize_archive(events: DataFrame) -> DataFrame:
     """Per window and kind: the number of events, the cents bid or reserved, and the size of their free payload."""
     return events.groupBy("window_start", "kind").agg(
         F.expr("count(*) AS events"),
-        F.expr("sum(coalesce(bid.price, auction.reserve, 0)) AS cents"),
-        F.expr("sum(length(coalesce(person.extra, auction.extra, bid.extra, ''))) AS extra_chars"),
+        F.expr("sum(coalesce(price, reserve, 0)) AS cents"),
+        F.expr("sum(length(coalesce(extra, ''))) AS extra_chars"),
     )
 
 

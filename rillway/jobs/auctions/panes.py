@@ -3,6 +3,7 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rillway.functions.times import HOUR, MINUTE, SECOND
 from rillway.jobs.auctions.bids import SESSION_GAP
@@ -59,7 +60,8 @@ def speculative_sessions(
 ) -> LiveResult:
     """Append counts of bidder sessions while they still grow and merge. Each session's last pane has its total."""
     firing = Firing(Sessions(gap), trigger, lateness, tick=10 * SECOND, closing_pane=True)
-    panes = fire_panes(bids, ["bidder"], "date_time", firing).withColumnsRenamed(
+    neighbours = F.shiftright("bidder", 6)
+    panes = fire_panes(bids, ["bidder"], "date_time", firing, state_group=neighbours).withColumnsRenamed(
         {
             "window_start": "session_start",
             "window_end": "session_end",

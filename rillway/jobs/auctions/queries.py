@@ -67,8 +67,10 @@ def category_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.category_prices(*[load_table(spark, data_dir, name) for name in ("auctions", "bids")]).compute()
 
 
+_ROUNDED_MEAN_PRICE_SQL = "(min(price) + (2 * (sum(price) - min(price) * sold::HUGEINT) + sold) // (2 * sold))::BIGINT"
+
 CATEGORY_PRICES_SQL = f"""
-SELECT category, window_start, count(*) AS sold, floor(avg(price) + 0.5)::BIGINT AS avg_price
+SELECT category, window_start, count(*) AS sold, {_ROUNDED_MEAN_PRICE_SQL} AS avg_price
 FROM (
     SELECT category, price, time_bucket(INTERVAL 30 MINUTE, expires) - to_minutes(unnest([0, 30])) AS window_start
     FROM ({WINNING_BIDS_SQL})
@@ -82,7 +84,7 @@ def seller_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SELLER_PRICES_SQL = f"""
-SELECT seller, count(*) AS sold, floor(avg(price) + 0.5)::BIGINT AS avg_price
+SELECT seller, count(*) AS sold, {_ROUNDED_MEAN_PRICE_SQL} AS avg_price
 FROM (
     SELECT * FROM ({WINNING_BIDS_SQL})
     QUALIFY row_number() OVER (PARTITION BY seller ORDER BY bid_time DESC, price DESC) <= 10

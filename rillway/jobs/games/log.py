@@ -2,32 +2,31 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
+from rillway.functions.columns import evaluated_once
 from rillway.operators.routing import try_map
 from rillway.streaming.feeds import is_heartbeat
 
 SCORE_LINE = r"^([^,]+),([^,]+),(-?[0-9]{1,9}),([0-9]{13}),"
 
 
-def is_score_line() -> Column:
-    return F.col("line").rlike(SCORE_LINE).eqNullSafe(True)
-
-
 def parse_scores(log: DataFrame) -> DataFrame:
     """Replace ``line`` by ``user_name``, ``team``, ``score`` and ``event_time``, skipping lines that don't parse."""
-    return (
-        log.where(is_score_line() | is_heartbeat(log))
-        .withColumn("fields", F.split("line", ",", 5))
-        .selectExpr(
-            *[column for column in log.columns if column != "line"],
-            "fields[0] AS user_name",
-            "fields[1] AS team",
-            "bigint(fields[2]) AS score",
-            "timestamp_millis(try_cast(get(fields, 3) AS bigint)) AS event_time",
-        )
+    return try_parse_scores(log).where(F.isnotnull("user_name") | is_heartbeat(log))
+
+
+def try_parse_scores(log: DataFrame) -> DataFrame:
+    """Like ``parse_scores``, but a line that doesn't parse stays, with nulls in all four fields."""
+    fields = F.when(F.col("line").rlike(SCORE_LINE), F.split("line", ",", 5))
+    return log.withColumn("fields", evaluated_once(fields)).selectExpr(
+        *[column for column in log.columns if column != "line"],
+        "fields[0] AS user_name",
+        "fields[1] AS team",
+        "bigint(fields[2]) AS score",
+        "timestamp_millis(bigint(fields[3])) AS event_time",
     )
 
 

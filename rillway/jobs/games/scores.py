@@ -2,12 +2,13 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from rillway.functions.columns import ColumnOrName
 from rillway.functions.text import to_text
 from rillway.functions.times import HOUR
-from rillway.jobs.games.log import is_score_line, parse_scores
+from rillway.jobs.games.log import try_parse_scores
 from rillway.operators.metrics import Outcome, observed
 from rillway.operators.windows import fixed
 from rillway.sources.catalog import CatalogTable, Existing
@@ -18,8 +19,7 @@ TEAM_SCORES = "window_start timestamp, team string, total_score bigint"
 
 def total_user_scores(spark: SparkSession, log_files: str, output: str, separator: str = "\n") -> Outcome:
     """Sum each user's scores from raw log files into ``user,total`` lines, and count the lines that fail to parse."""
-    lines, metrics = observed(read_lines(spark, log_files, separator), parse_errors=F.count_if(~is_score_line()))
-    totals = parse_scores(lines).groupBy("user_name").agg(F.sum("score").alias("total_score"))
+    totals, metrics = _totals(try_parse_scores(read_lines(spark, log_files, separator)), "user_name")
     write_lines(totals, to_text("user_name", "total_score"), output, separator)
     written = read_lines(spark, output, separator).selectExpr(
         "split_part(line, ',', 1) AS user_name", "bigint(split_part(line, ',', 2)) AS total_score"
@@ -31,11 +31,14 @@ def total_team_scores(
     log: DataFrame, table: CatalogTable, start: datetime, stop: datetime, size: timedelta = HOUR
 ) -> Outcome:
     """Append each team's score per window to a table, for the events strictly between ``start`` and ``stop``."""
-    lines, metrics = observed(log.select("line"), parse_errors=F.count_if(~is_score_line()))
-    totals = (
-        parse_scores(lines)
-        .where((F.col("event_time") > start) & (F.col("event_time") < stop))
-        .groupBy(fixed(size).start("event_time").alias("window_start"), "team")
-        .agg(F.sum("score").alias("total_score"))
-    )
+    in_range = (F.col("event_time") > start) & (F.col("event_time") < stop)
+    events = try_parse_scores(log.select("line")).where(in_range | F.isnull("event_time"))
+    totals, metrics = _totals(events, "team", fixed(size).start("event_time").alias("window_start"))
     return Outcome(table.load(totals, TEAM_SCORES, Existing.APPEND), metrics.get)
+
+
+def _totals(events: DataFrame, name: str, *further_keys: ColumnOrName) -> tuple[DataFrame, Observation]:
+    """The lines that failed to parse form a group without a name, which is counted and then left out."""
+    groups = events.groupBy(name, *further_keys).agg(F.sum("score").alias("total_score"), F.count("*").alias("lines"))
+    groups, metrics = observed(groups, parse_errors=counter("lines", F.isnull(name)))
+    return groups.where(F.isnotnull(name)).drop("lines"), metrics

@@ -1,11 +1,6 @@
-"""Validating and decoding position messages, and delivering them exactly once.
-
-A broker may deliver a message again, so jobs on its streams remember the ids that they have seen. A ``horizon``
-lets them forget those further than that behind the newest record time, at the price of ignoring messages that late.
-"""
+"""Validating and decoding position messages, and delivering them exactly once."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 from functools import reduce
 from operator import and_
 
@@ -18,11 +13,10 @@ from rillway.plans.lineage import cached
 from rillway.sources.catalog import CatalogTable
 from rillway.sources.messages import MESSAGE_ID, header_map
 from rillway.sources.tables import write_table
+from rillway.streaming.delivery import DeliveredOnce
 from rillway.streaming.feeds import Stream
-from rillway.streaming.flows import Appended, Flow
+from rillway.streaming.flows import Flow
 from rillway.streaming.output import LiveResult, Output
-from rillway.streaming.sinks import append_to_table
-from rillway.streaming.watermarks import within_horizon
 
 FIELD_TYPES = {
     "ride_id": json_string,
@@ -43,11 +37,6 @@ def decode(messages: DataFrame, *fields: str) -> DataFrame:
     return parsed.withColumns({field: FIELD_TYPES[field](f"body.{field}") for field in fields})
 
 
-def once_each(messages: DataFrame, horizon: timedelta | None = None) -> DataFrame:
-    """Drop the repeated deliveries of a message."""
-    return within_horizon(messages, "record_time", horizon).dropDuplicates([*MESSAGE_ID, "record_time"])
-
-
 def route_messages(messages: DataFrame, output: str) -> Routed:
     """Write valid messages as typed rows to ``good``, and the others with payload and error to ``quarantine``."""
     error = (
@@ -67,17 +56,17 @@ def route_messages(messages: DataFrame, output: str) -> Routed:
         )
 
 
-def load_positions(messages: Stream, out: Output, table: CatalogTable, horizon: timedelta | None = None) -> LiveResult:
+def load_positions(messages: Stream, out: Output, table: CatalogTable) -> LiveResult:
     """Append each message that has a position and a passenger count to a table, once."""
     fields = ["latitude", "longitude", "passenger_count"]
     positions = decode(messages, *fields).select(*MESSAGE_ID, *fields, "record_time").dropna(subset=fields)
-    return append_to_table(once_each(positions, horizon), out, table, POSITIONS)
+    return DeliveredOnce(positions).publish_to(out, table, POSITIONS)
 
 
-def relay_topics(messages: Stream, topics: Sequence[str] = (), horizon: timedelta | None = None) -> Flow:
+def relay_topics(messages: Stream, topics: Sequence[str] = ()) -> Flow:
     """Forward each message with a payload once and unchanged, from ``topics`` or, if none are named, from all."""
     wanted = messages.where(F.col("topic").isin(*topics)) if topics else messages
-    return Appended(once_each(wanted.where("payload IS NOT NULL"), horizon))
+    return DeliveredOnce(wanted.where("payload IS NOT NULL"))
 
 
 def read_headers(messages: DataFrame, names: Sequence[str] = ("app", "hop")) -> DataFrame:

@@ -1,6 +1,5 @@
 """Watching the message stream: windowed counts by a user's SQL, silent rides and late messages."""
 
-from collections.abc import Sequence
 from datetime import timedelta
 from typing import Annotated
 
@@ -8,45 +7,48 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillway.functions.times import MINUTE, SECOND, floor_time, shift
-from rillway.jobs.rides.decoding import decode, once_each
+from rillway.jobs.rides.decoding import decode
 from rillway.operators.joins import side_value
 from rillway.operators.ordered import Total, running
 from rillway.operators.sql import run_sql
-from rillway.operators.windows import fixed
+from rillway.operators.windows import assign_windows, fixed
 from rillway.plans.sizing import broadcast_if_small
 from rillway.sources.messages import MESSAGE_ID, json_payload
 from rillway.streaming.carry import Stepped, Turn
 from rillway.streaming.feeds import Feed, Stream
-from rillway.streaming.flows import Flow, Revised, Scope, Upserted
+from rillway.streaming.flows import Flow, Revised, Scope
 
 STATUS_TOTALS = """
-SELECT window, ride_status, count(*) AS num_rides, sum(passenger_count) AS total_passengers
+SELECT window_start, window_end, ride_status, count(*) AS num_rides, sum(passenger_count) AS total_passengers
 FROM rides
 WHERE ride_status <> 'enroute'
-GROUP BY window, ride_status
+GROUP BY window_start, window_end, ride_status
 """
 _VERDICTS = ("on_time", "late", "dropped")
 
 
-def status_windows(
-    messages: Stream,
-    sql: str = STATUS_TOTALS,
-    keys: Sequence[str] = ("ride_status",),
-    size: timedelta = 15 * SECOND,
-    horizon: timedelta | None = None,
-) -> Flow:
-    """Run a user's aggregation and publish each changed result as a JSON message with RFC 3339 window bounds.
+def status_windows(messages: Stream, sql: str = STATUS_TOTALS, size: timedelta = 15 * SECOND) -> Flow:
+    """Run a user's aggregation per window, and publish each result as a JSON message with RFC 3339 window bounds.
 
-    The SQL reads ``rides(window, ride_status, passenger_count)`` and groups by ``window`` and ``keys``. As in a
-    compacted topic, a message replaces the older ones with its key. The result is the decoded messages.
+    The SQL reads ``rides(window_start, window_end, ride_status, passenger_count)``, in which every message appears
+    once, and groups by ``window_start`` at least. It may use anything that batch SQL has: a window that gets further
+    messages is computed again, and its new results replace the old ones. The job's result is the decoded messages.
     """
     fields = ["ride_status", "passenger_count"]
-    rides = once_each(decode(messages, *fields).select(*MESSAGE_ID, "record_time", *fields).dropna(), horizon)
-    results = run_sql(sql, {"rides": rides.select(fixed(size).grouping("record_time"), *fields)})
-    flat = results.selectExpr("window.start AS window_start", "window.end AS window_end", "* EXCEPT (window)")
-    published = flat.select(json_payload("window_start", *keys).alias("msg_key"), json_payload("*").alias("payload"))
-    decoded = F.from_json(F.col("payload").cast("string"), flat.schema.simpleString()).alias("result")
-    return Upserted(published, ["msg_key"]).shown_as(lambda topic: topic.select(decoded).select("result.*"))
+    columns = ["window_start", "window_end", *fields]
+    rides = assign_windows(decode(messages, *fields), "record_time", fixed(size)).select(*columns, *MESSAGE_ID).dropna()
+
+    def results(stored: DataFrame) -> DataFrame:
+        return run_sql(sql, {"rides": stored.select(*columns)})
+
+    def as_messages(stored: DataFrame) -> DataFrame:
+        return results(stored).select("window_start", json_payload("*").alias("payload"))
+
+    deliveries = rides.withColumn("deliveries", F.lit(1))
+    topic = Revised(deliveries, as_messages, Scope(["window_start"]), rides.columns, {"deliveries": "sum(deliveries)"})
+    schema = results(messages.sparkSession.createDataFrame([], rides.schema)).schema
+    decoded = F.from_json(F.col("payload").cast("string"), schema).alias("result")
+    return topic.shown_as(lambda published: published.select(decoded).select("result.*"))
 
 
 def silence_alerts(messages: Stream, silence: timedelta = 5 * MINUTE, ended: bool = False) -> Flow:

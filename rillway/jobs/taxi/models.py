@@ -57,7 +57,7 @@ def train_tip_classifier(trips: DataFrame, output: str, hold_out_every: int = 3)
     transform = analyze(training, scale=SCALED, bucketize=COORDINATES, categories=CATEGORIES)
     transform.save(trips.sparkSession, f"{output}/transform.json")
     learner = LogisticRegression(regParam=5e-4, standardization=False, maxIter=30, tol=1e-4, family="binomial")
-    learner.fit(_vectors(training, transform)).save(f"{output}/classifier")
+    learner.fit(_hashed(_with_prior(_inputs(training, transform)))).save(f"{output}/classifier")
 
     scores = write_table(score_tips(labelled.where(held_out), output), f"{output}/held_out")
     metrics = classification_metrics(scores, "label", "probability")
@@ -70,7 +70,7 @@ def score_tips(trips: DataFrame, model_folder: str) -> DataFrame:
     transform = FeatureTransform.load(trips.sparkSession, f"{model_folder}/transform.json")
     classifier = LogisticRegressionModel.load(f"{model_folder}/classifier")
     kept = [column for column in ("trip_id", "label") if column in trips.columns]
-    scored = classifier.transform(_vectors(_raw_features(trips), transform))
+    scored = classifier.transform(_hashed(_inputs(_raw_features(trips), transform)))
     return scored.select(*kept, vector_to_array("probability")[1].alias("probability"))
 
 
@@ -115,8 +115,17 @@ def _raw_features(trips: DataFrame) -> DataFrame:
     return timed.withColumnsRenamed({"trip_miles": "miles", "payment_type": "payment"})
 
 
-def _vectors(raw: DataFrame, transform: FeatureTransform) -> DataFrame:
-    rows = transform.apply(raw).withColumn("hour", F.expr("pmod(floor(unix_seconds(pickup_time) / 3600), 24)"))
+def _inputs(raw: DataFrame, transform: FeatureTransform) -> DataFrame:
+    return transform.apply(raw).withColumn("hour", F.expr("pmod(floor(unix_seconds(pickup_time) / 3600), 24)"))
+
+
+def _with_prior(examples: DataFrame) -> DataFrame:
+    """Laplace smoothing: one featureless example per class keeps the fit defined where a class has no trips."""
+    prior = examples.sparkSession.range(0, 2, 1, 1).selectExpr("int(id) AS label")
+    return examples.unionByName(prior, allowMissingColumns=True)
+
+
+def _hashed(rows: DataFrame) -> DataFrame:
     inputs = [*FEATURES, "hour"]
     discrete = [name for name in inputs if not name.endswith("_z")]
     hasher = FeatureHasher(inputCols=inputs, categoricalCols=discrete, numFeatures=_HASHED_FEATURES)

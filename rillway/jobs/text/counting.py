@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillway.functions.columns import evaluated_once
+from rillway.functions.regex import find_all
 from rillway.functions.text import ASCII_WORD, WORD_CHARACTERS, to_text, words
 from rillway.operators.frames import stack
-from rillway.operators.metrics import Outcome, observed
+from rillway.operators.metrics import Outcome, counter, observed
 from rillway.operators.routing import tagged_outputs
 from rillway.operators.sketches import CountMin
 from rillway.plans.lineage import cached, materialize
@@ -18,23 +20,23 @@ from rillway.streaming.sinks import append_to_table
 
 def count_words(spark: SparkSession, text_files: str, output: str) -> Outcome:
     """Count the words of text files into ``word: count`` lines, and report blank lines and the mean word length."""
-    lines, of_lines = observed(read_lines(spark, text_files), blank_lines=F.count_if(~F.col("line").rlike(r"\S")))
-    counts, of_words = observed(
-        lines.select(words("line", WORD_CHARACTERS).alias("word")).groupBy("word").count(),
-        mean_word_length=F.expr("try_divide(sum(length(word) * count), sum(count))"),
+    # Blank lines are counted under the empty word.
+    found = F.when(F.col("line").rlike(r"\S"), find_all("line", WORD_CHARACTERS)).otherwise(F.array(F.lit("")))
+    counts, metrics = observed(
+        read_lines(spark, text_files).select(F.explode(found).alias("word")).groupBy("word").count(),
+        blank_lines=counter("count", F.col("word") == ""),
+        mean_word_length=F.try_divide(F.expr("sum(length(word) * count)"), counter("count", F.col("word") != "")),
     )
-    _write_counts(counts, output)
-    return Outcome(read_counts(spark, output, "occurrences"), of_lines.get | of_words.get)
+    _write_counts(counts.where("word <> ''"), output)
+    return Outcome(read_counts(spark, output, "occurrences"), metrics.get)
 
 
 def split_word_counts(documents: DataFrame, output: str, longest_short_word: int = 3) -> DataFrame:
     """From one reading, write the counts of ``short`` words, of ``long`` words and of ``chars`` to three folders."""
     spark = documents.sparkSession
     # The characters are counted under the empty word, so that one aggregation serves all three outputs.
-    pieces = documents.select(
-        F.length(F.regexp_replace("text", r"[\r\n]+", "")).alias("chars"),
-        F.array_append(F.regexp_extract_all("text", F.lit(ASCII_WORD), 0), "").alias("words"),
-    ).selectExpr("explode(words) AS word", "chars")
+    measured = documents.withColumn("chars", evaluated_once(F.length("text") - F.regexp_count("text", F.lit("[\r\n]"))))
+    pieces = measured.select(F.explode(F.array_append(find_all("text", ASCII_WORD), "")).alias("word"), "chars")
     counts = (
         pieces.unionByName(spark.range(1).selectExpr("'' AS word", "0 AS chars"))
         .groupBy("word")

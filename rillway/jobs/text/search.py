@@ -10,7 +10,7 @@ from rillway.functions.columns import evaluated_once
 from rillway.functions.regex import find_all, split
 from rillway.functions.text import ASCII_WORD, LETTERS, prefixes, words
 from rillway.operators.joins import side_value, skew_join
-from rillway.operators.metrics import Outcome, observed
+from rillway.operators.metrics import Outcome, counter, observed
 from rillway.operators.ranking import top_per_key
 from rillway.plans.lineage import materialize
 from rillway.plans.sizing import spread
@@ -44,11 +44,15 @@ def top_per_prefix(counts: DataFrame, keys: Sequence[str], word: str, count: str
 def index_long_words(documents: DataFrame, table: CatalogTable, min_length: int = 9) -> Outcome:
     """List the sources in which each long word appears, and count the occurrences skipped as too short."""
     texts = spread(documents.where("source <> ''").select("source", "text"))
-    counts, metrics = observed(
-        texts.select("source", words("text").alias("word")).groupBy("word", "source").count(),
-        short_words=F.sum(F.when(F.length("word") < min_length, F.col("count")).otherwise(0)),
+    # Short words are all counted under the empty word.
+    long_word = F.when(F.length("word") >= min_length, F.col("word")).otherwise("").alias("word")
+    counts = texts.select("source", words("text").alias("word")).groupBy(long_word, "source").count()
+    listed = string_agg(F.when(F.col("word") != "", F.col("source"))).alias("sources")
+    entries, metrics = observed(
+        counts.groupBy("word").agg(listed, F.sum("count").alias("count")),
+        short_words=counter("count", F.col("word") == ""),
     )
-    index = counts.where(F.length("word") >= min_length).groupBy("word").agg(string_agg("source").alias("sources"))
+    index = entries.where("word <> ''").drop("count")
     return Outcome(table.load(index, "word string, sources string", Existing.TRUNCATE), metrics.get)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql.types import StringType, StructType
 
 from rillway.operators.joins import skew_join
 from rillway.plans.lineage import materialize
+from rillway.plans.skew import hot_keys
 
 
 class LookupStore(ABC):
@@ -59,7 +60,8 @@ def lookup_join(rows: DataFrame, key: str, store: LookupStore, keys_per_call: in
     by_shard = located.repartition("_shard", F.when(F.col("_shard") == "", F.col(key)))
     # The answers are stored because the join reads them twice, once to find hot keys.
     found = materialize(by_shard.sortWithinPartitions("_shard", key).mapInArrow(fetch, store.schema))
-    return skew_join(found, rows, [key])
+    many, few = (found, rows) if hot_keys(rows, [key]) is None else (rows, found)
+    return skew_join(many, few, [key]).select(*found.columns, *rows.drop(key).columns)
 
 
 @contextmanager

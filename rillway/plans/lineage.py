@@ -8,6 +8,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rillway.session import is_single_machine
 from rillway.sources.filesystem import FileSystem
 from rillway.sources.tables import write_table
 
@@ -45,7 +46,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_single_machine(spark.sparkContext.master):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     return _single_machine_folder()
 

@@ -32,6 +32,26 @@ class CatalogTable:
     def create(self, spark: SparkSession, schema: str) -> None:
         spark.catalog.createTable(self.name, self.location, self.file_format, DataType.fromDDL(schema))
 
+    def create_partitioned(self, spark: SparkSession, schema: str, partition: str) -> None:
+        """Create the table if it is missing, with a further whole-number column by which it is partitioned."""
+        location = f"LOCATION {_quoted(self.location)}" if self.location else ""
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER({_quoted(self.name)}) ({schema}, {partition} bigint) "
+            f"USING {self.file_format} PARTITIONED BY ({partition}) {location}"
+        )
+
+    def add_partition(self, spark: SparkSession, partition: str, value: int, folder: str) -> None:
+        """Make a finished folder part of the table, in one step. Doing so again changes nothing."""
+        spark.sql(
+            f"ALTER TABLE IDENTIFIER({_quoted(self.name)}) "
+            f"ADD IF NOT EXISTS PARTITION ({partition} = {value:d}) LOCATION {_quoted(folder)}"
+        )
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The table with everything that other sessions and streams have added by now."""
+        spark.catalog.refreshTable(self.name)
+        return spark.table(self.name)
+
     def load(self, rows: DataFrame, schema: str, existing: Existing, create: bool = True) -> DataFrame:
         """Write ``rows``, matching columns by name, and return the whole table. A new table gets ``schema``."""
         spark = rows.sparkSession
@@ -52,3 +72,8 @@ def work_table(spark: SparkSession, label: str) -> CatalogTable:
     """An external table with an unused name, whose files last as long as the application."""
     location = work_folder(spark, label)
     return CatalogTable(location.rpartition("/")[2].replace("-", "_"), location)
+
+
+def _quoted(text: str) -> str:
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"

@@ -68,10 +68,11 @@ def process_in_time_order(
         for frame in frames:
             for values in frame.to_numpy(dtype=object).tolist():
                 row = dict(zip(frame.columns, values, strict=True))
+                del row["_clock"]
                 if not row.pop(HEARTBEAT):
                     held.setdefault(row.pop("_instant"), []).append(row)
         watermark = stored.getCurrentWatermarkMs() * 1000
-        complete = math.inf if watermark >= end else watermark
+        complete = math.inf if watermark >= end else watermark or -math.inf
         context, output = KeyContext(key, state, timers), []
         for instant in sorted(instant for instant in held if instant <= complete):
             output += timers_through(instant, context)
@@ -82,14 +83,16 @@ def process_in_time_order(
         if state or timers or held:
             stored.update((pickle.dumps((state, timers, held)),))
             if timers or held:
-                stored.setTimeoutTimestamp(min([*timers.values(), *held]) // 1000)
+                stored.setTimeoutTimestamp(max(min([*timers.values(), *held]) // 1000, 1))
         elif stored.exists:
             stored.remove()
         if output:
             yield pd.DataFrame(output, columns=output_names, dtype=object)
 
-    prepared = stream.withColumns({HEARTBEAT: is_heartbeat(stream), "_instant": F.unix_micros(time)})
-    watermarked = prepared.withWatermark(time, interval_text(max_disorder + MILLISECOND))
+    # Spark's watermark starts at the epoch, and would drop rows that claim to be no later than that.
+    clock = F.greatest(time, F.lit(EPOCH + MILLISECOND))
+    prepared = stream.withColumns({HEARTBEAT: is_heartbeat(stream), "_instant": F.unix_micros(time), "_clock": clock})
+    watermarked = prepared.withWatermark("_clock", interval_text(max_disorder + MILLISECOND))
     return watermarked.groupBy(*keys).applyInPandasWithState(
         update, processor.output, "state binary", "append", GroupStateTimeout.EventTimeTimeout
     )

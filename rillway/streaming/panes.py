@@ -13,12 +13,12 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from itertools import groupby
+from itertools import takewhile
 from operator import add, itemgetter
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -59,27 +59,36 @@ class Firing:
 
 
 def fire_panes(
-    stream: DataFrame, keys: Sequence[str], time: str, firing: Firing, clock: str = ARRIVAL, **totals: Total
+    stream: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    firing: Firing,
+    clock: str = ARRIVAL,
+    state_group: Column | None = None,
+    **totals: Total,
 ) -> DataFrame:
     """A stream of panes: keys, window bounds, ``pane_index``, ``fire_time``, ``timing`` and ``is_last``.
 
     The number of rows and each of ``totals`` comes twice: as ``pane_<name>`` over the rows since the pane before,
     and as ``total_<name>`` over all of the window's rows so far.
+
+    Spark spends milliseconds on each state entry in each batch. Where keys are many and quiet, ``state_group``, an
+    expression of the keys that a bounded number of them share, lets those keys use one entry.
     """
     totals = {"rows": Total("sum", F.lit(1)), **totals}
-    arrivals = _arrivals(stream, keys, time, clock, firing, totals)
+    arrivals = _arrivals(stream, keys, time, clock, firing, totals, state_group)
     kinds = {name: total.kind for name, total in totals.items()}
     ticked = (
         arrivals.mapInArrow(lambda batches: _per_tick(batches, kinds), arrivals.schema)
         .select(
-            "key",
+            F.coalesce("group", "key").alias("group"),
             F.timestamp_micros(F.greatest(F.col("tick") - micros(firing.tick), F.lit(_EARLIEST))).alias("tick_start"),
-            F.to_json(F.struct("tick", "start", "end", F.struct(*totals).alias("values"))).alias("arrival"),
+            F.to_json(F.struct("key", "tick", "start", "end", F.struct(*totals).alias("values"))).alias("arrival"),
         )
         # Spark drops rows at its watermark, so it is held just short of the newest tick.
         .withWatermark("tick_start", interval_text(MILLISECOND))
     )
-    fired = ticked.groupBy("key").applyInPandasWithState(
+    fired = ticked.groupBy("group").applyInPandasWithState(
         _KeyWindows(firing, kinds).update,
         "key string, pane string",
         "windows string",
@@ -104,7 +113,13 @@ def fire_panes(
 
 
 def _arrivals(
-    stream: DataFrame, keys: Sequence[str], time: str, clock: str, firing: Firing, totals: dict[str, Total]
+    stream: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    clock: str,
+    firing: Firing,
+    totals: dict[str, Total],
+    state_group: Column | None,
 ) -> DataFrame:
     """A row for each window of each row that isn't too late. Heartbeats stay, without a key, to move the clock."""
     windows, beat = firing.windows, is_heartbeat(stream)
@@ -120,6 +135,7 @@ def _arrivals(
     values = stream.select(*[as_column(total.value).alias(name) for name, total in totals.items()])
     wide = {name: "long" if kind.endswith("int") else "double" for name, kind in values.dtypes}
     return in_time.select(
+        F.lit(state_group).cast("string").alias("group"),
         F.when(~beat, F.to_json(F.struct(*keys), EXACT_TIMES)).alias("key"),
         F.unix_micros(cell).alias("cell"),
         (F.unix_micros(floor_time(clock, firing.tick)) + micros(firing.tick)).alias("tick"),
@@ -130,7 +146,7 @@ def _arrivals(
 
 
 def _per_tick(batches: Iterator[pa.RecordBatch], kinds: dict[str, str]) -> Iterator[pa.RecordBatch]:
-    group, aggregates = ["key", "cell", "tick"], {"start": "min", "end": "max", **kinds}
+    group, aggregates = ["group", "key", "cell", "tick"], {"start": "min", "end": "max", **kinds}
     for table in in_large_tables(batches):
         totals = table.group_by(group, use_threads=False).aggregate(list(aggregates.items()))
         ordered = totals.select([*group, *[f"{name}_{kind}" for name, kind in aggregates.items()]])
@@ -138,7 +154,7 @@ def _per_tick(batches: Iterator[pa.RecordBatch], kinds: dict[str, str]) -> Itera
 
 
 class _KeyWindows:
-    """Keeps one key's open windows, and the arrivals of the tick that is still running."""
+    """Keeps each key's open windows, and the arrivals of the tick that is still running."""
 
     def __init__(self, firing: Firing, kinds: dict[str, str]) -> None:
         self.trigger = firing.trigger
@@ -147,33 +163,37 @@ class _KeyWindows:
         self.tick, self.delay, self.lateness = map(micros, (firing.tick, firing.watermark_delay, firing.lateness))
         self.kinds = kinds
 
-    def update(self, key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def update(self, group: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         fresh = [json.loads(arrival) for frame in frames if len(frame) for arrival in frame["arrival"]]
-        if key[0] is None:
-            return
-        windows, waiting = json.loads(state.get[0]) if state.exists else ([], [])
-        arrivals = sorted(waiting + fresh, key=itemgetter("tick", "start"))
+        by_key, waiting = json.loads(state.get[0]) if state.exists else ({}, [])
+        arrivals = sorted(waiting + [arrival for arrival in fresh if "key" in arrival], key=itemgetter("tick", "start"))
         now = self._clock(state.getCurrentWatermarkMs(), arrivals)
 
         panes = []
-        for tick, together in groupby((arrival for arrival in arrivals if arrival["tick"] <= now), itemgetter("tick")):
-            panes += self._fire_through(windows, tick - 1)
-            for arrival in together:
-                self._add(windows, arrival)
-        panes += self._fire_through(windows, now)
-
-        waiting = [arrival for arrival in arrivals if arrival["tick"] > now]
-        if wake_times := [window["wake"] for window in windows] + [arrival["tick"] for arrival in waiting]:
-            state.update((json.dumps([windows, waiting]),))
+        for arrival in takewhile(lambda arrival: arrival["tick"] <= now, arrivals):
+            windows = by_key.setdefault(arrival["key"], [])
+            panes += [(arrival["key"], json.dumps(pane)) for pane in self._fire_through(windows, arrival["tick"] - 1)]
+            self._add(windows, arrival)
+        for key, windows in by_key.items():
+            panes += [(key, json.dumps(pane)) for pane in self._fire_through(windows, now)]
+
+        open_keys = {key: windows for key, windows in by_key.items() if windows}
+        self._save(state, open_keys, [arrival for arrival in arrivals if arrival["tick"] > now])
+        if panes:
+            yield pd.DataFrame(panes, columns=["key", "pane"])
+
+    def _save(self, state: GroupState, by_key: dict[str, list[dict]], waiting: list[dict]) -> None:
+        wake_times = [window["wake"] for windows in by_key.values() for window in windows]
+        wake_times += [arrival["tick"] for arrival in waiting]
+        if wake_times:
+            state.update((json.dumps([by_key, waiting]),))
             # A timeout needs the watermark to pass it, and the watermark stands a millisecond before the clock.
             state.setTimeoutTimestamp(max(min(wake_times) // 1000 - 2, 1))
         elif state.exists:
             state.remove()
-        if panes:
-            yield pd.DataFrame([(key[0], json.dumps(pane)) for pane in panes], columns=["key", "pane"])
 
     def _clock(self, watermark_ms: int, arrivals: list[dict]) -> float:
-        """The time up to which all ticks are complete. The key's own newest tick may be ahead of the watermark."""
+        """The time up to which all ticks are complete. The group's own newest tick may be ahead of the watermark."""
         by_watermark = (watermark_ms + 1) * 1000 if watermark_ms else -math.inf
         now = max(by_watermark, arrivals[-1]["tick"] - self.tick) if arrivals else by_watermark
         return math.inf if now + self.tick > _END else now

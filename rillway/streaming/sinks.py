@@ -24,9 +24,5 @@ def append_to_table(stream: DataFrame, out: Output, table: CatalogTable, schema:
     if not spark.catalog.tableExists(table.name):
         table.create(spark, schema)
     declared = [F.col(field.name).cast(field.dataType) for field in spark.table(table.name).schema]
-
-    def read() -> DataFrame:
-        spark.catalog.refreshTable(table.name)
-        return spark.table(table.name)
-
-    return LiveResult(out.writer(stream.select(*declared)).format(table.file_format).toTable(table.name), read)
+    query = out.writer(stream.select(*declared)).format(table.file_format).toTable(table.name)
+    return LiveResult(query, lambda: table.read(spark))

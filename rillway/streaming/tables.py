@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rillway.functions.columns import named
 from rillway.operators.ranking import rows_at_maximum
+from rillway.plans.sizing import fits_broadcast
 from rillway.plans.skew import join_on_equal
 from rillway.sources.filesystem import FileSystem, OwnFolder
 
@@ -99,11 +100,14 @@ class BatchTable:
     def added(self, batch: int) -> DataFrame:
         return self._scan([Segment(batch, False)])
 
+    def folder_of(self, batch: int) -> str:
+        return self._folders.paths[Segment(batch, False)]
+
     def _stored(self, through: int | None, among: DataFrame | None = None) -> DataFrame:
         segments = self._folders.current(through)
         rows = self._scan(segments)
         if among is not None:
-            rows = join_on_equal(rows, among, among.columns, "left_semi")
+            rows = join_on_equal(_in_range_of(rows, among), among, among.columns, "left_semi")
         return rows if len(segments) == 1 else self._merged(rows)
 
     def _merged(self, rows: DataFrame) -> DataFrame:
@@ -182,3 +186,12 @@ def read_published(spark: SparkSession, folder: str) -> DataFrame:
         return BatchTable(spark, folder).read()
     layout = json.loads(files.read_text(description))
     return (MergedTable if "merge" in layout else UpsertTable)(spark, folder, **layout).read()
+
+
+def _in_range_of(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Let the scan of a large table skip old files: times, offsets and ids of a batch mostly lie close together."""
+    if fits_broadcast(rows):
+        return rows
+    leading = F.col(keys.columns[0])
+    least, greatest = (keys.agg(bound(leading)).scalar() for bound in (F.min, F.max))
+    return rows.where(leading.isNull() | leading.between(least, greatest))

@@ -52,7 +52,7 @@ class Trigger:
         progress["done"] = self._is_finished(progress)
 
     def _running(self, progress: Progress) -> list[tuple["Trigger", Progress]]:
-        return [(part, state) for part, state in zip(self.parts, progress["parts"], strict=True) if not state["done"]]
+        return [(self.parts[at], state) for at, state in enumerate(progress["parts"]) if not state["done"]]
 
     def _due(self, progress: Progress, window_end: float) -> float:
         return min((part.due(state, window_end) for part, state in self._running(progress)), default=NEVER)

@@ -38,7 +38,8 @@ def closed_windows(
     """Each key's ``totals`` per window, given once when Spark's watermark closes the window.
 
     Rows whose ``time`` is more than ``max_skew`` from their arrival are dropped first. So no wrong clock can move
-    the watermark, no other row falls behind it, and the result doesn't depend on how the stream is cut.
+    the watermark, no other row falls behind it, and the result doesn't depend on how the stream is cut. Spark's
+    watermark starts at the epoch, so the stream's times have to be later than that.
     """
     beat = is_heartbeat(stream)
     plausible = F.col(time).between(shift(ARRIVAL, -max_skew), shift(ARRIVAL, max_skew))

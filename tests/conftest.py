@@ -27,8 +27,14 @@ def small_dir() -> str:
 
 @pytest.fixture
 def hot_keys_split(spark: SparkSession) -> Iterator[None]:
-    """Treat keys of a few rows as hot and broadcast nothing unasked, as with tables of any size."""
-    with settings(spark, {MIN_BYTES_SETTING: 0, MIN_ROWS_SETTING: 5, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    """Treat keys of a few rows as hot, broadcast nothing unasked and cut chunks into several Arrow batches."""
+    as_if_large = {
+        MIN_BYTES_SETTING: 0,
+        MIN_ROWS_SETTING: 5,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 37,
+    }
+    with settings(spark, as_if_large):
         yield
 
 

@@ -16,10 +16,11 @@ def local_session() -> SparkSession:
         "rillway tests",
         "local[4]",
         {
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-Xms4g -XX:TieredStopAtLevel=1",
             "spark.sql.shuffle.partitions": "3",
             # An odd zone with daylight saving shows any result that depends on the session's.
             "spark.sql.session.timeZone": "America/St_Johns",
-            "spark.sql.execution.arrow.maxRecordsPerBatch": "257",
             "spark.sql.ui.retainedExecutions": "10",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",
