@@ -22,7 +22,6 @@ from rillway.sources.tables import read_table, write_table
 from rillway.streaming.feeds import replay, watch_folder
 from rillway.streaming.flows import Flow
 from rillway.streaming.output import LiveResult, Output
-from rillway.streaming.watermarks import DROPPED
 
 
 def duration(text: str) -> timedelta:
@@ -133,7 +132,7 @@ def _finish(result: Any, options: argparse.Namespace) -> None:
         result = result.store(out) if options.mode == "batch" else result.publish(out)
     if isinstance(result, LiveResult):
         live, result = result, result.wait()
-        print(json.dumps({DROPPED: live.counter(DROPPED)}))
+        print(json.dumps(live.counters()))
     if isinstance(result, Outcome):
         print(json.dumps(result.metrics))
     elif getattr(options, "result_path", None):

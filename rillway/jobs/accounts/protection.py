@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from rillway.functions.privacy import Secret, TokenCipher
+from rillway.plans.sizing import spread
 from rillway.sources.formats import export_rows, import_rows
 
 
@@ -14,7 +15,7 @@ def tokenize_table(rows: DataFrame, fields: Sequence[str], secret: Secret, outpu
     Equal values get equal tokens, so the protected table can still be joined and grouped by these fields.
     """
     cipher = TokenCipher(rows.sparkSession, secret)
-    protected = rows.withColumns({field: cipher.tokenize(field, field) for field in fields})
+    protected = spread(rows).withColumns({field: cipher.tokenize(field, field) for field in fields})
     export_rows(protected, output, "csv")
     return import_rows(rows.sparkSession, output, "csv", protected.schema)
 

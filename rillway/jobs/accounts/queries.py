@@ -14,6 +14,7 @@ EXAMPLE_SECRET = Secret("example secret")
 
 
 def current_persons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The persons after all of their change feed has been merged in."""
     feed = load_table(spark, data_dir, "person_changes").select("person_id", "change_seq", "after_row", ARRIVAL)
     return changes.apply_changes(load_table(spark, data_dir, "persons"), replay(feed, end=False)).drain(spark)
 
@@ -30,6 +31,7 @@ QUALIFY row_number() OVER (PARTITION BY person_id ORDER BY change_seq DESC) = 1
 
 
 def persons_via_database(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """The persons as read back from a SQL database, by default an embedded one."""
     persons = load_table(spark, data_dir, "persons").select("id", "name", "email_address", "state", "date_time")
     return copies.copy_to_database(persons, database or embedded_database(spark), "persons")
 
@@ -38,6 +40,7 @@ PERSONS_VIA_DATABASE_SQL = "SELECT id, name, email_address, state, date_time FRO
 
 
 def name_tokens_and_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tokens of each person's name, with whether their card passes the Luhn check."""
     return validation.name_tokens_and_cards(load_table(spark, data_dir, "persons"))
 
 
@@ -60,6 +63,7 @@ def tokenized_persons(spark: SparkSession, data_dir: str, secret: Secret = EXAMP
 
 
 def flat_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change feed flattened, without card numbers and with camel-case names."""
     return changes.flat_change_log(load_table(spark, data_dir, "person_changes"))
 
 

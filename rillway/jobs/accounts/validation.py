@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from rillway.operators.sql import ScalarFunction, TableFunction, run_sql
+from rillway.plans.sizing import spread
 
 _CARD_DIGITS = 16
 
@@ -51,4 +52,4 @@ def name_tokens_and_cards(persons: DataFrame) -> DataFrame:
     """One row per token of each person's name, with whether their card number is valid."""
     NameTokens().register(persons.sparkSession, "name_tokens")
     CardIsValid().register(persons.sparkSession, "card_is_valid")
-    return run_sql(NAME_TOKENS_AND_CARDS, {"persons": persons})
+    return run_sql(NAME_TOKENS_AND_CARDS, {"persons": spread(persons.select("id", "name", "credit_card"))})

@@ -20,7 +20,7 @@ from rillway.streaming.feeds import Arrivals, Stream, without_heartbeats
 from rillway.streaming.flows import Flow
 from rillway.streaming.output import LiveResult, Output
 from rillway.streaming.tables import BatchFolders, BatchTable, MergedTable, Segment, read_published
-from rillway.streaming.watermarks import drop_expired
+from rillway.streaming.watermarks import is_expired
 
 _EVENTS_PER_SHARD = 100_000
 
@@ -39,7 +39,8 @@ def archive_events(
     after the files are complete, so it never names a partial one. The result sums up the files that it names.
     """
     windows = fixed(size)
-    return _Archive(drop_expired(without_heartbeats(events), windows.end("date_time"), lateness), windows, max_shards)
+    kept = without_heartbeats(events).where(~is_expired(windows.end("date_time"), lateness))
+    return _Archive(kept, windows, max_shards)
 
 
 def archive_site(persons: Stream, auctions: Stream, bids: Stream) -> Flow:
@@ -122,7 +123,8 @@ def write_details_then_summaries(
     details = BatchTable(bids.sparkSession, out.path("details"))
 
     def step(turn: Turn) -> DataFrame:
-        details.add(turn.batch, turn.rows.select(windows.start("date_time").alias("window_start"), *BID_FIELDS))
+        kept = turn.rows.where(~is_expired(windows.end("date_time"), lateness))
+        details.add(turn.batch, kept.select(windows.start("date_time").alias("window_start"), *BID_FIELDS))
         stored = details.added(turn.batch).selectExpr("window_start", "1L AS bid_count", "price AS price_sum")
         return (
             turn.with_carried(stored, "NOT closed")
@@ -131,5 +133,4 @@ def write_details_then_summaries(
             .withColumn("closed", shift("window_start", size + lateness) <= turn.now)
         )
 
-    kept = drop_expired(bids, windows.end("date_time"), lateness)
-    return Stepped(kept, step, lambda state: state.where("closed").drop("closed")).publish(out)
+    return Stepped(bids, step, lambda state: state.where("closed").drop("closed")).publish(out)

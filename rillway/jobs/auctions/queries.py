@@ -12,6 +12,7 @@ from rillway.streaming.output import work_output
 
 
 def converted_bids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bid of the stream, with its price converted from dollars to euros."""
     return bids.convert_currency(stream_table(spark, data_dir, "bids")).drain(spark)
 
 
@@ -21,6 +22,7 @@ SELECT auction, bidder, (price::HUGEINT * 89 // 100)::BIGINT AS price, date_time
 
 
 def selected_bids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prices bid on every third auction."""
     return bids.select_auctions(load_table(spark, data_dir, "bids")).compute()
 
 
@@ -28,6 +30,7 @@ SELECTED_BIDS_SQL = "SELECT auction, price FROM bids WHERE auction % 3 = 0"
 
 
 def local_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category-10 auctions of sellers in Oregon, Idaho and California, from two streams."""
     streams = [stream_table(spark, data_dir, name) for name in ("persons", "auctions")]
     return sellers.local_items(*streams).drain(spark)
 
@@ -40,6 +43,7 @@ WHERE category = 10 AND state IN ('OR', 'ID', 'CA')
 
 
 def new_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The auctions opened in the same twelve hours in which their seller signed up."""
     streams = [stream_table(spark, data_dir, name) for name in ("persons", "auctions")]
     return sellers.new_users(*streams).drain(spark)
 
@@ -52,6 +56,7 @@ WHERE window_start = time_bucket(INTERVAL 12 HOUR, p.date_time)
 
 
 def winning_bids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The winning bid of each auction when both streams have ended."""
     return sales.winning_bids(*[stream_table(spark, data_dir, name) for name in ("auctions", "bids")]).drain(spark)
 
 
@@ -64,6 +69,7 @@ QUALIFY row_number() OVER (PARTITION BY id ORDER BY price DESC, b.date_time, bid
 
 
 def category_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's mean winning price per hour, sliding by half an hour."""
     return sales.category_prices(*[load_table(spark, data_dir, name) for name in ("auctions", "bids")]).compute()
 
 
@@ -80,6 +86,7 @@ GROUP BY ALL
 
 
 def seller_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each seller's mean price over their last ten sales, as published when the streams end."""
     return sales.seller_prices(*[stream_table(spark, data_dir, name) for name in ("auctions", "bids")]).drain(spark)
 
 
@@ -94,6 +101,7 @@ GROUP BY ALL
 
 
 def hot_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every minute, the auctions with the most bids in the hour that starts there."""
     return bids.hot_items(stream_table(spark, data_dir, "bids")).drain(spark)
 
 
@@ -106,6 +114,7 @@ QUALIFY rank() OVER (PARTITION BY window_start ORDER BY bid_count DESC) = 1
 
 
 def highest_bids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bids at the highest price of each minute of the stream."""
     return bids.highest_bids(stream_table(spark, data_dir, "bids")).drain(spark)
 
 
@@ -131,6 +140,7 @@ FROM numbered
 
 
 def bidder_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of bids in each bidder's sessions, which end after five quiet minutes."""
     return bids.bidder_sessions(stream_table(spark, data_dir, "bids")).drain(spark)
 
 
@@ -140,6 +150,7 @@ SELECT bidder, session_start, session_end, count(*) AS bid_count FROM ({BIDS_IN_
 
 
 def archived_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all events into sharded files per five minutes, and sum up what the index leads to."""
     events = archive.site_events(*[load_table(spark, data_dir, name) for name in ("persons", "auctions", "bids")])
     return archive.archive_events(replay(events, end=False)).drain(spark)
 
@@ -158,6 +169,7 @@ GROUP BY ALL
 
 
 def window_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly summaries that were written after each hour's details were complete."""
     arrivals = replay_table(spark, data_dir, "bids", *bids.BID_FIELDS)
     return archive.write_details_then_summaries(arrivals, work_output(spark)).wait()
 
@@ -171,6 +183,7 @@ GROUP BY ALL
 
 
 def processing_time_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bidder's bids per five minutes of arrival time, counted from their first uncounted bid."""
     return panes.processing_time_counts(replay_table(spark, data_dir, "bids", "bidder")).drain(spark)
 
 
@@ -190,6 +203,7 @@ SELECT bidder, pane_start, bid_count FROM panes
 
 
 def count_or_delay_panes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each auction's panes of at most 100 bids or one minute of arrivals."""
     return panes.count_or_delay(replay_table(spark, data_dir, "bids", "auction", "price")).drain(spark)
 
 
@@ -213,15 +227,18 @@ GROUP BY ALL
 
 
 def price_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each auction's prices per hour, in batches of 100."""
     return panes.price_batches(replay_table(spark, data_dir, "bids", "auction", "price", "date_time")).drain(spark)
 
 
 def speculative_session_panes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Early, on-time, late and closing counts of bidder sessions under nested triggers."""
     arrivals = replay_table(spark, data_dir, "bids", "bidder", "date_time")
     return panes.speculative_sessions(arrivals, work_output(spark)).wait()
 
 
 def lead_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bids that took the lead, among those that arrived within six minutes."""
     return leads.lead_changes(replay_table(spark, data_dir, "bids", *bids.BID_FIELDS)).drain(spark)
 
 
@@ -239,6 +256,7 @@ QUALIFY previous_price IS NULL OR price > previous_price
 
 
 def bids_with_current_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bids per hour and bidder, with the bidder's account as of the start of the hour."""
     paths = [table_path(data_dir, name) for name in ("persons", "person_changes")]
     return enrichment.with_current_accounts(stream_table(spark, data_dir, "bids"), *paths).drain(spark)
 
@@ -258,6 +276,7 @@ QUALIFY row_number() OVER (PARTITION BY window_start, bidder ORDER BY change_seq
 
 
 def bid_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The auctions' table after every bid has been upserted into it."""
     auctions = load_table(spark, data_dir, "auctions")
     return enrichment.upsert_bid_activity(auctions, stream_table(spark, data_dir, "bids")).drain(spark)
 
@@ -275,19 +294,23 @@ FROM auctions FULL JOIN activity ON auction = id
 
 
 def distinct_participants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct bidders and auctions per hour."""
     return statistics.distinct_participants(load_table(spark, data_dir, "bids"))
 
 
 def price_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated price deciles per category, with the exact extremes."""
     return statistics.price_deciles(*[load_table(spark, data_dir, name) for name in ("bids", "auctions")])
 
 
 def bidders_from_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store hourly sketches of the bidders, and answer coarser questions from that table."""
     sketches = statistics.hourly_bidder_sketches(*[load_table(spark, data_dir, name) for name in ("bids", "auctions")])
     return statistics.roll_up_bidders(write_table(sketches, work_folder(spark, "sketches")))
 
 
 def moving_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bid with its auction's statistics over the last ten bids and the last ten minutes."""
     return statistics.moving_statistics(load_table(spark, data_dir, "bids"))
 
 
@@ -304,10 +327,12 @@ WINDOW last_bids AS (PARTITION BY auction ORDER BY date_time, price ROWS 9 PRECE
 
 
 def price_dips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of bids whose prices fall and then rise."""
     return statistics.price_dips(load_table(spark, data_dir, "bids"))
 
 
 def price_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three user-defined aggregates of each auction's prices."""
     return statistics.price_profile(load_table(spark, data_dir, "bids"))
 
 
@@ -321,6 +346,7 @@ GROUP BY auction
 
 
 def exported_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The auctions as they read back from CSV, JSON, XML, Avro and Parquet."""
     return exports.export_catalogue(load_table(spark, data_dir, "auctions"), work_folder(spark, "catalogue"))
 
 
@@ -331,7 +357,7 @@ FROM auctions
 
 
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of records in each file that the export lists."""
+    """Write the auctions into 16 shards, and count the records in each file that the export lists."""
     folder = work_folder(spark, "shards")
     manifest = exports.export_shards(load_table(spark, data_dir, "auctions"), folder)
     written = read_lines(spark, f"{folder}/shard=*/*.json", "\n", allow_empty=True)
@@ -344,6 +370,7 @@ SHARD_MANIFEST_SQL = "SELECT (id & 15)::INT AS shard, count(*) AS records FROM a
 
 
 def runner_up_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's second-highest price, by a user's aggregate that SQL calls in two levels."""
     return statistics.runner_up_prices(load_table(spark, data_dir, "bids"))
 
 
@@ -353,6 +380,7 @@ SELECT (date_time AT TIME ZONE 'UTC')::DATE AS day, max(DISTINCT price, 2)[2] AS
 
 
 def bid_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bid's rank by price within its auction."""
     return activity.bid_ranks(load_table(spark, data_dir, "bids"))
 
 
@@ -362,6 +390,7 @@ SELECT auction, bidder, price, date_time, rank() OVER (PARTITION BY auction ORDE
 
 
 def bidder_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bid with its bidder's running total."""
     return activity.bidder_exposure(load_table(spark, data_dir, "bids"))
 
 
@@ -373,6 +402,7 @@ WINDOW so_far AS (PARTITION BY bidder ORDER BY date_time, auction, price ROWS UN
 
 
 def bids_while_open(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bids that each auction got between its opening and its close."""
     return activity.bids_while_open(*[load_table(spark, data_dir, name) for name in ("auctions", "bids")])
 
 
@@ -384,6 +414,7 @@ GROUP BY ALL
 
 
 def share_of_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each auction's bids per ten minutes, beside all bids of that hour."""
     return activity.share_of_market(load_table(spark, data_dir, "bids"))
 
 
@@ -398,6 +429,7 @@ FROM (
 
 
 def reminder_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Half-hourly ticks from the opening of each auction to its close."""
     return activity.reminder_times(load_table(spark, data_dir, "auctions"))
 
 
@@ -407,6 +439,7 @@ SELECT id AS auction_id, unnest(generate_series(date_time, expires, INTERVAL 30
 
 
 def final_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sliding turnover of the promptly arrived bids, each window appended once when the watermark closes it."""
     return activity.final_turnover(replay_table(spark, data_dir, "bids", "auction", "price", "date_time")).drain(spark)
 
 
@@ -424,6 +457,7 @@ GROUP BY ALL
 
 
 def final_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bidder sessions of the promptly arrived bids, each appended once when the watermark closes it."""
     return activity.final_sessions(replay_table(spark, data_dir, "bids", "bidder", "date_time")).drain(spark)
 
 

@@ -19,7 +19,7 @@ from rillway.operators.sketches import approx_distinct, approx_quantiles, distin
 from rillway.operators.sql import run_sql
 from rillway.operators.windows import fixed
 from rillway.plans.lineage import materialize
-from rillway.plans.skew import may_be_skewed
+from rillway.plans.skew import hot_keys
 
 
 def distinct_participants(bids: DataFrame, size: timedelta = HOUR) -> DataFrame:
@@ -51,18 +51,22 @@ def roll_up_bidders(sketches: DataFrame) -> DataFrame:
 
 def moving_statistics(bids: DataFrame) -> DataFrame:
     """Give every bid its number in its auction, and statistics of the last ten bids and the last ten minutes."""
+    prices = bids.select("auction", "date_time", "price")
+    skewed = hot_keys(prices, ["auction"]) is not None
     timed = over_last_span(
-        bids.select("auction", "date_time", "price"),
+        # Without a hot auction, one shuffle serves all the window functions.
+        prices if skewed else prices.repartition("auction"),
         ["auction"],
         "date_time",
         10 * MINUTE,
+        skewed,
         min_10_minutes=Total("min", "price"),
         max_10_minutes=Total("max", "price"),
         sum_10_minutes=Total("sum", "price"),
     )
-    # The search for hot keys reads its input several times.
-    timed = materialize(timed) if may_be_skewed(timed) else timed
-    counted = over_last_rows(timed, ["auction"], ["date_time", "price"], 10, "bid_no", mean_last_10=F.avg("price"))
+    # Splitting hot keys reads its input several times.
+    timed, order = materialize(timed) if skewed else timed, ["date_time", "price"]
+    counted = over_last_rows(timed, ["auction"], order, 10, "bid_no", skewed, mean_last_10=F.avg("price"))
     return counted.select(
         "auction", "bid_no", "date_time", "price", "mean_last_10", "min_10_minutes", "max_10_minutes", "sum_10_minutes"
     )

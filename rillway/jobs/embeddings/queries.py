@@ -9,9 +9,11 @@ from rillway.streaming.output import work_output
 
 
 def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's cluster among ten, after ten iterations of k-means."""
     return clusters.cluster_embeddings(load_table(spark, data_dir, "embeddings"))
 
 
 def online_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's cluster as last published, with the vectors streamed in the order of their ids."""
     arriving = replay(load_table(spark, data_dir, "embeddings"), "vec_id", end=False)
     return clusters.cluster_online(arriving, work_output(spark)).wait()

@@ -10,7 +10,7 @@ _TOTALS_SQL = "event_type, count(*) AS events, avg(value) AS mean_value, min(val
 
 
 def business_day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For days that begin at five in the morning."""
+    """Event totals for days that begin at five in the morning."""
     return usage.event_totals(load_table(spark, data_dir, "events"), offset=5 * HOUR)
 
 
@@ -23,7 +23,7 @@ GROUP BY ALL
 
 
 def shift_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For overlapping shifts of ten hours that begin every eight."""
+    """Event totals for overlapping shifts of ten hours that begin every eight."""
     return usage.event_totals(load_table(spark, data_dir, "events"), 10 * HOUR, 8 * HOUR)
 
 
@@ -39,6 +39,7 @@ GROUP BY ALL
 
 
 def active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct users per event type and day, sliding by six hours, written in SQL."""
     return usage.query_events(load_table(spark, data_dir, "events"))
 
 

@@ -12,6 +12,7 @@ from rillway.sources.tables import load_table
 
 
 def holiday_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily mean delays at each airline's ten busiest airports around Christmas 2012."""
     flights, output = load_table(spark, data_dir, "flights"), work_folder(spark, "delays")
     return delays.delays_at_top_airports(flights, output, date(2012, 12, 22), date(2012, 12, 26))
 
@@ -58,6 +59,7 @@ FROM (
 
 
 def busiest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred most flown routes, ties included."""
     return delays.busiest_routes(load_table(spark, data_dir, "flights"))
 
 

@@ -14,7 +14,7 @@ from rillway.streaming.output import LiveResult, Output
 from rillway.streaming.panes import Firing, fire_panes
 from rillway.streaming.sinks import append_to_files
 from rillway.streaming.triggers import AfterCount, Repeat
-from rillway.streaming.watermarks import drop_expired
+from rillway.streaming.watermarks import is_expired
 
 
 def user_leaderboard(log: Stream) -> Flow:
@@ -26,18 +26,20 @@ def user_leaderboard(log: Stream) -> Flow:
 def team_leaderboard(log: Stream, size: timedelta = HOUR, lateness: timedelta = 2 * HOUR) -> Flow:
     """Team scores per window, published from the first event on and corrected by those up to ``lateness`` late.
 
-    Later events are dropped and counted. The totals are merged in the table and not held in Spark's state, whose
-    watermark one phone with a clock far ahead could move past every open window.
+    Later events only add to ``dropped_events`` in the published table. The totals are merged in that table and not
+    held in Spark's state, whose watermark one phone with a clock far ahead could move past every open window.
     """
     windows = fixed(size)
-    scores = drop_expired(parse_scores(without_heartbeats(log)), windows.end("event_time"), lateness).select(
-        windows.start("event_time").alias("window_start"),
-        "team",
-        F.col("score").alias("total_score"),
-        (F.col(ARRIVAL) >= windows.end("event_time")).cast("long").alias("late_events"),
-    )
-    sums = {"total_score": "sum(total_score)", "late_events": "sum(late_events)"}
-    return Merged(scores, ["window_start", "team"], sums)
+    window_end = windows.end("event_time")
+    late, dropped = F.col(ARRIVAL) >= window_end, is_expired(window_end, lateness)
+    counts = {
+        "total_score": F.when(~dropped, F.col("score")),
+        "late_events": (late & ~dropped).cast("long"),
+        "dropped_events": dropped.cast("long"),
+    }
+    scores = parse_scores(without_heartbeats(log)).withColumn("window_start", windows.start("event_time"))
+    board = Merged(scores.withColumns(counts), ["window_start", "team"], {name: f"sum({name})" for name in counts})
+    return board.shown_as(lambda rows: rows.where("total_score IS NOT NULL").drop("dropped_events"))
 
 
 def team_score_panes(

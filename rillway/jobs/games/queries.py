@@ -26,6 +26,7 @@ FROM (SELECT *, string_split(line, ',') AS fields FROM game_log WHERE regexp_mat
 
 
 def hourly_team_scores(spark: SparkSession, data_dir: str, day: datetime = GAME_DAY) -> DataFrame:
+    """Each team's score per hour of one day."""
     lines = load_table(spark, data_dir, "game_log")
     return scores.total_team_scores(lines, work_table(spark, "team_scores"), day, day + DAY).rows
 
@@ -39,6 +40,7 @@ GROUP BY ALL
 
 
 def user_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's all-time score, as published when the stream ends."""
     return leaderboards.user_leaderboard(stream_table(spark, data_dir, "game_log")).drain(spark)
 
 
@@ -48,6 +50,7 @@ SELECT user_name, sum(score)::BIGINT AS total_score, count(*) AS events FROM ({S
 
 
 def team_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly team scores that took late events for two hours, as published when the stream ends."""
     return leaderboards.team_leaderboard(replay_table(spark, data_dir, "game_log", "line")).drain(spark)
 
 
@@ -61,6 +64,7 @@ GROUP BY ALL
 
 
 def team_score_panes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly team scores, fired for every ten minutes in which events arrive."""
     return leaderboards.team_score_panes(replay_table(spark, data_dir, "game_log", "line"), work_output(spark)).wait()
 
 
@@ -90,7 +94,7 @@ def _team_panes(spark: SparkSession, data_dir: str, firing: Firing) -> DataFrame
 
 
 def on_time_and_late_panes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One pane at the end of each hour, and one for every minute that brings late events."""
+    """Team scores at the end of each hour, and again for every minute that brings late events."""
     return _team_panes(spark, data_dir, Firing(fixed(HOUR), lateness=2 * HOUR, tick=MINUTE))
 
 
@@ -101,7 +105,7 @@ ON_TIME_AND_LATE_PANES_SQL = _PANES_BY_FIRE_TIME_SQL.replace(
 
 
 def panes_at_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A single pane per hour, once no late event can be accepted any more."""
+    """A single team score per hour, once no late event can be accepted any more."""
     return _team_panes(spark, data_dir, Firing(fixed(HOUR), Never(), lateness=2 * HOUR, tick=10 * MINUTE))
 
 
@@ -109,7 +113,7 @@ PANES_AT_EXPIRY_SQL = _PANES_BY_FIRE_TIME_SQL.replace("$fire_time", "window_star
 
 
 def delayed_early_and_late_panes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Early panes five minutes after their first event, one at the end of the hour, and late ones after ten."""
+    """Early team scores five minutes after their first event, one at the hour's end, and late ones after ten."""
     trigger = at_window_end(early=AfterDelay(5 * MINUTE), late=AfterDelay(10 * MINUTE))
     return _team_panes(spark, data_dir, Firing(fixed(HOUR), trigger, lateness=2 * HOUR, tick=MINUTE))
 
@@ -120,6 +124,7 @@ def all_time_panes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spam_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users whose hourly score is above 2.5 times that hour's mean."""
     return spam.spam_users(load_table(spark, data_dir, "game_log"))
 
 
@@ -132,6 +137,7 @@ QUALIFY 2 * total_score * count(*) OVER all_users > 5 * sum(total_score) OVER al
 
 
 def clean_team_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly team scores of the stream without each hour's spammers."""
     return spam.clean_team_scores(stream_table(spark, data_dir, "game_log")).drain(spark)
 
 
@@ -157,6 +163,7 @@ GROUP BY user_name, session
 
 
 def session_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number and mean length of the play sessions that end in each half hour."""
     return sessions.session_lengths(stream_table(spark, data_dir, "game_log")).drain(spark)
 
 
@@ -170,6 +177,7 @@ GROUP BY ALL
 
 
 def requested_gap_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's sessions, with the gaps that their events ask for."""
     return sessions.requested_gap_sessions(load_table(spark, data_dir, "game_log"))
 
 
@@ -182,6 +190,7 @@ WITH spans AS (
 
 
 def deduplicated_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log without the repeats that arrive within ten minutes of a kept message."""
     lines = replay_table(spark, data_dir, "game_log", "message_id", "line")
     return deduplicate(lines, ["message_id"], 10 * MINUTE).drain(spark).select("message_id", ARRIVAL, "line")
 
@@ -199,4 +208,5 @@ SELECT DISTINCT message_id, arrival_time, line FROM kept JOIN game_log USING (me
 
 
 def client_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each log message's local time as Python code parses it, or the exception that it raised."""
     return log.read_client_clocks(load_table(spark, data_dir, "game_log"))

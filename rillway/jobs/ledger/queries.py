@@ -16,6 +16,7 @@ FROM coin_transactions
 
 
 def transaction_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distributions gathered while the transactions' summaries were written."""
     ledger = load_table(spark, data_dir, "coin_transactions")
     return distribution_table(spark, transactions.summarize_transactions(ledger, work_folder(spark, "ledger")).metrics)
 
@@ -37,6 +38,7 @@ GROUP BY ALL
 
 
 def address_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each address paid in, received and took part in."""
     return transactions.address_totals(load_table(spark, data_dir, "coin_transactions"))
 
 

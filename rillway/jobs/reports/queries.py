@@ -16,6 +16,7 @@ def _report(spark: SparkSession, data_dir: str, name: str, *dimensions: str) ->
 
 
 def brand_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """December's cross-border revenue per year and brand, as written to delimited text."""
     result = _report(spark, data_dir, "brand_revenue", "orders", "customer", "supplier", "part")
     return write_report(result, work_folder(spark, "brand_revenue"))
 
@@ -35,6 +36,7 @@ QUALIFY place <= 100
 
 
 def high_returners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers who returned far more to a supplier in 2000 than its other customers."""
     return _report(spark, data_dir, "high_returners", "orders", "customer")
 
 
@@ -52,6 +54,7 @@ JOIN customer ON c_custkey = o_custkey
 
 
 def split_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders with several suppliers and no returns, shipped in the spring of 2001."""
     return _report(spark, data_dir, "split_orders", "orders")
 
 
@@ -67,6 +70,7 @@ GROUP BY ALL
 
 
 def margin_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of revenue kept after discounts, rolled up by type and brand and ranked."""
     return _report(spark, data_dir, "margin_rollup", "part")
 
 
@@ -85,6 +89,7 @@ FROM (
 
 
 def running_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a product's cumulative web revenue leads its store revenue."""
     return _report(spark, data_dir, "running_channels")
 
 
@@ -100,6 +105,7 @@ QUALIFY web_cents > store_cents
 
 
 def quarter_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarters in which a supplier's revenue strays from its mean by over a tenth."""
     return _report(spark, data_dir, "quarter_deviation")
 
 
@@ -117,6 +123,7 @@ QUALIFY mean_cents > 0 AND abs(revenue_cents - mean_cents) > mean_cents / 10
 
 
 def channel_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customer and product pairs were bought in one channel or in both."""
     return _report(spark, data_dir, "channel_overlap", "orders")
 
 
@@ -137,6 +144,7 @@ SELECT (SELECT count(*) FROM (FROM web EXCEPT FROM store)) AS web_only,
 
 
 def regional_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each nation's share of its region's revenue in 2000."""
     return _report(spark, data_dir, "regional_share", "supplier", "nation", "region")
 
 
@@ -154,6 +162,7 @@ FROM (
 
 
 def loyal_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers who ordered in both 1999 and 2000."""
     return _report(spark, data_dir, "loyal_customers", "orders")
 
 
@@ -164,6 +173,7 @@ GROUP BY ALL HAVING bool_or(year(o_orderdate) = 1999) AND bool_or(year(o_orderda
 
 
 def lapsed_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products shipped in 2000 but not in 2001."""
     return _report(spark, data_dir, "lapsed_products")
 
 
@@ -174,6 +184,7 @@ GROUP BY ALL HAVING bool_or(year(l_shipdate) = 2000) AND NOT bool_or(year(l_ship
 
 
 def overdrawn_partners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers and suppliers with a negative balance."""
     return _report(spark, data_dir, "overdrawn_partners", "customer", "supplier")
 
 
@@ -188,6 +199,7 @@ WHERE balance < 0
 
 
 def year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's orders in 2000 beside those in 1999."""
     return _report(spark, data_dir, "year_over_year", "orders")
 
 
@@ -201,6 +213,7 @@ GROUP BY ALL
 
 
 def urgent_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers with an urgent order in 2000, per market segment."""
     return _report(spark, data_dir, "urgent_buyers", "orders", "customer")
 
 
@@ -213,6 +226,7 @@ GROUP BY ALL
 
 
 def unshipped_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders without any line."""
     return _report(spark, data_dir, "unshipped_orders", "orders")
 
 
@@ -222,6 +236,7 @@ SELECT o_orderkey, o_custkey, o_orderstatus FROM orders ANTI JOIN lineitem ON l_
 
 
 def shipping_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shipping delays per order priority, of the lines shipped after their order."""
     return _report(spark, data_dir, "shipping_delays", "orders")
 
 
@@ -235,6 +250,7 @@ GROUP BY ALL
 
 
 def bulk_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per brand, the lines with an unusually large quantity for their product."""
     return _report(spark, data_dir, "bulk_lines", "part")
 
 
@@ -247,6 +263,7 @@ GROUP BY ALL
 
 
 def varied_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders with eight or more different products."""
     return _report(spark, data_dir, "varied_baskets")
 
 

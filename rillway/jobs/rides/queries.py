@@ -28,6 +28,7 @@ FROM (
 
 
 def message_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each message was passed on, or why it was quarantined."""
     good, failed = decoding.route_messages(load_table(spark, data_dir, "ride_messages"), work_folder(spark, "routed"))
     return good.selectExpr(*MESSAGE_ID, "'ok' AS outcome", "payload_bytes").unionByName(
         failed.selectExpr(*MESSAGE_ID, "error AS outcome", "payload_bytes")
@@ -49,6 +50,7 @@ FROM ({DECODED_MESSAGES_SQL})
 
 
 def loaded_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of positions after every message has been loaded once."""
     messages = stream_table(spark, data_dir, "ride_messages", costly_rows=True)
     return decoding.load_positions(messages, work_output(spark), work_table(spark, "positions")).wait()
 
@@ -61,6 +63,7 @@ WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND passenger_count IS NOT
 
 
 def relayed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and digest of every payload that reached the output topic."""
     forwarded = decoding.relay_topics(stream_table(spark, data_dir, "ride_messages")).drain(spark)
     return forwarded.selectExpr(*MESSAGE_ID, "bigint(length(payload)) AS payload_bytes", "md5(payload) AS payload_md5")
 
@@ -73,6 +76,7 @@ WHERE payload IS NOT NULL
 
 
 def message_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each message's header names, and its 'app' and 'hop' headers."""
     return decoding.read_headers(load_table(spark, data_dir, "ride_messages"))
 
 
@@ -86,6 +90,7 @@ FROM ride_messages
 
 
 def status_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides and passengers per status and 15 seconds, decoded from the published messages."""
     return monitoring.status_windows(stream_table(spark, data_dir, "ride_messages", costly_rows=True)).drain(spark)
 
 
@@ -100,6 +105,7 @@ GROUP BY ALL
 
 
 def silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All alerts about rides that were silent for five minutes, once the stream has ended."""
     messages = stream_table(spark, data_dir, "ride_messages", costly_rows=True)
     return monitoring.silence_alerts(messages, ended=True).drain(spark)
 
@@ -115,6 +121,7 @@ QUALIFY (bool_or(ride_status = 'dropoff')
 
 
 def lateness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each broker partition's on-time, late and dropped messages under its own watermark."""
     messages = load_table(spark, data_dir, "ride_messages").select(*MESSAGE_ID, "record_time")
     return monitoring.audit_lateness(replay(messages, "msg_offset", end=False)).drain(spark)
 
@@ -137,6 +144,7 @@ GROUP BY ALL
 
 
 def last_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last known position of each ride."""
     return tracking.last_positions(load_table(spark, data_dir, "ride_messages"))
 
 
@@ -149,6 +157,7 @@ QUALIFY row_number() OVER (PARTITION BY ride_id ORDER BY record_time DESC, latit
 
 
 def ride_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stretch of a ride up to a drop-off or five silent minutes, from keyed state and a timer."""
     messages = load_table(spark, data_dir, "ride_messages").select(*MESSAGE_ID, "payload", "record_time")
     return tracking.ride_legs(replay(messages, "record_time"), work_output(spark)).wait()
 

@@ -8,6 +8,7 @@ from rillway.sources.tables import load_table
 
 
 def trip_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One readable line per trip, with the name of its pickup zone."""
     tables = [load_table(spark, data_dir, name) for name in ("taxi_trips", "taxi_zones")]
     return zones.describe_trips(*tables, work_folder(spark, "trip_lines"))
 
@@ -23,6 +24,7 @@ FROM taxi_trips LEFT JOIN taxi_zones ON location_id = pu_location_id
 
 
 def monthly_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pickup zone's trips per calendar month."""
     return zones.trips_per_window(load_table(spark, data_dir, "taxi_trips"))
 
 
@@ -38,6 +40,7 @@ GROUP BY ALL
 
 
 def fares_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean fares per pickup zone and day, with a column per payment type."""
     return zones.fares_by_payment(load_table(spark, data_dir, "taxi_trips"))
 
 
@@ -53,10 +56,12 @@ GROUP BY ALL
 
 
 def trip_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten random trips per zone, a thousand overall, and any hundred."""
     return curation.draw_samples(load_table(spark, data_dir, "taxi_trips"))
 
 
 def compact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips that fit a narrow, nested schema, in that schema."""
     return curation.compact_trips(load_table(spark, data_dir, "taxi_trips"), work_folder(spark, "rejects"))
 
 
@@ -71,6 +76,7 @@ WHERE (passenger_count IS NULL OR riders IS NOT NULL)
 
 
 def rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many trips break each of six quality rules."""
     return curation.check_trips(*[load_table(spark, data_dir, name) for name in ("taxi_trips", "taxi_zones")])
 
 
@@ -94,14 +100,17 @@ GROUP BY ALL
 
 
 def trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scaled, bucketed and vocabulary features of every trip with coordinates."""
     return models.transform_features(load_table(spark, data_dir, "taxi_trips"), work_folder(spark, "features"))
 
 
 def held_out_tip_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability of a generous tip for a third of the trips, learned from the others."""
     return models.train_tip_classifier(load_table(spark, data_dir, "taxi_trips"), work_folder(spark, "tips")).rows
 
 
 def fare_model_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The errors of two fare models that each get half of the trips."""
     return models.compare_fare_models(load_table(spark, data_dir, "taxi_trips"), work_folder(spark, "arms"))
 
 
@@ -118,6 +127,7 @@ GROUP BY ALL
 
 
 def net_passenger_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passengers dropped off minus picked up per zone, from two aligned tables."""
     return zones.net_passenger_flow(load_table(spark, data_dir, "taxi_trips"))
 
 
@@ -132,6 +142,7 @@ GROUP BY zone_id
 
 
 def tips_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's cashless tips, through the pandas API."""
     return zones.tips_by_company(load_table(spark, data_dir, "taxi_trips"))
 
 

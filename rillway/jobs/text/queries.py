@@ -12,6 +12,7 @@ from rillway.streaming.output import work_output
 
 
 def split_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counts of short words, of long words and of all characters."""
     texts = spread(load_table(spark, data_dir, "documents").select("text"))
     return counting.split_word_counts(texts, work_folder(spark, "counts"))
 
@@ -30,16 +31,19 @@ SELECT 'chars', '', coalesce(sum(length(regexp_replace(text, '[\r\n]', '', 'g'))
 
 
 def stored_word_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream every word into a table in upper case, and count the table's rows per word."""
     documents = stream_table(spark, data_dir, "documents", costly_rows=True)
     table = counting.extract_words(documents, work_output(spark), work_table(spark, "words")).wait()
     return table.groupBy("string_field").count().withColumnRenamed("count", "stored_rows")
 
 
 def estimated_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every word's count as a count-min sketch estimates it."""
     return counting.estimate_word_counts(spread(load_table(spark, data_dir, "documents").select("text")))
 
 
 def word_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The TF-IDF weight of every word in every document."""
     return search.weigh_words(load_table(spark, data_dir, "documents"), work_folder(spark, "weights"))
 
 
@@ -56,6 +60,7 @@ FROM (
 
 
 def prefix_completions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most common completions of every word prefix."""
     return search.complete_prefixes(load_table(spark, data_dir, "documents"), work_folder(spark, "completions"))
 
 
@@ -68,6 +73,7 @@ QUALIFY place <= 5
 
 
 def long_word_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sources in which each word of nine letters or more appears."""
     return search.index_long_words(load_table(spark, data_dir, "documents"), work_table(spark, "word_index")).rows
 
 
@@ -80,22 +86,27 @@ GROUP BY word
 
 
 def sensitive_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The e-mail addresses, phone numbers, IP addresses and card numbers in the documents."""
     return privacy.inspect_text(load_table(spark, data_dir, "documents"))
 
 
 def masked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents with every character of their sensitive values masked."""
     return privacy.mask_text(load_table(spark, data_dir, "documents"))
 
 
 def request_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source's documents packed into batches of at most 20,000 bytes."""
     return privacy.pack_requests(load_table(spark, data_dir, "documents"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The title and the plain text of every page."""
     return pages.extract_text(load_table(spark, data_dir, "pages"))
 
 
 def url_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parts of the pages' .com and .org addresses."""
     return pages.url_fields(load_table(spark, data_dir, "pages"))
 
 

@@ -8,6 +8,7 @@ from rillway.sources.tables import load_table
 
 
 def tornado_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tornado reports per month of the year."""
     return monthly.count_tornadoes(load_table(spark, data_dir, "weather_days"), work_table(spark, "tornadoes"))
 
 
@@ -15,6 +16,7 @@ TORNADO_COUNTS_SQL = "SELECT obs_month, count(*) AS tornado_count FROM weather_d
 
 
 def max_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The highest daily mean temperature per month of the year."""
     return monthly.max_temperatures(load_table(spark, data_dir, "weather_days"), work_table(spark, "max_temperatures"))
 
 
@@ -24,6 +26,7 @@ SELECT obs_month, max(mean_temp) AS max_mean_temp FROM weather_days WHERE isfini
 
 
 def cold_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """July's reports that are colder than the mean of all reports."""
     return monthly.cold_days(load_table(spark, data_dir, "weather_days"), work_table(spark, "cold_days"))
 
 
@@ -36,6 +39,7 @@ QUALIFY obs_month = 7 AND mean_temp < avg(mean_temp) OVER ()
 
 
 def cleaned_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reports with labels, dates and readings cleaned by SQL."""
     return series.clean_reports(load_table(spark, data_dir, "weather_days"))
 
 
@@ -56,6 +60,7 @@ FROM weather_days
 
 
 def daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A temperature for every day of each station, carried over gaps."""
     return series.daily_series(load_table(spark, data_dir, "weather_days"))
 
 
@@ -76,6 +81,7 @@ FROM days d ASOF JOIN readings r ON r.station_id = d.station_id AND obs_date >=
 
 
 def temperature_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's temperatures as one list in date order."""
     return series.temperature_lists(load_table(spark, data_dir, "weather_days"))
 
 
@@ -88,6 +94,7 @@ GROUP BY ALL
 
 
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values and ranges of the readings in the weather table and in ``flights``."""
     measures = {
         "weather_days": ["mean_temp", "wind_speed", "precipitation"],
         "flights": ["departure_delay", "arrival_delay"],
@@ -108,6 +115,7 @@ GROUP BY ALL
 
 
 def yearly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's median temperature and trend per year, by a pandas function per group."""
     return series.yearly_trends(load_table(spark, data_dir, "weather_days"))
 
 

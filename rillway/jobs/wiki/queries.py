@@ -16,6 +16,7 @@ WHERE json_type(edit, '$.timestamp') IN ('UBIGINT', 'BIGINT', 'DOUBLE') AND seco
 
 
 def comment_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words of the streamed comments, counted per two minutes."""
     return edits.count_comment_words(stream_table(spark, data_dir, "wiki_edits", costly_rows=True)).drain(spark)
 
 
@@ -31,6 +32,7 @@ GROUP BY ALL
 
 
 def hashtag_completions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most used hashtags per prefix and day, sliding by six hours."""
     return edits.complete_hashtags(stream_table(spark, data_dir, "wiki_edits", costly_rows=True)).drain(spark)
 
 
@@ -52,6 +54,7 @@ QUALIFY place <= 5
 
 
 def file_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An order-independent checksum of each export file."""
     return edits.file_checksums(load_table(spark, data_dir, "wiki_edits"))
 
 

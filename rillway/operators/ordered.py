@@ -65,12 +65,13 @@ def with_neighbours(
     before: int,
     after: int = 0,
     position: str = "row_no",
+    skewed: bool = True,
 ) -> Chunks:
     """Number the rows, and add window ``columns`` that look at most ``before`` rows back and ``after`` rows ahead.
 
     Each chunk of a hot key borrows that many rows from its neighbours while the columns are computed.
     """
-    chunks = split_hot_keys(rows, keys, order)
+    chunks = split_hot_keys(rows, keys, order, skewed=skewed)
     numbering = {position: F.row_number().over(chunks.window).cast("long")}
     whole = chunks.whole.withColumns({**numbering, **columns(chunks.window)})
     if chunks.split is None:
@@ -85,17 +86,26 @@ def with_neighbours(
 
 
 def over_last_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int, position: str, **aggregates: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    count: int,
+    position: str,
+    skewed: bool = True,
+    **aggregates: Column,
 ) -> DataFrame:
     """Number the rows and add ``aggregates`` over each row and the ``count - 1`` rows before it."""
 
     def moving(window: WindowSpec) -> dict[str, Column]:
         return {name: value.over(window.rowsBetween(1 - count, 0)) for name, value in aggregates.items()}
 
-    return with_neighbours(rows, keys, order, moving, before=count - 1, position=position).rows.drop(CHUNK)
+    chunks = with_neighbours(rows, keys, order, moving, before=count - 1, position=position, skewed=skewed)
+    return chunks.rows.drop(CHUNK)
 
 
-def over_last_span(rows: DataFrame, keys: Sequence[str], time: str, span: timedelta, **totals: Total) -> DataFrame:
+def over_last_span(
+    rows: DataFrame, keys: Sequence[str], time: str, span: timedelta, skewed: bool = True, **totals: Total
+) -> DataFrame:
     """Add ``totals`` over the key's rows in ``(time - span, time]``, all rows of the same instant included.
 
     Spark recomputes a sliding frame for every row, which is quadratic on a busy key. Here time is cut into periods
@@ -107,7 +117,7 @@ def over_last_span(rows: DataFrame, keys: Sequence[str], time: str, span: timede
     echoed = rows.withColumn("_echo", F.explode(F.array(F.lit(False), F.lit(True)))).withColumns(
         {"_instant": instant, "_period": divide_down(instant, F.lit(micros(span)))}
     )
-    chunks = split_hot_keys(echoed, [*keys, "_period"], ["_instant"], split_ties=False)
+    chunks = split_hot_keys(echoed, [*keys, "_period"], ["_instant"], split_ties=False, skewed=skewed)
     up_to_now = chunks.window.rangeBetween(Window.unboundedPreceding, 0)
     after_now = Window.partitionBy(*chunks.ids).orderBy(F.desc("_instant")).rangeBetween(Window.unboundedPreceding, -1)
     sweeps = {}

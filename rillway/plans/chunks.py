@@ -95,13 +95,14 @@ class Chunks:
 
 
 def split_hot_keys(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], split_ties: bool = True
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], split_ties: bool = True, skewed: bool = True
 ) -> Chunks:
     """Number the chunks of each key so that no row of a chunk comes after a row of a higher chunk in ``order``.
 
-    With ``split_ties`` even a run of equal rows is cut, by the input partition that each row came from.
+    With ``split_ties`` even a run of equal rows is cut, by the input partition that each row came from. A
+    caller who knows that no key is hot can spare the search with ``skewed=False``.
     """
-    hot = hot_keys(rows, keys)
+    hot = hot_keys(rows, keys) if skewed else None
     if hot is None:
         return Chunks(keys, order, rows.withColumn(CHUNK, F.lit(0)), None)
     whole = join_on_equal(rows, F.broadcast(hot), keys, "left_anti").withColumn(CHUNK, F.lit(0))

@@ -26,7 +26,7 @@ _SAMPLED_ROWS_OF_A_HOT_KEY = 100
 
 def may_be_skewed(rows: DataFrame) -> bool:
     """False for an input so small that one task could take all of it."""
-    return estimated_bytes(rows) >= int(rows.sparkSession.conf.get(MIN_BYTES_SETTING, str(4 * MEBIBYTE)))
+    return estimated_bytes(rows) >= int(rows.sparkSession.conf.get(MIN_BYTES_SETTING, str(MEBIBYTE)))
 
 
 def piece_count(rows: DataFrame) -> int:

@@ -1,5 +1,6 @@
 """Where a streaming job writes, and the handle that it returns."""
 
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
@@ -56,7 +57,10 @@ class LiveResult:
     def view(self, present: Callable[[DataFrame], DataFrame]) -> "LiveResult":
         return LiveResult(self.query, lambda: present(self.read()))
 
-    def counter(self, name: str) -> int:
-        """The sum of one of the job's counters over the recent micro-batches, as many as Spark keeps reports of."""
-        reports = [progress.observedMetrics for progress in self.query.recentProgress]
-        return sum(metrics[name][0] for metrics in reports if name in metrics)
+    def counters(self) -> Counter:
+        """The number of ``batches`` and the job's own counters, over as many batches as Spark keeps reports of."""
+        totals = Counter(batches=0)
+        for progress in self.query.recentProgress:
+            totals["batches"] += "addBatch" in progress.durationMs
+            totals.update({name: values[0] for name, values in progress.observedMetrics.items()})
+        return totals

@@ -23,12 +23,17 @@ def within_horizon(stream: DataFrame, time: str, horizon: timedelta | None) -> D
     return stream if horizon is None else stream.withWatermark(time, interval_text(horizon))
 
 
-def drop_expired(stream: DataFrame, window_end: Column, lateness: timedelta, clock: str = ARRIVAL) -> DataFrame:
-    """Drop the rows whose ``clock`` is ``lateness`` or more past their window's end, and count them as ``DROPPED``.
+def is_expired(window_end: Column, lateness: timedelta, clock: str = ARRIVAL) -> Column:
+    """Whether a row's ``clock`` is ``lateness`` or more past its window's end.
 
     Unlike Spark's watermark, which moves between micro-batches, this doesn't depend on how the stream is cut.
     """
-    expired = (F.col(clock) >= shift(window_end, lateness)).eqNullSafe(True)
+    return (F.col(clock) >= shift(window_end, lateness)).eqNullSafe(True)
+
+
+def drop_expired(stream: DataFrame, window_end: Column, lateness: timedelta, clock: str = ARRIVAL) -> DataFrame:
+    """Drop expired rows and count them as ``DROPPED``. The count is for sinks that read each batch once."""
+    expired = is_expired(window_end, lateness, clock)
     return stream.observe(DROPPED, F.count_if(expired)).where(~expired)
 
 

@@ -9,7 +9,6 @@ from rillway.jobs.games.leaderboards import team_leaderboard
 from rillway.jobs.rides.monitoring import silence_alerts
 from rillway.streaming.output import Output
 from rillway.streaming.tables import read_published
-from rillway.streaming.watermarks import DROPPED
 from tests.comparing import assert_rows, utc
 from tests.sessions import arrow_table
 from tests.waves import Inbox
@@ -67,10 +66,10 @@ def test_a_summary_follows_its_details_when_the_window_closes(spark, running, tm
     send = running(BID, archive.write_details_then_summaries)
     assert_rows(send(bid(1, 0), bid(2, 10, arrived=5399)).read(), [])
     assert read_published(spark, f"{tmp_path}/out/details").count() == 2
-    assert_rows(send(bid(4, 20, arrived=5400), bid(8, 5400)).read(), [(utc(0), 2, 3)])
+    assert_rows(send(bid(4, 20, arrived=5400)).read(), [(utc(0), 2, 3)])
 
 
-def test_team_totals_are_early_then_corrected_and_too_late_events_are_counted(running):
+def test_team_totals_are_early_then_corrected_and_too_late_events_are_counted(spark, running, tmp_path):
     hour = 1_709_510_400
 
     def event(score, arrived):
@@ -78,9 +77,8 @@ def test_team_totals_are_early_then_corrected_and_too_late_events_are_counted(ru
 
     send = running("line string, arrival_time timestamp", lambda log, out: team_leaderboard(log).publish(out))
     assert_rows(send(event(1, 5)).read(), [(utc(hour), "red", 1, 0)])
-    live = send(event(2, 3600), event(4, 3 * 3600))
-    assert_rows(live.read(), [(utc(hour), "red", 3, 1)])
-    assert live.counter(DROPPED) == 1
+    assert_rows(send(event(2, 3600), event(4, 3 * 3600)).read(), [(utc(hour), "red", 3, 1)])
+    assert_rows(read_published(spark, f"{tmp_path}/out/results").select("dropped_events"), [(1,)])
 
 
 def test_a_silence_alert_waits_for_its_time_and_a_late_message_withdraws_it(running):

@@ -8,6 +8,7 @@ import pytest
 from rillway.cli import build_parser, main
 from rillway.jobs.auctions import queries as auctions
 from rillway.jobs.commands import COMMANDS
+from rillway.jobs.games.queries import TEAM_SCORE_PANES_SQL
 from rillway.jobs.reports.suite import SCHEMAS
 from rillway.jobs.weather.queries import TORNADO_COUNTS_SQL
 from rillway.sources.formats import export_rows
@@ -35,11 +36,12 @@ def test_an_auction_job_by_number_or_name_in_either_mode(spark, run, tiny_dir, t
 
 
 def test_a_replayed_stream_resumes_and_reports_dropped_rows(spark, run, small_dir, tmp_path, capsys):
-    command = f"auction-details-then-summaries --bids {small_dir}/bids.parquet --replay --output {tmp_path}/out"
-    run(f"{command} --lateness 30min")
+    command = f"game-team-panes --log {small_dir}/game_log.parquet --replay --output {tmp_path}/out"
+    run(f"{command} --lateness 120min")
     assert json.loads(capsys.readouterr().out)["dropped_as_late"] > 0
     run(f"{command} --copy-to {tmp_path}/copy")
-    assert_matches_sql(spark.read.parquet(f"{tmp_path}/copy"), auctions.WINDOW_SUMMARIES_SQL, small_dir)
+    assert json.loads(capsys.readouterr().out) == {"batches": 0}
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/copy"), TEAM_SCORE_PANES_SQL, small_dir)
 
 
 def test_from_table_to_table_twice_leaves_the_same_rows(spark, run, small_dir, tmp_path):
