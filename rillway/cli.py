@@ -10,7 +10,7 @@ from types import NoneType, UnionType
 from typing import Annotated, Any, Literal, get_args, get_origin
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from rillway.functions.privacy import Secret
 from rillway.jobs.commands import COMMANDS
@@ -134,7 +134,7 @@ def _finish(result: Any, options: argparse.Namespace) -> None:
         live, result = result, result.wait()
         print(json.dumps(live.counters()))
     if isinstance(result, Outcome):
-        print(json.dumps(result.metrics))
+        print(json.dumps({name: m.asDict() if isinstance(m, Row) else m for name, m in result.metrics.items()}))
     elif getattr(options, "result_path", None):
         write_table(result, options.result_path)
     elif "result_path" in options and "output" not in options:

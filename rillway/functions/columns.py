@@ -1,6 +1,6 @@
 """Small conveniences for code that accepts either a column or its name."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -18,3 +18,8 @@ def named(**columns: ColumnOrName) -> list[Column]:
 def evaluated_once(value: Column) -> Column:
     """Keep later filters from being pushed below ``value``, which would repeat a costly parse for each of them."""
     return F.explode_outer(F.array(value))
+
+
+def with_costly_columns(rows: DataFrame, /, **columns: ColumnOrName) -> DataFrame:
+    """Add new columns that are computed once per row, however many later filters use them."""
+    return rows.select("*", F.inline_outer(F.array(F.struct(*named(**columns)))))

@@ -33,7 +33,10 @@ def title_markup(page: ColumnOrName) -> Column:
 
 def plain_text(markup: ColumnOrName) -> Column:
     """Replace tags by spaces, decode character references once and collapse white space."""
-    decoded = F.pandas_udf(_decode_references, "string")(F.regexp_replace(markup, _TAG, " "))
+    # No tag ends after the last '>'. Leaving that tail out keeps the search from running to the end for each '<' in it.
+    tail = F.substring_index(markup, ">", -1)
+    untagged = F.concat(F.regexp_replace(F.left(markup, F.length(markup) - F.length(tail)), _TAG, " "), tail)
+    decoded = F.pandas_udf(_decode_references, "string")(untagged)
     return F.trim(F.regexp_replace(decoded, r"\s+", " "))
 
 

@@ -1,4 +1,4 @@
-"""Words, lines and prefixes of text."""
+"""Words of text, and values as text."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,11 +16,6 @@ def words(text: ColumnOrName, pattern: str = LETTERS) -> Column:
     return F.explode(F.regexp_extract_all(text, F.lit(pattern), 0))
 
 
-def prefixes(word: ColumnOrName) -> Column:
-    """Generator: one row for each prefix of a non-empty word, from one character to the whole word."""
-    return F.explode(F.transform(F.sequence(F.lit(1), F.length(word)), lambda size: F.left(word, size)))
-
-
 def to_text(*values: ColumnOrName, delimiter: str = ",", null: str = "null") -> Column:
     """Values of any type as one delimited string, in which nulls keep their place."""
     return F.array_join(F.array(*[as_column(value).cast("string") for value in values]), delimiter, null)

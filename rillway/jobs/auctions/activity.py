@@ -7,18 +7,20 @@ from pyspark.sql import functions as F
 
 from rillway.functions.times import HOUR, MINUTE
 from rillway.jobs.auctions.bids import BID_FIELDS, SESSION_GAP
-from rillway.operators.joins import join_windowed_side, skew_join
+from rillway.operators.joins import join_windowed_side
 from rillway.operators.ordered import Total, rank_within, running
 from rillway.operators.windows import Sessions, assign_windows, fixed, sliding
+from rillway.plans.skew import skew_join
 from rillway.sources.generators import ticks
-from rillway.streaming.feeds import Arrivals
+from rillway.streaming.feeds import Arrivals, Stream
 from rillway.streaming.flows import Appended, Flow
+from rillway.streaming.joins import join_in_windows
 from rillway.streaming.watermarks import closed_windows
 
 
 def bid_ranks(bids: DataFrame) -> DataFrame:
     """Every bid with its rank by price in its auction. Equal prices share a rank."""
-    return rank_within(bids.select(*BID_FIELDS), ["auction"], [F.desc("price")], "price_rank")
+    return rank_within(bids.select(*BID_FIELDS), ["auction"], "price", descending=True, name="price_rank")
 
 
 def bidder_exposure(bids: DataFrame) -> DataFrame:
@@ -66,3 +68,10 @@ def final_sessions(bids: Arrivals, gap: timedelta = SESSION_GAP, max_skew: timed
     """Each bidder's sessions, appended once when the watermark closes them."""
     bid_count = Total("sum", F.lit(1))
     return Appended(closed_windows(bids, ["bidder"], "date_time", Sessions(gap), max_skew, bid_count=bid_count))
+
+
+def opening_bids(auctions: Stream, bids: Stream, size: timedelta = HOUR, horizon: timedelta = 10 * MINUTE) -> Flow:
+    """The bids made in the window in which their auction opened, each with that auction's initial bid."""
+    lots = auctions.selectExpr("id AS auction", "initial_bid", "date_time")
+    matches = join_in_windows(bids.select(*BID_FIELDS), lots, ["auction"], "date_time", fixed(size), horizon)
+    return Appended(matches.selectExpr("window.start AS window_start", "auction", "initial_bid", "bidder", "price"))

@@ -87,9 +87,9 @@ class _Archive(Flow):
     def _log_writer(self, events: DataFrame) -> DataFrameWriter:
         window = F.unix_millis(self.windows.start("date_time")).alias("window")
         shards = F.least(F.ceil(F.count("*") / _EVENTS_PER_SHARD), F.lit(self.max_shards)).alias("shards")
-        windowed = events.select(window, F.struct("*").alias("event"))
+        windowed = events.select(window, F.struct("*").alias("event"), F.spark_partition_id().alias("origin"))
         sharded = windowed.join(events.groupBy(window).agg(shards), "window").selectExpr(
-            "concat(window, '_shard', pmod(hash(event), shards)) AS log", "event"
+            "concat(window, '_shard', pmod(hash(event, origin), shards)) AS log", "event"
         )
         by_log = sharded.repartition(shuffle_partitions(events), "log")
         return by_log.select("log", F.to_json("event", EXACT_TIMES)).write.format("text").partitionBy("log")

@@ -466,3 +466,17 @@ WITH prompt AS ({_PROMPT_BIDS_SQL})
 SELECT bidder, session_start AS window_start, session_end AS window_end, bid_count
 FROM (WITH bids AS (FROM prompt) {BIDDER_SESSIONS_SQL})
 """
+
+
+def opening_bids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bids of the hour in which their auction opened, from two streams in event-time order."""
+    columns = {"auctions": ["id", "initial_bid", "date_time"], "bids": bids.BID_FIELDS}
+    tables = [load_table(spark, data_dir, name).select(*wanted) for name, wanted in columns.items()]
+    return activity.opening_bids(*[replay(table, "date_time", end=False) for table in tables]).drain(spark)
+
+
+OPENING_BIDS_SQL = """
+SELECT time_bucket(INTERVAL 1 HOUR, b.date_time) AS window_start, auction, initial_bid, bidder, price
+FROM bids b JOIN auctions a ON id = auction
+WHERE window_start = time_bucket(INTERVAL 1 HOUR, a.date_time)
+"""

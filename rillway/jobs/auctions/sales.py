@@ -4,7 +4,6 @@ A bid is valid if it meets its auction's reserve and is made before the auction
 then the earliest, then that of the smallest bidder id.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -14,13 +13,13 @@ from pyspark.sql import functions as F
 from rillway.functions.columns import named
 from rillway.functions.numbers import rounded_mean
 from rillway.functions.times import HOUR, MINUTE
-from rillway.operators.joins import skew_join, tagged_union
 from rillway.operators.ranking import top_per_key
 from rillway.operators.windows import assign_windows, sliding
 from rillway.streaming.feeds import Stream
 from rillway.streaming.flows import Flow, Scope, republish
+from rillway.streaming.joins import Matched
 from rillway.streaming.output import LiveResult, Output
-from rillway.streaming.tables import BatchTable, MergedTable, UpsertTable
+from rillway.streaming.tables import MergedTable, UpsertTable
 
 _LOT = ["auction", "seller", "category", "expires"]
 _BEST_OFFER = {"offer": "min(offer)"}
@@ -28,7 +27,7 @@ _BEST_OFFER = {"offer": "min(offer)"}
 
 def winning_bids(auctions: Stream, bids: Stream) -> Flow:
     """Each sold auction with its winning bid."""
-    return _Winners(auctions, bids).shown_as(_as_sales)
+    return _Winners(_valid_offers(auctions, bids)).shown_as(_as_sales)
 
 
 def category_prices(auctions: Stream, bids: Stream, size: timedelta = HOUR, period: timedelta = 30 * MINUTE) -> Flow:
@@ -43,48 +42,24 @@ def category_prices(auctions: Stream, bids: Stream, size: timedelta = HOUR, peri
 
 def seller_prices(auctions: Stream, bids: Stream, last: int = 10) -> Flow:
     """Each seller's mean price over their ``last`` winning bids, published anew whenever a winner changes."""
-    return _SellerPrices(_Winners(auctions, bids), last)
+    return _SellerPrices(_Winners(_valid_offers(auctions, bids)), last)
 
 
 @dataclass(frozen=True)
 class _Winners(Flow):
-    """The best offer per auction.
+    """The best offer per auction. Of a batch's bids nothing else is kept, unless their auction is still unknown."""
 
-    A stream-stream join would keep every bid, since either side may be any time late. Here a bid is kept only while
-    its auction is unknown; after that it is reduced to its auction's best offer within the same micro-batch.
-    """
-
-    auctions: DataFrame
-    bids: DataFrame
+    offers: Matched
 
     def compute(self) -> DataFrame:
-        return _valid_offers(self._lots(), self._bids()).groupBy(*_LOT).agg(*named(**_BEST_OFFER))
+        return self.offers.compute().groupBy(*_LOT).agg(*named(**_BEST_OFFER))
 
     def publish(self, out: Output) -> LiveResult:
-        return self.start(out, out.path(), lambda batch, winners: None)
-
-    def start(self, out: Output, path: str, after_batch: Callable[[int, MergedTable], None]) -> LiveResult:
-        spark = self.bids.sparkSession
-        lots = BatchTable(spark, out.path("auctions"))
-        waiting = BatchTable(spark, out.path("waiting_bids"))
-        winners = MergedTable(spark, path, _LOT, _BEST_OFFER)
-
-        def handle(events: DataFrame, batch: int) -> None:
-            lots.add(batch, events.where("lot IS NOT NULL").select("lot.*"))
-            known, bids = lots.read(batch), events.where("bid IS NOT NULL").select("bid.*")
-            if (carried := waiting.before(batch)) is not None:
-                bids = bids.unionByName(carried)
-            winners.add(batch, _valid_offers(known, bids))
-            waiting.replace(batch, skew_join(bids, known.select("auction"), ["auction"], "left_anti"))
-            after_batch(batch, winners)
-
-        return LiveResult(out.each_batch(tagged_union(lot=self._lots(), bid=self._bids()), handle), winners.read)
+        winners = self.table(out.path())
+        return LiveResult(self.offers.start(out, winners.add), winners.read)
 
-    def _lots(self) -> DataFrame:
-        return self.auctions.withColumnRenamed("id", "auction").select(*_LOT, "reserve")
-
-    def _bids(self) -> DataFrame:
-        return self.bids.select("auction", "bidder", "price", "date_time")
+    def table(self, path: str) -> MergedTable:
+        return MergedTable(self.offers.many.sparkSession, path, _LOT, _BEST_OFFER)
 
 
 @dataclass(frozen=True)
@@ -96,22 +71,29 @@ class _SellerPrices(Flow):
         return self._averages(self.winners.compute())
 
     def publish(self, out: Output) -> LiveResult:
-        averages = UpsertTable(self.winners.bids.sparkSession, out.path(), ["seller"])
+        winners = self.winners.table(out.path("winners"))
+        averages = UpsertTable(winners.spark, out.path(), ["seller"])
 
-        def after_batch(batch: int, winners: MergedTable) -> None:
+        def update(batch: int, offers: DataFrame) -> None:
+            winners.add(batch, offers)
             republish(batch, winners, averages, self._averages, Scope(["seller"]))
 
-        return LiveResult(self.winners.start(out, out.path("winners"), after_batch).query, averages.read)
+        return LiveResult(self.winners.offers.start(out, update), averages.read)
 
     def _averages(self, winners: DataFrame) -> DataFrame:
         recent = top_per_key(_as_sales(winners), ["seller"], [F.desc("bid_time"), F.desc("price")], self.last)
         return recent.groupBy("seller").agg(F.count("*").alias("sold"), rounded_mean("price").alias("avg_price"))
 
 
-def _valid_offers(lots: DataFrame, bids: DataFrame) -> DataFrame:
+def _valid_offers(auctions: DataFrame, bids: DataFrame) -> Matched:
     """The least offer is the best: flipping the price's bits reverses its order and can't overflow."""
-    valid = skew_join(bids, lots, ["auction"]).where("price >= reserve AND date_time < expires")
-    return valid.selectExpr(*_LOT, "struct(~price AS flipped_price, date_time, bidder) AS offer")
+
+    def offers(matches: DataFrame) -> DataFrame:
+        valid = matches.where("price >= reserve AND date_time < expires")
+        return valid.selectExpr(*_LOT, "struct(~price AS flipped_price, date_time, bidder) AS offer")
+
+    lots = auctions.withColumnRenamed("id", "auction").select(*_LOT, "reserve")
+    return Matched(bids.select("auction", "bidder", "price", "date_time"), lots, ["auction"], offers)
 
 
 def _as_sales(winners: DataFrame) -> DataFrame:

@@ -10,9 +10,8 @@ from rillway.functions.times import HOUR
 from rillway.operators.lookups import LookupStore, lookup_join
 from rillway.operators.windows import fixed
 from rillway.streaming.feeds import Stream
-from rillway.streaming.flows import Appended, Flow
-from rillway.streaming.joins import join_streams
-from rillway.streaming.watermarks import within_horizon
+from rillway.streaming.flows import Flow
+from rillway.streaming.joins import Matched
 
 
 def local_items(
@@ -21,18 +20,23 @@ def local_items(
     """Auctions of one category whose seller lives in one of ``states``. Either side may come first, any time apart."""
     sellers = persons.where(F.col("state").isin(*states)).selectExpr("id AS seller", "name", "city", "state")
     lots = auctions.where(F.col("category") == category).selectExpr("id AS auction_id", "seller")
-    return Appended(join_streams(lots, sellers, ["seller"], "auction_id").drop("seller"))
+    return Matched(lots, sellers, ["seller"], lambda matches: matches.drop("seller"))
 
 
-def new_users(persons: Stream, auctions: Stream, size: timedelta = 12 * HOUR, horizon: timedelta | None = None) -> Flow:
-    """Auctions opened in the window in which their seller signed up. A ``horizon`` bounds the state."""
-    window = fixed(size).grouping("date_time")
-    sellers = within_horizon(persons, "date_time", horizon).select(window, F.expr("id AS person_id"), "name")
-    lots = within_horizon(auctions, "date_time", horizon).select(
-        window, F.expr("id AS auction_id"), F.expr("seller AS person_id"), "reserve"
+def new_users(persons: Stream, auctions: Stream, size: timedelta = 12 * HOUR) -> Flow:
+    """Auctions opened in the window in which their seller signed up, whichever of the two arrives first."""
+    window_start = fixed(size).start("date_time")
+    sellers = persons.select(F.expr("id AS person_id"), "name", window_start.alias("joined"))
+    lots = auctions.withColumn("window_start", window_start).selectExpr(
+        "id AS auction_id", "seller AS person_id", "reserve", "window_start"
     )
-    matches = join_streams(lots, sellers, ["person_id", "window"], "auction_id")
-    return Appended(matches.selectExpr("auction_id", "person_id", "name", "reserve", "window.start AS window_start"))
+
+    # The windows are compared after the join, so that an auction stops waiting as soon as its seller is known.
+    def in_same_window(matches: DataFrame) -> DataFrame:
+        new = matches.where("joined = window_start")
+        return new.select("auction_id", "person_id", "name", "reserve", "window_start")
+
+    return Matched(lots, sellers, ["person_id"], in_same_window)
 
 
 def with_their_auctions(persons: DataFrame, auctions_by_seller: LookupStore) -> DataFrame:

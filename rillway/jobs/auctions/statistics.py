@@ -12,14 +12,14 @@ from pyspark.sql.types import DoubleType, LongType
 from rillway.functions.numbers import divide_down, wide
 from rillway.functions.times import HOUR, MINUTE, utc_date
 from rillway.operators.combiners import Combiner, combine_per_key, register_combiner
-from rillway.operators.joins import side_value, skew_join
+from rillway.operators.joins import side_value
 from rillway.operators.ordered import Total, over_last_rows, over_last_span
 from rillway.operators.patterns import Step, match_pattern, previous
 from rillway.operators.sketches import approx_distinct, approx_quantiles, distinct_sketch, merged_distinct
 from rillway.operators.sql import run_sql
 from rillway.operators.windows import fixed
 from rillway.plans.lineage import materialize
-from rillway.plans.skew import hot_keys
+from rillway.plans.skew import hot_keys, skew_join
 
 
 def distinct_participants(bids: DataFrame, size: timedelta = HOUR) -> DataFrame:

@@ -17,6 +17,7 @@ from rillway.jobs.text import counting, pages, privacy, search
 from rillway.jobs.weather import monthly, series
 from rillway.jobs.wiki import edits
 from rillway.operators.bags import bag_diff
+from rillway.sources.files import list_files
 from rillway.sources.text import read_lines_with_context
 from rillway.streaming.gathering import deduplicate
 
@@ -42,6 +43,7 @@ COMMANDS: dict[str, Callable] = {
     "auction-speculative-sessions": panes.speculative_sessions,
     "auction-final-turnover": activity.final_turnover,
     "auction-final-sessions": activity.final_sessions,
+    "auction-opening-bids": activity.opening_bids,
     "auction-archive": archive.archive_site,
     "auction-details-then-summaries": archive.write_details_then_summaries,
     "auction-participants": statistics.distinct_participants,
@@ -66,6 +68,7 @@ COMMANDS: dict[str, Callable] = {
     "game-sessions": sessions.requested_gap_sessions,
     "game-session-lengths": sessions.session_lengths,
     "text-count-words": counting.count_words,
+    "text-search-words": counting.search_words,
     "text-split-counts": counting.split_word_counts,
     "text-extract-words": counting.extract_words,
     "text-estimate-counts": counting.estimate_word_counts,
@@ -122,6 +125,7 @@ COMMANDS: dict[str, Callable] = {
     "events-totals": usage.event_totals,
     "events-sql": usage.query_events,
     "reports": run_suite,
+    "list-files": list_files,
     "matrix-power": exports.export_matrix_power,
     "deduplicate": deduplicate,
     "diff": bag_diff,

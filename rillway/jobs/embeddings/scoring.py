@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 
 from rillway.functions.text import to_text
 from rillway.functions.vectors import is_usable
-from rillway.ml.inference import LinearClassifier, Model, Shortlister, run_inference
+from rillway.ml.inference import LinearClassifier, Model, Shortlister, measured_inference, run_inference
+from rillway.operators.metrics import Outcome
 from rillway.sources.tables import write_table
 from rillway.sources.text import write_lines
 
@@ -15,17 +16,18 @@ def usable(embeddings: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
     return embeddings.where(is_usable("embedding", dimensions))
 
 
-def classify(embeddings: DataFrame, model_path: str, output: str, dimensions: int = DIMENSIONS) -> DataFrame:
-    """Predict each vector's label with a saved linear model."""
+def classify(embeddings: DataFrame, model_path: str, output: str, dimensions: int = DIMENSIONS) -> Outcome:
+    """Predict each vector's label with a saved linear model, and report the sizes and durations of the batches."""
     return classify_with(embeddings, LinearClassifier.load(embeddings.sparkSession, model_path), output, dimensions)
 
 
-def classify_with(embeddings: DataFrame, model: Model, output: str, dimensions: int = DIMENSIONS) -> DataFrame:
+def classify_with(embeddings: DataFrame, model: Model, output: str, dimensions: int = DIMENSIONS) -> Outcome:
     """Write the results of any model with a ``prediction`` as a table and as ``label,prediction`` lines."""
-    predicted = run_inference(usable(embeddings, dimensions), model, "embedding", keep=["vec_id", "label"])
+    vectors = usable(embeddings, dimensions)
+    predicted, metrics = measured_inference(vectors, model, "embedding", keep=["vec_id", "label"])
     stored = write_table(predicted, f"{output}/table")
     write_lines(stored, to_text("label", "prediction", null=""), f"{output}/lines")
-    return stored
+    return Outcome(stored, metrics.get)
 
 
 def cascade(embeddings: DataFrame, shortlister_path: str, ranker_path: str, dimensions: int = DIMENSIONS) -> DataFrame:

@@ -7,6 +7,7 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rillway.functions.columns import with_costly_columns
 from rillway.functions.json import is_present, json_int, json_number, json_object, json_string, utf8_text
 from rillway.operators.routing import Routed, route_errors
 from rillway.plans.lineage import cached
@@ -34,7 +35,7 @@ POSITIONS = (
 def decode(messages: DataFrame, *fields: str) -> DataFrame:
     """Add the payload's ``fields``, each null unless it has its proper type, and ``body``, null unless it parses."""
     parsed = messages.withColumn("body", json_object(utf8_text("payload"), fields))
-    return parsed.withColumns({field: FIELD_TYPES[field](f"body.{field}") for field in fields})
+    return with_costly_columns(parsed, **{field: FIELD_TYPES[field](f"body.{field}") for field in fields})
 
 
 def route_messages(messages: DataFrame, output: str) -> Routed:

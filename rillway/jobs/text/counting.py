@@ -31,6 +31,19 @@ def count_words(spark: SparkSession, text_files: str, output: str) -> Outcome:
     return Outcome(read_counts(spark, output, "occurrences"), metrics.get)
 
 
+def search_words(documents: DataFrame, pattern: str, output: str) -> Outcome:
+    """Count the words in which a regular expression finds a match, and report how many occurrences did and didn't."""
+    # All other words are counted under the empty word.
+    sought = F.when(F.col("word").rlike(pattern), F.col("word")).otherwise("").alias("word")
+    counts, metrics = observed(
+        documents.select(words("text", WORD_CHARACTERS).alias("word")).groupBy(sought).count(),
+        matched_words=counter("count", F.col("word") != ""),
+        unmatched_words=counter("count", F.col("word") == ""),
+    )
+    _write_counts(counts.where("word <> ''"), output)
+    return Outcome(read_counts(documents.sparkSession, output, "occurrences"), metrics.get)
+
+
 def split_word_counts(documents: DataFrame, output: str, longest_short_word: int = 3) -> DataFrame:
     """From one reading, write the counts of ``short`` words, of ``long`` words and of ``chars`` to three folders."""
     spark = documents.sparkSession

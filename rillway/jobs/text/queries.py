@@ -30,6 +30,20 @@ SELECT 'chars', '', coalesce(sum(length(regexp_replace(text, '[\r\n]', '', 'g'))
 """
 
 
+def searched_words(spark: SparkSession, data_dir: str, pattern: str = "ing") -> DataFrame:
+    """The counts of the words that contain a search pattern."""
+    texts = spread(load_table(spark, data_dir, "documents").select("text"))
+    return counting.search_words(texts, pattern, work_folder(spark, "counts")).rows
+
+
+SEARCHED_WORDS_SQL = r"""
+SELECT word, count(*) AS occurrences
+FROM (SELECT unnest(regexp_extract_all(text, '[\p{L}\p{N}_'']+')) AS word FROM documents)
+WHERE contains(word, 'ing')
+GROUP BY word
+"""
+
+
 def stored_word_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream every word into a table in upper case, and count the table's rows per word."""
     documents = stream_table(spark, data_dir, "documents", costly_rows=True)

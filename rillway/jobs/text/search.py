@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from rillway.functions.aggregates import string_agg
 from rillway.functions.columns import evaluated_once
 from rillway.functions.regex import find_all, split
-from rillway.functions.text import ASCII_WORD, LETTERS, prefixes, words
-from rillway.operators.joins import side_value, skew_join
+from rillway.functions.text import ASCII_WORD, LETTERS, words
+from rillway.operators.joins import side_value
 from rillway.operators.metrics import Outcome, counter, observed
 from rillway.operators.ranking import top_per_key
 from rillway.plans.lineage import materialize
 from rillway.plans.sizing import spread
+from rillway.plans.skew import skew_join
 from rillway.sources.catalog import CatalogTable, Existing
 from rillway.sources.tables import write_table
 
@@ -37,7 +38,8 @@ def complete_prefixes(documents: DataFrame, output: str, completions: int = 5) -
 
 def top_per_prefix(counts: DataFrame, keys: Sequence[str], word: str, count: str, completions: int) -> DataFrame:
     """Add ``prefix`` and ``place``, keeping each prefix's most common words; on a tie, the greater word."""
-    candidates = counts.withColumn("prefix", prefixes(word))
+    lengths = counts.withColumn("prefix", F.explode(F.sequence(F.lit(1), F.length(word))))
+    candidates = lengths.withColumn("prefix", F.left(word, "prefix"))
     return top_per_key(candidates, [*keys, "prefix"], [F.desc(count), F.desc(word)], completions)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillway.functions.aggregates import checksum
+from rillway.functions.columns import with_costly_columns
 from rillway.functions.json import json_number, json_object, json_string
 from rillway.functions.regex import find_all
 from rillway.functions.text import ASCII_WORD, words
@@ -27,8 +28,8 @@ _LATEST_EPOCH_SECOND = 10**10
 def parse_edits(export: DataFrame, field: str) -> DataFrame:
     """The string ``field`` and the epoch ``seconds`` of each line that has both. Other lines are skipped."""
     edits = export.select(json_object("line", [field, "timestamp"]).alias("edit"))
-    typed = edits.select(json_string(f"edit.{field}").alias(field), json_number("edit.timestamp").alias("seconds"))
-    return typed.where(f"{field} IS NOT NULL AND seconds BETWEEN 0 AND {_LATEST_EPOCH_SECOND}")
+    typed = with_costly_columns(edits, **{field: json_string(f"edit.{field}")}, seconds=json_number("edit.timestamp"))
+    return typed.drop("edit").where(f"{field} IS NOT NULL AND seconds BETWEEN 0 AND {_LATEST_EPOCH_SECOND}")
 
 
 def count_comment_words(export: Stream, size: timedelta = 2 * MINUTE) -> Flow:

@@ -1,6 +1,7 @@
 """Running models over batches of rows."""
 
 import json
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
@@ -8,11 +9,12 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructType
 
 from rillway.functions.columns import ColumnOrName, as_column
+from rillway.operators.metrics import distribution, observed
 from rillway.sources.filesystem import FileSystem
 
 
@@ -47,6 +49,32 @@ def run_inference(rows: DataFrame, model: Model, *inputs: ColumnOrName, keep: li
     return selected.mapInArrow(run, StructType([*selected.schema.fields[: len(keep)], *outputs.fields]))
 
 
+def measured_inference(
+    rows: DataFrame, model: Model, *inputs: ColumnOrName, keep: list[str] | None = None
+) -> tuple[DataFrame, Observation]:
+    """Like ``run_inference``, with the distributions ``batch_rows`` and ``batch_micros`` of the calls to the model."""
+    timed = run_inference(rows, _Timed(model), *inputs, keep=keep)
+    timed, metrics = observed(timed, batch_rows=distribution("_rows"), batch_micros=distribution("_micros"))
+    return timed.drop("_rows", "_micros"), metrics
+
+
+class _Timed(Model):
+    """Notes each batch's size and duration on its first row, so that a retried task doesn't count twice."""
+
+    def __init__(self, model: Model) -> None:
+        self.model = model
+        self.outputs = f"{model.outputs}, _rows long, _micros long"
+
+    def setup(self) -> None:
+        self.model.setup()
+
+    def predict(self, *inputs: np.ndarray) -> tuple[np.ndarray, ...]:
+        started, size = time.perf_counter_ns(), len(inputs[0])
+        predictions = self.model.predict(*inputs)
+        figures = (size, (time.perf_counter_ns() - started) // 1000)
+        return *predictions, *[np.ma.array(np.full(size, figure), mask=np.arange(size) > 0) for figure in figures]
+
+
 def split_traffic(
     rows: DataFrame, arm: Column, models: Mapping[str, Model], *inputs: ColumnOrName, keep: list[str] | None = None
 ) -> dict[str, DataFrame]:

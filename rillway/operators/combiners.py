@@ -84,7 +84,7 @@ def combine_per_key(rows: DataFrame, keys: Sequence[str], **calls: CombinerCall)
     key_fields = [selected.schema[key] for key in group]
     partials = selected.mapInArrow(fold, StructType(key_fields + [StructField(name, BinaryType()) for name in calls]))
     schema = StructType(key_fields + [StructField(name, combiner.result_type) for name, combiner in combiners.items()])
-    return map_sorted_groups(partials, group, [], finish, schema).drop("_everything")
+    return map_sorted_groups(partials.repartition(*group), group, [], finish, schema).drop("_everything")
 
 
 def register_combiner(spark: SparkSession, name: str, combiner: Combiner) -> None:

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from typing import Any, Literal
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,44 +11,8 @@ from pyspark.sql.group import GroupedData
 from rillway.functions.times import MICROSECOND, shift
 from rillway.operators.ordered import Total, running
 from rillway.operators.windows import Windows
-from rillway.plans.sizing import broadcast_if_small, fits_broadcast, shuffle_partitions
-from rillway.plans.skew import hot_keys, join_on_equal
-
-
-def skew_join(
-    many: DataFrame,
-    few: DataFrame,
-    keys: Sequence[str],
-    how: Literal["inner", "left", "left_semi", "left_anti"] = "inner",
-) -> DataFrame:
-    """An equi-join in which a key may have any share of ``many`` but only a few rows of ``few``.
-
-    ``few`` is broadcast if its size allows. Otherwise the rows of each hot key are dealt out over all shuffle
-    partitions, and that key's rows of ``few`` are copied to each of them.
-    """
-    if fits_broadcast(few):
-        return many.join(F.broadcast(few), list(keys), how)
-    hot = hot_keys(many, keys)
-    if hot is None:
-        return many.join(few, list(keys), how)
-    return deal_out(many, hot).join(copy_out(few, hot), [*keys, "_salt"], how).drop("_salt")
-
-
-def deal_out(rows: DataFrame, hot: DataFrame) -> DataFrame:
-    """Add ``_salt``: 0, or for a hot key a number that a retried task derives again from the same input."""
-    scalars = [name for name, kind in rows.dtypes if "<" not in kind and kind != "variant"]
-    salt = F.pmod(F.hash(F.spark_partition_id(), *scalars), F.lit(shuffle_partitions(rows)))
-    return _flag_hot(rows, hot).withColumn("_salt", F.when(F.col("_hot"), salt).otherwise(0)).drop("_hot")
-
-
-def copy_out(rows: DataFrame, hot: DataFrame) -> DataFrame:
-    """Add ``_salt``, with a copy of the row for every value that ``deal_out`` can give its key."""
-    highest = F.when(F.col("_hot"), shuffle_partitions(rows) - 1).otherwise(0)
-    return _flag_hot(rows, hot).withColumn("_salt", F.explode(F.sequence(F.lit(0), highest))).drop("_hot")
-
-
-def _flag_hot(rows: DataFrame, hot: DataFrame) -> DataFrame:
-    return join_on_equal(rows, F.broadcast(hot.withColumn("_hot", F.lit(True))), hot.columns, "left")
+from rillway.plans.sizing import broadcast_if_small
+from rillway.plans.skew import skew_join
 
 
 def left_join_or(many: DataFrame, few: DataFrame, keys: Sequence[str], stand_ins: Mapping[str, Any]) -> DataFrame:

@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from rillway.operators.joins import skew_join
 from rillway.plans.lineage import materialize
-from rillway.plans.skew import hot_keys
+from rillway.plans.skew import hot_keys, skew_join
 
 
 class LookupStore(ABC):

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillway.operators.joins import copy_out, deal_out
 from rillway.plans.lineage import materialize
-from rillway.plans.skew import hot_keys
+from rillway.plans.skew import copy_out, deal_out, hot_keys
 
 _STEPS_PER_CUT = 5
 

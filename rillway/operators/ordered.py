@@ -17,7 +17,7 @@ from rillway.functions.columns import ColumnOrName, as_column
 from rillway.functions.numbers import divide_down
 from rillway.functions.times import micros
 from rillway.plans.chunks import CHUNK, Chunks, split_hot_keys
-from rillway.plans.skew import piece_count
+from rillway.plans.skew import hot_keys, piece_count, skew_join
 
 
 @dataclass(frozen=True)
@@ -75,7 +75,7 @@ def with_neighbours(
     numbering = {position: F.row_number().over(chunks.window).cast("long")}
     whole = chunks.whole.withColumns({**numbering, **columns(chunks.window)})
     if chunks.split is None:
-        return Chunks(keys, [position], whole, None)
+        return Chunks(keys, [position], whole, None, shuffled=True)
 
     numbered = _running(replace(chunks, whole=chunks.split.limit(0)), {position: Total("sum", F.lit(1))})
     size = F.lit(max(chunks.split.count() // piece_count(rows) + 1, before, after))
@@ -112,29 +112,23 @@ def over_last_span(
     of ``span``, so that every frame is the start of one period and the end of the one before. Each row is echoed one
     period later, and two running totals, one in each direction, then give all frames in linear time.
     """
-    echo = F.col("_echo")
-    instant = F.unix_micros(time) + F.when(echo, micros(span)).otherwise(0)
-    echoed = rows.withColumn("_echo", F.explode(F.array(F.lit(False), F.lit(True)))).withColumns(
-        {"_instant": instant, "_period": divide_down(instant, F.lit(micros(span)))}
-    )
-    chunks = split_hot_keys(echoed, [*keys, "_period"], ["_instant"], split_ties=False, skewed=skewed)
-    up_to_now = chunks.window.rangeBetween(Window.unboundedPreceding, 0)
-    after_now = Window.partitionBy(*chunks.ids).orderBy(F.desc("_instant")).rangeBetween(Window.unboundedPreceding, -1)
-    sweeps = {}
-    for name, total in totals.items():
-        value = as_column(total.value)
-        sweeps[name] = _Sweep(Total(total.kind, F.when(~echo, value)), up_to_now)
-        sweeps[f"_older_{name}"] = _Sweep(Total(total.kind, F.when(echo, value)), after_now, backward=True)
-    frames = [total.combine(F.col(name), F.col(f"_older_{name}")).alias(name) for name, total in totals.items()]
-    return _sweep(chunks, sweeps).where(~echo).select(*rows.columns, *frames)
+    if skewed and hot_keys(rows, [*keys, time]) is not None:
+        instants = rows.groupBy(*keys, time).agg(*[total.of(total.value).alias(name) for name, total in totals.items()])
+        merged = {name: Total(total.kind, name) for name, total in totals.items()}
+        return _hand_out(_span_totals(instants, keys, time, span, skewed, merged), rows, [*keys, time])
+    return _span_totals(rows, keys, time, span, skewed, totals)
 
 
-def rank_within(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str = "rank") -> DataFrame:
-    """SQL's ``RANK``: one more than the number of the key's rows that come strictly earlier in ``order``."""
-    chunks = split_hot_keys(rows, keys, order, split_ties=False)
-    with_peers = _Sweep(Total("sum", F.lit(1)), chunks.window.rangeBetween(Window.unboundedPreceding, 0))
-    peers = F.count("*").over(chunks.window.rangeBetween(0, 0))
-    return _sweep(chunks, {name: with_peers}).withColumn(name, F.col(name) - peers + 1).drop(CHUNK)
+def rank_within(
+    rows: DataFrame, keys: Sequence[str], column: str, descending: bool = False, name: str = "rank"
+) -> DataFrame:
+    """SQL's ``RANK``: one more than the number of the key's rows with a value that comes strictly earlier."""
+    order = [F.desc(column) if descending else F.asc(column)]
+    if hot_keys(rows, keys) is None:
+        return rows.withColumn(name, F.rank().over(Window.partitionBy(*keys).orderBy(*order)).cast("long"))
+    peers = rows.groupBy(*keys, column).agg(F.count("*").alias("_peers"))
+    ranks = running(peers, keys, order, _through=Total("sum", "_peers"))
+    return _hand_out(ranks.selectExpr(*keys, column, f"_through - _peers + 1 AS {name}"), rows, [*keys, column])
 
 
 def sorted_pages(
@@ -156,6 +150,32 @@ def sorted_values(
     return pages.groupBy(*keys).agg(F.flatten(array_agg(name, "page")).alias(name))
 
 
+def _span_totals(
+    rows: DataFrame, keys: Sequence[str], time: str, span: timedelta, skewed: bool, totals: dict[str, Total]
+) -> DataFrame:
+    echo = F.col("_echo")
+    instant = F.unix_micros(time) + F.when(echo, micros(span)).otherwise(0)
+    echoed = rows.withColumn("_echo", F.explode(F.array(F.lit(False), F.lit(True)))).withColumns(
+        {"_instant": instant, "_period": divide_down(instant, F.lit(micros(span)))}
+    )
+    chunks = split_hot_keys(echoed, [*keys, "_period"], ["_instant"], split_ties=False, skewed=skewed)
+    up_to_now = chunks.window.rangeBetween(Window.unboundedPreceding, 0)
+    after_now = Window.partitionBy(*chunks.ids).orderBy(F.desc("_instant")).rangeBetween(Window.unboundedPreceding, -1)
+    sweeps = {}
+    for name, total in totals.items():
+        value = as_column(total.value)
+        sweeps[f"_newer_{name}"] = _Sweep(Total(total.kind, F.when(~echo, value)), up_to_now)
+        sweeps[f"_older_{name}"] = _Sweep(Total(total.kind, F.when(echo, value)), after_now, backward=True)
+    frames = [t.combine(F.col(f"_newer_{name}"), F.col(f"_older_{name}")).alias(name) for name, t in totals.items()]
+    return _sweep(chunks, sweeps).where(~echo).select(*rows.drop(*totals).columns, *frames)
+
+
+def _hand_out(results: DataFrame, rows: DataFrame, ids: Sequence[str]) -> DataFrame:
+    """Give tied rows, of which there may be too many for one task, the one result that was computed for them all."""
+    tie = F.struct(*ids).alias("_tie")
+    return skew_join(rows.select("*", tie), results.select("*", tie).drop(*ids), ["_tie"]).drop("_tie")
+
+
 def _running(chunks: Chunks, totals: dict[str, Total]) -> DataFrame:
     def frame(total: Total) -> WindowSpec:
         return chunks.window.rowsBetween(Window.unboundedPreceding, 0 if total.with_own_row else -1)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rillway.functions.columns import ColumnOrName, as_column
 from rillway.operators.bags import bag_diff
-from rillway.operators.joins import skew_join
+from rillway.plans.skew import skew_join
 
 _EXAMPLES_SHOWN = 5
 

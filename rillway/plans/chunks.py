@@ -28,12 +28,16 @@ ChunkFunction = Callable[[pa.Table, np.ndarray], dict[str, pa.Array]]
 
 @dataclass(frozen=True)
 class Chunks:
-    """Rows with a chunk number. ``split`` holds those of hot keys, if there are any, and ``whole`` the rest."""
+    """Rows with a chunk number. ``split`` holds those of hot keys, if there are any, and ``whole`` the rest.
+
+    ``shuffled`` says that each chunk's rows are in one partition already.
+    """
 
     keys: Sequence[str]
     order: Sequence[ColumnOrName]
     whole: DataFrame
     split: DataFrame | None
+    shuffled: bool = False
 
     @property
     def ids(self) -> list[str]:
@@ -79,7 +83,8 @@ class Chunks:
             found = {name: pa.array(values, pa.int64()) for name, values in walk(ordered).items()}
             return _append(ordered.select(ids), found)
 
-        summaries = map_sorted_groups(self.split, ids, self.order, describe, _extend(id_schema, summary))
+        by_chunk = self.split.repartition(*ids)
+        summaries = map_sorted_groups(by_chunk, ids, self.order, describe, _extend(id_schema, summary))
         return self.with_context(
             materialize(summaries.groupBy(*self.keys).applyInArrow(walk_key, _extend(id_schema, context)))
         )
@@ -90,7 +95,7 @@ class Chunks:
         def labelled(table: pa.Table, starts: np.ndarray) -> pa.Table:
             return _append(table, compute(table, starts))
 
-        rows = self.rows
+        rows = self.rows if self.shuffled else self.rows.repartition(*self.ids)
         return map_sorted_groups(rows, self.ids, self.order, labelled, _extend(rows.schema, columns)).drop(CHUNK)
 
 
@@ -122,13 +127,16 @@ def map_sorted_groups(
     function: Callable[[pa.Table, np.ndarray], pa.Table],
     schema: StructType,
 ) -> DataFrame:
-    """Like ``applyInArrow`` on groups of bounded size, but with many groups per call, so small ones are cheap."""
+    """Like ``applyInArrow`` on groups of bounded size, but with many groups per call, so small ones are cheap.
+
+    The rows must be partitioned so that each group is in one partition.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_chunks(batches, ids):
             yield from function(table, run_starts(table, ids)).to_batches()
 
-    return rows.repartition(*ids).sortWithinPartitions(*ids, *order).mapInArrow(run, schema)
+    return rows.sortWithinPartitions(*ids, *order).mapInArrow(run, schema)
 
 
 def run_starts(table: pa.Table, columns: Sequence[str]) -> np.ndarray:

@@ -28,6 +28,11 @@ def match_files(spark: SparkSession, pattern: str, allow_empty: bool = False) ->
     return files.withColumnsRenamed({"length": "file_bytes", "modificationTime": "modified"})
 
 
+def list_files(spark: SparkSession, pattern: str, allow_empty: bool = False) -> DataFrame:
+    """The path, size and modification time of each non-empty file that matches a pattern."""
+    return match_files(spark, pattern, allow_empty).drop("content")
+
+
 def write_sharded(rows: DataFrame, path: str, shards: int, shard_key: ColumnOrName, file_format: str) -> DataFrame:
     """Write a file under ``shard=<n>`` for each remainder of the whole number ``shard_key`` that occurs.
 
@@ -35,7 +40,7 @@ def write_sharded(rows: DataFrame, path: str, shards: int, shard_key: ColumnOrNa
     """
     sharded = rows.withColumn("shard", F.pmod(as_column(shard_key), F.lit(shards)).cast("int"))
     sharded.repartitionById(shards, "shard").write.format(file_format).partitionBy("shard").save(path)
-    files = match_files(rows.sparkSession, f"{path}/shard=*", allow_empty=True)
+    files = list_files(rows.sparkSession, f"{path}/shard=*", allow_empty=True)
     shard = F.regexp_extract("path", r"/shard=(\d+)/[^/]+$", 1).try_cast("int")
     return files.select(shard.alias("shard"), "path", "file_bytes")
 

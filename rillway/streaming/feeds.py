@@ -45,6 +45,8 @@ def watch_folder(
     """Files as they appear, in micro-batches of about one split per core. Parquet needs no ``schema``."""
     reader = spark.readStream.format(file_format).schema(schema or parquet_schema(spark, path))
     reader = reader.option("maxBytesPerTrigger", SPLIT_BYTES * spark.sparkContext.defaultParallelism)
+    # By default Spark ignores a new file that is a week older than the newest one.
+    reader = reader.option("maxFileAge", "36500d")
     if FileSystem(spark, path).is_file(path):
         # The file source takes folders and patterns but not a single file.
         parent, slash, name = path.rpartition("/")

@@ -1,22 +1,77 @@
-"""Joins of two streams."""
+"""Joins of two streams. Both emit a match as soon as its two rows have come, in either order."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from rillway.operators.joins import skew_join
+from rillway.operators.joins import tagged_union
+from rillway.operators.windows import Windows
+from rillway.plans.skew import skew_join
+from rillway.streaming.flows import Flow, Transform
+from rillway.streaming.output import LiveResult, Output
+from rillway.streaming.tables import BatchTable
+from rillway.streaming.watermarks import within_horizon
 
 
-def join_streams(many: DataFrame, few: DataFrame, keys: Sequence[str], spread_by: str, fanout: int = 8) -> DataFrame:
-    """An inner join that emits a match as soon as both of its rows have come, in either order.
+@dataclass(frozen=True)
+class Matched(Flow):
+    """Joins each row of ``many`` to the only row of ``one`` with its keys, however far apart the two arrive.
 
-    Streams get no adaptive skew handling, so each key's rows of ``many`` are dealt out by ``spread_by`` over
-    ``fanout`` state partitions and its rows of ``few`` are copied to all of them. State is retired if both sides
-    have a watermark and a window is among the keys.
+    Without a time limit, Spark's stream-stream join would hold every row of both sides for good, and a hot key's
+    rows in one task. Here ``one`` is stored as a table, a row of ``many`` waits only until its partner has come, and
+    each batch is joined like any skewed input. ``finish`` is applied to the matches before they are appended.
     """
-    if not many.isStreaming:
-        return skew_join(many, few, keys)
-    dealt = many.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(fanout)))
-    copied = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(fanout - 1))))
-    return dealt.join(copied, [*keys, "_salt"]).drop("_salt")
+
+    many: DataFrame
+    one: DataFrame
+    keys: Sequence[str]
+    finish: Transform
+
+    def compute(self) -> DataFrame:
+        return self.finish(skew_join(self.many, self.one, self.keys))
+
+    def publish(self, out: Output) -> LiveResult:
+        results = BatchTable(self.many.sparkSession, out.path())
+        return LiveResult(self.start(out, results.add), results.read)
+
+    def start(self, out: Output, sink: Callable[[int, DataFrame], None]) -> StreamingQuery:
+        """Hand each batch's number and finished matches to ``sink``, which has to ignore a repeated batch."""
+        spark = self.many.sparkSession
+        partners, waiting = BatchTable(spark, out.path("partners")), BatchTable(spark, out.path("waiting"))
+
+        def handle(both: DataFrame, batch: int) -> None:
+            partners.add(batch, both.where("one IS NOT NULL").select("one.*"))
+            known, seeking = partners.read(batch), both.where("many IS NOT NULL").select("many.*")
+            if (carried := waiting.before(batch)) is not None:
+                seeking = seeking.unionByName(carried)
+            sink(batch, self.finish(skew_join(seeking, known, self.keys)))
+            waiting.replace(batch, skew_join(seeking, known.select(*self.keys), self.keys, "left_anti"))
+
+        return out.each_batch(tagged_union(many=self.many, one=self.one), handle)
+
+
+def join_in_windows(
+    many: DataFrame,
+    few: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    windows: Windows,
+    horizon: timedelta,
+    fanout: int = 8,
+) -> DataFrame:
+    """Join the rows that share ``keys`` and a ``window`` over ``time``, on Spark's state, which a watermark retires.
+
+    Rows further than ``horizon`` behind their stream are dropped. Streams get no adaptive skew handling, so each
+    key's rows of ``many`` are dealt out over ``fanout`` state partitions and its rows of ``few`` copied to all.
+    """
+
+    def windowed(stream: DataFrame) -> DataFrame:
+        return within_horizon(stream, time, horizon).select("*", windows.grouping(time)).drop(time)
+
+    dealt = windowed(many.withColumn("_salt", F.pmod(F.hash(*many.columns), F.lit(fanout))))
+    copied = windowed(few.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(fanout - 1)))))
+    return dealt.join(copied, [*keys, "window", "_salt"]).drop("_salt")

@@ -67,7 +67,8 @@ def test_online_clustering_survives_a_crash_and_publishes_only_changes(spark, sa
 def test_a_saved_classifier_writes_labels_and_predictions(spark, tmp_path):
     LinearClassifier(LABELS, AXES).save(spark, f"{tmp_path}/model.json")
     result = scoring.classify(table(spark, EMBEDDING, PLANE + UNUSABLE), f"{tmp_path}/model.json", str(tmp_path), 2)
-    assert_rows(result, [(0, 5, 5, 2.0), (1, None, 7, 1.0), (2, 7, 5, 1.0), (3, 7, 7, 0.0)])
+    assert result.metrics["batch_rows"].total == 4 and result.metrics["batch_micros"].smallest > 0
+    assert_rows(result.rows, [(0, 5, 5, 2.0), (1, None, 7, 1.0), (2, 7, 5, 1.0), (3, 7, 7, 0.0)])
     assert_rows(read_lines(spark, f"{tmp_path}/lines"), [("5,5",), (",7",), ("7,5",), ("7,7",)])
 
 
@@ -82,7 +83,7 @@ def test_a_users_model_is_set_up_in_the_tasks(spark, tmp_path):
             return (self.measure(vectors),)
 
     result = scoring.classify_with(table(spark, EMBEDDING, PLANE), Length(), str(tmp_path), 2)
-    assert_rows(result.select("vec_id", "prediction"), enumerate([2.0, 1.0, 2.0, 1.0]))
+    assert_rows(result.rows.select("vec_id", "prediction"), enumerate([2.0, 1.0, 2.0, 1.0]))
 
 
 def test_the_second_model_chooses_among_the_candidates_only(spark, tmp_path):

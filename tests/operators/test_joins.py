@@ -15,7 +15,7 @@ from rillway.operators import joins
 from rillway.operators.lookups import LookupStore, lookup_join
 from rillway.operators.matrices import multiply_by_power
 from rillway.operators.windows import sliding
-from rillway.plans.skew import hot_keys
+from rillway.plans.skew import deal_out, hot_keys, skew_join
 from rillway.sources.sorted_files import SortedFiles
 from tests.comparing import assert_rows, rows_of, utc
 from tests.sessions import settings, table
@@ -32,12 +32,12 @@ def sides(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(sides, hot_keys_split, how):
     many, few = sides
-    assert_rows(joins.skew_join(many, few, ["key"], how), rows_of(many.join(few, "key", how)))
+    assert_rows(skew_join(many, few, ["key"], how), rows_of(many.join(few, "key", how)))
 
 
 def test_only_hot_keys_are_dealt_out(sides, hot_keys_split):
     many, _ = sides
-    salts = joins.deal_out(many, hot_keys(many, ["key"])).groupBy("key").agg(F.count_distinct("_salt"))
+    salts = deal_out(many, hot_keys(many, ["key"])).groupBy("key").agg(F.count_distinct("_salt"))
     assert_rows(salts, [(1, 3), (None, 3), (9, 3), (2, 1), (3, 1)])
 
 

@@ -77,7 +77,7 @@ def test_rank(rows, series, either_plan):
         for key, own in series.items()
         for second, value in own
     ]
-    assert_rows(ordered.rank_within(rows, ["key"], [F.desc("value")]), expected)
+    assert_rows(ordered.rank_within(rows, ["key"], "value", descending=True), expected)
 
 
 def test_sorted_values_keep_nulls(rows, series, either_plan):

@@ -87,9 +87,9 @@ def test_regex_forms(spark):
     ]
 
 
-def test_words_and_prefixes_go_by_code_points(spark):
+def test_words_are_runs_of_unicode_letters(spark):
     found = table(spark, "s string", [("𝒜ß, x_1",), (None,)]).select(text.words("s").alias("word"))
-    assert_rows(found.select(text.prefixes("word")), [("𝒜",), ("𝒜ß",), ("x",)])
+    assert_rows(found, [("𝒜ß",), ("x",)])
 
 
 def test_aggregates_with_nulls_and_on_no_rows(spark):

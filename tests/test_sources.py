@@ -48,6 +48,8 @@ def test_a_database_gives_back_what_was_written_in_parallel(spark, awkward):
     assert copy.select(F.spark_partition_id()).distinct().count() > 1
     with pytest.raises(AnalysisException):
         database.write(awkward, "awkward")
+    database.write(awkward.limit(2), "awkward", append=True)
+    assert_rows(database.read(spark, "awkward", "id", unique=True), rows_of(awkward))
 
 
 def test_load_rules_of_a_catalog_table(spark):
