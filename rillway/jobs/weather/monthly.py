@@ -23,6 +23,7 @@ def max_temperatures(reports: DataFrame, table: CatalogTable) -> DataFrame:
 def cold_days(reports: DataFrame, table: CatalogTable, month: int = 7) -> DataFrame:
     """The reports of one month that are colder than the mean of all reports."""
     measured = reports.where(is_finite("mean_temp")).select("obs_year", "obs_month", "obs_day", "mean_temp")
-    mean = side_value(measured, F.avg("mean_temp"))
+    # Rounding could lift the mean of equal readings above them all.
+    mean = side_value(measured, F.least(F.avg("mean_temp"), F.max("mean_temp")))
     cold = measured.where((F.col("obs_month") == month) & (F.col("mean_temp") < mean))
     return table.load(cold, "obs_year int, obs_month int, obs_day int, mean_temp double", Existing.TRUNCATE)

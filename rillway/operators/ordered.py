@@ -138,18 +138,25 @@ def sorted_pages(
 
     A key has one page unless it is hot, so no list outgrows a task.
     """
-    chunks = split_hot_keys(rows, keys, order)
-    return chunks.rows.groupBy(*keys, F.col(CHUNK).alias("page")).agg(array_agg(value, *order).alias(name))
+    return _pages(split_hot_keys(rows, keys, order), value, name)
 
 
 def sorted_values(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: ColumnOrName, name: str
 ) -> DataFrame:
     """One list per key. Hot keys are sorted in parallel, but each finished list has to fit in one row."""
-    pages = sorted_pages(rows, keys, order, value, name)
+    chunks = split_hot_keys(rows, keys, order)
+    pages = _pages(chunks, value, name)
+    if chunks.split is None:
+        return pages.drop("page")
     return pages.groupBy(*keys).agg(F.flatten(array_agg(name, "page")).alias(name))
 
 
+def _pages(chunks: Chunks, value: ColumnOrName, name: str) -> DataFrame:
+    pages = chunks.rows.groupBy(*chunks.ids).agg(array_agg(value, *chunks.order).alias(name))
+    return pages.withColumnRenamed(CHUNK, "page")
+
+
 def _span_totals(
     rows: DataFrame, keys: Sequence[str], time: str, span: timedelta, skewed: bool, totals: dict[str, Total]
 ) -> DataFrame:

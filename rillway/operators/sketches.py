@@ -24,12 +24,17 @@ def distinct_sketch(value: ColumnOrName, max_error: float = 0.05) -> Column:
 
 
 def approx_distinct(value: ColumnOrName, max_error: float = 0.05) -> Column:
-    return F.hll_sketch_estimate(distinct_sketch(value, max_error))
+    return _estimate(distinct_sketch(value, max_error))
 
 
 def merged_distinct(sketch: ColumnOrName) -> Column:
     """Aggregate: the estimated number of distinct values behind all the sketches together."""
-    return F.hll_sketch_estimate(F.hll_union_agg(sketch))
+    return _estimate(F.hll_union_agg(sketch))
+
+
+def _estimate(sketch: Column) -> Column:
+    """A sketch that was never merged estimates from its history, which depends on the order of the rows."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
 
 
 def approx_quantiles(

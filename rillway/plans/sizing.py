@@ -8,7 +8,7 @@ SPLIT_BYTES = 128 * MEBIBYTE
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """Catalyst's estimate, from file sizes. It ignores filters and multiplies over joins, so it errs upward."""
+    """Catalyst's estimate, from file sizes. It ignores filters and generators, and multiplies over joins."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 

@@ -33,6 +33,8 @@ ON_ONE_MACHINE = {
         "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
     ),
     "spark.buffer.pageSize": "4m",
+    # The JVM's own full case mapping is ready at once, while Spark's tables for ICU's take seconds to build.
+    "spark.sql.icu.caseMappings.enabled": "false",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
     "spark.sql.streaming.checkpointFileManagerClass": (

@@ -190,8 +190,8 @@ def read_published(spark: SparkSession, folder: str) -> DataFrame:
 
 def _in_range_of(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Let the scan of a large table skip old files: times, offsets and ids of a batch mostly lie close together."""
-    if fits_broadcast(rows):
+    name, kind = keys.dtypes[0]
+    if kind not in ("int", "bigint", "date", "timestamp") or fits_broadcast(rows):
         return rows
-    leading = F.col(keys.columns[0])
-    least, greatest = (keys.agg(bound(leading)).scalar() for bound in (F.min, F.max))
-    return rows.where(leading.isNull() | leading.between(least, greatest))
+    least, greatest = (bound[0].as_py() for bound in keys.agg(F.min(name), F.max(name)).toArrow().columns)
+    return rows.where(F.isnull(name) | F.col(name).between(least, greatest))

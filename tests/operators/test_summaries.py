@@ -10,7 +10,7 @@ from rillway.jobs.auctions.statistics import CountAbove, GeometricMean, SecondHi
 from rillway.operators.combiners import combine_per_key, register_combiner
 from rillway.operators.joins import side_value
 from rillway.operators.sampling import any_rows, sample_overall, sample_per_key
-from rillway.operators.sketches import CountMin, approx_quantiles, distinct_sketch, merged_distinct
+from rillway.operators.sketches import CountMin, approx_distinct, approx_quantiles, distinct_sketch, merged_distinct
 from rillway.operators.sql import run_sql
 from tests.comparing import assert_rows, rows_of
 from tests.sessions import table
@@ -49,6 +49,11 @@ def test_merged_distinct_sketches_count_shared_values_once(spark):
     assert sketches.agg(merged_distinct("sketch")).first()[0] == pytest.approx(50_000, rel=0.05)
 
 
+def test_a_distinct_estimate_depends_neither_on_order_nor_on_repeats(spark):
+    once, thrice = spark.range(0, 30_000, 1, 1), spark.range(0, 90_000, 1, 4).selectExpr("id * 7 % 30000 AS id")
+    assert len({rows.agg(approx_distinct("id")).first()[0] for rows in (once, thrice, thrice.coalesce(1))}) == 1
+
+
 @pytest.mark.parametrize("kind", ["long", "double"])
 def test_quantiles_are_within_their_rank_error_and_exact_at_the_ends(spark, kind):
     size = 100_000

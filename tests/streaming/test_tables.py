@@ -62,6 +62,15 @@ def test_an_upsert_replaces_and_clears_all_rows_of_a_key(spark, tmp_path):
     assert_rows(upserted.read(), [("a", 6), (None, 7), (None, 7), ("c", 8), ("b", 9)])
 
 
+def test_a_keyed_read_pushes_the_range_of_its_keys_to_the_scan(spark, tmp_path, hot_keys_split, capsys):
+    stored = BatchTable(spark, str(tmp_path))
+    stored.add(0, spark.range(100).selectExpr("nullif(id, 0) AS id"))
+    wanted = stored.read(among=table(spark, "id long", [(40,), (45,), (None,)]))
+    wanted.explain("formatted")
+    assert "GreaterThanOrEqual(id,40),LessThanOrEqual(id,45)" in capsys.readouterr().out
+    assert_rows(wanted, [(40,), (45,), (None,)])
+
+
 def test_a_replay_comes_in_order_ends_with_a_heartbeat_and_is_not_repeated(spark, tmp_path):
     rows = spark.range(300).selectExpr("timestamp_seconds(id * 37 % 100) AS arrival_time")
     out, batches = Output(str(tmp_path / "out")), []
