@@ -12,7 +12,7 @@ from rillway.functions.times import DAY, HOUR, MINUTE, shift
 from rillway.jobs.auctions.bids import BID_FIELDS
 from rillway.operators.frames import stack
 from rillway.operators.windows import Windows, fixed
-from rillway.plans.sizing import shuffle_partitions
+from rillway.plans.sizing import shuffle_partitions, sized_at_run_time
 from rillway.sources.filesystem import FileSystem
 from rillway.sources.formats import EXACT_TIMES
 from rillway.streaming.carry import Stepped, Turn
@@ -88,7 +88,7 @@ class _Archive(Flow):
         window = F.unix_millis(self.windows.start("date_time")).alias("window")
         shards = F.least(F.ceil(F.count("*") / _EVENTS_PER_SHARD), F.lit(self.max_shards)).alias("shards")
         windowed = events.select(window, F.struct("*").alias("event"), F.spark_partition_id().alias("origin"))
-        sharded = windowed.join(events.groupBy(window).agg(shards), "window").selectExpr(
+        sharded = windowed.join(sized_at_run_time(events.groupBy(window).agg(shards)), "window").selectExpr(
             "concat(window, '_shard', pmod(hash(event, origin), shards)) AS log", "event"
         )
         by_log = sharded.repartition(shuffle_partitions(events), "log")

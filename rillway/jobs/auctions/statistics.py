@@ -165,10 +165,11 @@ def price_profile(bids: DataFrame) -> DataFrame:
     )
 
 
-def runner_up_prices(bids: DataFrame) -> DataFrame:
-    """Each day's second-highest price, by a combiner that SQL calls on each input partition and then merges."""
+def runner_up_prices(bids: DataFrame, fanout: int = 16) -> DataFrame:
+    """Each day's second-highest price, by a combiner that SQL calls on ``fanout`` parts of each input partition."""
     register_combiner(bids.sparkSession, "second_highest", SecondHighest())
-    parts = bids.select("price", utc_date("date_time").alias("day"), F.spark_partition_id().alias("part"))
+    part = (F.spark_partition_id().cast("long") * fanout + F.pmod(F.hash("date_time"), F.lit(fanout))).alias("part")
+    parts = bids.select("price", utc_date("date_time").alias("day"), part)
     return run_sql(
         """
         SELECT day, second_highest_final(partial) AS second_price

@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rillway.functions.times import HOUR, MINUTE
@@ -12,8 +13,8 @@ from rillway.streaming.feeds import ARRIVAL, Arrivals, Stream, without_heartbeat
 from rillway.streaming.flows import Flow, Merged, Upserted
 from rillway.streaming.output import LiveResult, Output
 from rillway.streaming.panes import Firing, fire_panes
+from rillway.streaming.schedules import every, scheduled_panes
 from rillway.streaming.sinks import append_to_files
-from rillway.streaming.triggers import AfterCount, Repeat
 from rillway.streaming.watermarks import is_expired
 
 
@@ -43,10 +44,19 @@ def team_leaderboard(log: Stream, size: timedelta = HOUR, lateness: timedelta =
 
 
 def team_score_panes(
-    log: Arrivals, out: Output, size: timedelta = HOUR, slot: timedelta = 10 * MINUTE, lateness: timedelta = 2 * HOUR
-) -> LiveResult:
+    log: Arrivals, size: timedelta = HOUR, slot: timedelta = 10 * MINUTE, lateness: timedelta = 2 * HOUR
+) -> Flow:
     """Append each team's early, on-time and late results per window, as increments and as running totals."""
-    return fire_team_scores(log, out, Firing(fixed(size), Repeat(AfterCount(1)), lateness, tick=slot))
+    return scheduled_team_scores(log, every(slot), size, lateness)
+
+
+def scheduled_team_scores(
+    log: Arrivals, fire_time: Column, size: timedelta = HOUR, lateness: timedelta = 2 * HOUR
+) -> Flow:
+    """The panes of team scores under any schedule of fire times."""
+    score = Total("sum", "score")
+    panes = scheduled_panes(parse_scores(log), ["team"], "event_time", fixed(size), fire_time, lateness, score=score)
+    return panes.shown_as(lambda rows: rows.drop("window_end"))
 
 
 def fire_team_scores(log: Arrivals, out: Output, firing: Firing) -> LiveResult:

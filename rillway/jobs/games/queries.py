@@ -13,7 +13,8 @@ from rillway.streaming.feeds import ARRIVAL, replay_table, stream_table
 from rillway.streaming.gathering import deduplicate
 from rillway.streaming.output import work_output
 from rillway.streaming.panes import Firing
-from rillway.streaming.triggers import AfterCount, AfterDelay, Never, Repeat, at_window_end
+from rillway.streaming.schedules import on_time_then_every, once_after
+from rillway.streaming.triggers import AfterCount, AfterDelay, Repeat, at_window_end
 
 GAME_DAY = datetime(2024, 3, 4, tzinfo=UTC)
 
@@ -65,7 +66,7 @@ GROUP BY ALL
 
 def team_score_panes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly team scores, fired for every ten minutes in which events arrive."""
-    return leaderboards.team_score_panes(replay_table(spark, data_dir, "game_log", "line"), work_output(spark)).wait()
+    return leaderboards.team_score_panes(replay_table(spark, data_dir, "game_log", "line")).drain(spark)
 
 
 _PANES_BY_FIRE_TIME_SQL = f"""
@@ -95,7 +96,8 @@ def _team_panes(spark: SparkSession, data_dir: str, firing: Firing) -> DataFrame
 
 def on_time_and_late_panes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Team scores at the end of each hour, and again for every minute that brings late events."""
-    return _team_panes(spark, data_dir, Firing(fixed(HOUR), lateness=2 * HOUR, tick=MINUTE))
+    arrivals = replay_table(spark, data_dir, "game_log", "line")
+    return leaderboards.scheduled_team_scores(arrivals, on_time_then_every(MINUTE)).drain(spark)
 
 
 ON_TIME_AND_LATE_PANES_SQL = _PANES_BY_FIRE_TIME_SQL.replace(
@@ -106,7 +108,8 @@ ON_TIME_AND_LATE_PANES_SQL = _PANES_BY_FIRE_TIME_SQL.replace(
 
 def panes_at_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     """A single team score per hour, once no late event can be accepted any more."""
-    return _team_panes(spark, data_dir, Firing(fixed(HOUR), Never(), lateness=2 * HOUR, tick=10 * MINUTE))
+    arrivals = replay_table(spark, data_dir, "game_log", "line")
+    return leaderboards.scheduled_team_scores(arrivals, once_after(2 * HOUR)).drain(spark)
 
 
 PANES_AT_EXPIRY_SQL = _PANES_BY_FIRE_TIME_SQL.replace("$fire_time", "window_start + INTERVAL 3 HOUR")

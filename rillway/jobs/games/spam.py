@@ -9,6 +9,7 @@ from rillway.functions.numbers import exceeds_mean
 from rillway.functions.times import HOUR
 from rillway.jobs.games.log import parse_scores
 from rillway.operators.windows import fixed
+from rillway.plans.sizing import sized_at_run_time
 from rillway.streaming.feeds import Stream
 from rillway.streaming.flows import Flow, Revised, Scope
 
@@ -44,5 +45,6 @@ def _windowed_scores(log: DataFrame, size: timedelta) -> DataFrame:
 def _spammers(scores: DataFrame, factor: float) -> DataFrame:
     users = scores.groupBy("window_start", "user_name").agg(F.sum("score").alias("total_score"))
     windows = users.groupBy("window_start").agg(F.sum("total_score").alias("all_scores"), F.count("*").alias("users"))
-    above = users.join(windows, "window_start").where(exceeds_mean("total_score", "all_scores", "users", factor))
+    compared = users.join(sized_at_run_time(windows), "window_start")
+    above = compared.where(exceeds_mean("total_score", "all_scores", "users", factor))
     return above.selectExpr("window_start", "user_name", "total_score", "all_scores / users AS mean_score")

@@ -1,6 +1,13 @@
 -- Per brand, the lines whose quantity is over one and a half times the mean quantity of their product.
-SELECT p_brand, count(*) AS lines, sum(l_cents) AS revenue_cents
-FROM lineitem AS line
-JOIN part ON p_partkey = line.l_partkey
-WHERE l_quantity > (SELECT 1.5 * avg(l_quantity) FROM lineitem WHERE l_partkey = line.l_partkey)
+-- Lines are totalled per product and quantity first, so that a best seller brings only a few rows to the joins. The
+-- quantity is compared as an aggregate, since Spark would move a condition on a grouping key back to the lines.
+WITH per_quantity AS (
+    SELECT l_partkey, max(l_quantity) AS quantity, count(*) AS lines, sum(l_cents) AS cents
+    FROM lineitem
+    GROUP BY l_partkey, l_quantity
+)
+SELECT p_brand, sum(lines) AS lines, sum(cents) AS revenue_cents
+FROM per_quantity
+JOIN part ON p_partkey = per_quantity.l_partkey
+WHERE quantity > (SELECT 1.5 * avg(l_quantity) FROM lineitem WHERE l_partkey = per_quantity.l_partkey)
 GROUP BY p_brand

@@ -9,7 +9,8 @@ WITH returned AS (
     GROUP BY ALL
 ),
 per_supplier AS (
-    SELECT l_suppkey, sum(CAST(returned_cents AS decimal(20, 0))) AS all_cents, count(*) AS customers
+    -- Behind a shuffle of its own, so that Spark can split a hot supplier in the join below.
+    SELECT /*+ REBALANCE */ l_suppkey, sum(CAST(returned_cents AS decimal(20, 0))) AS all_cents, count(*) AS customers
     FROM returned
     GROUP BY ALL
 )

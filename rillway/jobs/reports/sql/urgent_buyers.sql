@@ -1,7 +1,9 @@
 -- Per market segment, the customers who placed an urgent order in a year.
+-- A semi-join can't split a hot key on its inner side, so that side is made distinct first.
+WITH urgent AS (
+    SELECT DISTINCT o_custkey FROM orders WHERE o_orderpriority LIKE '%URGENT' AND year(o_orderdate) = :year
+)
 SELECT c_mktsegment, count(*) AS customers
 FROM customer
-WHERE EXISTS (
-    SELECT 1 FROM orders WHERE o_custkey = c_custkey AND o_orderpriority LIKE '%URGENT' AND year(o_orderdate) = :year
-)
+WHERE EXISTS (SELECT 1 FROM urgent WHERE o_custkey = c_custkey)
 GROUP BY c_mktsegment

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rillway.jobs.rides import decoding, monitoring, tracking
 from rillway.plans.lineage import work_folder
+from rillway.plans.sizing import shuffle_partitions
 from rillway.sources.catalog import work_table
 from rillway.sources.messages import MESSAGE_ID
 from rillway.sources.tables import load_table
@@ -159,22 +160,23 @@ QUALIFY row_number() OVER (PARTITION BY ride_id ORDER BY record_time DESC, latit
 def ride_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stretch of a ride up to a drop-off or five silent minutes, from keyed state and a timer."""
     messages = load_table(spark, data_dir, "ride_messages").select(*MESSAGE_ID, "payload", "record_time")
-    return tracking.ride_legs(replay(messages, "record_time"), work_output(spark)).wait()
+    entries = 16 * shuffle_partitions(messages)
+    return tracking.ride_legs(replay(messages, "record_time"), work_output(spark), state_entries=entries).wait()
 
 
 RIDE_LEGS_SQL = f"""
 WITH instants AS (
-    SELECT ride_id, record_time, count(*) AS messages, list(ride_status) AS statuses,
+    SELECT ride_id, record_time, list(ride_status) AS statuses,
            CASE WHEN bool_or(ride_status = 'dropoff') THEN 'dropoff'
                 WHEN (lead(record_time) OVER ride < record_time + INTERVAL 5 MINUTE) IS NOT TRUE THEN 'silence'
            END AS outcome
-    FROM ({DECODED_MESSAGES_SQL})
+    FROM (SELECT * REPLACE (date_trunc('second', record_time) AS record_time) FROM ({DECODED_MESSAGES_SQL}))
     WHERE ride_id IS NOT NULL AND ride_status IS NOT NULL
     GROUP BY ride_id, record_time
     WINDOW ride AS (PARTITION BY ride_id ORDER BY record_time)
 )
 SELECT ride_id, min(record_time) AS started, max(record_time) + to_minutes(if(max(outcome) = 'silence', 5, 0)) AS ended,
-       sum(messages)::BIGINT AS messages,
+       count(*) AS seconds_seen,
        array_to_string(list_sort(list_distinct(flatten(list(statuses)))), ',') AS statuses, max(outcome) AS outcome
 FROM (SELECT *, count(outcome) OVER (PARTITION BY ride_id ORDER BY record_time DESC) AS leg FROM instants)
 GROUP BY ride_id, leg

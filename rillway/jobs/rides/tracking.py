@@ -1,6 +1,5 @@
 """Following single rides."""
 
-from collections import Counter
 from collections.abc import Iterator
 from datetime import timedelta
 from typing import Annotated
@@ -9,11 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillway.functions.aggregates import latest
-from rillway.functions.times import MINUTE, micros
+from rillway.functions.times import MINUTE, SECOND, floor_time, micros
 from rillway.jobs.rides.decoding import decode
-from rillway.sources.messages import MESSAGE_ID
 from rillway.streaming.feeds import HEARTBEAT, Feed, is_heartbeat
-from rillway.streaming.keyed import KeyContext, KeyedProcessor, process_in_time_order
+from rillway.streaming.keyed import KeyContext, KeyedProcessor, distinct_per_task, process_in_time_order
 from rillway.streaming.output import LiveResult, Output
 from rillway.streaming.sinks import append_to_files
 
@@ -29,17 +27,17 @@ def last_positions(messages: DataFrame) -> DataFrame:
 class LegTracker(KeyedProcessor):
     """Sums up a ride's messages until a drop-off or a silence ends the leg."""
 
-    output = "ride_id string, started long, ended long, messages long, statuses string, outcome string"
+    output = "ride_id string, started long, ended long, seconds_seen long, statuses string, outcome string"
 
     def __init__(self, silence: timedelta) -> None:
         self.silence = micros(silence)
 
     def on_rows(self, rows: list[dict], context: KeyContext) -> Iterator[tuple]:
-        statuses = {row["message"]: row["ride_status"] for row in rows}.values()
-        context.state.setdefault("started", context.now)
-        context.state.setdefault("statuses", Counter()).update(statuses)
+        leg = context.state.setdefault("leg", {"started": context.now, "seconds_seen": 0, "statuses": set()})
+        leg["seconds_seen"] += 1
+        leg["statuses"].update(row["ride_status"] for row in rows)
         context.timers["silence"] = context.now + self.silence
-        if "dropoff" in statuses:
+        if "dropoff" in leg["statuses"]:
             del context.timers["silence"]
             yield self._close(context, "dropoff")
 
@@ -47,8 +45,9 @@ class LegTracker(KeyedProcessor):
         yield self._close(context, name)
 
     def _close(self, context: KeyContext, outcome: str) -> tuple:
-        started, statuses = context.state.pop("started"), context.state.pop("statuses")
-        return *context.key, started, context.now, statuses.total(), ",".join(sorted(statuses)), outcome
+        leg = context.state.pop("leg")
+        statuses = ",".join(sorted(leg["statuses"]))
+        return *context.key, leg["started"], context.now, leg["seconds_seen"], statuses, outcome
 
 
 def ride_legs(
@@ -56,15 +55,11 @@ def ride_legs(
     out: Output,
     silence: timedelta = 5 * MINUTE,
     max_disorder: timedelta = 10 * MINUTE,
+    state_entries: int | None = None,
 ) -> LiveResult:
-    """Append each stretch of a ride when it ends, with its number of messages and the statuses seen."""
-    decoded = decode(messages, "ride_id", "ride_status").select(
-        "ride_id",
-        "ride_status",
-        "record_time",
-        F.concat_ws("/", *MESSAGE_ID).alias("message"),
-        is_heartbeat(messages).alias(HEARTBEAT),
-    )
-    known = decoded.where(f"{HEARTBEAT} OR (ride_id IS NOT NULL AND ride_status IS NOT NULL)")
-    legs = process_in_time_order(known, ["ride_id"], "record_time", max_disorder, LegTracker(silence))
+    """Append each stretch of a ride when it ends, to the second, with the statuses that it reported."""
+    fields, second = ["ride_id", "ride_status"], floor_time("record_time", SECOND).alias("time")
+    reports = decode(messages, *fields).select(*fields, second, is_heartbeat(messages).alias(HEARTBEAT))
+    known = distinct_per_task(reports.where(f"{HEARTBEAT} OR (ride_id IS NOT NULL AND ride_status IS NOT NULL)"))
+    legs = process_in_time_order(known, ["ride_id"], "time", max_disorder, LegTracker(silence), state_entries)
     return append_to_files(legs.withColumns({name: F.timestamp_micros(name) for name in ("started", "ended")}), out)

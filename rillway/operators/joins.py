@@ -11,7 +11,7 @@ from pyspark.sql.group import GroupedData
 from rillway.functions.times import MICROSECOND, shift
 from rillway.operators.ordered import Total, running
 from rillway.operators.windows import Windows
-from rillway.plans.sizing import broadcast_if_small
+from rillway.plans.sizing import sized_at_run_time
 from rillway.plans.skew import skew_join
 
 
@@ -51,7 +51,7 @@ def join_windowed_side(main: DataFrame, side: DataFrame, side_windows: Windows,
     wanted = F.when(side_windows.end(last_instant) > last_instant, side_windows.start(last_instant))
     offered = side.drop("window_end").withColumnRenamed("window_start", "side_window_start")
     return main.withColumn("side_window_start", wanted).join(
-        broadcast_if_small(offered), [*keys, "side_window_start"], "left"
+        sized_at_run_time(offered), [*keys, "side_window_start"], "left"
     )
 
 

@@ -23,6 +23,15 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
+def sized_at_run_time(totals: DataFrame) -> DataFrame:
+    """For an aggregate that is joined back to its rows: put it behind a shuffle of its own.
+
+    Only then does adaptive execution see its true size, and broadcast it if that is small or else split the skewed
+    partitions of the other side. It does neither for a join that reuses the aggregate's partitioning.
+    """
+    return totals.hint("rebalance")
+
+
 def spread(rows: DataFrame, as_large_as: DataFrame | None = None) -> DataFrame:
     """Before costly per-row work, deal out an input with too few file splits to keep the cores busy.
 

@@ -1,9 +1,10 @@
 """A user's own code per key, with state and named timers, fed in event-time order.
 
-A key's rows pass through one task, so this is for keys of modest size. The operators in ``gathering`` and ``panes``
-cover the common cases without that limit.
+A key's rows pass through one task. Where a key may be hot, round the times to the resolution that the code needs and
+thin the stream with ``distinct_per_task`` first, so that what is left of a key depends on the time span alone.
 """
 
+import json
 import math
 import pickle
 from abc import ABC, abstractmethod
@@ -12,14 +13,19 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import DataType
 
 from rillway.functions.times import EPOCH, MILLISECOND, interval_text, micros
+from rillway.plans.chunks import in_large_tables
+from rillway.sources.formats import EXACT_TIMES
 from rillway.streaming.feeds import END_OF_STREAM, HEARTBEAT, is_heartbeat
 
+_WITH_NULLS = {"ignoreNullFields": "false", **EXACT_TIMES}
+
 
 @dataclass
 class KeyContext:
@@ -42,57 +48,97 @@ class KeyedProcessor(ABC):
 
     @abstractmethod
     def on_rows(self, rows: list[dict], context: KeyContext) -> Iterable[tuple]:
-        """Called with all of a key's rows of one instant, after the timers up to and including that instant."""
+        """Called with all of a key's rows of one instant, as JSON values, after the timers up to that instant."""
 
     def on_timer(self, name: str, context: KeyContext) -> Iterable[tuple]:
         return ()
 
 
 def process_in_time_order(
-    stream: DataFrame, keys: Sequence[str], time: str, max_disorder: timedelta, processor: KeyedProcessor
+    stream: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    max_disorder: timedelta,
+    processor: KeyedProcessor,
+    state_entries: int | None = None,
 ) -> DataFrame:
     """Hold each row until the stream is ``max_disorder`` past its ``time``, then hand it to ``processor``.
 
-    Rows that come later than that are dropped by Spark and show in its progress reports.
+    Rows that come later than that are dropped by Spark and show in its progress reports. Spark spends milliseconds
+    on each state entry in each batch, so many quiet keys are better hashed into a number of ``state_entries``, which
+    has to stay the same when the job resumes.
     """
-    end = micros(END_OF_STREAM - EPOCH - max_disorder - MILLISECOND)
-    output_names = DataType.fromDDL(processor.output).names
-
-    def timers_through(limit: float, context: KeyContext) -> Iterator[tuple]:
-        while context.timers and (due := min((at, name) for name, at in context.timers.items()))[0] <= limit:
-            context.now = context.timers.pop(due[1])
-            yield from processor.on_timer(due[1], context)
-
-    def update(key: tuple, frames: Iterator[pd.DataFrame], stored: GroupState) -> Iterator[pd.DataFrame]:
-        state, timers, held = pickle.loads(stored.get[0]) if stored.exists else ({}, {}, {})
-        for frame in frames:
-            for values in frame.to_numpy(dtype=object).tolist():
-                row = dict(zip(frame.columns, values, strict=True))
-                del row["_clock"]
-                if not row.pop(HEARTBEAT):
-                    held.setdefault(row.pop("_instant"), []).append(row)
+    key = F.to_json(F.struct(*keys), _WITH_NULLS)
+    prepared = stream.select(
+        (key if state_entries is None else F.pmod(F.hash(*keys), F.lit(state_entries))).alias("entry"),
+        F.when(~is_heartbeat(stream), F.to_json(F.struct(*stream.drop(HEARTBEAT).columns), _WITH_NULLS)).alias("row"),
+        F.unix_micros(time).alias("instant"),
+        # Spark's watermark starts at the epoch, and would drop rows that claim to be no later than that.
+        F.greatest(time, F.lit(EPOCH + MILLISECOND)).alias("clock"),
+    )
+    delay = max_disorder + MILLISECOND
+    feeder = _Feeder(processor, keys, DataType.fromDDL(processor.output).names, micros(END_OF_STREAM - EPOCH - delay))
+    by_entry = prepared.withWatermark("clock", interval_text(delay)).groupBy("entry")
+    return by_entry.applyInPandasWithState(
+        feeder.update, processor.output, "keys binary", "append", GroupStateTimeout.EventTimeTimeout
+    )
+
+
+def distinct_per_task(stream: DataFrame) -> DataFrame:
+    """Drop most repeated rows without a shuffle or any state, for code to which repeats make no difference."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in in_large_tables(batches):
+            yield from table.group_by(table.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin, stream.schema)
+
+
+@dataclass(frozen=True)
+class _Feeder:
+    """A state entry maps each of its keys to the key's state, its timers and the rows held for it by instant."""
+
+    processor: KeyedProcessor
+    keys: Sequence[str]
+    output_names: Sequence[str]
+    final_watermark: int
+
+    def update(self, entry: tuple, frames: Iterator[pd.DataFrame], stored: GroupState) -> Iterator[pd.DataFrame]:
+        by_key = pickle.loads(stored.get[0]) if stored.exists else {}
+        for frame in filter(len, frames):
+            for text, instant in zip(frame["row"], frame["instant"].tolist(), strict=True):
+                if text is not None:
+                    row = json.loads(text)
+                    _, _, held = by_key.setdefault(tuple(row[key] for key in self.keys), ({}, {}, {}))
+                    held.setdefault(instant, []).append(row)
+
         watermark = stored.getCurrentWatermarkMs() * 1000
-        complete = math.inf if watermark >= end else watermark or -math.inf
-        context, output = KeyContext(key, state, timers), []
-        for instant in sorted(instant for instant in held if instant <= complete):
-            output += timers_through(instant, context)
-            context.now = instant
-            output += processor.on_rows(held.pop(instant), context)
-        output += timers_through(complete, context)
+        complete = math.inf if watermark >= self.final_watermark else watermark or -math.inf
+        output = []
+        for key, (state, timers, held) in by_key.items():
+            output += self._run_through(complete, KeyContext(key, state, timers), held)
 
-        if state or timers or held:
-            stored.update((pickle.dumps((state, timers, held)),))
-            if timers or held:
-                stored.setTimeoutTimestamp(max(min([*timers.values(), *held]) // 1000, 1))
+        self._save(stored, {key: parts for key, parts in by_key.items() if any(parts)})
+        if output:
+            yield pd.DataFrame(output, columns=self.output_names, dtype=object)
+
+    def _run_through(self, limit: float, context: KeyContext, held: dict[int, list[dict]]) -> Iterator[tuple]:
+        for instant in sorted(instant for instant in held if instant <= limit):
+            yield from self._timers_through(instant, context)
+            context.now = instant
+            yield from self.processor.on_rows(held.pop(instant), context)
+        yield from self._timers_through(limit, context)
+
+    def _timers_through(self, limit: float, context: KeyContext) -> Iterator[tuple]:
+        while context.timers and min(context.timers.values()) <= limit:
+            name = min(context.timers, key=context.timers.get)
+            context.now = context.timers.pop(name)
+            yield from self.processor.on_timer(name, context)
+
+    def _save(self, stored: GroupState, by_key: dict[tuple, tuple]) -> None:
+        if by_key:
+            stored.update((pickle.dumps(by_key),))
+            if wake_times := [at for _, timers, held in by_key.values() for at in (*timers.values(), *held)]:
+                stored.setTimeoutTimestamp(max(min(wake_times) // 1000, 1))
         elif stored.exists:
             stored.remove()
-        if output:
-            yield pd.DataFrame(output, columns=output_names, dtype=object)
-
-    # Spark's watermark starts at the epoch, and would drop rows that claim to be no later than that.
-    clock = F.greatest(time, F.lit(EPOCH + MILLISECOND))
-    prepared = stream.withColumns({HEARTBEAT: is_heartbeat(stream), "_instant": F.unix_micros(time), "_clock": clock})
-    watermarked = prepared.withWatermark("_clock", interval_text(max_disorder + MILLISECOND))
-    return watermarked.groupBy(*keys).applyInPandasWithState(
-        update, processor.output, "state binary", "append", GroupStateTimeout.EventTimeTimeout
-    )

@@ -3,9 +3,17 @@
 from datetime import timedelta
 from itertools import groupby
 
-from rillway.jobs.games import log, queries, scores
+import pytest
+
+from rillway.jobs.games import leaderboards, log, queries, scores
+from rillway.operators.windows import fixed
 from rillway.sources.catalog import work_table
-from tests.comparing import answer, assert_rows, rows_of, utc
+from rillway.streaming.feeds import replay_table
+from rillway.streaming.output import work_output
+from rillway.streaming.panes import Firing
+from rillway.streaming.triggers import AfterCount, Never, Repeat, at_window_end
+from rillway.streaming.watermarks import DROPPED
+from tests.comparing import answer, assert_matches_sql, assert_rows, rows_of, utc
 from tests.sessions import table
 
 HOUR = 1_709_510_400
@@ -33,6 +41,23 @@ def test_every_message_has_a_clock_or_an_error(spark):
     assert clocks.where("error IS NOT NULL AND local_time IS NULL").count() == len(LINES)
 
 
+@pytest.mark.parametrize(
+    ("trigger", "minutes_per_tick", "sql"),
+    [
+        (Repeat(AfterCount(1)), 10, queries.TEAM_SCORE_PANES_SQL),
+        (at_window_end(), 1, queries.ON_TIME_AND_LATE_PANES_SQL),
+        (Never(), 10, queries.PANES_AT_EXPIRY_SQL),
+    ],
+    ids=["every slot", "on time and late", "at expiry"],
+)
+def test_general_triggers_agree_with_the_schedules(spark, tiny_dir, trigger, minutes_per_tick, sql):
+    firing = Firing(fixed(timedelta(hours=1)), trigger, timedelta(hours=2), tick=timedelta(minutes=minutes_per_tick))
+    live = leaderboards.fire_team_scores(replay_table(spark, tiny_dir, "game_log", "line"), work_output(spark), firing)
+    assert_matches_sql(live.wait(), sql, tiny_dir)
+    too_late = f"FROM ({queries.SCORE_EVENTS_SQL}) WHERE arrival_time >= window_start + INTERVAL 3 HOUR"
+    assert live.counters()[DROPPED] == answer(too_late, tiny_dir).num_rows > 0
+
+
 def arrivals(data_dir, *keys, condition="true"):
     """Per key, the (end of minute, events, score) of each minute in which events arrived."""
     sql = f"""

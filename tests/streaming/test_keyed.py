@@ -1,0 +1,52 @@
+"""A user's state and timers."""
+
+import pytest
+
+from rillway.functions.times import SECOND
+from rillway.streaming.keyed import KeyedProcessor, process_in_time_order
+from rillway.streaming.sinks import append_to_files
+from tests.comparing import assert_rows, utc
+from tests.sessions import arrow_table
+from tests.waves import run_with_crash, with_end
+
+
+@pytest.mark.parametrize("state_entries", [None, 1])
+def test_rows_and_timers_come_in_time_order_and_survive_a_crash(spark, tmp_path, state_entries):
+    class Spelling(KeyedProcessor):
+        """Reports the letters so far every ten seconds, until the key has been quiet for fifteen."""
+
+        output = "key long, second long, timer string, letters string"
+
+        def on_rows(self, rows, context):
+            context.state["letters"] = context.state.get("letters", "") + "".join(sorted(r["letter"] for r in rows))
+            context.timers.setdefault("report", context.now + 10_000_000)
+            context.timers["quiet"] = context.now + 15_000_000
+            return ()
+
+        def on_timer(self, name, context):
+            yield *context.key, context.now // 1_000_000, name, context.state["letters"]
+            if name == "report":
+                context.timers["report"] = context.now + 10_000_000
+            else:
+                context.timers.clear()
+                context.state.clear()
+
+    def wave(*rows):
+        schema = "key long, time timestamp, letter string, heartbeat boolean"
+        return arrow_table(schema, [(key, utc(second), letter, None) for key, second, letter in rows])
+
+    key = 2**60 + 1
+    waves = [
+        wave((key, 108, "d"), (key, 100, "a"), (None, 101, "x")),
+        wave((key, 108, "c"), (key, 104, "b"), (key, 200, "e")),
+        with_end(wave(), "time"),
+    ]
+
+    def start(stream, out):
+        reports = process_in_time_order(stream, ["key"], "time", 5 * SECOND, Spelling(), state_entries)
+        return append_to_files(reports, out)
+
+    expected = [(key, 110, "report", "abcd"), (key, 120, "report", "abcd"), (key, 123, "quiet", "abcd")]
+    expected += [(key, 210, "report", "e"), (key, 215, "quiet", "e")]
+    expected += [(None, 111, "report", "x"), (None, 116, "quiet", "x")]
+    assert_rows(run_with_crash(spark, tmp_path, start, waves), expected)

@@ -71,6 +71,7 @@ IN_ARRIVAL_ORDER = {
     "count or delay": (panes.count_or_delay, "bids", auctions.COUNT_OR_DELAY_PANES_SQL),
     "lead changes": (leads.lead_changes, "bids", auctions.LEAD_CHANGES_SQL),
     "final sessions": (activity.final_sessions, "bids", auctions.FINAL_SESSIONS_SQL),
+    "team panes": (leaderboards.team_score_panes, "game_log", games.TEAM_SCORE_PANES_SQL),
     "deduplication": (kept_messages, "game_log", games.DEDUPLICATED_MESSAGES_SQL),
 }
 

@@ -35,10 +35,10 @@ def test_an_auction_job_by_number_or_name_in_either_mode(spark, run, tiny_dir, t
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/results"), auctions.CONVERTED_BIDS_SQL, tiny_dir)
 
 
-def test_a_replayed_stream_resumes_and_reports_dropped_rows(spark, run, small_dir, tmp_path, capsys):
+def test_a_replayed_stream_resumes_with_nothing_left_to_do(spark, run, small_dir, tmp_path, capsys):
     command = f"game-team-panes --log {small_dir}/game_log.parquet --replay --output {tmp_path}/out"
     run(f"{command} --lateness 120min")
-    assert json.loads(capsys.readouterr().out)["dropped_as_late"] > 0
+    assert json.loads(capsys.readouterr().out) == {"batches": 2}
     run(f"{command} --copy-to {tmp_path}/copy")
     assert json.loads(capsys.readouterr().out) == {"batches": 0}
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/copy"), TEAM_SCORE_PANES_SQL, small_dir)
