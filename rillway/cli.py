@@ -19,11 +19,16 @@ from rillway.session import build_session
 from rillway.sources.catalog import CatalogTable
 from rillway.sources.database import Database
 from rillway.sources.tables import read_table, write_table
-from rillway.streaming.feeds import replay, watch_folder
+from rillway.streaming.feeds import replay, watch_folder, without_heartbeats
 from rillway.streaming.flows import Flow
 from rillway.streaming.output import LiveResult, Output
 
 
+def setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def duration(text: str) -> timedelta:
     return pd.Timedelta(text).to_pytimedelta()
 
@@ -50,7 +55,7 @@ _OPTION_TYPES: dict[Any, tuple[Callable[[str], Any], str]] = {
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     options = build_parser().parse_args(argv)
-    spark = spark or build_session(f"rillway {options.command}")
+    spark = spark or build_session(f"rillway {options.command}", options.master, dict(options.conf))
     job = COMMANDS[options.command]
     arguments = {}
     for name, parameter in inspect.signature(job).parameters.items():
@@ -69,6 +74,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rillway", description="Event-time analytics for tables and streams.")
+    parser.add_argument("--master", metavar="URL", help="where Spark runs, such as local[8] or yarn")
+    parser.add_argument("--conf", type=setting, action="append", default=[], metavar="KEY=VALUE", help="for Spark")
     commands = parser.add_subparsers(dest="command", required=True, metavar="JOB")
     for name, job in COMMANDS.items():
         about, signature = inspect.getdoc(job).replace("``", ""), inspect.signature(job)
@@ -119,11 +126,11 @@ def _open_table(spark: SparkSession, location: str) -> DataFrame:
 
 def _open_feed(spark: SparkSession, parameter: inspect.Parameter, options: argparse.Namespace) -> DataFrame:
     location, order = getattr(options, parameter.name), get_args(parameter.annotation)[1].order
-    if getattr(options, "mode", "stream") == "batch":
-        return _open_table(spark, location)
-    if order and options.replay:
+    streaming = getattr(options, "mode", "stream") == "stream"
+    if streaming and order and options.replay:
         return replay(_open_table(spark, location), order, folder=f"{options.output}/replay_{parameter.name}")
-    return watch_folder(spark, location)
+    rows = watch_folder(spark, location) if streaming else _open_table(spark, location)
+    return rows if order else without_heartbeats(rows)
 
 
 def _finish(result: Any, options: argparse.Namespace) -> None:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from rillway.plans.lineage import materialize
+from rillway.plans.sizing import shuffle_partitions
 from rillway.plans.skew import hot_keys, skew_join
 
 
@@ -56,7 +57,8 @@ def lookup_join(rows: DataFrame, key: str, store: LookupStore, keys_per_call: in
 
     wanted = rows.select(key).dropna().distinct()
     located = wanted.mapInArrow(locate, StructType([wanted.schema[key]]).add("_shard", StringType()))
-    by_shard = located.repartition("_shard", F.when(F.col("_shard") == "", F.col(key)))
+    # The number of partitions is given, or Spark would merge them: few keys may stand for many rows.
+    by_shard = located.repartition(shuffle_partitions(rows), "_shard", F.when(F.col("_shard") == "", F.col(key)))
     # The answers are stored because the join reads them twice, once to find hot keys.
     found = materialize(by_shard.sortWithinPartitions("_shard", key).mapInArrow(fetch, store.schema))
     many, few = (found, rows) if hot_keys(rows, [key]) is None else (rows, found)

@@ -17,7 +17,7 @@ from rillway.functions.columns import ColumnOrName, as_column
 from rillway.functions.numbers import divide_down
 from rillway.functions.times import micros
 from rillway.plans.chunks import CHUNK, Chunks, split_hot_keys
-from rillway.plans.skew import hot_keys, piece_count, skew_join
+from rillway.plans.skew import hot_keys, join_back, piece_count
 
 
 @dataclass(frozen=True)
@@ -115,7 +115,7 @@ def over_last_span(
     if skewed and hot_keys(rows, [*keys, time]) is not None:
         instants = rows.groupBy(*keys, time).agg(*[total.of(total.value).alias(name) for name, total in totals.items()])
         merged = {name: Total(total.kind, name) for name, total in totals.items()}
-        return _hand_out(_span_totals(instants, keys, time, span, skewed, merged), rows, [*keys, time])
+        return join_back(rows, _span_totals(instants, keys, time, span, skewed, merged), [*keys, time])
     return _span_totals(rows, keys, time, span, skewed, totals)
 
 
@@ -128,7 +128,7 @@ def rank_within(
         return rows.withColumn(name, F.rank().over(Window.partitionBy(*keys).orderBy(*order)).cast("long"))
     peers = rows.groupBy(*keys, column).agg(F.count("*").alias("_peers"))
     ranks = running(peers, keys, order, _through=Total("sum", "_peers"))
-    return _hand_out(ranks.selectExpr(*keys, column, f"_through - _peers + 1 AS {name}"), rows, [*keys, column])
+    return join_back(rows, ranks.selectExpr(*keys, column, f"_through - _peers + 1 AS {name}"), [*keys, column])
 
 
 def sorted_pages(
@@ -177,12 +177,6 @@ def _span_totals(
     return _sweep(chunks, sweeps).where(~echo).select(*rows.drop(*totals).columns, *frames)
 
 
-def _hand_out(results: DataFrame, rows: DataFrame, ids: Sequence[str]) -> DataFrame:
-    """Give tied rows, of which there may be too many for one task, the one result that was computed for them all."""
-    tie = F.struct(*ids).alias("_tie")
-    return skew_join(rows.select("*", tie), results.select("*", tie).drop(*ids), ["_tie"]).drop("_tie")
-
-
 def _running(chunks: Chunks, totals: dict[str, Total]) -> DataFrame:
     def frame(total: Total) -> WindowSpec:
         return chunks.window.rowsBetween(Window.unboundedPreceding, 0 if total.with_own_row else -1)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rillway.functions.numbers import divide_down
 from rillway.functions.times import micros
 from rillway.operators.ordered import Total
-from rillway.plans.skew import join_on_equal
+from rillway.plans.skew import join_back
 
 CELL = ["cell_gap", "cell_no"]
 CELL_BOUNDS = {"session_start": "min(session_start)", "session_end": "max(session_end)"}
@@ -55,7 +55,7 @@ def tag_sessions(events: DataFrame, keys: Sequence[str], time: str, gap: Gap) ->
     sessions = _with_session_start(_cells(placed, keys), keys).withColumn(
         "session_end", F.max("session_end").over(to_session_end)
     )
-    return join_on_equal(placed.drop(*CELL_BOUNDS), sessions, [*keys, *CELL]).drop(*CELL)
+    return join_back(placed.drop(*CELL_BOUNDS), sessions, [*keys, *CELL]).drop(*CELL)
 
 
 def _cells(placed: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:

@@ -78,6 +78,12 @@ def skew_join(
     return deal_out(many, hot).join(copy_out(few, hot), [*keys, "_salt"], how).drop("_salt")
 
 
+def join_back(rows: DataFrame, results: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give every row the one result of its group, with null equal to null and hot groups dealt out."""
+    group = F.struct(*keys).alias("_group")
+    return skew_join(rows.select("*", group), results.select("*", group).drop(*keys), ["_group"]).drop("_group")
+
+
 def deal_out(rows: DataFrame, hot: DataFrame) -> DataFrame:
     """Add ``_salt``: 0, or for a hot key a number that a retried task derives again from the same input."""
     scalars = [name for name, kind in rows.dtypes if "<" not in kind and kind != "variant"]

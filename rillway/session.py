@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit the library's jobs."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -32,6 +33,7 @@ ON_ONE_MACHINE = {
     "spark.driver.defaultJavaOptions": (
         "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
     ),
+    "spark.sql.shuffle.partitions": str(os.cpu_count() or 1),
     "spark.buffer.pageSize": "4m",
     # The JVM's own full case mapping is ready at once, while Spark's tables for ICU's take seconds to build.
     "spark.sql.icu.caseMappings.enabled": "false",

@@ -1,12 +1,13 @@
 """Named tables in Spark's catalog, loaded under explicit rules."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 from enum import Enum
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType
 
 from rillway.plans.lineage import work_folder
+from rillway.sources.filesystem import FileSystem
 
 
 class Existing(Enum):
@@ -29,23 +30,24 @@ class CatalogTable:
     location: str | None = None
     file_format: str = "parquet"
 
-    def create(self, spark: SparkSession, schema: str) -> None:
-        spark.catalog.createTable(self.name, self.location, self.file_format, DataType.fromDDL(schema))
-
-    def create_partitioned(self, spark: SparkSession, schema: str, partition: str) -> None:
-        """Create the table if it is missing, with a further whole-number column by which it is partitioned."""
-        location = f"LOCATION {_quoted(self.location)}" if self.location else ""
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS IDENTIFIER({_quoted(self.name)}) ({schema}, {partition} bigint) "
-            f"USING {self.file_format} PARTITIONED BY ({partition}) {location}"
-        )
-
-    def add_partition(self, spark: SparkSession, partition: str, value: int, folder: str) -> None:
-        """Make a finished folder part of the table, in one step. Doing so again changes nothing."""
-        spark.sql(
-            f"ALTER TABLE IDENTIFIER({_quoted(self.name)}) "
-            f"ADD IF NOT EXISTS PARTITION ({partition} = {value:d}) LOCATION {_quoted(folder)}"
-        )
+    def located(self, folder: str) -> "CatalogTable":
+        """The same table, to be created in ``folder`` unless it names a location of its own."""
+        return replace(self, location=self.location or folder)
+
+    def create(self, spark: SparkSession, schema: str, partition: str | None = None) -> None:
+        """Create the table if it is missing. ``partition`` names a further whole-number column to partition it by."""
+        clauses = [
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER({_quoted(self.name)}) ({schema}) USING {self.file_format}",
+            f"PARTITIONED BY ({partition} bigint)" if partition else "",
+            _location(spark, self.location) if self.location else "",
+        ]
+        spark.sql(" ".join(clauses))
+
+    def add_partitions(self, spark: SparkSession, partition: str, folders: Mapping[int, str]) -> None:
+        """Make finished folders part of the table, in one step. Doing so again changes nothing."""
+        added = [f"PARTITION ({partition} = {value:d}) {_location(spark, folder)}" for value, folder in folders.items()]
+        if added:
+            spark.sql(f"ALTER TABLE IDENTIFIER({_quoted(self.name)}) ADD IF NOT EXISTS {' '.join(added)}")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table with everything that other sessions and streams have added by now."""
@@ -74,6 +76,11 @@ def work_table(spark: SparkSession, label: str) -> CatalogTable:
     return CatalogTable(location.rpartition("/")[2].replace("-", "_"), location)
 
 
+def _location(spark: SparkSession, folder: str) -> str:
+    """The catalog would resolve a relative path against the warehouse, and not as readers and writers do."""
+    return f"LOCATION {_quoted(FileSystem(spark, folder).qualified(folder))}"
+
+
 def _quoted(text: str) -> str:
     escaped = text.replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"

@@ -12,6 +12,10 @@ class FileSystem:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._hadoop = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme, and absolute."""
+        return self._hadoop.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 

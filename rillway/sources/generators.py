@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rillway.functions.numbers import divide_down
 from rillway.functions.times import micros
+from rillway.plans.sizing import shuffle_partitions
 
 _TICKS_PER_BLOCK = 10_000
 _LOTS = 1 << 32
@@ -21,7 +22,7 @@ def ticks(spans: DataFrame, start: str, stop: str, every: timedelta, name: str =
     last = divide_down(F.unix_micros(stop) - F.unix_micros(start), step)
     blocks = spans.where(last >= 0).withColumn("_first", F.explode(F.sequence(F.lit(0), last, block.cast("long"))))
     numbers = F.sequence("_first", F.least(F.col("_first") + block - 1, last))
-    numbered = blocks.repartition(start, "_first").withColumn("_number", F.explode(numbers))
+    numbered = blocks.repartition(shuffle_partitions(spans), start, "_first").withColumn("_number", F.explode(numbers))
     instant = F.timestamp_micros(F.unix_micros(start) + F.col("_number") * step)
     return numbered.select(*spans.columns, instant.alias(name))
 

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DataType
 
 from rillway.sources.catalog import CatalogTable
@@ -30,24 +31,25 @@ class DeliveredOnce(Flow):
         return self.messages.dropDuplicates(MESSAGE_ID)
 
     def publish(self, out: Output) -> LiveResult:
-        return self._start(out, out.path(), lambda batch, folder: None)
+        results = BatchTable(self.messages.sparkSession, out.path())
+        return LiveResult(self._start(out, results, lambda batch: None), results.read)
 
     def publish_to(self, out: Output, table: CatalogTable, schema: str) -> LiveResult:
         """Publish as a catalog table with one partition per batch, which is created with ``schema`` if missing."""
-        spark = self.messages.sparkSession
-        declared = DeliveredOnce(self.messages.to(DataType.fromDDL(schema)))
-        table.create_partitioned(spark, schema, "batch")
+        spark, table = self.messages.sparkSession, table.located(out.path())
+        results = BatchTable(spark, table.location)
 
-        def register(batch: int, folder: str) -> None:
-            table.add_partition(spark, "batch", batch, folder)
+        def register(batch: int) -> None:
+            table.add_partitions(spark, "batch", {batch: results.folders()[batch]})
 
-        query = declared._start(out, table.location or out.path(), register).query
+        table.create(spark, schema, partition="batch")
+        # A catalog that lives in memory has forgotten the batches of earlier runs.
+        table.add_partitions(spark, "batch", results.folders())
+        query = DeliveredOnce(self.messages.to(DataType.fromDDL(schema)))._start(out, results, register)
         return LiveResult(query, lambda: table.read(spark).drop("batch"))
 
-    def _start(self, out: Output, path: str, written: Callable[[int, str], None]) -> LiveResult:
-        spark = self.messages.sparkSession
-        seen = MergedTable(spark, out.path("offsets"), _WORD, {"seen": "bit_or(seen)"})
-        results = BatchTable(spark, path)
+    def _start(self, out: Output, results: BatchTable, written: Callable[[int], None]) -> StreamingQuery:
+        seen = MergedTable(results.spark, out.path("offsets"), _WORD, {"seen": "bit_or(seen)"})
 
         def handle(rows: DataFrame, batch: int) -> None:
             fresh = _with_bit(rows.dropDuplicates(MESSAGE_ID))
@@ -55,9 +57,9 @@ class DeliveredOnce(Flow):
                 fresh = fresh.join(earlier, _WORD, "left").where("coalesce(seen, 0) & offset_bit = 0")
             results.add(batch, fresh.select(*rows.columns))
             seen.add(batch, _with_bit(results.added(batch)).withColumnRenamed("offset_bit", "seen"))
-            written(batch, results.folder_of(batch))
+            written(batch)
 
-        return LiveResult(out.each_batch(self.messages, handle), results.read)
+        return out.each_batch(self.messages, handle)
 
 
 def _with_bit(messages: DataFrame) -> DataFrame:

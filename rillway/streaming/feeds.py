@@ -2,7 +2,7 @@
 
 Jobs take any streaming DataFrame. Those annotated with ``Arrivals`` need that no micro-batch holds a row which
 arrived before a row of an earlier one. They tell the time by the rows, so an idle or finished feed says so with a
-heartbeat: a row that has ``heartbeat`` set and nothing but the clock.
+heartbeat: a row that has ``heartbeat`` set and nothing but the clock. Jobs on a plain ``Stream`` expect none.
 """
 
 import json

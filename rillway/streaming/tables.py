@@ -100,8 +100,9 @@ class BatchTable:
     def added(self, batch: int) -> DataFrame:
         return self._scan([Segment(batch, False)])
 
-    def folder_of(self, batch: int) -> str:
-        return self._folders.paths[Segment(batch, False)]
+    def folders(self) -> dict[int, str]:
+        """Where each batch's added rows are."""
+        return {segment.batch: path for segment, path in self._folders.paths.items() if not segment.whole}
 
     def _stored(self, through: int | None, among: DataFrame | None = None) -> DataFrame:
         segments = self._folders.current(through)

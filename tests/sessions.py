@@ -14,7 +14,8 @@ from rillway.session import build_session
 def local_session() -> SparkSession:
     return build_session(
         "rillway tests",
-        "local[4]",
+        # Four cores, and a second attempt for a task that fails.
+        "local[4,2]",
         {
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-Xms4g -XX:TieredStopAtLevel=1",

@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import os
 
 import pytest
 
@@ -51,6 +52,17 @@ def test_from_table_to_table_twice_leaves_the_same_rows(spark, run, small_dir, t
     assert_matches_sql(spark.table("tornadoes_by_month"), TORNADO_COUNTS_SQL, small_dir)
 
 
+@pytest.mark.parametrize("command", ["rides-load --messages ride_messages", "text-extract-words --documents benchmark"])
+def test_a_stream_into_a_table_resumes_with_a_relative_path_and_a_new_catalog(spark, run, tiny_dir, tmp_path, command):
+    job, option, name = command.split()
+    counts = []
+    for _ in range(2):
+        run(f"{job} {option} {tiny_dir}/{name}.parquet --table streamed --output {os.path.relpath(tmp_path)}")
+        counts.append(spark.table("streamed").count())
+        spark.sql("DROP TABLE streamed")
+    assert counts[0] == counts[1] > 0
+
+
 def test_dates_outside_the_reported_years_are_refused(run, tiny_dir, tmp_path):
     dates = "--start 2012-12-01 --end 2013-01-01"
     with pytest.raises(ValueError, match="2002 to 2012"):
