@@ -15,5 +15,5 @@ def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def online_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's cluster as last published, with the vectors streamed in the order of their ids."""
-    arriving = replay(load_table(spark, data_dir, "embeddings"), "vec_id", end=False)
+    arriving = replay(load_table(spark, data_dir, "embeddings"), "vec_id")
     return clusters.cluster_online(arriving, work_output(spark)).wait()

@@ -124,7 +124,7 @@ QUALIFY (bool_or(ride_status = 'dropoff')
 def lateness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each broker partition's on-time, late and dropped messages under its own watermark."""
     messages = load_table(spark, data_dir, "ride_messages").select(*MESSAGE_ID, "record_time")
-    return monitoring.audit_lateness(replay(messages, "msg_offset", end=False)).drain(spark)
+    return monitoring.audit_lateness(replay(messages, "msg_offset")).drain(spark)
 
 
 LATENESS_AUDIT_SQL = """

@@ -68,7 +68,7 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -
 def replay(
     table: DataFrame, order: str = ARRIVAL, *, folder: str | None = None, min_batches: int = 2, end: bool = True
 ) -> DataFrame:
-    """Stream stored rows in ascending ``order``, followed by the heartbeat that ends a stream if ``end`` is set.
+    """Stream stored rows in ascending ``order``, and then, if that is a time and ``end`` is set, the last heartbeat.
 
     The rows are sorted into files under ``folder``, from where a second call streams them again without sorting.
     The number of micro-batches grows with the table, so that their size doesn't.
@@ -76,7 +76,7 @@ def replay(
     spark = table.sparkSession
     folder = folder or work_folder(spark, "replay")
     files, manifest = FileSystem(spark, folder), f"{folder}/replay.json"
-    rows = with_heartbeat(table, order, END_OF_STREAM) if end else table
+    rows = with_heartbeat(table, order, END_OF_STREAM) if end and (order, "timestamp") in table.dtypes else table
     if not files.exists(manifest):
         size, cores = estimated_bytes(table), spark.sparkContext.defaultParallelism
         batches = max(min_batches, math.ceil(size / (cores * SPLIT_BYTES)))
