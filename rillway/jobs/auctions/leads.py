@@ -13,7 +13,9 @@ from rillway.streaming.carry import Turn
 from rillway.streaming.feeds import ARRIVAL, Arrivals
 from rillway.streaming.flows import Flow
 from rillway.streaming.output import LiveResult, Output
-from rillway.streaming.tables import BatchTable
+from rillway.streaming.tables import BatchTable, MergedTable
+
+_STANDING = {"newcomers": "sum(newcomers)", "offer": "max(offer)"}
 
 
 def lead_changes(bids: Arrivals, max_delay: timedelta = 6 * MINUTE) -> Flow:
@@ -38,23 +40,19 @@ class _LeadChanges(Flow):
         spark = self.bids.sparkSession
         held, debuts = BatchTable(spark, out.path("held_bids")), BatchTable(spark, out.path("bidders"))
         leads = BatchTable(spark, out.path())
+        standings = MergedTable(spark, out.path("standings"), ["auction"], _STANDING)
 
         def handle(rows: DataFrame, batch: int) -> None:
             turn = Turn(batch, rows, held.before(batch))
             waiting = turn.with_carried(self._accepted(turn.rows))
             is_settled = shift("date_time", self.max_delay) < turn.now
-            settled, earlier = waiting.where(is_settled), []
-            newcomers = _debuts(settled)
-            if turn.state is not None:
-                active = settled.select("auction").distinct()
-                seen = debuts.before(batch, among=active)
+            settled = waiting.where(is_settled)
+            active, newcomers = settled.select("auction").distinct(), _debuts(settled)
+            if (seen := debuts.before(batch, among=active)) is not None:
                 newcomers = newcomers.join(seen, ["auction", "bidder"], "left_anti")
-                earlier = [
-                    seen.groupBy("auction").agg(F.count("*").alias("newcomers")),
-                    leads.before(batch, among=active).groupBy("auction").agg(F.max("price").alias("offer")),
-                ]
             debuts.add(batch, newcomers)
-            leads.add(batch, _leads(settled, debuts.added(batch), *earlier))
+            leads.add(batch, _leads(settled, debuts.added(batch), standings.before(batch, among=active)))
+            standings.add(batch, _events(leads.added(batch), debuts.added(batch)))
             held.replace(batch, waiting.where(~is_settled))
 
         return LiveResult(out.each_batch(self.bids, handle), leads.read)
@@ -69,14 +67,19 @@ def _debuts(bids: DataFrame) -> DataFrame:
     return first.selectExpr("auction", "bidder", "~first.flipped_price AS price", "first.date_time")
 
 
-def _leads(bids: DataFrame, debuts: DataFrame, *earlier: DataFrame) -> DataFrame:
+def _events(bids: DataFrame, debuts: DataFrame) -> DataFrame:
+    offers = bids.withColumn("offer", F.col("price"))
+    return offers.unionByName(debuts.withColumn("newcomers", F.lit(1)), allowMissingColumns=True)
+
+
+def _leads(bids: DataFrame, debuts: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """Counting debuts turns the distinct count into a running sum, which a hot auction's chunks can share.
 
     The ``earlier`` rows give an auction's ``newcomers`` and best ``offer`` so far. Having no time, they sort first.
     """
-    events = bids.withColumn("offer", F.col("price"))
-    for other in (debuts.withColumn("newcomers", F.lit(1)), *earlier):
-        events = events.unionByName(other, allowMissingColumns=True)
+    events = _events(bids, debuts)
+    if earlier is not None:
+        events = events.unionByName(earlier, allowMissingColumns=True)
     standings = running(
         events,
         ["auction"],

@@ -99,14 +99,20 @@ def audit_lateness(
     partition = ["topic", "partition_id"]
 
     def step(turn: Turn) -> DataFrame:
-        rows = turn.rows.select(*MESSAGE_ID, "record_time").distinct()
+        rows = turn.rows.select(*MESSAGE_ID, "record_time")
         if turn.state is not None:
             reached = broadcast_if_small(turn.state.selectExpr(*partition, "msg_offset AS reached"))
             unseen = rows.join(reached, partition, "left").where("reached IS NULL OR msg_offset > reached")
             rows = unseen.drop("reached")
         # A partition's state row sorts first, and stands for all its earlier messages.
         rows = turn.with_carried(rows.withColumns(dict.fromkeys(_VERDICTS, F.lit(None).cast("long"))))
-        met = running(rows, partition, ["msg_offset"], newest=Total("max", "record_time", with_own_row=False))
+        met = running(
+            rows,
+            partition,
+            ["msg_offset"],
+            newest=Total("max", "record_time", with_own_row=False),
+            previous_offset=Total("max", "msg_offset", with_own_row=False),
+        ).where("msg_offset IS DISTINCT FROM previous_offset")
         watermark, window_end = shift("newest", -delay), fixed(size).end("record_time")
         verdict = F.when(watermark >= shift(window_end, lateness), "dropped").when(watermark >= window_end, "late")
         counts = {name: F.coalesce(name, (verdict.otherwise("on_time") == name).cast("long")) for name in _VERDICTS}

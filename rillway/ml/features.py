@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rillway.functions.numbers import finite_or_null
 from rillway.operators.ordered import Total, running
 from rillway.operators.ranking import top_per_key
+from rillway.plans.chunks import stored_if_large
 from rillway.sources.filesystem import FileSystem
 
 
@@ -88,7 +89,8 @@ def _value_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def _bucket_bounds(rows: DataFrame, counts: dict[str, int], buckets: int) -> dict[str, list[float]]:
     """Bound b is the least value with at least b / buckets of the rows at or below it."""
-    cumulative = running(_value_counts(rows, list(counts)), ["name"], ["value"], through=Total("sum", "count"))
+    distinct = stored_if_large(_value_counts(rows, list(counts)))
+    cumulative = running(distinct, ["name"], ["value"], through=Total("sum", "count"))
     size = F.coalesce(*[F.when(F.col("name") == name, count) for name, count in counts.items()])
     crossed = f"div(through * {buckets}, size) - div((through - count) * {buckets}, size) AS crossed"
     steps = cumulative.withColumn("size", size).selectExpr("name", "value", crossed).where("crossed > 0")

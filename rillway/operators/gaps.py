@@ -2,23 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rillway.operators.ordered import with_neighbours
-
 
 def fill_gaps(readings: DataFrame, keys: Sequence[str], period: str) -> DataFrame:
     """Repeat each reading for every period up to its key's next one, and mark the copies with ``is_filled``.
 
-    ``period`` is a date or a whole number, and a key has at most one reading in it.
+    ``period`` is a date or a whole number. A key has at most one reading in it, so no key outgrows the time span.
     """
-
-    def next_reading(window: WindowSpec) -> dict[str, Column]:
-        return {"_last_period": F.coalesce(F.lead(period).over(window) - 1, period)}
-
-    spans = with_neighbours(readings, keys, [period], next_reading, before=0, after=1, position="_row_no").rows
-    filled = spans.withColumn("_period", F.explode(F.sequence(period, "_last_period")))
-    return filled.withColumns({"is_filled": F.col("_period") != F.col(period), period: F.col("_period")}).select(
-        *readings.columns, "is_filled"
-    )
+    last_period = F.coalesce(F.lead(period).over(Window.partitionBy(*keys).orderBy(period)) - 1, period)
+    filled = readings.withColumn("_last", last_period).withColumn("_period", F.explode(F.sequence(period, "_last")))
+    marked = filled.withColumns({"is_filled": F.col("_period") != F.col(period), period: F.col("_period")})
+    return marked.select(*readings.columns, "is_filled")

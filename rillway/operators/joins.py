@@ -11,7 +11,8 @@ from pyspark.sql.group import GroupedData
 from rillway.functions.times import MICROSECOND, shift
 from rillway.operators.ordered import Total, running
 from rillway.operators.windows import Windows
-from rillway.plans.sizing import sized_at_run_time
+from rillway.plans.lineage import materialize
+from rillway.plans.sizing import fits_broadcast, sized_at_run_time
 from rillway.plans.skew import skew_join
 
 
@@ -22,6 +23,19 @@ def left_join_or(many: DataFrame, few: DataFrame, keys: Sequence[str], stand_ins
     return joined.withColumns(filled).drop("_matched")
 
 
+def without_partner(many: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An anti-join for the case that most keys are known. Rows with a null key, which nothing can match, are left out.
+
+    If ``known`` is large, only distinct keys are shuffled to find the missing ones, which are then usually few enough
+    to be broadcast.
+    """
+    many, known = many.dropna(subset=list(keys)), known.select(*keys)
+    if fits_broadcast(known):
+        return many.join(F.broadcast(known), list(keys), "left_anti")
+    missing = materialize(many.select(*keys).distinct().join(known, list(keys), "left_anti"))
+    return skew_join(many, missing, keys, "left_semi")
+
+
 def tagged_union(keys: Sequence[str] = (), /, **inputs: DataFrame) -> DataFrame:
     """Tables or streams of different shapes as one.
 

@@ -16,7 +16,7 @@ from rillway.functions.aggregates import array_agg
 from rillway.functions.columns import ColumnOrName, as_column
 from rillway.functions.numbers import divide_down
 from rillway.functions.times import micros
-from rillway.plans.chunks import CHUNK, Chunks, split_hot_keys
+from rillway.plans.chunks import CHUNK, Chunks, split_hot_keys, stored_if_large
 from rillway.plans.skew import hot_keys, join_back, piece_count
 
 
@@ -115,7 +115,8 @@ def over_last_span(
     if skewed and hot_keys(rows, [*keys, time]) is not None:
         instants = rows.groupBy(*keys, time).agg(*[total.of(total.value).alias(name) for name, total in totals.items()])
         merged = {name: Total(total.kind, name) for name, total in totals.items()}
-        return join_back(rows, _span_totals(instants, keys, time, span, skewed, merged), [*keys, time])
+        frames = _span_totals(stored_if_large(instants), keys, time, span, skewed, merged)
+        return join_back(rows, frames, [*keys, time])
     return _span_totals(rows, keys, time, span, skewed, totals)
 
 
@@ -127,7 +128,7 @@ def rank_within(
     if hot_keys(rows, keys) is None:
         return rows.withColumn(name, F.rank().over(Window.partitionBy(*keys).orderBy(*order)).cast("long"))
     peers = rows.groupBy(*keys, column).agg(F.count("*").alias("_peers"))
-    ranks = running(peers, keys, order, _through=Total("sum", "_peers"))
+    ranks = running(stored_if_large(peers), keys, order, _through=Total("sum", "_peers"))
     return join_back(rows, ranks.selectExpr(*keys, column, f"_through - _peers + 1 AS {name}"), [*keys, column])
 
 

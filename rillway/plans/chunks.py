@@ -17,7 +17,7 @@ from pyspark.sql.types import DataType, StructType
 
 from rillway.functions.columns import ColumnOrName
 from rillway.plans.lineage import materialize
-from rillway.plans.skew import hot_keys, join_on_equal, piece_count
+from rillway.plans.skew import hot_keys, join_on_equal, may_be_skewed, piece_count
 
 CHUNK = "_chunk"
 _LARGE_TABLE_BYTES = 64 << 20
@@ -120,6 +120,11 @@ def split_hot_keys(
     return Chunks(keys, order, whole, materialize(ranged.withColumn(CHUNK, F.spark_partition_id())))
 
 
+def stored_if_large(rows: DataFrame) -> DataFrame:
+    """For an input of ``split_hot_keys`` that takes a shuffle to compute: the splitting reads it up to four times."""
+    return materialize(rows) if may_be_skewed(rows) else rows
+
+
 def map_sorted_groups(
     rows: DataFrame,
     ids: Sequence[str],

@@ -1,36 +1,47 @@
 """Intermediate data in the cluster's shared checkpoint folder, where it outlives any executor."""
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rillway.session import is_single_machine
-from rillway.sources.filesystem import FileSystem
+from rillway.sources.filesystem import FileSystem, OwnFolder
 from rillway.sources.tables import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _work_roots: dict[tuple[str, str], str] = {}
+_short_lived: ContextVar[list[OwnFolder] | None] = ContextVar("short_lived", default=None)
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """An unused path in shared storage. What is written there is removed when the application ends."""
-    shared = _shared_folder(spark)
-    application = (spark.sparkContext.applicationId, shared)
-    if application not in _work_roots:
-        root = FileSystem(spark, shared).new_folder(shared, "rillway")
-        root.remove_at_exit()
-        _work_roots[application] = root.path
-    return f"{_work_roots[application]}/{label}-{uuid.uuid4().hex[:12]}"
+    return _new_work_folder(spark, label).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage. A table, unlike a checkpoint, keeps a size and can be pruned."""
-    return write_table(rows, work_folder(rows.sparkSession, "rows"))
+    folder = _new_work_folder(rows.sparkSession, "rows")
+    if (short_lived := _short_lived.get()) is not None:
+        short_lived.append(folder)
+    return write_table(rows, folder.path)
+
+
+@contextmanager
+def short_lived_tables() -> Iterator[None]:
+    """Remove what is materialized inside the block at its end, so that a long-running stream doesn't pile it up."""
+    folders: list[OwnFolder] = []
+    outer = _short_lived.set(folders)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for folder in folders:
+            folder.remove()
 
 
 @contextmanager
@@ -42,6 +53,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _new_work_folder(spark: SparkSession, label: str) -> OwnFolder:
+    shared = _shared_folder(spark)
+    files, application = FileSystem(spark, shared), (spark.sparkContext.applicationId, shared)
+    if application not in _work_roots:
+        root = files.new_folder(shared, "rillway")
+        root.remove_at_exit()
+        _work_roots[application] = root.path
+    return files.new_folder(_work_roots[application], label)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DataType
 
+from rillway.plans.lineage import cached
 from rillway.sources.catalog import CatalogTable
 from rillway.sources.messages import MESSAGE_ID
 from rillway.streaming.flows import Flow
@@ -38,6 +39,8 @@ class DeliveredOnce(Flow):
         """Publish as a catalog table with one partition per batch, which is created with ``schema`` if missing."""
         spark, table = self.messages.sparkSession, table.located(out.path())
         results = BatchTable(spark, table.location)
+        # The catalog points at the batches' own folders.
+        results.compact_after = None
 
         def register(batch: int) -> None:
             table.add_partitions(spark, "batch", {batch: results.folders()[batch]})
@@ -45,6 +48,7 @@ class DeliveredOnce(Flow):
         table.create(spark, schema, partition="batch")
         # A catalog that lives in memory has forgotten the batches of earlier runs.
         table.add_partitions(spark, "batch", results.folders())
+        out.require_own(spark, table)
         query = DeliveredOnce(self.messages.to(DataType.fromDDL(schema)))._start(out, results, register)
         return LiveResult(query, lambda: table.read(spark).drop("batch"))
 
@@ -52,10 +56,14 @@ class DeliveredOnce(Flow):
         seen = MergedTable(results.spark, out.path("offsets"), _WORD, {"seen": "bit_or(seen)"})
 
         def handle(rows: DataFrame, batch: int) -> None:
-            fresh = _with_bit(rows.dropDuplicates(MESSAGE_ID))
-            if (earlier := seen.before(batch, among=_with_bit(rows).select(*_WORD).distinct())) is not None:
-                fresh = fresh.join(earlier, _WORD, "left").where("coalesce(seen, 0) & offset_bit = 0")
-            results.add(batch, fresh.select(*rows.columns))
+            unique = rows.dropDuplicates(MESSAGE_ID)
+            if seen.has_batches(batch - 1):
+                with cached(_with_bit(unique)) as marked:
+                    earlier = seen.read(batch - 1, among=marked.select(*_WORD).distinct())
+                    fresh = marked.join(earlier, _WORD, "left").where("coalesce(seen, 0) & offset_bit = 0")
+                    results.add(batch, fresh.select(*rows.columns))
+            else:
+                results.add(batch, unique)
             seen.add(batch, _with_bit(results.added(batch)).withColumnRenamed("offset_bit", "seen"))
             written(batch)
 

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from rillway.plans.lineage import work_folder
 from rillway.plans.sizing import MEBIBYTE, SPLIT_BYTES, estimated_bytes, spread
+from rillway.sources.files import list_files
 from rillway.sources.filesystem import FileSystem
 from rillway.sources.tables import load_table, parquet_schema, table_path
 
@@ -84,7 +85,8 @@ def replay(
         path = files.new_folder(folder, "sorted").path
         by_origin = rows.withColumn("_origin", F.spark_partition_id())
         by_origin.repartitionByRange(batches * per_batch, order, "_origin").drop("_origin").write.parquet(path)
-        _stamp_in_order(files, files.glob(f"{path}/part-*"))
+        if not _stamp_in_order(files, files.glob(f"{path}/part-*")):
+            _list_in_order(spark, path)
         files.create_text(manifest, json.dumps({"path": path, "files_per_batch": per_batch}))
     plan = json.loads(files.read_text(manifest))
     reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", plan["files_per_batch"])
@@ -105,10 +107,22 @@ def without_heartbeats(rows: DataFrame) -> DataFrame:
     return rows.where(~is_heartbeat(rows)).drop(HEARTBEAT) if HEARTBEAT in rows.columns else rows
 
 
-def _stamp_in_order(files: FileSystem, paths: list[str]) -> None:
-    """Spark's file source takes the oldest files first."""
+def _stamp_in_order(files: FileSystem, paths: list[str]) -> bool:
+    """Spark's file source takes the oldest files first. False where times can't be set, as on an object store."""
     first = files.modified_ms(paths[0]) - _MS_BETWEEN_FILES * len(paths)
     for position, path in enumerate(paths):
         files.set_modified_ms(path, first + _MS_BETWEEN_FILES * position)
-    if files.modified_ms(paths[0]) != first:
-        raise OSError(f"a replay needs a file system on which modification times can be set: {paths[0]}")
+        if position == 0 and files.modified_ms(path) != first:
+            return False
+    return True
+
+
+def _list_in_order(spark: SparkSession, folder: str) -> None:
+    """The file source prefers a file sink's listing to the file system's, so one with made-up times orders it too."""
+    sizes = list_files(spark, folder).select("_metadata.file_path", "file_bytes").collect()
+    common = {"isDir": False, "blockReplication": 1, "blockSize": SPLIT_BYTES, "action": "add"}
+    entries = [
+        json.dumps({"path": path, "size": size, "modificationTime": position, **common})
+        for position, (path, size) in enumerate(sorted(sizes), start=1)
+    ]
+    FileSystem(spark, folder).create_text(f"{folder}/_spark_metadata/0", "\n".join(["v1", *entries]))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rillway.operators.joins import tagged_union
+from rillway.operators.joins import tagged_union, without_partner
 from rillway.operators.windows import Windows
 from rillway.plans.skew import skew_join
 from rillway.streaming.flows import Flow, Transform
@@ -49,7 +49,7 @@ class Matched(Flow):
             if (carried := waiting.before(batch)) is not None:
                 seeking = seeking.unionByName(carried)
             sink(batch, self.finish(skew_join(seeking, known, self.keys)))
-            waiting.replace(batch, skew_join(seeking, known.select(*self.keys), self.keys, "left_anti"))
+            waiting.replace(batch, without_partner(seeking, known, self.keys))
 
         return out.each_batch(tagged_union(many=self.many, one=self.one), handle)
 

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rillway.functions.times import interval_text
-from rillway.plans.lineage import work_folder
+from rillway.plans.lineage import short_lived_tables, work_folder
+from rillway.sources.catalog import CatalogTable, LoadRefused
+from rillway.sources.filesystem import FileSystem
 
 
 @dataclass(frozen=True)
@@ -26,6 +28,11 @@ class Output:
     def path(self, name: str = "results") -> str:
         return f"{self.folder}/{name}"
 
+    def require_own(self, spark: SparkSession, table: CatalogTable) -> None:
+        """Refuse to start afresh on a table with rows: batches with the numbers of earlier ones would be skipped."""
+        if not FileSystem(spark, self.folder).exists(self.path("checkpoint")) and table.read(spark).inputFiles():
+            raise LoadRefused(f"table {table.name} wasn't written by the job in {self.folder}")
+
     def writer(self, stream: DataFrame, mode: str = "append") -> DataStreamWriter:
         trigger = {"availableNow": True} if self.every is None else {"processingTime": interval_text(self.every)}
         writer = stream.writeStream.outputMode(mode).trigger(**trigger)
@@ -34,7 +41,11 @@ class Output:
     def each_batch(
         self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:
-        return self.writer(stream, mode).foreachBatch(handle).start()
+        def handle_and_clean_up(rows: DataFrame, batch: int) -> None:
+            with short_lived_tables():
+                handle(rows, batch)
+
+        return self.writer(stream, mode).foreachBatch(handle_and_clean_up).start()
 
 
 def work_output(spark: SparkSession) -> Output:

@@ -22,6 +22,7 @@ def append_to_table(stream: DataFrame, out: Output, table: CatalogTable, schema:
     """Append to a catalog table, which is created with ``schema`` if it is missing."""
     spark = stream.sparkSession
     table.located(out.path()).create(spark, schema)
+    out.require_own(spark, table)
     declared = [F.col(field.name).cast(field.dataType) for field in spark.table(table.name).schema]
     query = out.writer(stream.select(*declared)).format(table.file_format).toTable(table.name)
     return LiveResult(query, lambda: table.read(spark))

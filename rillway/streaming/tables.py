@@ -2,7 +2,7 @@
 
 Every attempt at a batch writes to a new folder, and only folders with Spark's success marker count. A batch that is
 run again after a failure finds its folder and writes nothing, and readers never see half a batch. Keyed tables are
-merged when they are read and are compacted every few batches, so a batch costs its own size and not the table's.
+merged when they are read, so a batch costs its own size and not the table's. Now and then a table is compacted.
 """
 
 import json
@@ -52,7 +52,7 @@ class BatchFolders:
 
     def current(self, through: int | None = None) -> list[Segment]:
         """The segments that make up the output as it stood after batch ``through``."""
-        segments = sorted(segment for segment in self.paths if through is None or segment.batch <= through)
+        segments = [segment for segment in sorted(self.paths) if through is None or segment.batch <= through]
         return segments[max((at for at, segment in enumerate(segments) if segment.whole), default=0) :]
 
     def release_before(self, oldest_needed: Segment) -> None:
@@ -65,7 +65,7 @@ class BatchFolders:
 class BatchTable:
     """A table to which each batch appends rows, or whose rows it replaces."""
 
-    compact_after: int | None = None
+    compact_after: int | None = 128
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark

@@ -1,11 +1,13 @@
 """The tables that streams write, and replays."""
 
+import os
 from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from rillway.sources.filesystem import FileSystem
 from rillway.streaming.feeds import END_OF_STREAM, replay
 from rillway.streaming.output import Output
 from rillway.streaming.tables import BatchTable, MergedTable, UpsertTable, read_published
@@ -71,7 +73,13 @@ def test_a_keyed_read_pushes_the_range_of_its_keys_to_the_scan(spark, tmp_path,
     assert_rows(wanted, [(40,), (45,), (None,)])
 
 
-def test_a_replay_comes_in_order_ends_with_a_heartbeat_and_is_not_repeated(spark, tmp_path):
+@pytest.mark.parametrize("times_can_be_set", [True, False])
+def test_a_replay_comes_in_order_with_a_last_heartbeat_and_only_once(spark, tmp_path, monkeypatch, times_can_be_set):
+    def make_newest(files, path, epoch_ms):
+        os.utime(path.removeprefix("file:"), (2e9, 2e9))
+
+    if not times_can_be_set:
+        monkeypatch.setattr(FileSystem, "set_modified_ms", make_newest)
     rows = spark.range(300).selectExpr("timestamp_seconds(id * 37 % 100) AS arrival_time")
     out, batches = Output(str(tmp_path / "out")), []
     for _ in range(2):

@@ -12,6 +12,7 @@ from rillway.jobs.commands import COMMANDS
 from rillway.jobs.games.queries import TEAM_SCORE_PANES_SQL
 from rillway.jobs.reports.suite import SCHEMAS
 from rillway.jobs.weather.queries import TORNADO_COUNTS_SQL
+from rillway.sources.catalog import LoadRefused
 from rillway.sources.formats import export_rows
 from rillway.sources.tables import load_table
 from tests.comparing import assert_matches_sql, assert_rows
@@ -61,6 +62,8 @@ def test_a_stream_into_a_table_resumes_with_a_relative_path_and_a_new_catalog(sp
         counts.append(spark.table("streamed").count())
         spark.sql("DROP TABLE streamed")
     assert counts[0] == counts[1] > 0
+    with pytest.raises(LoadRefused):
+        run(f"{job} {option} {tiny_dir}/{name}.parquet --table {name}={tmp_path}/results --output {tmp_path}/other")
 
 
 def test_dates_outside_the_reported_years_are_refused(run, tiny_dir, tmp_path):

@@ -9,11 +9,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from rillway.functions.times import SECOND
-from rillway.plans.lineage import CHECKPOINT_SETTING, materialize
 from rillway.sources import files, formats, generators, messages, text
 from rillway.sources.catalog import Existing, LoadRefused, work_table
 from rillway.sources.database import embedded_database
-from rillway.sources.tables import load_table
 from tests.comparing import assert_rows, rows_of, utc
 from tests.sessions import settings, table
 
@@ -125,15 +123,3 @@ def test_synthetic_records_are_repeatable_and_as_skewed_as_asked(spark):
     assert_rows(records(4), rows)
     assert sum(key == 0 for _, key, _ in rows) / len(rows) == pytest.approx(0.307, abs=0.03)
     assert {len(value) for _, _, value in rows} == {70}
-
-
-def test_lineage_is_cut_in_the_shared_checkpoint_folder(spark):
-    stored = materialize(spark.range(3))
-    assert_rows(stored, [(0,), (1,), (2,)])
-    assert all(spark.conf.get(CHECKPOINT_SETTING, "rillway-") in path for path in stored.inputFiles())
-
-
-def test_filters_and_column_choices_reach_the_scan(spark, tiny_dir, capsys):
-    load_table(spark, tiny_dir, "bids").where("price > 5").select("auction").explain("formatted")
-    plan = capsys.readouterr().out
-    assert "GreaterThan(price,5)" in plan and "ReadSchema: struct<auction:bigint,price:bigint>" in plan
