@@ -30,10 +30,12 @@ def setting(text: str) -> tuple[str, str]:
 
 
 def duration(text: str) -> timedelta:
+    """Text such as ``90s``, ``5min`` or ``2h``."""
     return pd.Timedelta(text).to_pytimedelta()
 
 
 def instant(text: str) -> datetime:
+    """An ISO 8601 time, in UTC unless it says otherwise."""
     parsed = datetime.fromisoformat(text)
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
@@ -54,6 +56,7 @@ _OPTION_TYPES: dict[Any, tuple[Callable[[str], Any], str]] = {
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the job that the arguments name, in ``spark`` or else in a new session."""
     options = build_parser().parse_args(argv)
     spark = spark or build_session(f"rillway {options.command}", options.master, dict(options.conf))
     job = COMMANDS[options.command]
@@ -73,6 +76,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with a subcommand for each job."""
     parser = argparse.ArgumentParser(prog="rillway", description="Event-time analytics for tables and streams.")
     parser.add_argument("--master", metavar="URL", help="where Spark runs, such as local[8] or yarn")
     parser.add_argument("--conf", type=setting, action="append", default=[], metavar="KEY=VALUE", help="for Spark")

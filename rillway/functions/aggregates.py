@@ -1,4 +1,7 @@
-"""Aggregates whose treatment of nulls, order or empty input differs from Spark's own."""
+"""Mergeable totals, and aggregates whose treatment of nulls, order or empty input differs from Spark's own."""
+
+from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +11,28 @@ from rillway.functions.columns import ColumnOrName, as_column
 CHECKSUM_HEX_DIGITS = 15
 
 
+@dataclass(frozen=True)
+class Total:
+    """An aggregate that can be put together from its values on parts of the rows. Nulls are skipped.
+
+    Without ``with_own_row``, a running total stops just before each row.
+    """
+
+    kind: Literal["sum", "min", "max"]
+    value: ColumnOrName
+    with_own_row: bool = True
+
+    def of(self, value: ColumnOrName) -> Column:
+        """The aggregate of ``value``, which may be the input or a column of partial totals."""
+        return {"sum": F.sum, "min": F.min, "max": F.max}[self.kind](value)
+
+    def combine(self, first: Column, second: Column) -> Column:
+        """The total of two partial totals."""
+        if self.kind == "sum":
+            return F.coalesce(first + second, first, second)
+        return F.least(first, second) if self.kind == "min" else F.greatest(first, second)
+
+
 def latest(value: ColumnOrName, *order: ColumnOrName) -> Column:
     """The value of the last row in ``order``, even if it is null. Among tied rows the greatest value wins."""
     return F.max(_after(order, value))["value"]

@@ -26,6 +26,7 @@ def find(text: ColumnOrName, pattern: str, group: int = 0) -> Column:
 
 
 def find_all(text: ColumnOrName, pattern: str, group: int = 0) -> Column:
+    """A group of each non-overlapping match, in order."""
     return F.regexp_extract_all(text, F.lit(pattern), group)
 
 
@@ -35,5 +36,6 @@ def replace_first(text: ColumnOrName, pattern: str, replacement: str) -> Column:
 
 
 def split(text: ColumnOrName, pattern: str, keep_empty: bool = False) -> Column:
+    """The pieces between matches, without the empty ones unless ``keep_empty`` is set."""
     pieces = F.split(text, pattern)
     return pieces if keep_empty else F.array_remove(pieces, "")

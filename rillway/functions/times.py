@@ -27,6 +27,7 @@ def interval_text(duration: timedelta) -> str:
 
 
 def shift(time: ColumnOrName, duration: timedelta) -> Column:
+    """The instant ``duration`` later. A day is always 24 hours."""
     return F.timestamp_micros(F.unix_micros(time) + micros(duration))
 
 

@@ -5,10 +5,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rillway.functions.aggregates import Total
 from rillway.functions.times import HOUR, MINUTE
 from rillway.jobs.auctions.bids import BID_FIELDS, SESSION_GAP
 from rillway.operators.joins import join_windowed_side
-from rillway.operators.ordered import Total, rank_within, running
+from rillway.operators.ordered import rank_within, running
 from rillway.operators.windows import Sessions, assign_windows, fixed, sliding
 from rillway.plans.skew import skew_join
 from rillway.sources.generators import ticks

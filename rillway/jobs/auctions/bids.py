@@ -10,7 +10,8 @@ from rillway.operators.ranking import rows_at_maximum
 from rillway.operators.sessions import CELL, CELL_BOUNDS, in_cells, merge_cells
 from rillway.operators.windows import Windows, fixed, sliding
 from rillway.streaming.feeds import Stream
-from rillway.streaming.flows import Appended, Flow, Revised, Scope, SlidingScope
+from rillway.streaming.flows import Appended, Flow
+from rillway.streaming.revisions import Revised, Scope, SlidingScope
 
 BID_FIELDS = ["auction", "bidder", "price", "date_time"]
 SESSION_GAP = 5 * MINUTE

@@ -14,7 +14,8 @@ from rillway.plans.sizing import broadcast_if_small
 from rillway.sources.tables import read_table
 from rillway.sources.text import read_lines
 from rillway.streaming.feeds import Stream
-from rillway.streaming.flows import Appended, Flow, Merged, Revised, Scope
+from rillway.streaming.flows import Appended, Flow, Merged
+from rillway.streaming.revisions import Revised, Scope
 
 SIDE_KEYS = 10_000
 

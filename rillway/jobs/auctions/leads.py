@@ -6,9 +6,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rillway.functions.aggregates import Total
 from rillway.functions.times import MINUTE, shift
 from rillway.jobs.auctions.bids import BID_FIELDS
-from rillway.operators.ordered import Total, running
+from rillway.operators.ordered import running
 from rillway.streaming.carry import Turn
 from rillway.streaming.feeds import ARRIVAL, Arrivals
 from rillway.streaming.flows import Flow

@@ -5,9 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rillway.functions.aggregates import Total
 from rillway.functions.times import HOUR, MINUTE, SECOND
 from rillway.jobs.auctions.bids import SESSION_GAP
-from rillway.operators.ordered import Total
 from rillway.operators.windows import fixed
 from rillway.streaming.feeds import Arrivals
 from rillway.streaming.flows import Flow

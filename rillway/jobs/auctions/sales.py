@@ -16,10 +16,11 @@ from rillway.functions.times import HOUR, MINUTE
 from rillway.operators.ranking import top_per_key
 from rillway.operators.windows import assign_windows, sliding
 from rillway.streaming.feeds import Stream
-from rillway.streaming.flows import Flow, Scope, republish
+from rillway.streaming.flows import Flow
 from rillway.streaming.joins import Matched
 from rillway.streaming.output import LiveResult, Output
-from rillway.streaming.tables import MergedTable, UpsertTable
+from rillway.streaming.revisions import Reviser, Scope
+from rillway.streaming.tables import MergedTable
 
 _LOT = ["auction", "seller", "category", "expires"]
 _BEST_OFFER = {"offer": "min(offer)"}
@@ -71,14 +72,8 @@ class _SellerPrices(Flow):
         return self._averages(self.winners.compute())
 
     def publish(self, out: Output) -> LiveResult:
-        winners = self.winners.table(out.path("winners"))
-        averages = UpsertTable(winners.spark, out.path(), ["seller"])
-
-        def update(batch: int, offers: DataFrame) -> None:
-            winners.add(batch, offers)
-            republish(batch, winners, averages, self._averages, Scope(["seller"]))
-
-        return LiveResult(self.winners.offers.start(out, update), averages.read)
+        reviser = Reviser(self.winners.table(out.path("winners")), self._averages, Scope(["seller"]), out)
+        return reviser.result_of(self.winners.offers.start(out, reviser.add))
 
     def _averages(self, winners: DataFrame) -> DataFrame:
         recent = top_per_key(_as_sales(winners), ["seller"], [F.desc("bid_time"), F.desc("price")], self.last)

@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType
 
+from rillway.functions.aggregates import Total
 from rillway.functions.numbers import divide_down, wide
 from rillway.functions.times import HOUR, MINUTE, utc_date
 from rillway.operators.combiners import Combiner, combine_per_key, register_combiner
 from rillway.operators.joins import side_value
-from rillway.operators.ordered import Total, over_last_rows, over_last_span
+from rillway.operators.ordered import over_last_rows, over_last_span
 from rillway.operators.patterns import Step, match_pattern, previous
 from rillway.operators.sketches import approx_distinct, approx_quantiles, distinct_sketch, merged_distinct
 from rillway.operators.sql import run_sql

@@ -13,6 +13,8 @@ from rillway.streaming.output import Output
 
 
 class AuctionJob(NamedTuple):
+    """A job's number, its function and the inputs that this takes."""
+
     number: int
     build: Callable[..., Flow]
     tables: tuple[str, ...]

@@ -13,6 +13,7 @@ DIMENSIONS = 64
 
 
 def usable(embeddings: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
+    """The rows whose vector has the right number of finite values, not all zero."""
     return embeddings.where(is_usable("embedding", dimensions))
 
 

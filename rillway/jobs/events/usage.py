@@ -17,6 +17,7 @@ GROUP BY window(event_time, '1 day', '6 hours'), event_type
 
 
 def with_event_time(events: DataFrame) -> DataFrame:
+    """Add ``event_time``: the wall-clock time ``ts``, read as UTC."""
     return events.withColumn("event_time", utc_instant("ts"))
 
 

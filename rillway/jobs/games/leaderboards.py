@@ -5,9 +5,9 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rillway.functions.aggregates import Total
 from rillway.functions.times import HOUR, MINUTE
 from rillway.jobs.games.log import parse_scores
-from rillway.operators.ordered import Total
 from rillway.operators.windows import fixed
 from rillway.streaming.feeds import ARRIVAL, Arrivals, Stream, without_heartbeats
 from rillway.streaming.flows import Flow, Merged, Upserted

@@ -6,11 +6,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rillway.functions.aggregates import Total
 from rillway.functions.columns import named
 from rillway.functions.numbers import wide
 from rillway.functions.times import MICROSECOND, MINUTE, SECOND, micros, shift
 from rillway.jobs.games.log import parse_scores
-from rillway.operators.ordered import Total
 from rillway.operators.sessions import CELL, CELL_BOUNDS, in_cells, merge_cells, sessionize
 from rillway.operators.windows import Windows, fixed
 from rillway.streaming.feeds import Stream

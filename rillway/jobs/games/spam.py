@@ -11,7 +11,8 @@ from rillway.jobs.games.log import parse_scores
 from rillway.operators.windows import fixed
 from rillway.plans.sizing import sized_at_run_time
 from rillway.streaming.feeds import Stream
-from rillway.streaming.flows import Flow, Revised, Scope
+from rillway.streaming.flows import Flow
+from rillway.streaming.revisions import Revised, Scope
 
 SPAM_FACTOR = 2.5
 

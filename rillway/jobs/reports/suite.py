@@ -64,6 +64,7 @@ def run_report(sql: str, tables: Mapping[str, DataFrame], parameters: dict[str,
 
 
 def named_report(name: str, tables: Mapping[str, DataFrame], **parameters: Any) -> DataFrame:
+    """One of ``REPORTS``, with any of its parameters overridden."""
     sql = files(__package__).joinpath("sql", f"{name}.sql").read_text()
     return run_report(sql, tables, REPORTS[name] | parameters)
 

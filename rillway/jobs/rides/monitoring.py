@@ -6,17 +6,19 @@ from typing import Annotated
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rillway.functions.aggregates import Total
 from rillway.functions.times import MINUTE, SECOND, floor_time, shift
 from rillway.jobs.rides.decoding import decode
 from rillway.operators.joins import side_value
-from rillway.operators.ordered import Total, running
+from rillway.operators.ordered import running
 from rillway.operators.sql import run_sql
 from rillway.operators.windows import assign_windows, fixed
 from rillway.plans.sizing import broadcast_if_small
 from rillway.sources.messages import MESSAGE_ID, json_payload
 from rillway.streaming.carry import Stepped, Turn
 from rillway.streaming.feeds import Feed, Stream
-from rillway.streaming.flows import Flow, Revised, Scope
+from rillway.streaming.flows import Flow
+from rillway.streaming.revisions import Revised, Scope
 
 STATUS_TOTALS = """
 SELECT window_start, window_end, ride_status, count(*) AS num_rides, sum(passenger_count) AS total_passengers

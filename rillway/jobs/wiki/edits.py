@@ -5,21 +5,21 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillway.functions.aggregates import checksum
+from rillway.functions.aggregates import Total, checksum
 from rillway.functions.columns import with_costly_columns
 from rillway.functions.json import json_number, json_object, json_string
 from rillway.functions.regex import find_all
 from rillway.functions.text import ASCII_WORD, words
 from rillway.functions.times import DAY, HOUR, MICROSECOND, MINUTE, shift
 from rillway.jobs.text.search import top_per_prefix
-from rillway.operators.ordered import Total
 from rillway.operators.ranking import top_per_key
 from rillway.operators.sessions import sessionize
 from rillway.operators.windows import assign_windows, fixed, sliding
 from rillway.sources.formats import export_rows, import_rows
 from rillway.sources.text import read_lines
 from rillway.streaming.feeds import Stream
-from rillway.streaming.flows import Flow, Merged, Revised, SlidingScope
+from rillway.streaming.flows import Flow, Merged
+from rillway.streaming.revisions import Revised, SlidingScope
 
 HASHTAG = "#([A-Za-z0-9_]+)"
 _LATEST_EPOCH_SECOND = 10**10

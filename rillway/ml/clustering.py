@@ -19,6 +19,7 @@ MAX_CENTRES = 100_000
 
 
 def unit_length(vectors: np.ndarray) -> np.ndarray:
+    """The rows of a matrix scaled to length 1, in double precision."""
     vectors = vectors.astype(np.float64)
     return vectors / np.sqrt(np.square(vectors).sum(axis=1, keepdims=True))
 
@@ -50,6 +51,8 @@ class OutlierDetector(Centres):
 
 @dataclass(frozen=True)
 class GroupMeans(LabelledVectors):
+    """Each label's mean vector, and the number of vectors behind it."""
+
     counts: np.ndarray
 
 
@@ -99,6 +102,7 @@ def first_vectors(rows: DataFrame, row_id: str, vector: str, count: int, dimensi
 
 
 def cluster_means(rows: DataFrame, vector: str, centres: Centres) -> GroupMeans:
+    """The mean of the vectors nearest to each centre."""
     def labelled(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         vectors = to_numpy(batch[vector])
         return centres.predict(vectors)[0], unit_length(vectors)

@@ -13,8 +13,9 @@ from operator import add
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillway.functions.aggregates import Total
 from rillway.functions.numbers import finite_or_null
-from rillway.operators.ordered import Total, running
+from rillway.operators.ordered import running
 from rillway.operators.ranking import top_per_key
 from rillway.plans.chunks import stored_if_large
 from rillway.sources.filesystem import FileSystem

@@ -83,6 +83,7 @@ def split_traffic(
 
 
 def to_numpy(column: pa.Array) -> np.ndarray:
+    """A column as a vector, or as a matrix if it holds lists of one length."""
     if pa.types.is_list(column.type):
         return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
     return column.to_numpy(zero_copy_only=False)

@@ -10,6 +10,7 @@ from pyspark.sql.types import DoubleType, FloatType
 
 
 def is_missing(rows: DataFrame, column: str) -> Column:
+    """Whether the column is null or NaN."""
     value = F.col(column)
     can_be_nan = isinstance(rows.schema[column].dataType, FloatType | DoubleType)
     return value.isNull() | F.isnan(value) if can_be_nan else value.isNull()

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.group import GroupedData
 
+from rillway.functions.aggregates import Total
 from rillway.functions.times import MICROSECOND, shift
-from rillway.operators.ordered import Total, running
+from rillway.operators.ordered import running
 from rillway.operators.windows import Windows
 from rillway.plans.lineage import materialize
 from rillway.plans.sizing import fits_broadcast, sized_at_run_time

@@ -7,12 +7,11 @@ chunks, and are plain window functions where no key is hot.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
-from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rillway.functions.aggregates import array_agg
+from rillway.functions.aggregates import Total, array_agg
 from rillway.functions.columns import ColumnOrName, as_column
 from rillway.functions.numbers import divide_down
 from rillway.functions.times import micros
@@ -20,23 +19,6 @@ from rillway.plans.chunks import CHUNK, Chunks, split_hot_keys, stored_if_large
 from rillway.plans.skew import hot_keys, join_back, piece_count
 
 
-@dataclass(frozen=True)
-class Total:
-    """An aggregate that can be put together from its values on parts of the rows. Nulls are skipped."""
-
-    kind: Literal["sum", "min", "max"]
-    value: ColumnOrName
-    with_own_row: bool = True
-
-    def of(self, value: ColumnOrName) -> Column:
-        return {"sum": F.sum, "min": F.min, "max": F.max}[self.kind](value)
-
-    def combine(self, first: Column, second: Column) -> Column:
-        if self.kind == "sum":
-            return F.coalesce(first + second, first, second)
-        return F.least(first, second) if self.kind == "min" else F.greatest(first, second)
-
-
 @dataclass(frozen=True)
 class _Sweep:
     """A total over ``frame`` within a chunk and over all earlier chunks, or over all later ones."""

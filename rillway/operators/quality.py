@@ -53,6 +53,7 @@ def check_rules(rows: DataFrame, rules: Mapping[str, Column], row_id: str, stric
 
 
 def require_empty(rows: DataFrame, what: str = "unexpected rows") -> None:
+    """Raise, with a few examples, if there are any rows."""
     if examples := rows.take(_EXAMPLES_SHOWN):
         raise RuleViolation(f"{what}, such as {examples}")
 

@@ -10,9 +10,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rillway.functions.aggregates import Total
 from rillway.functions.numbers import divide_down
 from rillway.functions.times import micros
-from rillway.operators.ordered import Total
 from rillway.plans.skew import join_back
 
 CELL = ["cell_gap", "cell_no"]

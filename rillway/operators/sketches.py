@@ -24,6 +24,7 @@ def distinct_sketch(value: ColumnOrName, max_error: float = 0.05) -> Column:
 
 
 def approx_distinct(value: ColumnOrName, max_error: float = 0.05) -> Column:
+    """Aggregate: the estimated number of distinct values, which depends neither on their order nor on repeats."""
     return _estimate(distinct_sketch(value, max_error))
 
 

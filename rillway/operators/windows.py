@@ -19,6 +19,7 @@ WindowRule = Callable[[Column], Column]
 
 
 def window_bounds(start: Column, end: Column) -> Column:
+    """One element of the array that a window rule gives."""
     return F.struct(start.alias("window_start"), end.alias("window_end"))
 
 
@@ -65,10 +66,12 @@ class Sessions:
 
 
 def fixed(size: timedelta, offset: timedelta = NO_TIME) -> Windows:
+    """Windows that follow each other without overlap."""
     return Windows(size, size, offset)
 
 
 def sliding(size: timedelta, every: timedelta, offset: timedelta = NO_TIME) -> Windows:
+    """Windows of ``size``, of which one starts ``every`` so often."""
     return Windows(size, every, offset)
 
 

@@ -1,10 +1,13 @@
 """Decisions that depend on how large an input is."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillway.session import is_single_machine
+
 MEBIBYTE = 1 << 20
 SPLIT_BYTES = 128 * MEBIBYTE
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -44,4 +47,13 @@ def spread(rows: DataFrame, as_large_as: DataFrame | None = None) -> DataFrame:
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """The session's number of shuffle partitions, by which the operator of a cluster sizes its tasks."""
+    return int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+
+
+def tasks_per_stage(spark: SparkSession) -> int:
+    """How many tasks are worth starting together. A cluster may not have all of its executors yet."""
+    cores = spark.sparkContext.defaultParallelism
+    if is_single_machine(spark.sparkContext.master):
+        return cores
+    return max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))

@@ -56,4 +56,5 @@ def build_session(
 
 
 def is_single_machine(master: str) -> bool:
+    """Whether a master URL runs all tasks inside this process."""
     return master.partition("[")[0] == "local"

@@ -29,6 +29,8 @@ _NEEDS_ESCAPE = r"\A(?:[% ]|\z)|[\p{Cc}\p{Zl}\x{FEFF}\x{FFFE}\x{FFFF}]| \z"
 
 @dataclass(frozen=True)
 class FileFormat:
+    """How Spark writes and reads one format."""
+
     provider: str
     compression: str
     options: dict[str, str] = field(default_factory=dict)
@@ -80,6 +82,7 @@ def export_rows(
 
 
 def import_rows(spark: SparkSession, pattern: str, file_format: str, schema: StructType | str) -> DataFrame:
+    """Read what ``export_rows`` wrote, with a declared schema. A malformed record fails the job."""
     chosen = FORMATS[file_format]
     schema = DataType.fromDDL(schema) if isinstance(schema, str) else schema
     rows = spark.read.format(chosen.provider).options(**chosen.options, mode="FAILFAST").schema(schema).load(pattern)

@@ -23,10 +23,12 @@ def _schema_at(spark: SparkSession, path: str, modified_ms: int) -> StructType:
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The Parquet table at ``path``."""
     return spark.read.schema(parquet_schema(spark, path)).parquet(path)
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table ``name`` of the folder ``data_dir``."""
     return read_table(spark, table_path(data_dir, name))
 
 

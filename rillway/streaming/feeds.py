@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rillway.plans.lineage import work_folder
-from rillway.plans.sizing import MEBIBYTE, SPLIT_BYTES, estimated_bytes, spread
+from rillway.plans.sizing import MEBIBYTE, SPLIT_BYTES, estimated_bytes, spread, tasks_per_stage
 from rillway.sources.files import list_files
 from rillway.sources.filesystem import FileSystem
 from rillway.sources.tables import load_table, parquet_schema, table_path
@@ -45,7 +45,7 @@ def watch_folder(
 ) -> DataFrame:
     """Files as they appear, in micro-batches of about one split per core. Parquet needs no ``schema``."""
     reader = spark.readStream.format(file_format).schema(schema or parquet_schema(spark, path))
-    reader = reader.option("maxBytesPerTrigger", SPLIT_BYTES * spark.sparkContext.defaultParallelism)
+    reader = reader.option("maxBytesPerTrigger", SPLIT_BYTES * tasks_per_stage(spark))
     # By default Spark ignores a new file that is a week older than the newest one.
     reader = reader.option("maxFileAge", "36500d")
     if FileSystem(spark, path).is_file(path):
@@ -79,9 +79,9 @@ def replay(
     files, manifest = FileSystem(spark, folder), f"{folder}/replay.json"
     rows = with_heartbeat(table, order, END_OF_STREAM) if end and (order, "timestamp") in table.dtypes else table
     if not files.exists(manifest):
-        size, cores = estimated_bytes(table), spark.sparkContext.defaultParallelism
-        batches = max(min_batches, math.ceil(size / (cores * SPLIT_BYTES)))
-        per_batch = max(1, min(cores, size // (batches * MEBIBYTE // 2)))
+        size, tasks = estimated_bytes(table), tasks_per_stage(spark)
+        batches = max(min_batches, math.ceil(size / (tasks * SPLIT_BYTES)))
+        per_batch = max(1, min(tasks, size // (batches * MEBIBYTE // 2)))
         path = files.new_folder(folder, "sorted").path
         by_origin = rows.withColumn("_origin", F.spark_partition_id())
         by_origin.repartitionByRange(batches * per_batch, order, "_origin").drop("_origin").write.parquet(path)
@@ -100,10 +100,12 @@ def with_heartbeat(rows: DataFrame, clock: str, time: datetime) -> DataFrame:
 
 
 def is_heartbeat(rows: DataFrame) -> Column:
+    """The condition that a row is a heartbeat; false in a stream that has none."""
     return F.col(HEARTBEAT).eqNullSafe(True) if HEARTBEAT in rows.columns else F.lit(False)
 
 
 def without_heartbeats(rows: DataFrame) -> DataFrame:
+    """The rows that carry data."""
     return rows.where(~is_heartbeat(rows)).drop(HEARTBEAT) if HEARTBEAT in rows.columns else rows
 
 

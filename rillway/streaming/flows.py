@@ -1,29 +1,28 @@
 """Jobs that are defined once and run on tables as well as on streams.
 
 A job function returns a flow. Given tables, ``compute`` is the result as a DataFrame. Given streams, ``publish``
-keeps the same result current in an output folder, exactly once. The kinds of flow differ in how they do that.
+keeps the same result current in an output folder, exactly once. The kinds of flow differ in how they do that;
+further ones are in ``revisions``, ``carry``, ``joins`` and ``delivery``.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rillway.functions.columns import named
-from rillway.functions.times import micros
-from rillway.operators.windows import Windows
-from rillway.plans.skew import join_on_equal
 from rillway.sources.tables import write_table
 from rillway.streaming.output import LiveResult, Output, work_output
 from rillway.streaming.sinks import append_to_files
-from rillway.streaming.tables import BEFORE_FIRST_BATCH, BatchTable, MergedTable, UpsertTable
+from rillway.streaming.tables import BEFORE_FIRST_BATCH, MergedTable, UpsertTable
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
 class Flow(ABC):
+    """A job's definition, bound to its inputs."""
+
     @abstractmethod
     def compute(self) -> DataFrame:
         """The result, where the inputs are tables."""
@@ -84,7 +83,7 @@ class Upserted(Flow):
         table = UpsertTable(self.totals.sparkSession, out.path(), self.keys)
 
         def handle(rows: DataFrame, batch: int) -> None:
-            if table.has_batch(batch):
+            if table.last_batch == batch:
                 # Spark only saves a batch's state if its rows are read, even when they are published already.
                 rows.write.format("noop").mode("append").save()
             table.add(batch, rows)
@@ -114,84 +113,3 @@ class Merged(Flow):
     def _start(self) -> DataFrame:
         """With nulls in the columns that only the changes have."""
         return self.start.to(self.changes.select(*self.keys, *self.merge).schema.toNullable())
-
-
-@dataclass(frozen=True)
-class Scope:
-    """The columns by which a result is revised: its rows for given values depend on the totals with those values."""
-
-    columns: Sequence[str]
-
-    def touched_by(self, totals: DataFrame) -> DataFrame:
-        return totals.select(*self.columns).distinct()
-
-    def needed_for(self, touched: DataFrame) -> DataFrame:
-        return touched
-
-
-@dataclass(frozen=True)
-class SlidingScope:
-    """Results by ``window_start`` that are put together from totals by ``slice_start``, each slice one period long."""
-
-    windows: Windows
-    columns = ("window_start",)
-
-    def __post_init__(self) -> None:
-        if self.windows.size % self.windows.period:
-            raise ValueError("a window must last a whole number of periods")
-
-    def touched_by(self, totals: DataFrame) -> DataFrame:
-        return self._reach(totals, "slice_start", "window_start", -1)
-
-    def needed_for(self, touched: DataFrame) -> DataFrame:
-        return self._reach(touched, "window_start", "slice_start", 1)
-
-    def _reach(self, rows: DataFrame, source: str, target: str, direction: int) -> DataFrame:
-        origin, step = F.unix_micros(source), direction * micros(self.windows.period)
-        instants = F.sequence(origin, origin + direction * micros(self.windows.size) - step, F.lit(step).cast("long"))
-        reached = rows.select(source).distinct().select(F.explode(instants).alias(target))
-        return reached.distinct().select(F.timestamp_micros(target).alias(target))
-
-
-@dataclass(frozen=True)
-class Revised(Flow):
-    """A result that streams can't compute directly, such as a ranking, kept right however late rows come.
-
-    Each batch is merged by ``keys`` into stored totals. ``report`` is then run on the totals of the scopes that the
-    batch touched, and its rows replace those published for these scopes. Nothing is held in memory between batches.
-
-    Without ``merge``, the report must be one that gives the same result when run on its own results for parts of
-    the rows, as a search for maximums does. Its result for each batch is then stored in place of totals.
-    """
-
-    rows: DataFrame
-    report: Transform
-    scope: Scope | SlidingScope
-    keys: Sequence[str] = ()
-    merge: Mapping[str, str] = field(default_factory=dict)
-
-    def compute(self) -> DataFrame:
-        return self.report(self.rows.groupBy(*self.keys).agg(*named(**self.merge)) if self.merge else self.rows)
-
-    def publish(self, out: Output) -> LiveResult:
-        spark, path = self.rows.sparkSession, out.path("totals")
-        totals = MergedTable(spark, path, self.keys, self.merge) if self.merge else BatchTable(spark, path)
-        results = UpsertTable(spark, out.path(), self.scope.columns)
-
-        def handle(rows: DataFrame, batch: int) -> None:
-            totals.add(batch, rows if self.merge else self.report(rows))
-            republish(batch, totals, results, self.report, self.scope)
-
-        return LiveResult(out.each_batch(self.rows, handle), results.read)
-
-
-def republish(
-    batch: int, totals: BatchTable, results: UpsertTable, report: Transform, scope: Scope | SlidingScope
-) -> None:
-    """Replace the ``results`` that depend on what ``batch`` added to ``totals``."""
-    if not totals.has_batches(batch - 1):
-        results.add(batch, report(totals.read(batch)))
-        return
-    touched = scope.touched_by(totals.added(batch))
-    revised = report(totals.read(batch, among=scope.needed_for(touched)))
-    results.add(batch, join_on_equal(revised, touched, scope.columns, "left_semi"), cleared=touched)

@@ -9,12 +9,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillway.functions.aggregates import array_agg
+from rillway.functions.aggregates import Total, array_agg
 from rillway.functions.columns import as_column
 from rillway.functions.numbers import divide_toward_zero
 from rillway.functions.times import shift
 from rillway.operators.batching import number_batches
-from rillway.operators.ordered import Total, number_rows
+from rillway.operators.ordered import number_rows
 from rillway.plans.skew import join_on_equal
 from rillway.streaming.carry import Stepped, Turn
 from rillway.streaming.feeds import ARRIVAL, END_OF_STREAM, Arrivals

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rillway.functions.times import interval_text
 from rillway.plans.lineage import short_lived_tables, work_folder
+from rillway.plans.sizing import SHUFFLE_PARTITIONS, tasks_per_stage
 from rillway.sources.catalog import CatalogTable, LoadRefused
 from rillway.sources.filesystem import FileSystem
 
@@ -19,11 +20,13 @@ class Output:
     """A folder for a job's tables and its checkpoint. A job started on a used folder resumes where it stopped.
 
     With ``every`` the job looks for input at that interval until it is stopped. Without, it takes what is there
-    and then stops by itself.
+    and then stops by itself. ``state_partitions`` takes the place of the session's number of shuffle partitions,
+    which Spark never adapts for keyed state and fixes at a job's first start.
     """
 
     folder: str
     every: timedelta | None = None
+    state_partitions: int | None = None
 
     def path(self, name: str = "results") -> str:
         return f"{self.folder}/{name}"
@@ -33,40 +36,56 @@ class Output:
         if not FileSystem(spark, self.folder).exists(self.path("checkpoint")) and table.read(spark).inputFiles():
             raise LoadRefused(f"table {table.name} wasn't written by the job in {self.folder}")
 
-    def writer(self, stream: DataFrame, mode: str = "append") -> DataStreamWriter:
+    def start(
+        self, stream: DataFrame, launch: Callable[[DataStreamWriter], StreamingQuery], mode: str = "append"
+    ) -> StreamingQuery:
+        """Prepare a writer with this output's trigger and checkpoint, for ``launch`` to choose a sink and start."""
         trigger = {"availableNow": True} if self.every is None else {"processingTime": interval_text(self.every)}
         writer = stream.writeStream.outputMode(mode).trigger(**trigger)
-        return writer.option("checkpointLocation", self.path("checkpoint"))
+        settings = stream.sparkSession.conf
+        usual = settings.get(SHUFFLE_PARTITIONS)
+        settings.set(SHUFFLE_PARTITIONS, self.state_partitions or usual)
+        try:
+            return launch(writer.option("checkpointLocation", self.path("checkpoint")))
+        finally:
+            settings.set(SHUFFLE_PARTITIONS, usual)
 
     def each_batch(
         self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:
+        """Call ``handle`` with each micro-batch and its number. After a failure it may get the same batch again."""
+
         def handle_and_clean_up(rows: DataFrame, batch: int) -> None:
             with short_lived_tables():
                 handle(rows, batch)
 
-        return self.writer(stream, mode).foreachBatch(handle_and_clean_up).start()
+        return self.start(stream, lambda writer: writer.foreachBatch(handle_and_clean_up).start(), mode)
 
 
 def work_output(spark: SparkSession) -> Output:
     """An output for a single run, which lasts as long as the application."""
-    return Output(work_folder(spark, "stream"))
+    partitions = min(int(spark.conf.get(SHUFFLE_PARTITIONS)), tasks_per_stage(spark))
+    return Output(work_folder(spark, "stream"), state_partitions=partitions)
 
 
 @dataclass(frozen=True)
 class LiveResult:
-    """A started job. ``read`` gives the result that it has published so far."""
+    """A started job. ``read`` gives the result that it has published so far, and ``finish`` publishes the rest."""
 
     query: StreamingQuery
     read: Callable[[], DataFrame]
+    finish: Callable[[], None] | None = None
 
     def wait(self) -> DataFrame:
         """Block until the job stops, and give its result."""
         self.query.awaitTermination()
+        if self.finish:
+            self.finish()
         return self.read()
 
     def view(self, present: Callable[[DataFrame], DataFrame]) -> "LiveResult":
-        return LiveResult(self.query, lambda: present(self.read()))
+        """The same job, with ``present`` applied whenever its result is read."""
+        return LiveResult(self.query, lambda: present(self.read()), self.finish)
 
     def counters(self) -> Counter:
         """The number of ``batches`` and the job's own counters, over as many batches as Spark keeps reports of."""

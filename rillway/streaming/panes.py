@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 from itertools import takewhile
 from operator import add, itemgetter
+from typing import TypedDict
 
 import pandas as pd
 import pyarrow as pa
@@ -22,14 +23,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from rillway.functions.aggregates import Total
 from rillway.functions.columns import as_column
 from rillway.functions.times import EPOCH, MILLISECOND, NO_TIME, SECOND, floor_time, interval_text, micros, shift
-from rillway.operators.ordered import Total
 from rillway.operators.windows import Sessions, WindowRule, window_bounds
 from rillway.plans.chunks import in_large_tables
 from rillway.sources.formats import EXACT_TIMES
 from rillway.streaming.feeds import ARRIVAL, END_OF_STREAM, is_heartbeat
-from rillway.streaming.triggers import Trigger, at_window_end, merge_progress, round_up
+from rillway.streaming.triggers import Progress, Trigger, at_window_end, merge_progress, round_up
 from rillway.streaming.watermarks import drop_expired
 
 # Spark's watermark starts at the epoch, and would drop rows that claim to be no later than that.
@@ -153,6 +154,28 @@ def _per_tick(batches: Iterator[pa.RecordBatch], kinds: dict[str, str]) -> Itera
         yield from ordered.rename_columns(table.column_names).to_batches()
 
 
+class _Arrival(TypedDict):
+    """The totals of a key's rows for one window that one task saw in the tick ending at ``tick``."""
+
+    key: str
+    tick: int
+    start: int
+    end: int
+    values: dict[str, float]
+
+
+class _OpenWindow(TypedDict):
+    """``pane`` has the totals that haven't fired yet, and ``wake`` the next time at which there is anything to do."""
+
+    start: int
+    end: int
+    index: int
+    pane: dict[str, float]
+    total: dict[str, float]
+    progress: Progress
+    wake: int
+
+
 class _KeyWindows:
     """Keeps each key's open windows, and the arrivals of the tick that is still running."""
 
@@ -182,7 +205,7 @@ class _KeyWindows:
         if panes:
             yield pd.DataFrame(panes, columns=["key", "pane"])
 
-    def _save(self, state: GroupState, by_key: dict[str, list[dict]], waiting: list[dict]) -> None:
+    def _save(self, state: GroupState, by_key: dict[str, list[_OpenWindow]], waiting: list[_Arrival]) -> None:
         wake_times = [window["wake"] for windows in by_key.values() for window in windows]
         wake_times += [arrival["tick"] for arrival in waiting]
         if wake_times:
@@ -192,13 +215,14 @@ class _KeyWindows:
         elif state.exists:
             state.remove()
 
-    def _clock(self, watermark_ms: int, arrivals: list[dict]) -> float:
+    def _clock(self, watermark_ms: int, arrivals: list[_Arrival]) -> float:
         """The time up to which all ticks are complete. The group's own newest tick may be ahead of the watermark."""
         by_watermark = (watermark_ms + 1) * 1000 if watermark_ms else -math.inf
         now = max(by_watermark, arrivals[-1]["tick"] - self.tick) if arrivals else by_watermark
         return math.inf if now + self.tick > _END else now
 
-    def _add(self, windows: list[dict], arrival: dict) -> None:
+    def _add(self, windows: list[_OpenWindow], arrival: _Arrival) -> None:
+        """Put the arrival into its window. A session absorbs all others that it then overlaps."""
         start, end = arrival["start"], arrival["end"]
         if self.merging:
             met = [window for window in windows if window["start"] < end and start < window["end"]]
@@ -217,7 +241,8 @@ class _KeyWindows:
         window["wake"] = min(max(self._due(window), arrival["tick"]), self._expiry(window))
         windows.append(window)
 
-    def _fire_through(self, windows: list[dict], time: float) -> Iterator[dict]:
+    def _fire_through(self, windows: list[_OpenWindow], time: float) -> Iterator[dict]:
+        """The panes that are due up to and including ``time``. Windows that expire by then are removed."""
         for window in [window for window in windows if window["wake"] <= time]:
             on_time, expiry = round_up(window["end"] + self.delay, self.tick), self._expiry(window)
             while (at := window["wake"]) <= time:

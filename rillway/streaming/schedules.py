@@ -10,9 +10,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rillway.functions.aggregates import Total
 from rillway.functions.columns import as_column
 from rillway.functions.times import floor_time, shift
-from rillway.operators.ordered import Total
 from rillway.operators.windows import WindowRule, assign_windows
 from rillway.streaming.carry import Stepped, Turn
 from rillway.streaming.feeds import ARRIVAL, Arrivals

@@ -13,8 +13,9 @@ from rillway.streaming.output import LiveResult, Output
 def append_to_files(
     stream: DataFrame, out: Output, file_format: str = "parquet", partition_by: Sequence[str] = ()
 ) -> LiveResult:
-    writer = out.writer(stream).format(file_format).options(**EXACT_TIMES)
-    query = (writer.partitionBy(*partition_by) if partition_by else writer).start(out.path())
+    """Append through Spark's file sink, into a folder per value of the columns ``partition_by``."""
+    folders = list(partition_by) or None
+    query = out.start(stream, lambda writer: writer.start(out.path(), file_format, partitionBy=folders, **EXACT_TIMES))
     return LiveResult(query, lambda: stream.sparkSession.read.load(out.path(), file_format, stream.schema))
 
 
@@ -24,5 +25,5 @@ def append_to_table(stream: DataFrame, out: Output, table: CatalogTable, schema:
     table.located(out.path()).create(spark, schema)
     out.require_own(spark, table)
     declared = [F.col(field.name).cast(field.dataType) for field in spark.table(table.name).schema]
-    query = out.writer(stream.select(*declared)).format(table.file_format).toTable(table.name)
+    query = out.start(stream.select(*declared), lambda writer: writer.toTable(table.name, table.file_format))
     return LiveResult(query, lambda: table.read(spark))

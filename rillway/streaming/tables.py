@@ -74,15 +74,18 @@ class BatchTable:
         self._schema = None
 
     def add(self, batch: int, rows: DataFrame) -> None:
+        """Store ``rows`` beside the table's others, unless this batch has done so already."""
         self._write(Segment(batch, False), rows)
         if self.compact_after and len(self._folders.current(batch)) > self.compact_after:
             self._write(Segment(batch, True), self._stored(batch))
 
     def replace(self, batch: int, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table, unless this batch has done so already."""
         self._write(Segment(batch, True), rows)
 
-    def has_batch(self, batch: int) -> bool:
-        return any(segment.batch == batch for segment in self._folders.paths)
+    @property
+    def last_batch(self) -> int | None:
+        return max((segment.batch for segment in self._folders.current()), default=None)
 
     def has_batches(self, through: int | None = None) -> bool:
         return bool(self._folders.current(through))
@@ -97,8 +100,9 @@ class BatchTable:
         """The table as ``batch`` found it, or None for the first batch."""
         return self.read(batch - 1, among) if self.has_batches(batch - 1) else None
 
-    def added(self, batch: int) -> DataFrame:
-        return self._scan([Segment(batch, False)])
+    def added(self, *batches: int) -> DataFrame:
+        """The rows that these batches added. A compaction may have removed those of all but the last."""
+        return self._scan([Segment(batch, False) for batch in batches])
 
     def folders(self) -> dict[int, str]:
         """Where each batch's added rows are."""
@@ -162,10 +166,13 @@ class UpsertTable(BatchTable):
 
     def add(self, batch: int, rows: DataFrame, cleared: DataFrame | None = None) -> None:
         """Upsert ``rows``. The keys in ``cleared`` lose their older rows even if they get no new ones."""
-        rows = rows.withColumn("_present", F.lit(True))
+        versions = self._versions(batch, rows, present=True)
         if cleared is not None:
-            rows = rows.unionByName(cleared, allowMissingColumns=True)
-        super().add(batch, rows.withColumn("_batch", F.lit(batch).cast("long")))
+            versions = versions.unionByName(self._versions(batch, cleared, present=False), allowMissingColumns=True)
+        super().add(batch, versions)
+
+    def replace(self, batch: int, rows: DataFrame) -> None:
+        super().replace(batch, self._versions(batch, rows, present=True))
 
     def read(self, through: int | None = None, among: DataFrame | None = None) -> DataFrame:
         return super().read(through, among).drop("_present", "_batch")
@@ -173,6 +180,9 @@ class UpsertTable(BatchTable):
     def _stored(self, through: int | None, among: DataFrame | None = None) -> DataFrame:
         return super()._stored(through, among).where("_present")
 
+    def _versions(self, batch: int, rows: DataFrame, present: bool) -> DataFrame:
+        return rows.withColumns({"_present": F.lit(present), "_batch": F.lit(batch).cast("long")})
+
     def _merged(self, rows: DataFrame) -> DataFrame:
         return rows_at_maximum(rows, self.keys, "_batch")
 

@@ -154,4 +154,5 @@ def merge_progress(first: Progress, second: Progress) -> Progress:
 
 
 def round_up(time: float, step: int) -> float:
+    """The first multiple of ``step`` that is not before ``time``."""
     return time if math.isinf(time) else -(-time // step) * step

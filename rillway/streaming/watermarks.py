@@ -6,9 +6,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillway.functions.aggregates import Total
 from rillway.functions.columns import as_column
 from rillway.functions.times import MICROSECOND, MILLISECOND, interval_text, shift
-from rillway.operators.ordered import Total
 from rillway.operators.windows import Sessions, Windows
 from rillway.streaming.feeds import ARRIVAL, is_heartbeat
 

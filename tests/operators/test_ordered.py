@@ -6,10 +6,10 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from rillway.functions.aggregates import Total
 from rillway.functions.times import SECOND
 from rillway.operators import ordered, ranking
 from rillway.operators.gaps import fill_gaps
-from rillway.operators.ordered import Total
 from rillway.plans.chunks import CHUNK, split_hot_keys
 from tests.comparing import assert_rows, rows_of, utc
 from tests.sessions import settings, table
@@ -85,6 +85,11 @@ def test_sorted_values_keep_nulls(rows, series, either_plan):
     assert_rows(result, [(key, [value or None for _, value in own]) for key, own in series.items()])
 
 
+def test_only_hot_keys_get_several_pages(rows, series, hot_keys_split):
+    pages = rows_of(ordered.sorted_pages(rows, ["key"], ["time", "value"], "value", "values"))
+    assert len(pages) > len(series) and max(len(values) for _, _, values in pages) < len(series[None])
+
+
 @pytest.mark.parametrize("trimmed_up_to", [1000, 2])
 def test_top_per_key_below_and_above_what_spark_trims_early(spark, rows, series, trimmed_up_to):
     with settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": trimmed_up_to}):

@@ -6,8 +6,8 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+from rillway.functions.aggregates import Total
 from rillway.functions.times import SECOND
-from rillway.operators.ordered import Total
 from rillway.operators.sessions import sessionize, tag_sessions
 from rillway.operators.windows import assign_windows, calendar_months, fixed, result_time, sliding, window_bounds
 from tests.comparing import assert_rows, utc

@@ -24,8 +24,10 @@ from rillway.jobs.wiki import queries as wiki
 from rillway.sources.catalog import work_table
 from rillway.sources.tables import load_table, table_path
 from rillway.streaming.gathering import deduplicate
+from rillway.streaming.output import Output
+from rillway.streaming.tables import BatchFolders
 from tests.comparing import answer, assert_matches_sql, assert_rows, rows_of
-from tests.waves import cut, run_with_crash, shuffled, with_end
+from tests.waves import Inbox, cut, run_with_crash, shuffled, with_end
 
 # A third of the bids go to one auction and a third come from one bidder, all within about three hours.
 CROWDED = {
@@ -123,6 +125,14 @@ def test_full_batches_of_a_hot_key_hold_every_price_once(spark, data_dir, tmp_pa
     assert_rows(batches.drop("prices"), rows_of(answer(sizes, data_dir)))
 
 
+def test_a_backlog_is_published_at_growing_intervals_and_at_its_end(spark, data_dir, tmp_path):
+    waves = shuffled(read(data_dir, "bids"), 6)
+    inbox, out = Inbox(spark, tmp_path / "inbox", waves[0].schema), Output(str(tmp_path / "out"))
+    inbox.deliver(*waves)
+    assert_matches_sql(bids.highest_bids(inbox.stream).publish(out).wait(), auctions.HIGHEST_BIDS_SQL, data_dir)
+    assert sorted(segment.batch for segment in BatchFolders(spark, out.path()).paths) == [0, 1, 3, 5]
+
+
 def test_window_summaries(spark, data_dir, tmp_path):
     waves = cut(with_end(read(data_dir, "bids")))
     summaries = run_with_crash(spark, tmp_path, archive.write_details_then_summaries, waves)

@@ -2,8 +2,8 @@
 
 import pytest
 
+from rillway.functions.aggregates import Total
 from rillway.functions.times import MICROSECOND, SECOND
-from rillway.operators.ordered import Total
 from rillway.operators.windows import Sessions, sliding
 from rillway.streaming.panes import Firing, fire_panes
 from rillway.streaming.sinks import append_to_files
