@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rillway.operators.schemas import camel_case, flatten, rename_fields
 from rillway.streaming.feeds import Stream
 from rillway.streaming.flows import Flow, Merged
+from rillway.streaming.tables import Shown
 
 
 def apply_changes(table: DataFrame, changes: Stream, key: str = "id", changed_key: str = "person_id") -> Flow:
@@ -16,19 +17,14 @@ def apply_changes(table: DataFrame, changes: Stream, key: str = "id", changed_ke
     """
     fields = changes.schema["after_row"].dataType.names
     original = F.struct(F.lit(None).cast("long").alias("change_seq"), F.struct(*fields).alias("after_row"))
-    merged = Merged(
+    return Merged(
         changes.select(F.col(changed_key).alias(key), F.struct("change_seq", "after_row").alias("newest")),
         keys=[key],
         merge={"newest": "max(newest)"},
         start=table.select(key, original.alias("newest")),
+        shown=Shown([key, "newest.after_row.*", "newest.change_seq AS last_seq"], "newest.after_row IS NOT NULL"),
     )
 
-    def present(rows: DataFrame) -> DataFrame:
-        alive = rows.where("newest.after_row IS NOT NULL")
-        return alive.select(key, "newest.after_row.*", F.col("newest.change_seq").alias("last_seq"))
-
-    return merged.shown_as(present)
-
 
 def flat_change_log(changes: DataFrame) -> DataFrame:
     """The changes without nesting or card numbers and with camel-case names, for tools that expect that."""

@@ -16,6 +16,7 @@ from rillway.sources.text import read_lines
 from rillway.streaming.feeds import Stream
 from rillway.streaming.flows import Appended, Flow, Merged
 from rillway.streaming.revisions import Revised, Scope
+from rillway.streaming.tables import Shown
 
 SIDE_KEYS = 10_000
 
@@ -74,7 +75,7 @@ def with_current_accounts(bids: Stream, persons_path: str, changes_path: str, si
 
 def upsert_bid_activity(auctions: DataFrame, bids: Stream) -> Flow:
     """Keep each auction's number of bids and last bid current in a table, leaving its item's name as it is."""
-    activity = Merged(
+    return Merged(
         bids.selectExpr(
             "auction AS auction_id",
             "CAST(NULL AS string) AS item_name",
@@ -84,8 +85,8 @@ def upsert_bid_activity(auctions: DataFrame, bids: Stream) -> Flow:
         keys=["auction_id"],
         merge={"item_name": "max(item_name)", "bid_count": "sum(bid_count)", "last_bid": "max(last_bid)"},
         start=auctions.selectExpr("id AS auction_id", "item_name", "0L AS bid_count"),
+        shown=Shown(["auction_id", "item_name", "bid_count", "last_bid.*"]),
     )
-    return activity.shown_as(lambda table: table.select("auction_id", "item_name", "bid_count", "last_bid.*"))
 
 
 def _join_side(bids: DataFrame, side_files: str, side_keys: int) -> DataFrame:

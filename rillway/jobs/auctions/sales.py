@@ -20,15 +20,18 @@ from rillway.streaming.flows import Flow
 from rillway.streaming.joins import Matched
 from rillway.streaming.output import LiveResult, Output
 from rillway.streaming.revisions import Reviser, Scope
-from rillway.streaming.tables import MergedTable
+from rillway.streaming.tables import MergedTable, Shown
 
 _LOT = ["auction", "seller", "category", "expires"]
 _BEST_OFFER = {"offer": "min(offer)"}
+_SALES = Shown(
+    ["auction AS auction_id", *_LOT[1:], "offer.bidder", "~offer.flipped_price AS price", "offer.date_time AS bid_time"]
+)
 
 
 def winning_bids(auctions: Stream, bids: Stream) -> Flow:
     """Each sold auction with its winning bid."""
-    return _Winners(_valid_offers(auctions, bids)).shown_as(_as_sales)
+    return _Winners(_valid_offers(auctions, bids))
 
 
 def category_prices(auctions: Stream, bids: Stream, size: timedelta = HOUR, period: timedelta = 30 * MINUTE) -> Flow:
@@ -53,14 +56,14 @@ class _Winners(Flow):
     offers: Matched
 
     def compute(self) -> DataFrame:
-        return self.offers.compute().groupBy(*_LOT).agg(*named(**_BEST_OFFER))
+        return _SALES(self.offers.compute().groupBy(*_LOT).agg(*named(**_BEST_OFFER)))
 
     def publish(self, out: Output) -> LiveResult:
         winners = self.table(out.path())
-        return LiveResult(self.offers.start(out, winners.add), winners.read)
+        return LiveResult(self.offers.start(out, winners.add), winners.published)
 
     def table(self, path: str) -> MergedTable:
-        return MergedTable(self.offers.many.sparkSession, path, _LOT, _BEST_OFFER)
+        return MergedTable(self.offers.many.sparkSession, path, _LOT, _BEST_OFFER, _SALES)
 
 
 @dataclass(frozen=True)
@@ -72,11 +75,12 @@ class _SellerPrices(Flow):
         return self._averages(self.winners.compute())
 
     def publish(self, out: Output) -> LiveResult:
-        reviser = Reviser(self.winners.table(out.path("winners")), self._averages, Scope(["seller"]), out)
+        winners = self.winners.table(out.path("winners"))
+        reviser = Reviser(winners, lambda stored: self._averages(_SALES(stored)), Scope(["seller"]), out)
         return reviser.result_of(self.winners.offers.start(out, reviser.add))
 
-    def _averages(self, winners: DataFrame) -> DataFrame:
-        recent = top_per_key(_as_sales(winners), ["seller"], [F.desc("bid_time"), F.desc("price")], self.last)
+    def _averages(self, sales: DataFrame) -> DataFrame:
+        recent = top_per_key(sales, ["seller"], [F.desc("bid_time"), F.desc("price")], self.last)
         return recent.groupBy("seller").agg(F.count("*").alias("sold"), rounded_mean("price").alias("avg_price"))
 
 
@@ -89,15 +93,3 @@ def _valid_offers(auctions: DataFrame, bids: DataFrame) -> Matched:
 
     lots = auctions.withColumnRenamed("id", "auction").select(*_LOT, "reserve")
     return Matched(bids.select("auction", "bidder", "price", "date_time"), lots, ["auction"], offers)
-
-
-def _as_sales(winners: DataFrame) -> DataFrame:
-    return winners.selectExpr(
-        "auction AS auction_id",
-        "seller",
-        "category",
-        "expires",
-        "offer.bidder",
-        "~offer.flipped_price AS price",
-        "offer.date_time AS bid_time",
-    )

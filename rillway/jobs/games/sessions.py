@@ -16,13 +16,14 @@ from rillway.operators.windows import Windows, fixed
 from rillway.streaming.feeds import Stream
 from rillway.streaming.flows import Flow
 from rillway.streaming.output import LiveResult, Output
-from rillway.streaming.tables import MergedTable
+from rillway.streaming.tables import MergedTable, Shown
 
 _LENGTHS = {
     "sessions": "sum(sessions)",
     "micros": "CAST(sum(micros) AS decimal(28,0))",
     "mean_duration": "try_divide(double(sum(micros)), sum(sessions)) / 1e6",
 }
+_MEANS = Shown(["window_start", "sessions", "mean_duration"], "sessions > 0")
 
 
 def requested_gap_sessions(log: DataFrame, default_gap: timedelta = 10 * SECOND) -> DataFrame:
@@ -41,7 +42,7 @@ def requested_gap_sessions(log: DataFrame, default_gap: timedelta = 10 * SECOND)
 def session_lengths(log: Stream, gap: timedelta = 5 * MINUTE, size: timedelta = 30 * MINUTE) -> Flow:
     """The number and the mean length in seconds of the sessions that end in each window."""
     events = parse_scores(log.select("line")).select("user_name", "event_time")
-    return _SessionLengths(events, gap, fixed(size)).shown_as(lambda rows: rows.where("sessions > 0").drop("micros"))
+    return _SessionLengths(events, gap, fixed(size))
 
 
 @dataclass(frozen=True)
@@ -57,12 +58,12 @@ class _SessionLengths(Flow):
 
     def compute(self) -> DataFrame:
         sessions = sessionize(self.events, ["user_name"], "event_time", self.gap).withColumn("sign", F.lit(1))
-        return self._contributions(sessions).groupBy("window_start").agg(*named(**_LENGTHS))
+        return _MEANS(self._contributions(sessions).groupBy("window_start").agg(*named(**_LENGTHS)))
 
     def publish(self, out: Output) -> LiveResult:
         spark = self.events.sparkSession
         cells = MergedTable(spark, out.path("cells"), ["user_name", *CELL], CELL_BOUNDS)
-        lengths = MergedTable(spark, out.path(), ["window_start"], _LENGTHS)
+        lengths = MergedTable(spark, out.path(), ["window_start"], _LENGTHS, _MEANS)
 
         def handle(rows: DataFrame, batch: int) -> None:
             cells.add(batch, rows)
@@ -72,7 +73,7 @@ class _SessionLengths(Flow):
                 signed = signed.unionByName(cells.before(batch, among=users).withColumn("sign", F.lit(-1)))
             lengths.add(batch, self._contributions(merge_cells(signed, ["user_name", "sign"])))
 
-        return LiveResult(out.each_batch(in_cells(self.events, "event_time", self.gap), handle), lengths.read)
+        return LiveResult(out.each_batch(in_cells(self.events, "event_time", self.gap), handle), lengths.published)
 
     def _contributions(self, sessions: DataFrame) -> DataFrame:
         return sessions.select(

@@ -15,7 +15,7 @@ from rillway.functions.columns import named
 from rillway.sources.tables import write_table
 from rillway.streaming.output import LiveResult, Output, work_output
 from rillway.streaming.sinks import append_to_files
-from rillway.streaming.tables import BEFORE_FIRST_BATCH, MergedTable, UpsertTable
+from rillway.streaming.tables import ALL_OF_IT, BEFORE_FIRST_BATCH, MergedTable, Shown, UpsertTable
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -99,16 +99,17 @@ class Merged(Flow):
     keys: Sequence[str]
     merge: Mapping[str, str]
     start: DataFrame | None = None
+    shown: Shown = ALL_OF_IT
 
     def compute(self) -> DataFrame:
         rows = self.changes if self.start is None else self._start().unionByName(self.changes)
-        return rows.groupBy(*self.keys).agg(*named(**self.merge))
+        return self.shown(rows.groupBy(*self.keys).agg(*named(**self.merge)))
 
     def publish(self, out: Output) -> LiveResult:
-        table = MergedTable(self.changes.sparkSession, out.path(), self.keys, self.merge)
+        table = MergedTable(self.changes.sparkSession, out.path(), self.keys, self.merge, self.shown)
         if self.start is not None and not table.has_batches():
             table.replace(BEFORE_FIRST_BATCH, self._start())
-        return LiveResult(out.each_batch(self.changes, lambda rows, batch: table.add(batch, rows)), table.read)
+        return LiveResult(out.each_batch(self.changes, lambda rows, batch: table.add(batch, rows)), table.published)
 
     def _start(self) -> DataFrame:
         """With nulls in the columns that only the changes have."""

@@ -29,6 +29,19 @@ class Segment(NamedTuple):
     whole: bool
 
 
+class Shown(NamedTuple):
+    """What readers see of a merged table's stored rows, as SQL expressions."""
+
+    columns: Sequence[str] = ("*",)
+    where: str = "true"
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        return rows.where(self.where).selectExpr(*self.columns)
+
+
+ALL_OF_IT = Shown()
+
+
 class BatchFolders:
     """The committed folders of one output of a stream."""
 
@@ -140,10 +153,16 @@ class MergedTable(BatchTable):
 
     compact_after = 16
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], merge: Mapping[str, str]) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, keys: Sequence[str], merge: Mapping[str, str], shown: Shown = ALL_OF_IT
+    ) -> None:
         super().__init__(spark, folder)
         self.keys = list(keys)
         self.merge = dict(merge)
+        self.shown = Shown(*shown)
+
+    def published(self) -> DataFrame:
+        return self.shown(self.read())
 
     def add(self, batch: int, rows: DataFrame) -> None:
         super().add(batch, self._merged(rows))
@@ -152,7 +171,7 @@ class MergedTable(BatchTable):
         return rows.groupBy(*self.keys).agg(*named(**self.merge))
 
     def _description(self) -> dict:
-        return {"keys": self.keys, "merge": self.merge}
+        return {"keys": self.keys, "merge": self.merge, "shown": self.shown}
 
 
 class UpsertTable(BatchTable):
@@ -193,10 +212,14 @@ class UpsertTable(BatchTable):
 def read_published(spark: SparkSession, folder: str) -> DataFrame:
     """The current rows of a table that a stream writes, for readers outside the job."""
     files, description = FileSystem(spark, folder), f"{folder}/{_DESCRIPTION}"
+    if files.exists(f"{folder}/_spark_metadata"):
+        return spark.read.parquet(folder)
     if not files.exists(description):
         return BatchTable(spark, folder).read()
     layout = json.loads(files.read_text(description))
-    return (MergedTable if "merge" in layout else UpsertTable)(spark, folder, **layout).read()
+    if "merge" in layout:
+        return MergedTable(spark, folder, **layout).published()
+    return UpsertTable(spark, folder, **layout).read()
 
 
 def _in_range_of(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from rillway.sources.catalog import work_table
 from rillway.sources.tables import load_table, table_path
 from rillway.streaming.gathering import deduplicate
 from rillway.streaming.output import Output
-from rillway.streaming.tables import BatchFolders
+from rillway.streaming.tables import BatchFolders, read_published
 from tests.comparing import answer, assert_matches_sql, assert_rows, rows_of
 from tests.waves import Inbox, cut, run_with_crash, shuffled, with_end
 
@@ -150,6 +150,7 @@ def test_window_summaries(spark, data_dir, tmp_path):
 def test_merging_into_a_stored_table(spark, data_dir, tmp_path, job, stored, streamed, sql):
     start = publishing(partial(job, load_table(spark, data_dir, stored)))
     assert_matches_sql(run_with_crash(spark, tmp_path, start, shuffled(read(data_dir, streamed))), sql, data_dir)
+    assert_matches_sql(read_published(spark, f"{tmp_path}/out/results"), sql, data_dir)
 
 
 def test_a_stretch_of_messages_that_is_delivered_again_adds_nothing(spark, data_dir, tmp_path):
