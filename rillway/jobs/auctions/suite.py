@@ -22,6 +22,7 @@ class AuctionJob(NamedTuple):
     needs_side_files: bool = False
 
 
+# The jobs by name, with their customary numbers.
 JOBS = {
     "currency": AuctionJob(1, bids.convert_currency, ("bids",)),
     "selection": AuctionJob(2, bids.select_auctions, ("bids",)),

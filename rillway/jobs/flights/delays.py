@@ -18,6 +18,7 @@ FLIGHT = (
     "flight_date date, airline string, departure_airport string, arrival_airport string, "
     "departure_delay double, arrival_delay double"
 )
+# The years for which on-time reports exist.
 REPORTED_YEARS = range(2002, 2013)
 _DELAYS = ("departure_delay", "arrival_delay")
 

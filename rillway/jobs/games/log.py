@@ -10,6 +10,7 @@ from rillway.functions.columns import evaluated_once
 from rillway.operators.routing import try_map
 from rillway.streaming.feeds import is_heartbeat
 
+# The start of a valid line. The groups are user, team, score and event time.
 SCORE_LINE = r"^([^,]+),([^,]+),(-?[0-9]{1,9}),([0-9]{13}),"
 
 

@@ -14,6 +14,7 @@ from rillway.streaming.feeds import Stream
 from rillway.streaming.flows import Flow
 from rillway.streaming.revisions import Revised, Scope
 
+# How many times the mean score makes a spammer.
 SPAM_FACTOR = 2.5
 
 

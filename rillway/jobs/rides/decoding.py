@@ -19,6 +19,7 @@ from rillway.streaming.feeds import Stream
 from rillway.streaming.flows import Flow
 from rillway.streaming.output import LiveResult, Output
 
+# The fields of a position message, each with the reader for its JSON type.
 FIELD_TYPES = {
     "ride_id": json_string,
     "ride_status": json_string,

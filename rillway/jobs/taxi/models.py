@@ -22,6 +22,7 @@ from rillway.operators.metrics import Outcome
 from rillway.sources.filesystem import FileSystem
 from rillway.sources.tables import write_table
 
+# The inputs that are scaled, put into quantile buckets and looked up in a vocabulary.
 SCALED = ["miles", "fare", "seconds"]
 COORDINATES = ["pickup_latitude", "pickup_longitude", "dropoff_latitude", "dropoff_longitude"]
 CATEGORIES = ["payment", "company"]

@@ -17,7 +17,9 @@ TRIP_CSV = (
     "pu_location_id bigint, do_location_id bigint"
 )
 ZONE_CSV = "location_id bigint, borough string, zone_name string, service_zone string"
+# The payment types that get a column, and each column's name.
 PAYMENT_HEADINGS = {"Card": "card", "Cash": "cash", "Mobile": "mobile"}
+# The line written for a trip: its zone's code and name, its date and its company.
 TRIP_LINE = "Zone code: %s, Zone name: %s, Event info: Date: %s, Company: %s"
 
 

@@ -21,6 +21,7 @@ from rillway.streaming.feeds import Stream
 from rillway.streaming.flows import Flow, Merged
 from rillway.streaming.revisions import Revised, SlidingScope
 
+# A hashtag. The group is the tag without its sign.
 HASHTAG = "#([A-Za-z0-9_]+)"
 _LATEST_EPOCH_SECOND = 10**10
 
