@@ -43,7 +43,8 @@ def spread(rows: DataFrame, as_large_as: DataFrame | None = None) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(rows if as_large_as is None else as_large_as)
-    return rows.repartition(cores) if MEBIBYTE // 4 < size < cores * SPLIT_BYTES // 2 else rows
+    split = rows.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return rows.repartition(cores) if MEBIBYTE // 4 < size < cores * split // 2 else rows
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
