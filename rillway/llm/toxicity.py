@@ -4,7 +4,7 @@ Moderators confirm what is toxic but rarely what is clean, and the corpus holds
 Treating it as clean would teach the classifier to miss it; ``positive_unlabelled`` corrects for that.
 
 A score depends on nothing but the set of words in the whole text, so an insult counts as much in a book as in a line.
-Null and empty texts get the model's lowest score. Without a confirmed example that has words, every score is 0.
+Null and empty texts get the model's lowest score. If no word is typical of the confirmed examples, all score 0.
 Null labels and labels of unknown documents are ignored, and a document is confirmed if any of its labels says so.
 """
 
@@ -26,6 +26,9 @@ from rillway.plans.sizing import spread
 
 _WORD_BITS = 40
 _STEM_BYTES = 5
+# A log-likelihood ratio of 3 arises by chance for about one word in a hundred.
+_LEAST_EVIDENCE = 3.0
+_DECISIVE_WEIGHT = 8.0
 _IN_WORD = np.array([byte >= 128 or chr(byte).isalnum() for byte in range(256)])
 
 
@@ -58,8 +61,8 @@ def train_toxicity_model(
     max_positives: int = 8_000,
     max_unlabelled: int = 24_000,
     max_words: int = 4096,
-    sparsity: float = 0.02,
-    steps: int = 300,
+    sparsity: float = 0.05,
+    steps: int = 150,
     seed: int = 0,
     label: str = "toxic",
     text: ColumnOrName = "text",
@@ -80,37 +83,51 @@ def train_toxicity_model(
 
     texts = docs.select(*named(doc_id=F.col(doc_id), text=readable_text(text))).where("doc_id IS NOT NULL")
     confirmed = verdicts.where("toxic").select("doc_id").join(texts.select("doc_id").distinct(), "doc_id", "left_semi")
-    positives = seeded_sample(materialize(confirmed), max_positives, seed).withColumn("positive", F.lit(True))
-    others = seeded_sample(texts.select("doc_id"), max_unlabelled, seed + 1).withColumn("positive", F.lit(False))
-    roles = positives.union(others).groupBy("doc_id").agg(*named(positive="any(positive)", unlabelled="any(!positive)"))
-    examples = texts.join(F.broadcast(roles), "doc_id").withColumn("words", in_slices(_word_sets, "text", "array<long>"))
-    examples = materialize(one_row_per_key(examples.drop("text"), F.col("doc_id"), F.xxhash64("words")))
+    positives = seeded_sample(materialize(confirmed), max_positives, seed)
+    examples = _examples(texts, positives, seeded_sample(texts.select("doc_id"), max_unlabelled, seed + 1))
 
-    typical = _typical_words(examples, max_words)
+    typical = _typical_words(examples, prior, max_words)
     words = typical["word"].to_numpy()
-    if not len(words) or not prior:
-        return ToxicityModel(words, np.zeros(len(words)), -np.inf)
-    known = in_slices(lambda sets: _places_in(words, *flat_numbers(sets)), "words", "array<int>")
+    if not len(words):
+        return ToxicityModel(words, np.zeros(0), -np.inf)
+    known = in_slices(lambda sets: _places_in(words, *flat_numbers(sets)), F.col("words"), "array<int>")
     matrix = examples.select(known.alias("known"), "positive", "unlabelled", "doc_id").toArrow().sort_by("doc_id")
     weights, bias = fit_positive_unlabelled(
         *flat_numbers(matrix["known"].combine_chunks()),
         matrix["positive"].to_numpy(),
         matrix["unlabelled"].to_numpy(),
         prior=prior,
-        start=np.zeros(len(words)),
+        start=_DECISIVE_WEIGHT * typical["least_precision"].to_numpy().clip(0, 1) ** 2,
         sparsity=sparsity,
         steps=steps,
     )
     return ToxicityModel(words[weights > 0], weights[weights > 0], bias)
 
 
-def _typical_words(examples: DataFrame, count: int) -> pa.Table:
-    """The words whose excess among the positives is most significant, by the log-likelihood ratio of their count."""
+def _examples(texts: DataFrame, positives: DataFrame, unlabelled: DataFrame) -> DataFrame:
+    """The ``words`` of the sampled documents.
+
+    Near copies mostly share their smallest hash of three consecutive words. One example is kept per such hash, or
+    else every harmless word of a much copied toxic text would look toxic.
+    """
+    drawn = positives.withColumn("positive", F.lit(True)).union(unlabelled.withColumn("positive", F.lit(False)))
+    roles = drawn.groupBy("doc_id").agg(*named(positive="any(positive)", unlabelled="any(NOT positive)"))
+    described = in_slices(_described, F.col("text"), "words array<long>, min_hash long").alias("described")
+    examples = texts.join(F.broadcast(roles), "doc_id").select(*roles.columns, described)
+    examples = one_row_per_key(examples.select(*roles.columns, "described.*"), F.col("min_hash"), F.xxhash64("doc_id"))
+    return materialize(one_row_per_key(examples, F.col("doc_id"), F.col("min_hash")))
+
+
+def _typical_words(examples: DataFrame, prior: float, count: int) -> pa.Table:
+    """Words whose documents are mostly toxic, by Bayes' rule, the most significant by log-likelihood ratio first."""
     positives, others = examples.agg(F.count_if("positive"), F.count_if("unlabelled")).first()
     occurrences = examples.select(F.explode("words").alias("word"), "positive", "unlabelled")
     counts = occurrences.groupBy("word").agg(*named(seen="count_if(positive)", usual="count_if(unlabelled)"))
-    counts = counts.withColumn("expected", (F.col("usual") + 1) * (positives / (others + 1))).where("seen > expected")
-    return counts.orderBy(F.expr("seen - expected - seen * ln(seen / expected)"), "word").limit(count).toArrow()
+    seen, expected = F.col("seen"), (F.col("usual") + 1) * (max(positives, 1) / (others + 1))
+    evidence = seen * F.ln(seen / expected) - seen + expected
+    typical = counts.where((seen > expected) & (prior * seen > expected / 2) & (evidence > _LEAST_EVIDENCE))
+    least_precision = (prior * (seen - 2 * F.sqrt(seen)) / expected).alias("least_precision")
+    return typical.orderBy(evidence.desc(), "word").limit(count).select("word", least_precision).toArrow()
 
 
 def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -124,9 +141,14 @@ def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.stack([words, stems], axis=1).ravel(), 2 * starts.searchsorted(offsets)
 
 
-def _word_sets(texts: pa.Array) -> pa.ListArray:
-    words, offsets = _hashed_words(texts)
-    return _sets(words, owners(offsets), len(texts))
+def _described(texts: pa.Array) -> pa.StructArray:
+    features, offsets = _hashed_words(texts)
+    rows, words = owners(offsets // 2), features[::2]
+    min_hashes = [
+        buckets(_WORD_BITS, own, np.roll(own, 1), np.roll(own, 2)).min(initial=1 << _WORD_BITS)
+        for own in np.split(words, offsets[1:-1] // 2)
+    ]
+    return pa.StructArray.from_arrays([_sets(features, rows.repeat(2), len(texts)), min_hashes], ["words", "min_hash"])
 
 
 def _known_words(texts: pa.Array, vocabulary: np.ndarray) -> pa.ListArray:
