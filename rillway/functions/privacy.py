@@ -35,6 +35,24 @@ def findings_with_gaps(text: ColumnOrName, pattern: str) -> Column:
     return F.transform(F.array(F.split(text, pattern)), paired)[0]
 
 
+def located_findings(text: ColumnOrName, pattern: str) -> Column:
+    """An array of ``(start_char, finding)``, with positions from 1."""
+
+    def doubled(sums: Column, level: Column) -> Column:
+        back = F.call_function("shiftleft", F.lit(1), level)
+        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - back), F.lit(0)))
+
+    def located(pieces: Column) -> Column:
+        # Running sums by doubling: appending one sum at a time would copy the array for each of them.
+        lengths = F.transform(pieces, lambda piece: F.length(F.concat(piece["gap"], piece["finding"])).cast("long"))
+        ends = F.aggregate(F.sequence(F.lit(0), F.log2(F.array_size(pieces)).cast("int")), lengths, doubled)
+        starts = F.zip_with(pieces, ends, lambda piece, end: end - F.length(piece["finding"]) + 1)
+        both = F.arrays_zip(starts, pieces["finding"]).cast("array<struct<start_char: long, finding: string>>")
+        return F.slice(both, 1, F.array_size(pieces) - 1)
+
+    return F.transform(F.array(findings_with_gaps(text, pattern)), located)[0]
+
+
 def masked(text: ColumnOrName, info_types: Mapping[str, str] = INFO_TYPES) -> Column:
     """The text with every character of every finding masked. Each type is searched in the original text."""
     text = as_column(text)

@@ -16,6 +16,16 @@ def words(text: ColumnOrName, pattern: str = LETTERS) -> Column:
     return F.explode(F.regexp_extract_all(text, F.lit(pattern), 0))
 
 
+def lower_case(text: ColumnOrName) -> Column:
+    """Unicode's full mapping. Spark's plain ``lower`` follows the JVM's locale, under which I may become a dotless i."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
+def upper_case(text: ColumnOrName) -> Column:
+    """Unicode's full mapping, whatever the JVM's locale."""
+    return F.collate(F.upper(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
 def to_text(*values: ColumnOrName, delimiter: str = ",", null: str = "null") -> Column:
     """Values of any type as one delimited string, in which nulls keep their place."""
     return F.array_join(F.array(*[as_column(value).cast("string") for value in values]), delimiter, null)

@@ -33,7 +33,7 @@ QUALIFY row_number() OVER (PARTITION BY person_id ORDER BY change_seq DESC) = 1
 def persons_via_database(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """The persons as read back from a SQL database, by default an embedded one."""
     persons = load_table(spark, data_dir, "persons").select("id", "name", "email_address", "state", "date_time")
-    return copies.copy_to_database(persons, database or embedded_database(spark), "persons")
+    return copies.copy_to_database(persons, database or embedded_database(spark), "persons", key_is_unique=True)
 
 
 PERSONS_VIA_DATABASE_SQL = "SELECT id, name, email_address, state, date_time FROM persons"

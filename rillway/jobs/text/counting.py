@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from rillway.functions.columns import evaluated_once
 from rillway.functions.regex import find_all
-from rillway.functions.text import ASCII_WORD, WORD_CHARACTERS, to_text, words
+from rillway.functions.text import ASCII_WORD, WORD_CHARACTERS, to_text, upper_case, words
 from rillway.operators.frames import stack
 from rillway.operators.metrics import Outcome, counter, observed
 from rillway.operators.routing import tagged_outputs
 from rillway.operators.sketches import CountMin
 from rillway.plans.lineage import cached, materialize
+from rillway.plans.sizing import spread
 from rillway.sources.catalog import CatalogTable
 from rillway.sources.text import read_lines, write_lines
 from rillway.streaming.feeds import Stream
@@ -65,16 +66,16 @@ def split_word_counts(documents: DataFrame, output: str, longest_short_word: int
 
 def extract_words(documents: Stream, out: Output, table: CatalogTable) -> LiveResult:
     """Append every word of a stream of texts to a table, in upper case."""
-    occurrences = documents.select(words("text").alias("word")).select(F.upper("word").alias("string_field"))
+    occurrences = documents.select(words("text").alias("word")).select(upper_case("word").alias("string_field"))
     return append_to_table(occurrences, out, table, "string_field string")
 
 
 def estimate_word_counts(documents: DataFrame, error: float = 1e-4) -> DataFrame:
     """Summarize all words in a sketch of fixed size, and then ask it about every distinct word."""
     sketch = CountMin(error)
-    counts = materialize(documents.select(words("text").alias("word")).groupBy("word").count())
-    counters = materialize(sketch.summarize(counts, "word", weight="count"))
-    return sketch.estimate(counters, counts, "word").withColumn("total_words", sketch.total(counters))
+    occurrences = spread(documents.select("text")).select(words("text").alias("word"))
+    counters = materialize(sketch.summarize(occurrences, "word"))
+    return sketch.estimate(counters, occurrences, "word").withColumn("total_words", sketch.total(counters))
 
 
 def distinct_lines(spark: SparkSession, text_files: str, output: str) -> DataFrame:

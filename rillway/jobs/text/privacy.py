@@ -2,10 +2,10 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillway.functions.privacy import INFO_TYPES, MASK, findings_with_gaps, masked
+from rillway.functions.privacy import INFO_TYPES, MASK, located_findings, masked
 from rillway.operators.batching import number_batches
 from rillway.plans.sizing import spread
 
@@ -13,18 +13,11 @@ from rillway.plans.sizing import spread
 def inspect_text(documents: DataFrame, info_types: Mapping[str, str] = INFO_TYPES) -> DataFrame:
     """One row per sensitive value, with its type and the position of its first character, from 1."""
     searches = [
-        F.struct(F.lit(name).alias("info_type"), findings_with_gaps("text", pattern).alias("pieces"))
+        F.struct(F.lit(name).alias("info_type"), located_findings("text", pattern).alias("findings"))
         for name, pattern in info_types.items()
     ]
-    findings = (
-        spread(documents.select("doc_id", "text"))
-        .select("doc_id", F.inline(F.array(*searches)))
-        .selectExpr("doc_id", "info_type", "posexplode(pieces) AS (number, piece)")
-        .where("piece.finding IS NOT NULL")
-        .selectExpr("doc_id", "info_type", "number", "piece.finding", "length(piece.gap) AS gap")
-    )
-    end = F.sum(F.col("gap") + F.length("finding")).over(Window.partitionBy("doc_id", "info_type").orderBy("number"))
-    return findings.select("doc_id", "info_type", (end - F.length("finding") + 1).alias("start_char"), "finding")
+    by_type = spread(documents.select("doc_id", "text")).select("doc_id", F.inline(F.array(*searches)))
+    return by_type.select("doc_id", "info_type", F.inline("findings"))
 
 
 def mask_text(documents: DataFrame, info_types: Mapping[str, str] = INFO_TYPES) -> DataFrame:

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from rillway.functions.aggregates import string_agg
 from rillway.functions.columns import evaluated_once
 from rillway.functions.regex import find_all, split
-from rillway.functions.text import ASCII_WORD, LETTERS, words
+from rillway.functions.text import ASCII_WORD, LETTERS, lower_case, words
 from rillway.operators.joins import side_value
 from rillway.operators.metrics import Outcome, counter, observed
 from rillway.operators.ranking import top_per_key
 from rillway.plans.lineage import materialize
 from rillway.plans.sizing import spread
-from rillway.plans.skew import skew_join
+from rillway.plans.skew import join_counted
 from rillway.sources.catalog import CatalogTable, Existing
 from rillway.sources.tables import write_table
 
@@ -23,7 +23,9 @@ def weigh_words(documents: DataFrame, output: str) -> DataFrame:
     """Write each word of each document with its TF-IDF weight, without smoothing."""
     terms = materialize(_term_frequencies(spread(documents.select("doc_id", "text"))))
     rarity = F.ln(side_value(documents, F.count("*")) / F.col("count")).alias("idf")
-    weighted = skew_join(terms, terms.groupBy("word").count().select("word", rarity), ["word"])
+    # Stored, the vocabulary has its true size for the choice of join, and its counts tell which words are hot.
+    vocabulary = materialize(terms.groupBy("word").count().select("word", "count", rarity))
+    weighted = join_counted(terms, vocabulary, ["word"], "count")
     return write_table(weighted.selectExpr("doc_id", "word", "tf * idf AS tf_idf"), output)
 
 
@@ -60,7 +62,7 @@ def index_long_words(documents: DataFrame, table: CatalogTable, min_length: int
 
 def _term_frequencies(documents: DataFrame) -> DataFrame:
     """Count within each row, from the runs in its sorted words, which spares a shuffle of every word."""
-    lowered = F.lower(F.array_join(find_all("text", LETTERS), " "))
+    lowered = lower_case(F.array_join(find_all("text", LETTERS), " "))
     return (
         documents.select("doc_id", evaluated_once(F.sort_array(split(lowered, " "))).alias("words"))
         .where("size(words) > 0")

@@ -15,10 +15,10 @@ from rillway.operators.sql import run_sql
 
 _OBSERVATION_DATE = "date(try_make_timestamp_ntz(obs_year, obs_month, obs_day, 0, 0, 0))"
 
-# A wind speed of 999.9 means that it wasn't measured.
+# A wind speed of 999.9 means that it wasn't measured. The collation keeps the JVM's locale out of the upper case.
 CLEANUP = f"""
 SELECT station_id,
-       coalesce(nullif(upper(left(trim(station_name), 8)), ''), 'UNKNOWN') AS label,
+       coalesce(nullif(upper(left(trim(station_name), 8) COLLATE UNICODE) COLLATE UTF8_BINARY, ''), 'UNKNOWN') AS label,
        {_OBSERVATION_DATE} AS obs_date,
        add_months(obs_date, 1) AS review_date,
        rint(temp) - if(rint(temp) > temp, 1, 0) AS temp_floor,

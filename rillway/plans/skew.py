@@ -13,7 +13,7 @@ from functools import reduce
 from operator import and_
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillway.plans.sizing import MEBIBYTE, estimated_bytes, fits_broadcast, shuffle_partitions
@@ -43,13 +43,20 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """
     if not may_be_skewed(rows):
         return None
-    floor = int(rows.sparkSession.conf.get(MIN_ROWS_SETTING, "50000"))
-    fraction = min(1.0, _SAMPLED_ROWS_OF_A_HOT_KEY / floor)
+    fraction = min(1.0, _SAMPLED_ROWS_OF_A_HOT_KEY / _least_hot_rows(rows))
     sampled = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(F.count("*").alias("_rows"))
-    piece = sampled.agg(F.sum("_rows") / piece_count(rows)).scalar()
-    hot = sampled.where(F.col("_rows") > F.greatest(piece, F.lit(floor * fraction))).select(*keys)
+    return _most_frequent(sampled, keys, F.col("_rows") / fraction)
+
+
+def _most_frequent(counts: DataFrame, keys: Sequence[str], rows: Column) -> DataFrame | None:
+    piece = counts.agg(F.sum(rows) / piece_count(counts)).scalar()
+    hot = counts.where(rows > F.greatest(piece, F.lit(_least_hot_rows(counts)))).select(*keys)
     found = hot.toArrow()
-    return rows.sparkSession.createDataFrame(found, hot.schema) if found.num_rows else None
+    return counts.sparkSession.createDataFrame(found, hot.schema) if found.num_rows else None
+
+
+def _least_hot_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(MIN_ROWS_SETTING, "50000"))
 
 
 def join_on_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -72,7 +79,17 @@ def skew_join(
     """
     if fits_broadcast(few):
         return many.join(F.broadcast(few), list(keys), how)
-    hot = hot_keys(many, keys)
+    return _salted_join(many, few, keys, hot_keys(many, keys), how)
+
+
+def join_counted(many: DataFrame, few: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
+    """An inner ``skew_join`` where ``few`` has each key's ``count`` of rows in ``many``, which spares the search."""
+    if fits_broadcast(few):
+        return many.join(F.broadcast(few.drop(count)), list(keys))
+    return _salted_join(many, few.drop(count), keys, _most_frequent(few, keys, F.col(count)), "inner")
+
+
+def _salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str], hot: DataFrame | None, how: str) -> DataFrame:
     if hot is None:
         return many.join(few, list(keys), how)
     return deal_out(many, hot).join(copy_out(few, hot), [*keys, "_salt"], how).drop("_salt")

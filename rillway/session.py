@@ -1,7 +1,8 @@
 """A Spark session with the settings that suit the library's jobs."""
 
 import os
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -35,8 +36,6 @@ ON_ONE_MACHINE = {
     ),
     "spark.sql.shuffle.partitions": str(os.cpu_count() or 1),
     "spark.buffer.pageSize": "4m",
-    # The JVM's own full case mapping is ready at once, while Spark's tables for ICU's take seconds to build.
-    "spark.sql.icu.caseMappings.enabled": "false",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -58,3 +57,14 @@ def build_session(
 def is_single_machine(master: str) -> bool:
     """Whether a master URL runs all tasks inside this process."""
     return master.partition("[")[0] == "local"
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Change one of the session's settings for the length of a block."""
+    usual = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, usual)

@@ -4,9 +4,10 @@ from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from enum import Enum
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from rillway.plans.lineage import work_folder
+from rillway.session import setting
 from rillway.sources.filesystem import FileSystem
 
 
@@ -69,6 +70,18 @@ class CatalogTable:
         rows.select(*table.columns).write.insertInto(self.name, overwrite=existing is Existing.TRUNCATE)
         return spark.table(self.name)
 
+    def replace_partitions(self, rows: DataFrame, schema: str, partition: str, value: Column) -> DataFrame:
+        """Replace just the partitions, by the whole number ``value``, in which ``rows`` lie. Returns the whole table."""
+        spark = rows.sparkSession
+        if not spark.catalog.tableExists(self.name):
+            self.create(spark, schema, partition)
+            if self.location and FileSystem(spark, self.location).exists(self.location):
+                # A catalog that lives in memory has forgotten the partitions of earlier runs.
+                spark.catalog.recoverPartitions(self.name)
+        with setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+            rows.withColumn(partition, value).select(*spark.table(self.name).columns).write.insertInto(self.name, True)
+        return self.read(spark).drop(partition)
+
 
 def work_table(spark: SparkSession, label: str) -> CatalogTable:
     """An external table with an unused name, whose files last as long as the application."""

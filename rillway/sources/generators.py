@@ -1,4 +1,4 @@
-"""Generated input: regular ticks and synthetic keyed load."""
+"""Generated input: regular ticks."""
 
 from datetime import timedelta
 
@@ -10,7 +10,6 @@ from rillway.functions.times import micros
 from rillway.plans.sizing import shuffle_partitions
 
 _TICKS_PER_BLOCK = 10_000
-_LOTS = 1 << 32
 
 
 def ticks(spans: DataFrame, start: str, stop: str, every: timedelta, name: str = "tick") -> DataFrame:
@@ -25,16 +24,3 @@ def ticks(spans: DataFrame, start: str, stop: str, every: timedelta, name: str =
     numbered = blocks.repartition(shuffle_partitions(spans), start, "_first").withColumn("_number", F.explode(numbers))
     instant = F.timestamp_micros(F.unix_micros(start) + F.col("_number") * step)
     return numbered.select(*spans.columns, instant.alias(name))
-
-
-def synthetic_records(
-    ids: DataFrame, keys: int, hot_share: float = 0.0, value_bytes: int = 32, seed: int = 0
-) -> DataFrame:
-    """A ``key`` and a text ``value`` for each ``id``, such as those of ``spark.range``, for load tests.
-
-    Key 0 gets ``hot_share`` of the records on top of an even spread. A record depends on its id and the seed alone.
-    """
-    digest = F.md5(F.concat_ws(":", F.lit(seed), "id"))
-    heat, lot = (F.conv(F.substring(digest, start, 8), 16, 10).cast("long") for start in (1, 9))
-    key = F.when(heat < int(hot_share * _LOTS), 0).otherwise(lot % keys)
-    return ids.withColumns({"key": key, "value": F.rpad(F.lit(""), value_bytes, digest)})

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillway.functions.columns import ColumnOrName
+from rillway.functions.text import lower_case
 from rillway.sources.formats import EXACT_TIMES
 
 MESSAGE_ID = ["topic", "partition_id", "msg_offset"]
@@ -37,7 +38,7 @@ def header_map(headers: ColumnOrName) -> Column:
     """A list of ``(name, content)`` as a map by lower-case name. The last of a name wins; nameless ones are skipped."""
 
     def put(known: Column, header: Column) -> Column:
-        name = F.lower(header["name"])
+        name = lower_case(header["name"])
         others = F.map_filter(known, lambda key, _: key != name)
         return F.when(name.isNull(), known).otherwise(F.map_concat(others, F.create_map(name, header["content"])))
 

@@ -7,7 +7,10 @@ from rillway.functions.columns import ColumnOrName, as_column
 from rillway.plans.lineage import materialize
 from rillway.sources.files import read_matching
 
-_BYTE_ORDER_MARK_BYTES = 3
+_BYTE_ORDER_MARK = "\ufeff"
+_BYTE_ORDER_MARK_BYTES = len(_BYTE_ORDER_MARK.encode())
+# Spark numbers each task's rows from a multiple of this.
+_SERIALS_PER_TASK = 1 << 33
 
 
 def read_lines(spark: SparkSession, pattern: str, separator: str | None = None, allow_empty: bool = False) -> DataFrame:
@@ -19,8 +22,14 @@ def read_lines(spark: SparkSession, pattern: str, separator: str | None = None,
 def write_lines(
     rows: DataFrame, line: ColumnOrName, path: str, separator: str = "\n", compression: str = "none"
 ) -> None:
-    """Write one line per row into a new folder."""
-    rows.select(as_column(line)).write.text(path, compression=compression, lineSep=separator)
+    """Write one line per row into a new folder.
+
+    Readers drop a byte order mark at the start of a file, so a file whose first line begins with one gets another.
+    """
+    lines = rows.select(as_column(line).alias("line"), F.monotonically_increasing_id().alias("serial"))
+    needs_mark = (F.col("serial") % _SERIALS_PER_TASK == 0) & F.startswith("line", F.lit(_BYTE_ORDER_MARK))
+    marked = lines.select(F.when(needs_mark, F.concat(F.lit(_BYTE_ORDER_MARK), "line")).otherwise(F.col("line")))
+    marked.write.option("maxRecordsPerFile", 0).text(path, compression=compression, lineSep=separator)
 
 
 def read_lines_with_context(spark: SparkSession, pattern: str, allow_empty: bool = False) -> DataFrame:

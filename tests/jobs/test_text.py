@@ -10,11 +10,12 @@ import pyarrow.parquet as pq
 import pytest
 import regex
 
+from rillway.functions.text import upper_case
 from rillway.jobs.text import counting, pages, queries, search
 from rillway.sources.catalog import work_table
 from rillway.sources.tables import table_path
 from tests.comparing import assert_rows, rows_of
-from tests.sessions import arrow_table, table
+from tests.sessions import arrow_table, settings, table
 
 DOCUMENT = "doc_id long, text string, source string"
 SENSITIVE = {
@@ -139,3 +140,28 @@ def test_text_of_broken_pages(spark):
 def test_no_markup_is_left_in_the_sample_pages(spark, tiny_dir):
     for _, _, title, content, failed in rows_of(queries.page_texts(spark, tiny_dir)):
         assert not failed and content.startswith(title) and not re.search("</|track[(]|&copy;|  ", content)
+
+
+def test_findings_are_located_without_a_window(spark, tiny_dir, capsys):
+    queries.sensitive_values(spark, tiny_dir).explain()
+    plan = capsys.readouterr().out
+    assert "Window" not in plan and "hashpartitioning" not in plan
+
+
+def test_a_small_vocabulary_is_broadcast_however_many_terms_there_are(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(search, "write_table", lambda rows, path: rows)
+    documents = spark.range(30_000).selectExpr("xxhash64(id) AS doc_id", "'few different words' AS text")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 20_000}):
+        search.weigh_words(documents, str(tmp_path)).explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out
+
+
+def test_case_mapping_ignores_the_locale(spark, tmp_path):
+    locales = spark._jvm.java.util.Locale
+    usual = locales.getDefault()
+    locales.setDefault(locales.forLanguageTag("tr"))
+    try:
+        weights = search.weigh_words(table(spark, DOCUMENT, [(1, "LINÉ", None)]).repartition(2), f"{tmp_path}/out")
+        assert_rows(weights.select("word", upper_case("word")), [("liné", "LINÉ")])
+    finally:
+        locales.setDefault(usual)

@@ -113,13 +113,3 @@ def test_ticks_cover_long_and_empty_spans(spark):
     spans = table(spark, "id int, a timestamp, b timestamp", [(1, utc(0), utc(50_001)), (2, utc(5), utc(4))])
     ticks = generators.ticks(spans, "a", "b", 2 * SECOND)
     assert_rows(ticks.select("id", F.unix_seconds("tick")), [(1, second) for second in range(0, 50_001, 2)])
-
-
-def test_synthetic_records_are_repeatable_and_as_skewed_as_asked(spark):
-    def records(partitions):
-        return generators.synthetic_records(spark.range(0, 5000, 1, partitions), 100, hot_share=0.3, value_bytes=70)
-
-    rows = rows_of(records(1))
-    assert_rows(records(4), rows)
-    assert sum(key == 0 for _, key, _ in rows) / len(rows) == pytest.approx(0.307, abs=0.03)
-    assert {len(value) for _, _, value in rows} == {70}
