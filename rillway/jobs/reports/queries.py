@@ -272,3 +272,39 @@ SELECT *
 FROM (SELECT l_orderkey, list_unique(list(l_partkey))::BIGINT AS products, count(*) AS lines FROM lineitem GROUP BY 1)
 WHERE products >= 8
 """
+
+
+def channel_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers whose web spending grew faster than their store spending from 1999 to 2000."""
+    return _report(spark, data_dir, "channel_growth", "orders", "customer")
+
+
+CHANNEL_GROWTH_SQL = f"""
+WITH sums AS (
+    SELECT o_custkey AS c_custkey, l_linestatus || year(o_orderdate) AS period, sum(cents) AS cents
+    FROM ({_PRICED_LINES_SQL}) JOIN orders ON o_orderkey = l_orderkey
+    GROUP BY ALL
+)
+SELECT c_custkey, c_name, w1.cents::BIGINT AS web_first, w2.cents::BIGINT AS web_second,
+       s1.cents::BIGINT AS store_first, s2.cents::BIGINT AS store_second
+FROM customer
+JOIN sums w1 USING (c_custkey) JOIN sums w2 USING (c_custkey)
+JOIN sums s1 USING (c_custkey) JOIN sums s2 USING (c_custkey)
+WHERE (w1.period, w2.period, s1.period, s2.period) = ('O1999', 'O2000', 'F1999', 'F2000')
+  AND w1.cents > 0 AND s1.cents > 0 AND w2.cents * s1.cents > s2.cents * w1.cents
+"""
+
+
+def returns_and_web_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product and supplier, the store returns of customers who also bought the product on the web."""
+    return _report(spark, data_dir, "returns_and_web_sales", "orders")
+
+
+RETURNS_AND_WEB_SALES_SQL = """
+WITH lines AS (FROM lineitem JOIN orders ON o_orderkey = l_orderkey WHERE isfinite(l_quantity))
+SELECT l_partkey, store.l_suppkey, count(*) AS pairs, count(DISTINCT o_custkey) AS customers,
+       sum(store.l_quantity) AS returned_quantity, sum(web.l_quantity) AS web_quantity
+FROM lines store JOIN lines web USING (o_custkey, l_partkey)
+WHERE store.l_linestatus = 'F' AND store.l_returnflag = 'R' AND store.l_suppkey IS NOT NULL AND web.l_linestatus = 'O'
+GROUP BY ALL
+"""

@@ -1,4 +1,6 @@
 -- The products that were shipped in the year before a given one, but not in that year.
-SELECT l_partkey FROM lineitem WHERE year(l_shipdate) = :year - 1 AND l_partkey IS NOT NULL GROUP BY l_partkey
+SELECT DISTINCT l_partkey FROM lineitem
+WHERE l_shipdate >= make_date(:year - 1, 1, 1) AND l_shipdate < make_date(:year, 1, 1) AND l_partkey IS NOT NULL
 EXCEPT
-SELECT l_partkey FROM lineitem WHERE year(l_shipdate) = :year GROUP BY l_partkey
+SELECT DISTINCT l_partkey FROM lineitem
+WHERE l_shipdate >= make_date(:year, 1, 1) AND l_shipdate < make_date(:year + 1, 1, 1)

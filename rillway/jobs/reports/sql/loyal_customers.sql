@@ -1,4 +1,6 @@
 -- The customers who ordered both in a year and in the one before.
-SELECT o_custkey FROM orders WHERE year(o_orderdate) = :year AND o_custkey IS NOT NULL GROUP BY o_custkey
+SELECT DISTINCT o_custkey FROM orders
+WHERE o_orderdate >= make_date(:year, 1, 1) AND o_orderdate < make_date(:year + 1, 1, 1) AND o_custkey IS NOT NULL
 INTERSECT
-SELECT o_custkey FROM orders WHERE year(o_orderdate) = :year - 1 GROUP BY o_custkey
+SELECT DISTINCT o_custkey FROM orders
+WHERE o_orderdate >= make_date(:year - 1, 1, 1) AND o_orderdate < make_date(:year, 1, 1)

@@ -3,6 +3,7 @@ WITH yearly AS (
     SELECT o_custkey, year(o_orderdate) AS order_year, count(*) AS orders
     FROM orders
     WHERE o_custkey IS NOT NULL
+      AND o_orderdate >= make_date(:year - 1, 1, 1) AND o_orderdate < make_date(:year + 1, 1, 1)
     GROUP BY ALL
 )
 SELECT o_custkey, earlier.orders AS orders_before, later.orders AS orders_now

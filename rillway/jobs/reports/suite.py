@@ -25,6 +25,8 @@ REPORTS: dict[str, dict[str, Any]] = {
     "running_channels": {},
     "quarter_deviation": {},
     "channel_overlap": {},
+    "channel_growth": {"year": 1999},
+    "returns_and_web_sales": {},
     "regional_share": {"year": 2000},
     "loyal_customers": {"year": 2000},
     "lapsed_products": {"year": 2001},
