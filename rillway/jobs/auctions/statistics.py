@@ -15,7 +15,8 @@ from rillway.functions.times import HOUR, MINUTE, utc_date
 from rillway.operators.combiners import Combiner, combine_per_key, register_combiner
 from rillway.operators.joins import side_value
 from rillway.operators.ordered import over_last_rows, over_last_span
-from rillway.operators.patterns import Step, match_pattern, previous
+from rillway.operators.patterns import Step, first, last, match_pattern, previous
+from rillway.operators.running_patterns import SoFar, match_running_pattern
 from rillway.operators.sketches import approx_distinct, approx_quantiles, distinct_sketch, merged_distinct
 from rillway.operators.sql import run_sql
 from rillway.operators.windows import fixed
@@ -95,6 +96,33 @@ def price_dips(bids: DataFrame) -> DataFrame:
     return price_patterns(bids.select("auction", "date_time", "price"), pattern, measures)
 
 
+def price_rallies(bids: DataFrame, least_climbs: int = 3) -> DataFrame:
+    """The stretches in which bids climb above the stretch's mean so far, up to a setback that stays above its start."""
+
+    def above_the_mean(so_far: SoFar) -> np.ndarray:
+        # A whole number is above a mean exactly if it is above that mean rounded down.
+        return so_far["price"] > so_far.sum("price") // so_far.count()
+
+    def setback(so_far: SoFar) -> np.ndarray:
+        return (so_far["price"] < so_far.last("price")) & (so_far["price"] > so_far.first("price"))
+
+    pattern = [
+        Step("open"),
+        Step("climb", above_the_mean, "+"),
+        Step("close", lambda so_far: setback(so_far) & (so_far.count() > least_climbs)),
+    ]
+    measures = {
+        "start_time": F.min("date_time"),
+        "end_time": F.max("date_time"),
+        "opening_price": first("price"),
+        "closing_price": last("price"),
+        "bid_count": F.count("*"),
+        "price_sum": F.sum("price"),
+    }
+    order = ["date_time", "price"]
+    return match_running_pattern(bids.select("auction", *order), ["auction"], order, pattern, measures)
+
+
 class GeometricMean(Combiner):
     """Of the values above 0."""
 

@@ -1,13 +1,13 @@
 """Row patterns over each key's ordered rows, in the manner of SQL's ``MATCH_RECOGNIZE``.
 
-Conditions and measures are ordinary Spark expressions. Python only decides which step each row plays, in two passes:
+Conditions and measures are ordinary Spark expressions. NumPy only decides which step each row plays, in two passes:
 backward to learn from which steps the pattern can still be completed, then forward to make the choices. Both passes
 carry a few bits from row to row, so the chunks of a hot key are matched in parallel and a match may be of any length.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import cache, reduce
+from functools import reduce
 from itertools import accumulate, pairwise
 from operator import add, or_
 from typing import Literal, NamedTuple
@@ -27,10 +27,13 @@ _UNMATCHED = -1
 
 @dataclass(frozen=True)
 class Step:
-    """Rows that meet ``condition``: one, or as many as ``repeat`` allows; as few as possible if ``reluctant``."""
+    """Rows that meet ``condition``: one, or as many as ``repeat`` allows; as few as possible if ``reluctant``.
+
+    A condition is a column here, and a function of the match so far in ``running_patterns``.
+    """
 
     name: str
-    condition: Column | None = None
+    condition: Column | Callable | None = None
     repeat: Literal["1", "?", "*", "+"] = "1"
     reluctant: bool = False
 
@@ -88,7 +91,7 @@ def matched_rows(
 
     conditions = [F.lit(True) if step.condition is None else step.condition for step in pattern]
     met = reduce(add, [F.when(condition, 1 << step).otherwise(0) for step, condition in enumerate(conditions)])
-    of_a_whole_key = {"_viable": matcher.viable(0, 0), "_position": matcher.idle, "_matches": 0}
+    of_a_whole_key = {"_viable": matcher.viable_at_the_end, "_position": matcher.idle, "_matches": 0}
     inputs = {name: F.lit(value).cast("long") for name, value in {"_met": met, **of_a_whole_key}.items()}
     chunks = with_neighbours(rows, keys, order, neighbours, before=1, after=1).transform(
         lambda part: part.withColumns(inputs).drop("_previous", "_following")
@@ -141,64 +144,46 @@ class _Matcher:
     def idle(self) -> int:
         return len(self.positions)
 
-    def viable(self, viable_after: int, met: int) -> int:
-        """The positions from which the pattern can be completed, starting with a row that meets the steps ``met``."""
-        viable = 1 << self.idle
-        for at in reversed(range(self.idle)):
-            if self._can_take(at, met, viable_after) or (self.positions[at].optional and viable >> (at + 1) & 1):
-                viable |= 1 << at
-        return viable
-
-    def move(self, current: int, met: int, viable_after: int) -> tuple[int, int, bool]:
-        """The position after a row, the step that the row plays, and whether it starts a match."""
-        viable = self.viable(viable_after, met)
-        for origin, starts in ((current, False), (0, True)):
-            for at in range(origin, self.idle if viable >> origin & 1 else origin):
-                position = self.positions[at]
-                if self._can_take(at, met, viable_after) and not (position.reluctant and viable >> (at + 1) & 1):
-                    return at if position.loops else at + 1, position.step, starts
-        return self.idle, _UNMATCHED, False
+    @property
+    def viable_at_the_end(self) -> int:
+        """The positions from which the pattern needs no further row."""
+        required = max((at + 1 for at, position in enumerate(self.positions) if not position.optional), default=0)
+        return (2 << self.idle) - (1 << required)
 
     def label(self, chunks: pa.Table, starts: np.ndarray) -> dict[str, pa.Array]:
-        move, steps, match_numbers = cache(self.move), [], []
-        entries = zip(*(chunks[name].take(starts).to_pylist() for name in ("_position", "_matches")), strict=True)
-        for rows, (at, matches) in zip(self._looking_ahead(chunks, starts), entries, strict=True):
-            for met, viable_after in rows:
-                at, step, begins = move(at, met, viable_after)
-                matches += begins
-                steps.append(step)
-                match_numbers.append(matches)
-        return {"_step": pa.array(steps, pa.int64()), "match_no": pa.array(match_numbers, pa.int64())}
+        slots = _Slots(self.positions, chunks, starts, _per_chunk(chunks, starts, "_viable"))
+        entered = _per_chunk(chunks, starts, "_position")
+        begins, _ = slots.search(entered)
+        opened = np.flatnonzero(begins)
+        origins = np.append(slots.firsts, opened), np.append(entered, np.zeros_like(opened))
+        changes = np.zeros(len(begins), np.int64)
+        for position, (since, until) in zip(self.positions, pairwise(slots.follow(*origins)[0]), strict=True):
+            np.add.at(changes, since, position.step - _UNMATCHED)
+            np.subtract.at(changes, until, position.step - _UNMATCHED)
+        counted = np.cumsum(begins)
+        earlier = _per_chunk(chunks, starts, "_matches") - (counted - begins)[slots.firsts]
+        match_numbers = counted + np.repeat(earlier, slots.ends - slots.firsts + 1)
+        columns = {"_step": np.cumsum(changes) + _UNMATCHED, "match_no": match_numbers}
+        return {name: pa.array(values[~slots.is_end]) for name, values in columns.items()}
 
     def backward_summary(self, chunks: pa.Table, starts: np.ndarray) -> dict[str, pa.Array]:
         """For each single position viable after a chunk, the positions viable at its start."""
-        viable = cache(self.viable)
-        summaries = [
-            [reduce(viable, reversed(met), 1 << at) for at in range(self.idle + 1)] for met in _met(chunks, starts)
-        ]
-        return {"viable": pa.array(summaries)}
+        summaries = [_Slots(self.positions, chunks, starts, 1 << at).viable_first for at in range(self.idle + 1)]
+        return {"viable": pa.array(np.transpose(summaries).tolist())}
 
     def walk_backward(self, summaries: pa.Table) -> dict[str, list]:
         def before(after: int, summary: list[int]) -> int:
             return reduce(or_, (viable for at, viable in enumerate(summary) if after >> at & 1))
 
         later_chunks = summaries["viable"].to_pylist()[:0:-1]
-        return {"_viable": list(accumulate(later_chunks, before, initial=self.viable(0, 0)))[::-1]}
+        return {"_viable": list(accumulate(later_chunks, before, initial=self.viable_at_the_end))[::-1]}
 
     def forward_summary(self, chunks: pa.Table, starts: np.ndarray) -> dict[str, pa.Array]:
         """For each position at which a chunk may be entered, where it is left and how many matches start in it."""
-        move = cache(self.move)
-
-        def run(at: int, rows: list[tuple[int, int]]) -> tuple[int, int]:
-            matches = 0
-            for met, viable_after in rows:
-                at, _, begins = move(at, met, viable_after)
-                matches += begins
-            return at, matches
-
-        entries = range(self.idle + 1)
-        runs = np.array([[run(at, rows) for at in entries] for rows in self._looking_ahead(chunks, starts)])
-        return {"position": pa.array(runs[:, :, 0].tolist()), "matches": pa.array(runs[:, :, 1].tolist())}
+        slots = _Slots(self.positions, chunks, starts, _per_chunk(chunks, starts, "_viable"))
+        begins, left_at = zip(*[slots.search(np.full(len(starts), at)) for at in range(self.idle + 1)], strict=True)
+        matches = np.add.reduceat(np.array(begins, np.int64), slots.firsts, axis=1)
+        return {"position": pa.array(np.transpose(left_at).tolist()), "matches": pa.array(matches.T.tolist())}
 
     def walk_forward(self, summaries: pa.Table) -> dict[str, list]:
         positions, matches = [self.idle], [0]
@@ -207,19 +192,64 @@ class _Matcher:
             positions.append(summary["position"][positions[-1]])
         return {"_position": positions, "_matches": matches}
 
-    def _can_take(self, at: int, met: int, viable_after: int) -> bool:
-        position = self.positions[at]
-        return bool(met >> position.step & 1 and viable_after >> (at if position.loops else at + 1) & 1)
 
-    def _looking_ahead(self, chunks: pa.Table, starts: np.ndarray) -> list[list[tuple[int, int]]]:
-        """For each chunk and row, the steps that the row meets and the positions viable after it."""
-        viable = cache(self.viable)
-        return [
-            list(zip(met, list(accumulate(met[:0:-1], viable, initial=after))[::-1], strict=True))
-            for met, after in zip(_met(chunks, starts), chunks["_viable"].take(starts).to_pylist(), strict=True)
-        ]
+class _Slots:
+    """The rows of some chunks, with a further slot at the end of each that stands for all that comes after it.
 
+    The backward pass works on one position of the pattern at a time, for all slots at once. It finds where each
+    position is left again when it is entered at a slot.
+    """
 
-def _met(chunks: pa.Table, starts: np.ndarray) -> list[list[int]]:
-    met = chunks["_met"].to_numpy().tolist()
-    return [met[start:end] for start, end in pairwise([*starts.tolist(), len(met)])]
+    def __init__(self, positions: Sequence[_Position], chunks: pa.Table, starts: np.ndarray, after: np.ndarray) -> None:
+        stops = np.append(starts[1:], chunks.num_rows)
+        self.firsts, self.ends = starts + np.arange(len(starts)), stops + np.arange(len(starts))
+        self.is_end = np.insert(np.zeros(chunks.num_rows, bool), stops, True)
+        self._positions, self._numbers, self._left_at = positions, np.arange(len(self.is_end)), []
+        met = np.insert(chunks["_met"].to_numpy(), stops, 0)
+        viable_after = np.insert(np.zeros(chunks.num_rows, np.int64), stops, after)
+
+        viable = ~self.is_end | (viable_after >> len(positions) & 1 == 1)
+        self.viable_first = viable[self.firsts] << len(positions)
+        for at, position in reversed(list(enumerate(positions))):
+            meets, rest_viable = met >> position.step & 1 == 1, viable
+            without_row = np.where(self.is_end, viable_after >> at & 1 == 1, rest_viable & position.optional)
+            if position.loops:
+                viable = without_row[self._next(without_row | ~meets)]
+            can_take = meets & np.roll(viable, -1)
+            viable = without_row | can_take
+            takes = can_take & ~(rest_viable & position.reluctant)
+            self._left_at.insert(0, self._next(~takes) if position.loops else self._numbers + takes)
+            self.viable_first |= viable[self.firsts] << at
+        self._can_start = viable
+
+    def follow(self, slots: np.ndarray, entered: np.ndarray | int) -> tuple[list[np.ndarray], np.ndarray]:
+        """For matches that are at ``entered`` in ``slots``: where each position starts, and that at the chunk's end."""
+        bounds, left_at = [slots], np.full(len(slots), len(self._positions))
+        for at, position in enumerate(self._positions):
+            bounds.append(np.where(entered <= at, self._left_at[at][bounds[-1]], bounds[-1]))
+            left_at[self.is_end[bounds[-1]] & (bounds[-1] > bounds[-2])] = at if position.loops else at + 1
+        return bounds, left_at
+
+    def search(self, entered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which slots begin a match, and the position in which each chunk is left, given how it is ``entered``."""
+        (*_, stops), left_at = self.follow(self._numbers, 0)
+        next_start = self._next(self.is_end | (self._can_start & (stops > self._numbers)))
+        (*_, free), chunk_left_at = self.follow(self.firsts, entered)
+        # Each match leads to the next. Doubling the jump marks a whole chain in logarithmically many steps.
+        begins, jump = self.is_end.copy(), next_start[stops]
+        reached = next_start[free]
+        while not begins[reached].all():
+            begins[reached] = True
+            reached, jump = jump[begins], jump[jump]
+        begins[self.ends] = False
+        last = np.flatnonzero(begins & self.is_end[stops])
+        chunk_left_at[self.ends.searchsorted(last)] = left_at[last]
+        return begins, chunk_left_at
+
+    def _next(self, wanted: np.ndarray) -> np.ndarray:
+        """For each slot, the first one from it on that is ``wanted``, as the end of every chunk has to be."""
+        return np.minimum.accumulate(np.where(wanted, self._numbers, len(wanted))[::-1])[::-1]
+
+
+def _per_chunk(chunks: pa.Table, starts: np.ndarray, name: str) -> np.ndarray:
+    return chunks[name].take(starts).to_numpy()
