@@ -10,13 +10,13 @@ from rillway.functions.times import HOUR, MINUTE
 from rillway.jobs.auctions.bids import BID_FIELDS, SESSION_GAP
 from rillway.operators.joins import join_windowed_side
 from rillway.operators.ordered import rank_within, running
-from rillway.operators.windows import Sessions, assign_windows, fixed, sliding
+from rillway.operators.windows import assign_windows, fixed, sliding
 from rillway.plans.skew import skew_join
 from rillway.sources.generators import ticks
-from rillway.streaming.feeds import Arrivals, Stream
-from rillway.streaming.flows import Appended, Flow
-from rillway.streaming.joins import join_in_windows
-from rillway.streaming.watermarks import closed_windows
+from rillway.streaming.feeds import ARRIVAL, HEARTBEAT, Arrivals, is_heartbeat
+from rillway.streaming.flows import Flow
+from rillway.streaming.joins import JoinKind, Windowed, WindowJoin
+from rillway.streaming.schedules import closed_sessions, closed_windows
 
 
 def bid_ranks(bids: DataFrame) -> DataFrame:
@@ -58,21 +58,37 @@ def reminder_times(auctions: DataFrame, every: timedelta = 30 * MINUTE) -> DataF
 
 
 def final_turnover(
-    bids: Arrivals, size: timedelta = 10 * MINUTE, period: timedelta = 5 * MINUTE, max_skew: timedelta = 10 * MINUTE
+    bids: Arrivals, size: timedelta = 10 * MINUTE, period: timedelta = 5 * MINUTE, delay: timedelta = 10 * MINUTE
 ) -> Flow:
-    """Each auction's bids and their sum per sliding window, appended once when the watermark closes the window."""
+    """Each auction's bids and their sum per sliding window, appended once, ``delay`` after the window's end."""
     totals = {"bid_count": Total("sum", F.lit(1)), "price_sum": Total("sum", "price")}
-    return Appended(closed_windows(bids, ["auction"], "date_time", sliding(size, period), max_skew, **totals))
+    return closed_windows(bids, ["auction"], "date_time", sliding(size, period), delay, **totals)
 
 
-def final_sessions(bids: Arrivals, gap: timedelta = SESSION_GAP, max_skew: timedelta = 10 * MINUTE) -> Flow:
-    """Each bidder's sessions, appended once when the watermark closes them."""
-    bid_count = Total("sum", F.lit(1))
-    return Appended(closed_windows(bids, ["bidder"], "date_time", Sessions(gap), max_skew, bid_count=bid_count))
+def final_sessions(bids: Arrivals, gap: timedelta = SESSION_GAP, delay: timedelta = 10 * MINUTE) -> Flow:
+    """Each bidder's sessions, appended once when a watermark ``delay`` behind the arrivals has closed them."""
+    return closed_sessions(bids, ["bidder"], "date_time", gap, delay, bid_count=Total("sum", F.lit(1)))
 
 
-def opening_bids(auctions: Stream, bids: Stream, size: timedelta = HOUR, horizon: timedelta = 10 * MINUTE) -> Flow:
+def auctions_with_bids(
+    auctions: Arrivals, bids: Arrivals, how: JoinKind = "left", size: timedelta = HOUR, delay: timedelta = 10 * MINUTE
+) -> Flow:
+    """Join auctions and their bids of the same window. A left join keeps auctions without any, a right join bids."""
+    columns = ["window_start", "auction AS auction_id", "left.seller", "right.bidder", "right.price"]
+    return _in_same_window(auctions, "seller", bids, size, delay, how, [*columns, "right.date_time AS bid_time"])
+
+
+def opening_bids(auctions: Arrivals, bids: Arrivals, size: timedelta = HOUR, delay: timedelta = 10 * MINUTE) -> Flow:
     """The bids made in the window in which their auction opened, each with that auction's initial bid."""
-    lots = auctions.selectExpr("id AS auction", "initial_bid", "date_time")
-    matches = join_in_windows(bids.select(*BID_FIELDS), lots, ["auction"], "date_time", fixed(size), horizon)
-    return Appended(matches.selectExpr("window.start AS window_start", "auction", "initial_bid", "bidder", "price"))
+    columns = ["window_start", "auction", "left.initial_bid", "right.bidder", "right.price"]
+    return _in_same_window(auctions, "initial_bid", bids, size, delay, "inner", columns)
+
+
+def _in_same_window(
+    auctions: DataFrame, detail: str, bids: DataFrame, size: timedelta, delay: timedelta, how: JoinKind, columns: list[str]
+) -> Flow:
+    def windowed(rows: DataFrame, *fields: str) -> Windowed:
+        return Windowed(rows.select(*fields, ARRIVAL, is_heartbeat(rows).alias(HEARTBEAT)), "date_time", fixed(size))
+
+    lots = windowed(auctions.withColumnRenamed("id", "auction"), "auction", detail, "date_time")
+    return WindowJoin(lots, windowed(bids, *BID_FIELDS), ["auction"], delay, lambda rows: rows.selectExpr(*columns), how)

@@ -20,7 +20,7 @@ from rillway.streaming.feeds import Arrivals, Stream, without_heartbeats
 from rillway.streaming.flows import Flow
 from rillway.streaming.output import LiveResult, Output
 from rillway.streaming.tables import BatchFolders, BatchTable, MergedTable, Segment, read_published
-from rillway.streaming.watermarks import is_expired
+from rillway.streaming.watermarks import DROPPED, is_expired
 
 _EVENTS_PER_SHARD = 100_000
 
@@ -75,7 +75,7 @@ class _Archive(Flow):
         index = MergedTable(spark, out.path("index"), ["window_start"], {"files": "flatten(collect_list(files))"})
 
         def write(events: DataFrame, batch: int) -> None:
-            folder = logs.write_once(Segment(batch, False), lambda: self._log_writer(events))
+            folder = logs.write_once(Segment(batch), lambda: self._log_writer(events))
             files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).selectExpr(
                 "timestamp_millis(bigint(regexp_extract(path, '=(-?[0-9]+)_shard[0-9]+/[^/]+$'))) AS window_start",
                 "array(_metadata.file_path) AS files",
@@ -121,9 +121,10 @@ def write_details_then_summaries(
     """
     windows = fixed(size)
     details = BatchTable(bids.sparkSession, out.path("details"))
+    too_late = is_expired(windows.end("date_time"), lateness)
 
     def step(turn: Turn) -> DataFrame:
-        kept = turn.rows.where(~is_expired(windows.end("date_time"), lateness))
+        kept = turn.rows.where(~too_late)
         details.add(turn.batch, kept.select(windows.start("date_time").alias("window_start"), *BID_FIELDS))
         stored = details.added(turn.batch).selectExpr("window_start", "1L AS bid_count", "price AS price_sum")
         return (
@@ -133,4 +134,5 @@ def write_details_then_summaries(
             .withColumn("closed", shift("window_start", size + lateness) <= turn.now)
         )
 
-    return Stepped(bids, step, lambda state: state.where("closed").drop("closed")).publish(out)
+    summaries = Stepped(bids, step, lambda state: state.where("closed").drop("closed"), counters={DROPPED: too_late})
+    return summaries.publish(out)

@@ -32,7 +32,8 @@ def select_auctions(bids: Stream, skip: int = 3) -> Flow:
 def highest_bids(bids: Stream, size: timedelta = MINUTE) -> Flow:
     """All bids at the highest price of each window."""
     windowed = bids.select(fixed(size).start("date_time").alias("window_start"), *BID_FIELDS)
-    return Revised(windowed, lambda rows: rows_at_maximum(rows, ["window_start"], "price"), Scope(["window_start"]))
+    scope = Scope(["window_start"])
+    return Revised(windowed, lambda rows: rows_at_maximum(rows, scope.columns, "price"), scope, condenses=True)
 
 
 def hot_items(bids: Stream, size: timedelta = HOUR, period: timedelta = MINUTE) -> Flow:

@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillway.functions.aggregates import Total
-from rillway.functions.times import MINUTE, shift
+from rillway.functions.times import MICROSECOND, MINUTE, shift
 from rillway.jobs.auctions.bids import BID_FIELDS
 from rillway.operators.ordered import running
-from rillway.streaming.carry import Turn
 from rillway.streaming.feeds import ARRIVAL, Arrivals
 from rillway.streaming.flows import Flow
 from rillway.streaming.output import LiveResult, Output
-from rillway.streaming.tables import BatchTable, MergedTable
+from rillway.streaming.progress import ProgressLog
+from rillway.streaming.tables import BatchTable, HeldTable, MergedTable
+from rillway.streaming.watermarks import DROPPED
 
 _STANDING = {"newcomers": "sum(newcomers)", "offer": "max(offer)"}
 
@@ -22,8 +23,8 @@ _STANDING = {"newcomers": "sum(newcomers)", "offer": "max(offer)"}
 def lead_changes(bids: Arrivals, max_delay: timedelta = 6 * MINUTE) -> Flow:
     """Each bid above all before it, with the price that it beats and the number of bidders seen so far.
 
-    Bids that arrive more than ``max_delay`` after they were made are dropped. The others are held for that long, so
-    a lead is emitted once no earlier bid can still be accepted, and is never revised.
+    Bids that arrive more than ``max_delay`` after they were made are dropped and counted. The others are held that long,
+    so a lead is emitted once no earlier bid can still be accepted, and is never revised.
     """
     return _LeadChanges(bids, max_delay)
 
@@ -39,24 +40,23 @@ class _LeadChanges(Flow):
 
     def publish(self, out: Output) -> LiveResult:
         spark = self.bids.sparkSession
-        held, debuts = BatchTable(spark, out.path("held_bids")), BatchTable(spark, out.path("bidders"))
-        leads = BatchTable(spark, out.path())
+        held, log = HeldTable(spark, out.path("held_bids"), "settles"), ProgressLog(spark, out)
+        debuts, leads = BatchTable(spark, out.path("bidders"), sorted_by="auction"), BatchTable(spark, out.path())
         standings = MergedTable(spark, out.path("standings"), ["auction"], _STANDING)
+        settles = shift("date_time", self.max_delay + MICROSECOND)
 
         def handle(rows: DataFrame, batch: int) -> None:
-            turn = Turn(batch, rows, held.before(batch))
-            waiting = turn.with_carried(self._accepted(turn.rows))
-            is_settled = shift("date_time", self.max_delay) < turn.now
-            settled = waiting.where(is_settled)
+            now = log.advance(batch, rows, {ARRIVAL: F.col(ARRIVAL)}, {DROPPED: F.col(ARRIVAL) >= settles}).now
+            held.add(batch, self._accepted(rows).withColumn("settles", settles))
+            settled = held.falling_due(batch, log.after(batch - 1).now, now).drop("settles")
             active, newcomers = settled.select("auction").distinct(), _debuts(settled)
             if (seen := debuts.before(batch, among=active)) is not None:
                 newcomers = newcomers.join(seen, ["auction", "bidder"], "left_anti")
             debuts.add(batch, newcomers)
             leads.add(batch, _leads(settled, debuts.added(batch), standings.before(batch, among=active)))
             standings.add(batch, _events(leads.added(batch), debuts.added(batch)))
-            held.replace(batch, waiting.where(~is_settled))
 
-        return LiveResult(out.each_batch(self.bids, handle), leads.read)
+        return LiveResult(out.each_batch(self.bids, handle), leads.read, log.counters)
 
     def _accepted(self, bids: DataFrame) -> DataFrame:
         return bids.where(F.col(ARRIVAL) <= shift("date_time", self.max_delay)).select(*BID_FIELDS)

@@ -48,7 +48,7 @@ def price_batches(bids: Arrivals, batch_size: int = 100, size: timedelta = HOUR)
         return batches.selectExpr("auction", "window_start", "batch_no", "size(values) batch_size", "values prices")
 
     windowed = bids.withColumn("window_start", fixed(size).start("date_time"))
-    return gather_batches(windowed, ["auction", "window_start"], "price", batch_size).shown_as(present)
+    return gather_batches(windowed, ["window_start", "auction"], "price", batch_size).shown_as(present)
 
 
 def speculative_sessions(
@@ -61,7 +61,8 @@ def speculative_sessions(
     """Append counts of bidder sessions while they still grow and merge. Each session's last pane has its total."""
     firing = Firing(Sessions(gap), trigger, lateness, tick=10 * SECOND, closing_pane=True)
     neighbours = F.shiftright("bidder", 6)
-    panes = fire_panes(bids, ["bidder"], "date_time", firing, state_group=neighbours).withColumnsRenamed(
+    panes = fire_panes(bids, ["bidder"], "date_time", firing, state_group=neighbours)
+    panes = panes.drop("is_first").withColumnsRenamed(
         {
             "window_start": "session_start",
             "window_end": "session_end",

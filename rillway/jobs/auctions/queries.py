@@ -3,12 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillway.jobs.auctions import activity, archive, bids, enrichment, exports, leads, panes, sales, sellers, statistics
+from rillway.functions.times import DAY, MINUTE
+from rillway.jobs.auctions import (
+    activity,
+    archive,
+    bids,
+    enrichment,
+    exports,
+    leads,
+    live,
+    panes,
+    sales,
+    sellers,
+    statistics,
+)
+from rillway.operators.frames import stack
 from rillway.plans.lineage import work_folder
 from rillway.sources.tables import load_table, table_path, write_table
 from rillway.sources.text import read_lines
-from rillway.streaming.feeds import replay, replay_table, stream_table
+from rillway.streaming.feeds import Ending, replay, replay_table, stream_table
 from rillway.streaming.output import work_output
+from rillway.streaming.repeats import deduplicate_by_event_time
 
 
 def converted_bids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,7 +243,11 @@ GROUP BY ALL
 
 def price_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each auction's prices per hour, in batches of 100."""
-    return panes.price_batches(replay_table(spark, data_dir, "bids", "auction", "price", "date_time")).drain(spark)
+    prices = stream_table(spark, data_dir, "bids").select("auction", "price", "date_time")
+    feed, out = Ending(prices, work_folder(spark, "ending")), work_output(spark)
+    panes.price_batches(feed.stream).publish(out).query.awaitTermination()
+    feed.end()
+    return panes.price_batches(feed.stream).publish(out).wait()
 
 
 def speculative_session_panes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -439,44 +458,151 @@ SELECT id AS auction_id, unnest(generate_series(date_time, expires, INTERVAL 30
 
 
 def final_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sliding turnover of the promptly arrived bids, each window appended once when the watermark closes it."""
+    """Sliding turnover per auction, each window appended once when the watermark closes it."""
     return activity.final_turnover(replay_table(spark, data_dir, "bids", "auction", "price", "date_time")).drain(spark)
 
 
-_PROMPT_BIDS_SQL = "SELECT * FROM bids WHERE abs(epoch_us(arrival_time) - epoch_us(date_time)) <= 600000000"
-
-FINAL_TURNOVER_SQL = f"""
+FINAL_TURNOVER_SQL = """
 SELECT auction, window_start, window_start + INTERVAL 10 MINUTE AS window_end, count(*) AS bid_count,
        sum(price)::BIGINT AS price_sum
-FROM (
-    SELECT *, time_bucket(INTERVAL 5 MINUTE, date_time) - to_minutes(unnest([0, 5])) AS window_start
-    FROM ({_PROMPT_BIDS_SQL})
-)
+FROM (SELECT *, time_bucket(INTERVAL 5 MINUTE, date_time) - to_minutes(unnest([0, 5])) AS window_start FROM bids)
+WHERE arrival_time < window_end + INTERVAL 10 MINUTE
 GROUP BY ALL
 """
 
 
 def final_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bidder sessions of the promptly arrived bids, each appended once when the watermark closes it."""
+    """Bidder sessions, each appended once when the watermark closes it."""
     return activity.final_sessions(replay_table(spark, data_dir, "bids", "bidder", "date_time")).drain(spark)
 
 
 FINAL_SESSIONS_SQL = f"""
-WITH prompt AS ({_PROMPT_BIDS_SQL})
+WITH accepted AS (FROM bids WHERE arrival_time < date_time + INTERVAL 15 MINUTE)
 SELECT bidder, session_start AS window_start, session_end AS window_end, bid_count
-FROM (WITH bids AS (FROM prompt) {BIDDER_SESSIONS_SQL})
+FROM (WITH bids AS (FROM accepted) {BIDDER_SESSIONS_SQL})
 """
 
 
+def _arriving_auctions_and_bids(spark: SparkSession, data_dir: str, detail: str) -> tuple[DataFrame, DataFrame]:
+    auctions = replay_table(spark, data_dir, "auctions", "id", detail, "date_time")
+    return auctions, replay_table(spark, data_dir, "bids", *bids.BID_FIELDS)
+
+
 def opening_bids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bids of the hour in which their auction opened, from two streams in event-time order."""
-    columns = {"auctions": ["id", "initial_bid", "date_time"], "bids": bids.BID_FIELDS}
-    tables = [load_table(spark, data_dir, name).select(*wanted) for name, wanted in columns.items()]
-    return activity.opening_bids(*[replay(table, "date_time", end=False) for table in tables]).drain(spark)
+    """The bids of the hour in which their auction opened, from two streams whose hours wait a week for late rows."""
+    streams = _arriving_auctions_and_bids(spark, data_dir, "initial_bid")
+    return activity.opening_bids(*streams, delay=7 * DAY).drain(spark)
 
 
 OPENING_BIDS_SQL = """
 SELECT time_bucket(INTERVAL 1 HOUR, b.date_time) AS window_start, auction, initial_bid, bidder, price
 FROM bids b JOIN auctions a ON id = auction
 WHERE window_start = time_bucket(INTERVAL 1 HOUR, a.date_time)
+  AND greatest(a.arrival_time, b.arrival_time) < window_start + INTERVAL 169 HOUR
+"""
+
+
+def auctions_with_bids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each auction with the bids of its opening hour, or once with nulls, from hours that close ten minutes late."""
+    return activity.auctions_with_bids(*_arriving_auctions_and_bids(spark, data_dir, "seller")).drain(spark)
+
+
+_IN_TIME_SQL = """
+SELECT *, time_bucket(INTERVAL 1 HOUR, date_time) AS window_start
+FROM {table} WHERE arrival_time < window_start + INTERVAL 70 MINUTE
+"""
+
+AUCTIONS_WITH_BIDS_SQL = f"""
+SELECT a.window_start, id AS auction_id, seller, bidder, price, b.date_time AS bid_time
+FROM ({_IN_TIME_SQL.format(table="auctions")}) a
+LEFT JOIN ({_IN_TIME_SQL.format(table="bids")}) b ON id = auction AND a.window_start = b.window_start
+"""
+
+
+def bids_per_sql_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each auction's bids per hour and per session, by two SQL statements that run on the stream."""
+    arrivals = replay_table(spark, data_dir, "bids", *bids.BID_FIELDS)
+    statements = {"tumble": live.BIDS_PER_HOUR, "session": live.BIDS_PER_SESSION}
+    jobs = {kind: live.query_bid_windows(arrivals, sql).publish(work_output(spark)) for kind, sql in statements.items()}
+    return stack({kind: job.wait() for kind, job in jobs.items()}, "window_kind")
+
+
+BIDS_PER_SQL_WINDOW_SQL = """
+SELECT 'tumble' AS window_kind, auction, time_bucket(INTERVAL 1 HOUR, date_time) AS window_start,
+       time_bucket(INTERVAL 1 HOUR, date_time) + INTERVAL 1 HOUR AS window_end, count(*) bid_count, max(price) max_price
+FROM bids
+GROUP BY ALL
+UNION ALL
+SELECT 'session', auction, min(date_time), max(date_time) + INTERVAL 5 MINUTE, count(*), max(price)
+FROM (
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY auction ORDER BY date_time) AS session
+    FROM (
+        SELECT *, date_time >= lag(date_time) OVER (PARTITION BY auction ORDER BY date_time) + INTERVAL 5 MINUTE AS opens
+        FROM bids
+    )
+)
+GROUP BY auction, session
 """
+
+
+def first_auctions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 300 auctions of category 10 to arrive."""
+    arrivals = replay_table(spark, data_dir, "auctions", "id", "item_name", "seller", "category")
+    return live.first_auctions(arrivals).drain(spark)
+
+
+FIRST_AUCTIONS_SQL = """
+SELECT id AS auction_id, item_name, seller, arrival_time FROM auctions WHERE category = 10
+ORDER BY arrival_time, id LIMIT 300
+"""
+
+
+def stream_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly row counter and latest lag of each of the site's three streams."""
+    streams = [replay(load_table(spark, data_dir, name)) for name in ("persons", "auctions", "bids")]
+    return live.monitor_site(*streams, work_output(spark)).wait()
+
+
+STREAM_REPORTS_SQL = """
+SELECT source, time_bucket(INTERVAL 1 HOUR, arrival_time) + INTERVAL 1 HOUR AS report_time,
+       (sum(count(*)) OVER (PARTITION BY source ORDER BY max(arrival_time)))::BIGINT AS elements,
+       max([epoch_us(arrival_time), floor((epoch_us(arrival_time) - epoch_us(date_time)) / 1000)::BIGINT])[2] AS lag_ms,
+       max(arrival_time) AS gauge_time
+FROM (
+    SELECT 'persons' AS source, date_time, arrival_time FROM persons
+    UNION ALL SELECT 'auctions', date_time, arrival_time FROM auctions
+    UNION ALL SELECT 'bids', date_time, arrival_time FROM bids
+)
+GROUP BY source, report_time
+"""
+
+
+def distinct_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bids without the repeats of an offer that come before event time has moved on by ten minutes."""
+    arrivals = replay_table(spark, data_dir, "bids", *bids.BID_FIELDS)
+    offer = ["auction", "bidder", "price"]
+    return deduplicate_by_event_time(arrivals, offer, "date_time", 10 * MINUTE, delay=MINUTE).drain(spark)
+
+
+DISTINCT_OFFERS_SQL = """
+WITH RECURSIVE offers AS (
+    SELECT auction, bidder, price, min(date_time) AS date_time, arrival_time,
+           max(max(date_time)) OVER (ORDER BY arrival_time RANGE UNBOUNDED PRECEDING EXCLUDE GROUP) AS newest
+    FROM bids
+    GROUP BY auction, bidder, price, arrival_time
+), kept AS (
+    SELECT auction, bidder, price, arg_min(date_time, arrival_time) AS date_time, min(arrival_time) AS arrival_time
+    FROM offers GROUP BY ALL
+    UNION ALL
+    SELECT auction, bidder, price, arg_min(o.date_time, o.arrival_time), min(o.arrival_time)
+    FROM kept k JOIN offers o USING (auction, bidder, price)
+    WHERE o.arrival_time > k.arrival_time AND o.newest >= k.date_time + INTERVAL 11 MINUTE
+    GROUP BY ALL
+)
+FROM kept
+"""
+
+
+def price_rallies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of bids above their running mean that end in a setback above their start."""
+    return statistics.price_rallies(load_table(spark, data_dir, "bids"))

@@ -16,10 +16,10 @@ from rillway.functions.times import HOUR, MINUTE
 from rillway.operators.ranking import top_per_key
 from rillway.operators.windows import assign_windows, sliding
 from rillway.streaming.feeds import Stream
-from rillway.streaming.flows import Flow
+from rillway.streaming.flows import Flow, Transform
 from rillway.streaming.joins import Matched
 from rillway.streaming.output import LiveResult, Output
-from rillway.streaming.revisions import Reviser, Scope
+from rillway.streaming.revisions import Reviser, Scope, SlidingScope
 from rillway.streaming.tables import MergedTable, Shown
 
 _LOT = ["auction", "seller", "category", "expires"]
@@ -36,17 +36,22 @@ def winning_bids(auctions: Stream, bids: Stream) -> Flow:
 
 def category_prices(auctions: Stream, bids: Stream, size: timedelta = HOUR, period: timedelta = 30 * MINUTE) -> Flow:
     """The number of sales and their mean price per category, in sliding windows over the auctions' closing times."""
+    windows = sliding(size, period)
 
     def averages(sales: DataFrame) -> DataFrame:
-        per_window = assign_windows(sales, "expires", sliding(size, period)).groupBy("category", "window_start")
-        return per_window.agg(F.count("*").alias("sold"), rounded_mean("price").alias("avg_price"))
+        return _sold(assign_windows(sales, "expires", windows), "category", "window_start")
 
-    return winning_bids(auctions, bids).shown_as(averages)
+    offers = _valid_offers(auctions.withColumn("slice_start", windows.start("expires")), bids, "slice_start")
+    return _SalesReport(offers, "slice_start", averages, SlidingScope(windows))
 
 
 def seller_prices(auctions: Stream, bids: Stream, last: int = 10) -> Flow:
     """Each seller's mean price over their ``last`` winning bids, published anew whenever a winner changes."""
-    return _SellerPrices(_Winners(_valid_offers(auctions, bids)), last)
+
+    def averages(sales: DataFrame) -> DataFrame:
+        return _sold(top_per_key(sales, ["seller"], [F.desc("bid_time"), F.desc("price")], last), "seller")
+
+    return _SalesReport(_valid_offers(auctions, bids), "seller", averages, Scope(["seller"]))
 
 
 @dataclass(frozen=True)
@@ -59,37 +64,40 @@ class _Winners(Flow):
         return _SALES(self.offers.compute().groupBy(*_LOT).agg(*named(**_BEST_OFFER)))
 
     def publish(self, out: Output) -> LiveResult:
-        winners = self.table(out.path())
+        winners = MergedTable(self.offers.many.sparkSession, out.path(), _LOT, _BEST_OFFER, _SALES)
         return LiveResult(self.offers.start(out, winners.add), winners.published)
 
-    def table(self, path: str) -> MergedTable:
-        return MergedTable(self.offers.many.sparkSession, path, _LOT, _BEST_OFFER, _SALES)
-
 
 @dataclass(frozen=True)
-class _SellerPrices(Flow):
-    winners: _Winners
-    last: int
+class _SalesReport(Flow):
+    """Publishes ``report`` of the sales, revised by ``scope`` from a table of winners that is ``sorted_by`` it."""
+
+    offers: Matched
+    sorted_by: str
+    report: Transform
+    scope: Scope | SlidingScope
 
     def compute(self) -> DataFrame:
-        return self._averages(self.winners.compute())
+        return self.report(_Winners(self.offers).compute())
 
     def publish(self, out: Output) -> LiveResult:
-        winners = self.winners.table(out.path("winners"))
-        reviser = Reviser(winners, lambda stored: self._averages(_SALES(stored)), Scope(["seller"]), out)
-        return reviser.result_of(self.winners.offers.start(out, reviser.add))
+        keys = list(dict.fromkeys([self.sorted_by, *_LOT]))
+        winners = MergedTable(self.offers.many.sparkSession, out.path("winners"), keys, _BEST_OFFER)
+        reviser = Reviser(winners, lambda stored: self.report(_SALES(stored)), self.scope, out.path())
+        return LiveResult(self.offers.start(out, reviser.add), reviser.results.read)
+
 
-    def _averages(self, sales: DataFrame) -> DataFrame:
-        recent = top_per_key(sales, ["seller"], [F.desc("bid_time"), F.desc("price")], self.last)
-        return recent.groupBy("seller").agg(F.count("*").alias("sold"), rounded_mean("price").alias("avg_price"))
+def _sold(sales: DataFrame, *keys: str) -> DataFrame:
+    return sales.groupBy(*keys).agg(F.count("*").alias("sold"), rounded_mean("price").alias("avg_price"))
 
 
-def _valid_offers(auctions: DataFrame, bids: DataFrame) -> Matched:
+def _valid_offers(auctions: DataFrame, bids: DataFrame, *further_columns: str) -> Matched:
     """The least offer is the best: flipping the price's bits reverses its order and can't overflow."""
+    lot = [*_LOT, *further_columns]
 
     def offers(matches: DataFrame) -> DataFrame:
         valid = matches.where("price >= reserve AND date_time < expires")
-        return valid.selectExpr(*_LOT, "struct(~price AS flipped_price, date_time, bidder) AS offer")
+        return valid.selectExpr(*lot, "struct(~price AS flipped_price, date_time, bidder) AS offer")
 
-    lots = auctions.withColumnRenamed("id", "auction").select(*_LOT, "reserve")
+    lots = auctions.withColumnRenamed("id", "auction").select(*lot, "reserve")
     return Matched(bids.select("auction", "bidder", "price", "date_time"), lots, ["auction"], offers)

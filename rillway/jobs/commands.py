@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from rillway.jobs.accounts import changes, contacts, copies, protection, validation
 from rillway.jobs.auctions import activity, archive, bids, enrichment, exports, leads, panes, sales, sellers, statistics
+from rillway.jobs.auctions.live import first_auctions, monitor_site, query_bid_windows
 from rillway.jobs.auctions.suite import run_auction_job
 from rillway.jobs.embeddings import clusters, scoring
 from rillway.jobs.events import usage
@@ -19,7 +20,7 @@ from rillway.jobs.wiki import edits
 from rillway.operators.bags import bag_diff
 from rillway.sources.files import list_files
 from rillway.sources.text import read_lines_with_context
-from rillway.streaming.gathering import deduplicate
+from rillway.streaming.repeats import deduplicate, deduplicate_by_event_time
 
 COMMANDS: dict[str, Callable] = {
     "auction": run_auction_job,
@@ -44,6 +45,10 @@ COMMANDS: dict[str, Callable] = {
     "auction-final-turnover": activity.final_turnover,
     "auction-final-sessions": activity.final_sessions,
     "auction-opening-bids": activity.opening_bids,
+    "auction-with-bids": activity.auctions_with_bids,
+    "auction-bids-sql": query_bid_windows,
+    "auction-first": first_auctions,
+    "auction-monitor": monitor_site,
     "auction-archive": archive.archive_site,
     "auction-details-then-summaries": archive.write_details_then_summaries,
     "auction-participants": statistics.distinct_participants,
@@ -52,6 +57,7 @@ COMMANDS: dict[str, Callable] = {
     "auction-bidder-rollup": statistics.roll_up_bidders,
     "auction-moving-statistics": statistics.moving_statistics,
     "auction-price-dips": statistics.price_dips,
+    "auction-price-rallies": statistics.price_rallies,
     "auction-price-profile": statistics.price_profile,
     "auction-export": exports.export_catalogue,
     "auction-export-shards": exports.export_shards,
@@ -128,6 +134,7 @@ COMMANDS: dict[str, Callable] = {
     "list-files": list_files,
     "matrix-power": exports.export_matrix_power,
     "deduplicate": deduplicate,
+    "deduplicate-by-event-time": deduplicate_by_event_time,
     "diff": bag_diff,
     "tokenize": protection.tokenize_table,
     "restore-tokens": protection.restore_table,

@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from rillway.jobs.embeddings.scoring import DIMENSIONS, usable
 from rillway.ml.clustering import OnlineCentres, OutlierDetector, first_vectors, k_means
 from rillway.ml.inference import run_inference
+from rillway.plans.lineage import cached
+from rillway.sources.catalog import CatalogTable
 from rillway.sources.filesystem import FileSystem
 from rillway.sources.messages import json_payload
 from rillway.streaming.feeds import Stream
 from rillway.streaming.output import LiveResult, Output
+from rillway.streaming.sinks import CatalogBatches
 from rillway.streaming.tables import BatchTable, UpsertTable
 
 
@@ -25,42 +28,46 @@ def cluster_embeddings(
 def cluster_online(embeddings: Stream, out: Output, clusters: int = 10, dimensions: int = DIMENSIONS) -> LiveResult:
     """Cluster a stream incrementally, and publish the assignments that are new or changed after each micro-batch.
 
-    The model is the job's state, saved once per batch. Moving the centres can reassign earlier vectors, so those are
-    kept in a table and scanned with the old and the new model; the scan needs no shuffle.
+    The model is the job's state, saved once per batch. Moving the centres can reassign earlier vectors, but only
+    once the centres have drifted by a vector's margin between its nearest two. Each vector is stored with the drift up
+    to which it is ``safe``, and a batch scores again just those whose safety it has used up.
     """
     spark = embeddings.sparkSession
-    files, seen = FileSystem(spark, out.folder), BatchTable(spark, out.path("vectors"))
+    files, scored = FileSystem(spark, out.folder), BatchTable(spark, out.path("vectors"), sorted_by="safe")
     assignments = UpsertTable(spark, out.path(), ["vec_id"])
 
-    def model_after(batch: int) -> OnlineCentres:
+    def model_after(batch: int, fresh: DataFrame | None = None) -> OnlineCentres:
         path = out.path(f"models/after_{batch}.json")
         if batch < 0:
             return OnlineCentres.empty(dimensions)
         if not files.exists(path):
-            model, fresh = model_after(batch - 1), seen.added(batch)
+            model = model_after(batch - 1)
             if missing := clusters - len(model.labels):
                 model = model.seeded(first_vectors(fresh, "vec_id", "embedding", missing, dimensions))
             model.absorb(fresh, "embedding").save(spark, path)
         return OnlineCentres.load(spark, path)
 
     def handle(rows: DataFrame, batch: int) -> None:
-        seen.add(batch, rows)
-        candidates = seen.added(batch).withColumn("was", F.lit(None).cast("int"))
-        if (earlier := seen.before(batch)) is not None:
-            before = run_inference(earlier, model_after(batch - 1), "embedding")
-            candidates = candidates.unionByName(before.selectExpr("vec_id", "embedding", "cluster_id AS was"))
-        now = run_inference(candidates, model_after(batch), "embedding", keep=["vec_id", "was"])
-        assignments.add(batch, now.where("NOT cluster_id <=> was").select("vec_id", "cluster_id"))
+        with cached(rows) as fresh:
+            model, candidates = model_after(batch, fresh), fresh.withColumn("was", F.lit(None).cast("int"))
+            if (earlier := scored.before(batch)) is not None:
+                unsafe = earlier.where((F.col("safe") >= model_after(batch - 1).drift) & (F.col("safe") < model.drift))
+                candidates = candidates.unionByName(unsafe.selectExpr("vec_id", "embedding", "cluster_id AS was"))
+            scored.add(batch, run_inference(candidates, model, "embedding"))
+        assignments.add(batch, scored.added(batch).where("NOT cluster_id <=> was").select("vec_id", "cluster_id"))
 
     vectors = usable(embeddings, dimensions).select("vec_id", "embedding")
     return LiveResult(out.each_batch(vectors, handle), assignments.read)
 
 
-def detect_anomalies(embeddings: Stream, out: Output, model_path: str, dimensions: int = DIMENSIONS) -> LiveResult:
-    """Score a stream against a saved model, append every prediction, and write a JSON alert for each outlier."""
+def detect_anomalies(
+    embeddings: Stream, out: Output, table: CatalogTable, model_path: str, dimensions: int = DIMENSIONS
+) -> LiveResult:
+    """Score a stream against a saved model, append every prediction to a table and write a JSON alert per outlier."""
     spark = embeddings.sparkSession
     detector = OutlierDetector.load(spark, model_path)
-    predictions, alerts = BatchTable(spark, out.path()), BatchTable(spark, out.path("alerts"))
+    predictions = CatalogBatches(spark, out, table, f"vec_id bigint, {detector.outputs}")
+    alerts = BatchTable(spark, out.path("alerts"))
 
     def handle(rows: DataFrame, batch: int) -> None:
         vectors = usable(rows, dimensions) if len(detector.labels) else rows.limit(0)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rillway.functions.aggregates import Total
 from rillway.functions.times import HOUR, MINUTE
-from rillway.jobs.games.log import parse_scores
+from rillway.jobs.games.log import parse_scores, try_parse_scores
 from rillway.operators.windows import fixed
 from rillway.streaming.feeds import ARRIVAL, Arrivals, Stream, without_heartbeats
 from rillway.streaming.flows import Flow, Merged, Upserted
@@ -15,7 +15,8 @@ from rillway.streaming.output import LiveResult, Output
 from rillway.streaming.panes import Firing, fire_panes
 from rillway.streaming.schedules import every, scheduled_panes
 from rillway.streaming.sinks import append_to_files
-from rillway.streaming.watermarks import is_expired
+from rillway.streaming.tables import Shown
+from rillway.streaming.watermarks import DROPPED, is_expired
 
 
 def user_leaderboard(log: Stream) -> Flow:
@@ -27,8 +28,8 @@ def user_leaderboard(log: Stream) -> Flow:
 def team_leaderboard(log: Stream, size: timedelta = HOUR, lateness: timedelta = 2 * HOUR) -> Flow:
     """Team scores per window, published from the first event on and corrected by those up to ``lateness`` late.
 
-    Later events only add to ``dropped_events`` in the published table. The totals are merged in that table and not
-    held in Spark's state, whose watermark one phone with a clock far ahead could move past every open window.
+    Later events are only counted, as ``dropped_as_late``. The totals are merged in the published table and not held
+    in Spark's state, whose watermark one phone with a clock far ahead could move past every open window.
     """
     windows = fixed(size)
     window_end = windows.end("event_time")
@@ -39,28 +40,35 @@ def team_leaderboard(log: Stream, size: timedelta = HOUR, lateness: timedelta =
         "dropped_events": dropped.cast("long"),
     }
     scores = parse_scores(without_heartbeats(log)).withColumn("window_start", windows.start("event_time"))
-    board = Merged(scores.withColumns(counts), ["window_start", "team"], {name: f"sum({name})" for name in counts})
-    return board.shown_as(lambda rows: rows.where("total_score IS NOT NULL").drop("dropped_events"))
+    return Merged(
+        scores.withColumns(counts),
+        keys=["window_start", "team"],
+        merge={name: f"sum({name})" for name in counts},
+        shown=Shown(["window_start", "team", "total_score", "late_events"], "total_score IS NOT NULL"),
+        counters={DROPPED: "sum(dropped_events)"},
+    )
 
 
 def team_score_panes(
     log: Arrivals, size: timedelta = HOUR, slot: timedelta = 10 * MINUTE, lateness: timedelta = 2 * HOUR
 ) -> Flow:
     """Append each team's early, on-time and late results per window, as increments and as running totals."""
-    return scheduled_team_scores(log, every(slot), size, lateness)
+    panes = scheduled_team_scores(log, every(slot), size, lateness)
+    return panes.shown_as(lambda rows: rows.drop("is_first", "is_last"))
 
 
 def scheduled_team_scores(
     log: Arrivals, fire_time: Column, size: timedelta = HOUR, lateness: timedelta = 2 * HOUR
 ) -> Flow:
     """The panes of team scores under any schedule of fire times."""
-    score = Total("sum", "score")
-    panes = scheduled_panes(parse_scores(log), ["team"], "event_time", fixed(size), fire_time, lateness, score=score)
+    # Lines that don't parse stay in the stream, since their arrival moves the clock too.
+    events, score = try_parse_scores(log).drop("user_name"), Total("sum", "score")
+    panes = scheduled_panes(events, ["team"], "event_time", fixed(size), fire_time, lateness, score=score)
     return panes.shown_as(lambda rows: rows.drop("window_end"))
 
 
 def fire_team_scores(log: Arrivals, out: Output, firing: Firing) -> LiveResult:
     """Append the panes of team scores under any windows and trigger."""
     panes = fire_panes(parse_scores(log), ["team"], "event_time", firing, score=Total("sum", "score"))
-    columns = ["window_start", "team", "pane_index", "fire_time", "timing", "pane_score", "total_score"]
-    return append_to_files(panes.select(*columns), out)
+    labels = ["window_start", "team", "pane_index", "fire_time", "timing", "is_first", "is_last"]
+    return append_to_files(panes.select(*labels, "pane_score", "total_score").fillna({"pane_score": 0}), out)

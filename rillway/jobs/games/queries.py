@@ -10,9 +10,9 @@ from rillway.operators.windows import fixed
 from rillway.sources.catalog import work_table
 from rillway.sources.tables import load_table
 from rillway.streaming.feeds import ARRIVAL, replay_table, stream_table
-from rillway.streaming.gathering import deduplicate
 from rillway.streaming.output import work_output
 from rillway.streaming.panes import Firing
+from rillway.streaming.repeats import deduplicate
 from rillway.streaming.schedules import on_time_then_every, once_after
 from rillway.streaming.triggers import AfterCount, AfterDelay, Repeat, at_window_end
 
@@ -79,14 +79,16 @@ WITH panes AS (
 SELECT window_start, team, (row_number() OVER in_order - 1)::INT AS pane_index, fire_time,
        CASE sign(epoch(fire_time - window_start) - 3600) WHEN -1 THEN 'EARLY' WHEN 0 THEN 'ON_TIME' ELSE 'LATE' END
            AS timing,
+       pane_index = 0 AS is_first, fire_time >= window_start + INTERVAL 3 HOUR AS is_last,
        pane_score, (sum(pane_score) OVER in_order)::BIGINT AS total_score
 FROM panes
 WINDOW in_order AS (PARTITION BY window_start, team ORDER BY fire_time)
 """
 
-TEAM_SCORE_PANES_SQL = _PANES_BY_FIRE_TIME_SQL.replace(
+FLAGGED_TEAM_SCORE_PANES_SQL = _PANES_BY_FIRE_TIME_SQL.replace(
     "$fire_time", "time_bucket(INTERVAL 10 MINUTE, arrival_time) + INTERVAL 10 MINUTE"
 )
+TEAM_SCORE_PANES_SQL = f"SELECT * EXCLUDE (is_first, is_last) FROM ({FLAGGED_TEAM_SCORE_PANES_SQL})"
 
 
 def _team_panes(spark: SparkSession, data_dir: str, firing: Firing) -> DataFrame:
@@ -123,7 +125,8 @@ def delayed_early_and_late_panes(spark: SparkSession, data_dir: str) -> DataFram
 
 def all_time_panes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A team's all-time score after every 25 events or more, and when the stream ends."""
-    return _team_panes(spark, data_dir, Firing(None, Repeat(AfterCount(25)), tick=MINUTE)).drop("window_start")
+    firing = Firing(None, Repeat(AfterCount(25)), tick=MINUTE, closing_pane=True)
+    return _team_panes(spark, data_dir, firing).drop("window_start")
 
 
 def spam_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from rillway.functions.times import HOUR
 from rillway.jobs.games.log import try_parse_scores
 from rillway.operators.metrics import Outcome, counter, observed
 from rillway.operators.windows import fixed
-from rillway.sources.catalog import CatalogTable, Existing
+from rillway.sources.catalog import CatalogTable
 from rillway.sources.text import read_lines, write_lines
 
 TEAM_SCORES = "window_start timestamp, team string, total_score bigint"
@@ -30,11 +30,15 @@ def total_user_scores(spark: SparkSession, log_files: str, output: str, separato
 def total_team_scores(
     log: DataFrame, table: CatalogTable, start: datetime, stop: datetime, size: timedelta = HOUR
 ) -> Outcome:
-    """Append each team's score per window to a table, for the events strictly between ``start`` and ``stop``."""
+    """Write each team's score per window to a table, for the events strictly between ``start`` and ``stop``.
+
+    The windows that get a score are replaced and all others stay, so running a day again doesn't double it.
+    """
     in_range = (F.col("event_time") > start) & (F.col("event_time") < stop)
     events = try_parse_scores(log.select("line")).where(in_range | F.isnull("event_time"))
     totals, metrics = _totals(events, "team", fixed(size).start("event_time").alias("window_start"))
-    return Outcome(table.load(totals, TEAM_SCORES, Existing.APPEND), metrics.get)
+    stored = table.replace_partitions(totals, TEAM_SCORES, "window_ms", F.unix_millis("window_start"))
+    return Outcome(stored, metrics.get)
 
 
 def _totals(events: DataFrame, name: str, *further_keys: ColumnOrName) -> tuple[DataFrame, Observation]:

@@ -1,5 +1,6 @@
 """Watching the message stream: windowed counts by a user's SQL, silent rides and late messages."""
 
+from dataclasses import dataclass
 from datetime import timedelta
 from typing import Annotated
 
@@ -9,16 +10,18 @@ from pyspark.sql import functions as F
 from rillway.functions.aggregates import Total
 from rillway.functions.times import MINUTE, SECOND, floor_time, shift
 from rillway.jobs.rides.decoding import decode
-from rillway.operators.joins import side_value
 from rillway.operators.ordered import running
 from rillway.operators.sql import run_sql
 from rillway.operators.windows import assign_windows, fixed
 from rillway.plans.sizing import broadcast_if_small
 from rillway.sources.messages import MESSAGE_ID, json_payload
 from rillway.streaming.carry import Stepped, Turn
-from rillway.streaming.feeds import Feed, Stream
-from rillway.streaming.flows import Flow
-from rillway.streaming.revisions import Revised, Scope
+from rillway.streaming.delivery import DeliveredOnce
+from rillway.streaming.feeds import HEARTBEAT, Feed, Stream, is_heartbeat
+from rillway.streaming.flows import Flow, Transform
+from rillway.streaming.output import LiveResult, Output
+from rillway.streaming.revisions import Revised, Reviser, Scope, Timed
+from rillway.streaming.tables import BatchTable
 
 STATUS_TOTALS = """
 SELECT window_start, window_end, ride_status, count(*) AS num_rides, sum(passenger_count) AS total_passengers
@@ -40,30 +43,43 @@ def status_windows(messages: Stream, sql: str = STATUS_TOTALS, size: timedelta =
     columns = ["window_start", "window_end", *fields]
     rides = assign_windows(decode(messages, *fields), "record_time", fixed(size)).select(*columns, *MESSAGE_ID).dropna()
 
-    def results(stored: DataFrame) -> DataFrame:
-        return run_sql(sql, {"rides": stored.select(*columns)})
-
     def as_messages(stored: DataFrame) -> DataFrame:
-        return results(stored).select("window_start", json_payload("*").alias("payload"))
+        return run_sql(sql, {"rides": stored}).select("window_start", json_payload("*").alias("payload"))
+
+    no_rides = messages.sparkSession.createDataFrame([], rides.select(*columns).schema)
+    decoded = F.from_json(F.col("payload").cast("string"), run_sql(sql, {"rides": no_rides}).schema).alias("result")
+    return _WindowReports(DeliveredOnce(rides), as_messages).shown_as(lambda rows: rows.select(decoded).select("result.*"))
+
+
+@dataclass(frozen=True)
+class _WindowReports(Flow):
+    """Appends each message once to a table sorted by window, and reports the windows that a batch adds to."""
 
-    deliveries = rides.withColumn("deliveries", F.lit(1))
-    topic = Revised(deliveries, as_messages, Scope(["window_start"]), rides.columns, {"deliveries": "sum(deliveries)"})
-    schema = results(messages.sparkSession.createDataFrame([], rides.schema)).schema
-    decoded = F.from_json(F.col("payload").cast("string"), schema).alias("result")
-    return topic.shown_as(lambda published: published.select(decoded).select("result.*"))
+    messages: DeliveredOnce
+    report: Transform
+
+    def compute(self) -> DataFrame:
+        return self.report(self.messages.compute().drop(*MESSAGE_ID))
+
+    def publish(self, out: Output) -> LiveResult:
+        stored = BatchTable(self.messages.messages.sparkSession, out.path("rides"), sorted_by="window_start")
+        reviser = Reviser(stored, self.report, Scope(["window_start"]), out.path())
+        query = self.messages.start(out, lambda batch, fresh: reviser.add(batch, fresh.drop(*MESSAGE_ID)))
+        return LiveResult(query, reviser.results.read)
 
 
 def silence_alerts(messages: Stream, silence: timedelta = 5 * MINUTE, ended: bool = False) -> Flow:
     """Alert when a ride sends nothing for ``silence``: a timer that each message resets and a drop-off clears.
 
-    Timers are rows of the published table, so they survive a stop, and a late message can still withdraw one. They
-    show as alerts once some ride has been seen at or after their time, or at once if the stream has ``ended``.
+    Timers are stored, so they survive a stop. One is published as an alert once some ride has been seen at or after
+    its time, or at once if the stream has ``ended``. A late message can still withdraw an alert.
     """
     # Within a period of the silence's length, every message but the last is followed by another one in time.
     seen = (
         decode(messages, "ride_id", "ride_status")
-        .where("ride_id IS NOT NULL")
+        .where(F.isnotnull("ride_id") | is_heartbeat(messages))
         .select(
+            is_heartbeat(messages).alias(HEARTBEAT),
             "ride_id",
             floor_time("record_time", silence).alias("period"),
             F.col("record_time").alias("first_seen"),
@@ -75,17 +91,13 @@ def silence_alerts(messages: Stream, silence: timedelta = 5 * MINUTE, ended: boo
     def timers(periods: DataFrame) -> DataFrame:
         deadline = shift("last_seen", silence)
         reset = F.lead("first_seen").over(Window.partitionBy("ride_id").orderBy("period")) < deadline
-        alert_time = F.when(~F.col("last_dropoff").eqNullSafe(F.col("last_seen")), deadline).alias("alert_time")
-        lulls = periods.select("ride_id", "last_seen", alert_time, reset.alias("reset"))
-        return lulls.where("reset IS NOT TRUE").drop("reset")
-
-    def fired(table: DataFrame) -> DataFrame:
-        if ended:
-            return table.where("alert_time IS NOT NULL")
-        return table.where(F.col("alert_time") <= side_value(table, F.max("last_seen")))
+        lulls = periods.withColumns({"alert_time": deadline, "reset": reset})
+        running_out = lulls.where("reset IS NOT TRUE AND NOT last_dropoff <=> last_seen")
+        return running_out.select("ride_id", "last_seen", "alert_time")
 
     bounds = {"first_seen": "min(first_seen)", "last_seen": "max(last_seen)", "last_dropoff": "max(last_dropoff)"}
-    return Revised(seen, timers, Scope(["ride_id"]), ["ride_id", "period"], bounds).shown_as(fired)
+    pending = Revised(seen, timers, Scope(["ride_id"]), ["ride_id", "period"], bounds)
+    return Timed(pending, due="alert_time", clock="last_seen", ended=ended)
 
 
 def audit_lateness(
@@ -125,4 +137,4 @@ def audit_lateness(
         )
 
     final_watermark = shift("record_time", -delay).alias("final_watermark")
-    return Stepped(messages, step).shown_as(lambda state: state.select(*partition, *_VERDICTS, final_watermark))
+    return Stepped(messages, step, lambda state: state.select(*partition, *_VERDICTS, final_watermark), appends=False)

@@ -158,10 +158,9 @@ QUALIFY row_number() OVER (PARTITION BY ride_id ORDER BY record_time DESC, latit
 
 
 def ride_legs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stretch of a ride up to a drop-off or five silent minutes, from keyed state and a timer."""
-    messages = load_table(spark, data_dir, "ride_messages").select(*MESSAGE_ID, "payload", "record_time")
-    entries = 16 * shuffle_partitions(messages)
-    return tracking.ride_legs(replay(messages, "record_time"), work_output(spark), state_entries=entries).wait()
+    """Each stretch of a ride up to a drop-off or five silent minutes, once the stream has ended."""
+    messages = stream_table(spark, data_dir, "ride_messages", costly_rows=True)
+    return tracking.ride_legs(messages, ended=True).drain(spark)
 
 
 RIDE_LEGS_SQL = f"""
@@ -170,13 +169,13 @@ WITH instants AS (
            CASE WHEN bool_or(ride_status = 'dropoff') THEN 'dropoff'
                 WHEN (lead(record_time) OVER ride < record_time + INTERVAL 5 MINUTE) IS NOT TRUE THEN 'silence'
            END AS outcome
-    FROM (SELECT * REPLACE (date_trunc('second', record_time) AS record_time) FROM ({DECODED_MESSAGES_SQL}))
+    FROM ({DECODED_MESSAGES_SQL})
     WHERE ride_id IS NOT NULL AND ride_status IS NOT NULL
     GROUP BY ride_id, record_time
     WINDOW ride AS (PARTITION BY ride_id ORDER BY record_time)
 )
 SELECT ride_id, min(record_time) AS started, max(record_time) + to_minutes(if(max(outcome) = 'silence', 5, 0)) AS ended,
-       count(*) AS seconds_seen,
+       count(*) AS instants,
        array_to_string(list_sort(list_distinct(flatten(list(statuses)))), ',') AS statuses, max(outcome) AS outcome
 FROM (SELECT *, count(outcome) OVER (PARTITION BY ride_id ORDER BY record_time DESC) AS leg FROM instants)
 GROUP BY ride_id, leg

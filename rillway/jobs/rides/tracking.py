@@ -1,19 +1,19 @@
 """Following single rides."""
 
-from collections.abc import Iterator
 from datetime import timedelta
-from typing import Annotated
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillway.functions.aggregates import latest
-from rillway.functions.times import MINUTE, SECOND, floor_time, micros
+from rillway.functions.aggregates import Total, latest
+from rillway.functions.times import MINUTE
 from rillway.jobs.rides.decoding import decode
-from rillway.streaming.feeds import HEARTBEAT, Feed, is_heartbeat
-from rillway.streaming.keyed import KeyContext, KeyedProcessor, distinct_per_task, process_in_time_order
-from rillway.streaming.output import LiveResult, Output
-from rillway.streaming.sinks import append_to_files
+from rillway.operators.ordered import running
+from rillway.operators.sessions import tag_sessions
+from rillway.plans.chunks import stored_if_large
+from rillway.streaming.feeds import HEARTBEAT, Stream, is_heartbeat
+from rillway.streaming.flows import Flow
+from rillway.streaming.revisions import Revised, Scope, Timed
 
 
 def last_positions(messages: DataFrame) -> DataFrame:
@@ -24,42 +24,28 @@ def last_positions(messages: DataFrame) -> DataFrame:
     return positions.groupBy("ride_id").agg(last.alias("last")).select("ride_id", "last.*")
 
 
-class LegTracker(KeyedProcessor):
-    """Sums up a ride's messages until a drop-off or a silence ends the leg."""
-
-    output = "ride_id string, started long, ended long, seconds_seen long, statuses string, outcome string"
-
-    def __init__(self, silence: timedelta) -> None:
-        self.silence = micros(silence)
-
-    def on_rows(self, rows: list[dict], context: KeyContext) -> Iterator[tuple]:
-        leg = context.state.setdefault("leg", {"started": context.now, "seconds_seen": 0, "statuses": set()})
-        leg["seconds_seen"] += 1
-        leg["statuses"].update(row["ride_status"] for row in rows)
-        context.timers["silence"] = context.now + self.silence
-        if "dropoff" in leg["statuses"]:
-            del context.timers["silence"]
-            yield self._close(context, "dropoff")
-
-    def on_timer(self, name: str, context: KeyContext) -> Iterator[tuple]:
-        yield self._close(context, name)
-
-    def _close(self, context: KeyContext, outcome: str) -> tuple:
-        leg = context.state.pop("leg")
-        statuses = ",".join(sorted(leg["statuses"]))
-        return *context.key, leg["started"], context.now, leg["seconds_seen"], statuses, outcome
-
-
-def ride_legs(
-    messages: Annotated[DataFrame, Feed("record_time")],
-    out: Output,
-    silence: timedelta = 5 * MINUTE,
-    max_disorder: timedelta = 10 * MINUTE,
-    state_entries: int | None = None,
-) -> LiveResult:
-    """Append each stretch of a ride when it ends, to the second, with the statuses that it reported."""
-    fields, second = ["ride_id", "ride_status"], floor_time("record_time", SECOND).alias("time")
-    reports = decode(messages, *fields).select(*fields, second, is_heartbeat(messages).alias(HEARTBEAT))
-    known = distinct_per_task(reports.where(f"{HEARTBEAT} OR (ride_id IS NOT NULL AND ride_status IS NOT NULL)"))
-    legs = process_in_time_order(known, ["ride_id"], "time", max_disorder, LegTracker(silence), state_entries)
-    return append_to_files(legs.withColumns({name: F.timestamp_micros(name) for name in ("started", "ended")}), out)
+def ride_legs(messages: Stream, silence: timedelta = 5 * MINUTE, ended: bool = False) -> Flow:
+    """Each stretch of a ride up to a drop-off or a ``silence``, with the number of instants and the statuses seen.
+
+    Messages may come in any order, and times are exact. A leg is a timer for its end, which each message resets. It is
+    published once some ride has been seen at or after that end, or at once if the stream has ``ended``.
+    """
+    fields = ["ride_id", "ride_status"]
+    reports = decode(messages, *fields).select(*fields, "record_time", is_heartbeat(messages).alias(HEARTBEAT))
+    known = reports.where(f"{HEARTBEAT} OR (ride_id IS NOT NULL AND ride_status IS NOT NULL)")
+    timers = Revised(known, lambda rows: _legs(rows, silence), Scope(["ride_id"]))
+    return Timed(timers, due="ended", clock="record_time", ended=ended)
+
+
+def _legs(reports: DataFrame, silence: timedelta) -> DataFrame:
+    """The drop-offs before an instant cut a ride into trips, and the legs of a trip are its sessions."""
+    # A drop-off belongs to the leg that it ends, so it sorts after the other reports of its instant.
+    statuses = stored_if_large(reports.distinct().withColumn("drops_off", F.expr("int(ride_status = 'dropoff')")))
+    trips = running(statuses, ["ride_id"], ["record_time", "drops_off"], trip=Total("sum", "drops_off", False))
+    tagged = tag_sessions(stored_if_large(trips.fillna({"trip": 0})), ["ride_id", "trip"], "record_time", silence)
+    return tagged.groupBy("ride_id", F.col("session_start").alias("started")).agg(
+        F.expr("if(max(drops_off) = 1, max(record_time), max(session_end)) AS ended"),
+        F.count_distinct("record_time").alias("instants"),
+        F.array_join(F.sort_array(F.collect_set("ride_status")), ",").alias("statuses"),
+        F.expr("if(max(drops_off) = 1, 'dropoff', 'silence') AS outcome"),
+    )

@@ -15,14 +15,18 @@ from rillway.jobs.text.search import top_per_prefix
 from rillway.operators.ranking import top_per_key
 from rillway.operators.sessions import sessionize
 from rillway.operators.windows import assign_windows, fixed, sliding
+from rillway.sources.catalog import CatalogTable
 from rillway.sources.formats import export_rows, import_rows
 from rillway.sources.text import read_lines
 from rillway.streaming.feeds import Stream
-from rillway.streaming.flows import Flow, Merged
+from rillway.streaming.flows import Flow
+from rillway.streaming.output import LiveResult, Output
 from rillway.streaming.revisions import Revised, SlidingScope
+from rillway.streaming.sinks import CatalogBatches
 
 # A hashtag. The group is the tag without its sign.
 HASHTAG = "#([A-Za-z0-9_]+)"
+WORD_COUNTS = "window_start timestamp, window_end timestamp, word string, occurrences bigint"
 _LATEST_EPOCH_SECOND = 10**10
 
 
@@ -33,12 +37,21 @@ def parse_edits(export: DataFrame, field: str) -> DataFrame:
     return typed.drop("edit").where(f"{field} IS NOT NULL AND seconds BETWEEN 0 AND {_LATEST_EPOCH_SECOND}")
 
 
-def count_comment_words(export: Stream, size: timedelta = 2 * MINUTE) -> Flow:
-    """Count the words of the comments per window. Each batch appends its counts, which add up on reading."""
-    occurrences = assign_windows(_comments(export), "time", fixed(size)).select(
-        "window_start", "window_end", words("comment", ASCII_WORD).alias("word"), F.lit(1).alias("occurrences")
-    )
-    return Merged(occurrences, ["window_start", "window_end", "word"], {"occurrences": "sum(occurrences)"})
+def count_comment_words(export: Stream, out: Output, table: CatalogTable, size: timedelta = 2 * MINUTE) -> LiveResult:
+    """Append each batch's counts of the comments' words per window to a table, which is created if it is missing.
+
+    Late comments add further rows for their window. The view ``<table>_totals`` adds them up.
+    """
+    spark, keys = export.sparkSession, ["window_start", "window_end", "word"]
+    occurrences = assign_windows(_comments(export), "time", fixed(size)).withColumn("word", words("comment", ASCII_WORD))
+    counts, view = CatalogBatches(spark, out, table, WORD_COUNTS), f"{table.name}_totals"
+    totals = f"SELECT {', '.join(keys)}, sum(occurrences) AS occurrences FROM {table.name} GROUP BY ALL"
+    spark.sql(f"CREATE VIEW IF NOT EXISTS {view} AS {totals}")
+
+    def handle(rows: DataFrame, batch: int) -> None:
+        counts.add(batch, rows.groupBy(*keys).agg(F.count("*").alias("occurrences")))
+
+    return LiveResult(out.each_batch(occurrences.select(*keys), handle), lambda: spark.table(view))
 
 
 def complete_hashtags(

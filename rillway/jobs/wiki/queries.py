@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rillway.jobs.wiki import edits
+from rillway.sources.catalog import work_table
 from rillway.sources.tables import load_table
 from rillway.streaming.feeds import stream_table
+from rillway.streaming.output import work_output
 
 PARSED_EDITS_SQL = """
 SELECT if(json_type(edit, '$.comment') = 'VARCHAR', edit ->> '$.comment', NULL) AS comment,
@@ -17,7 +19,8 @@ WHERE json_type(edit, '$.timestamp') IN ('UBIGINT', 'BIGINT', 'DOUBLE') AND seco
 
 def comment_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of the streamed comments, counted per two minutes."""
-    return edits.count_comment_words(stream_table(spark, data_dir, "wiki_edits", costly_rows=True)).drain(spark)
+    export = stream_table(spark, data_dir, "wiki_edits", costly_rows=True)
+    return edits.count_comment_words(export, work_output(spark), work_table(spark, "word_counts")).wait()
 
 
 COMMENT_WORD_COUNTS_SQL = f"""

@@ -16,6 +16,9 @@ from rillway.ml.inference import LabelledVectors, Model, run_inference, to_numpy
 OUTLIER = -1
 # A model is sent to every task, so its size needs a bound.
 MAX_CENTRES = 100_000
+# Unit vectors and their means are at most 2 apart.
+_BEYOND_ANY_DISTANCE = 3.0
+_ROUNDING = 1e-9
 
 
 def unit_length(vectors: np.ndarray) -> np.ndarray:
@@ -31,9 +34,12 @@ class Centres(LabelledVectors, Model):
     outputs = "cluster_id int, distance double"
 
     def predict(self, vectors: np.ndarray) -> tuple[np.ndarray, ...]:
+        distances = self._distances(vectors)
+        return self.labels[distances.argmin(axis=1)], distances.min(axis=1)
+
+    def _distances(self, vectors: np.ndarray) -> np.ndarray:
         scaled = unit_length(vectors)
-        squares = np.stack([np.square(scaled - centre).sum(axis=1) for centre in self.vectors], axis=1)
-        return self.labels[squares.argmin(axis=1)], np.sqrt(squares.min(axis=1))
+        return np.sqrt(np.stack([np.square(scaled - centre).sum(axis=1) for centre in self.vectors], axis=1))
 
 
 @dataclass(frozen=True)
@@ -136,23 +142,36 @@ def fit_outlier_detector(rows: DataFrame, vector: str, centres: Centres, deviati
 
 @dataclass(frozen=True)
 class OnlineCentres(Centres):
-    """Mini-batch k-means: each centre is the mean of the ``counts`` vectors that it has absorbed."""
+    """Mini-batch k-means: each centre is the mean of the ``counts`` vectors that it has absorbed.
+
+    ``drift`` adds up the most by which each step could have changed the difference between a vector's distances to
+    two centres. A prediction therefore holds until the drift has grown to ``safe``.
+    """
 
     counts: np.ndarray
+    drift: float
+    outputs = "cluster_id int, safe double"
 
     @classmethod
     def empty(cls, dimensions: int) -> "OnlineCentres":
-        return cls(np.arange(0), np.empty((0, dimensions)), np.empty(0))
+        return cls(np.arange(0), np.empty((0, dimensions)), np.empty(0), 0.0)
+
+    def predict(self, vectors: np.ndarray) -> tuple[np.ndarray, ...]:
+        distances = np.column_stack([self._distances(vectors), np.full(len(vectors), _BEYOND_ANY_DISTANCE)])
+        nearest, second = np.partition(distances, 1)[:, :2].T
+        return self.labels[distances.argmin(axis=1)], self.drift + np.maximum(second - nearest - _ROUNDING, 0)
 
     def seeded(self, vectors: np.ndarray) -> "OnlineCentres":
-        """With further centres at ``vectors``."""
+        """With further centres at ``vectors``, any of which may be nearer than the others."""
         counts = np.append(self.counts, np.zeros(len(vectors)))
-        return OnlineCentres(np.arange(len(counts)), np.vstack([*self.vectors, vectors]), counts)
+        drift = self.drift + _BEYOND_ANY_DISTANCE * bool(len(vectors))
+        return OnlineCentres(np.arange(len(counts)), np.vstack([*self.vectors, vectors]), counts, drift)
 
     def absorb(self, rows: DataFrame, vector: str) -> "OnlineCentres":
         means = cluster_means(rows, vector, self)
         vectors, counts = self.vectors.copy(), self.counts.copy()
         counts[means.labels] += means.counts
-        share = means.counts / counts[means.labels]
-        vectors[means.labels] += (means.vectors - vectors[means.labels]) * share[:, None]
-        return OnlineCentres(self.labels, vectors, counts)
+        moves = (means.vectors - vectors[means.labels]) * (means.counts / counts[means.labels])[:, None]
+        vectors[means.labels] += moves
+        two_longest = np.sort(np.linalg.norm(moves, axis=1))[-2:]
+        return OnlineCentres(self.labels, vectors, counts, self.drift + float(two_longest.sum()))

@@ -18,6 +18,7 @@ from rillway.functions.columns import ColumnOrName, as_column
 from rillway.functions.times import NO_TIME, micros
 from rillway.plans.chunks import split_hot_keys
 
+_INPUTS = ("_weight", "_instant", "_since")
 _OUTCOME_COLUMNS = ("stop", "weight_at_stop", "instant_at_stop", "opened", "open_weight", "open_instant")
 
 
@@ -30,12 +31,14 @@ def number_batches(
     weight: ColumnOrName | None = None,
     wait: timedelta | None = None,
     clock: str | None = None,
+    since: str | None = None,
 ) -> DataFrame:
     """Add ``batch_no``, from 0 for each key, and ``opens_batch``, which is true for the first row of a batch.
 
     A row joins the current batch unless their weights together would exceed ``budget``, or its ``clock`` is ``wait``
     or more after that of the batch's first row. Weights default to 1 and must be neither null nor negative; the
-    clock must not fall in ``order``. A row above the budget is alone in its batch.
+    clock must not fall in ``order``. A row above the budget is alone in its batch. The wait may count from the first
+    row's time ``since`` instead, which must not be later than the clock of any row after it.
     """
     if budget is None and wait is None:
         raise ValueError("give a budget, a wait or both")
@@ -45,6 +48,7 @@ def number_batches(
     inputs = {
         "_weight": F.lit(0) if budget is None else F.lit(1) if weight is None else as_column(weight),
         "_instant": F.lit(0) if wait is None else F.unix_micros(clock),
+        "_since": F.lit(0) if wait is None else F.unix_micros(since or clock),
         "_continued": F.lit(0),
         "_opened": F.lit(0),
     }
@@ -71,7 +75,8 @@ class _Packer:
         """Number the batches, given how many rows of each chunk continue a batch and how many were opened before."""
         ends = np.append(starts[1:], chunks.num_rows)
         sizes = ends - starts
-        following = self._batch_ends(chunks["_weight"].to_numpy(), chunks["_instant"].to_numpy()).tolist()
+        inputs = (chunks[name].to_numpy() for name in _INPUTS)
+        following = self._batch_ends(*inputs, np.repeat(np.arange(len(starts)), sizes)).tolist()
         opens = np.zeros(chunks.num_rows, dtype=bool)
         for row, end in zip((starts + chunks["_continued"].to_numpy()[starts]).tolist(), ends.tolist(), strict=True):
             while row < end:
@@ -82,8 +87,8 @@ class _Packer:
         return {"batch_no": pa.array(count - 1 + np.repeat(correction, sizes)), "opens_batch": pa.array(opens)}
 
     def outcomes(self, chunks: pa.Table, starts: np.ndarray) -> dict[str, pa.Array]:
-        weights, instants = (np.split(chunks[name].to_numpy(), starts[1:]) for name in ("_weight", "_instant"))
-        per_column = zip(*map(self._chunk_outcomes, weights, instants), strict=True)
+        weights, *times = (np.split(chunks[name].to_numpy(), starts[1:]) for name in _INPUTS)
+        per_column = zip(*map(self._chunk_outcomes, weights, *times), strict=True)
         return {
             **{name: pa.array(lists) for name, lists in zip(_OUTCOME_COLUMNS, per_column, strict=True)},
             "chunk_rows": pa.array([len(chunk) for chunk in weights]),
@@ -107,22 +112,24 @@ class _Packer:
                 open_weight += outcomes["chunk_weight"][chunk].as_py()
         return {"_continued": continued, "_opened": opened_before}
 
-    def _batch_ends(self, weights: np.ndarray, instants: np.ndarray) -> np.ndarray:
-        """For every row, the position after the last row of the batch that it would open."""
-        filled = np.cumsum(weights)
-        elapsed = np.cumsum(np.clip(np.diff(instants, prepend=instants[0]), 0, self.wait))
+    def _batch_ends(self, weights: np.ndarray, instants: np.ndarray, since: np.ndarray, chunk: np.ndarray) -> np.ndarray:
+        """For every row, the position after the last row of the batch that it would open in its ``chunk``."""
+        filled, known = np.cumsum(weights), np.sort(instants)
         by_weight = np.searchsorted(filled, filled - weights + self.budget, side="right")
-        by_time = np.searchsorted(elapsed, elapsed + self.wait, side="left")
-        return np.maximum(np.minimum(by_weight, by_time), np.arange(1, len(weights) + 1))
+        # As ranks, the times of all chunks fit one after the other into a single ascending sequence.
+        clocks, deadlines = (chunk * (len(known) + 1) + known.searchsorted(at) for at in (instants, since + self.wait))
+        return np.maximum(np.minimum(by_weight, clocks.searchsorted(deadlines)), np.arange(1, len(weights) + 1))
 
-    def _chunk_outcomes(self, weights: np.ndarray, instants: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _chunk_outcomes(self, weights: np.ndarray, instants: np.ndarray, since: np.ndarray) -> tuple[np.ndarray, ...]:
         """For each row that could be the first to open a batch: the batches opened and the one left open."""
-        ends, rows, filled = self._batch_ends(weights, instants), np.arange(len(weights)), np.cumsum(weights)
+        rows, filled = np.arange(len(weights)), np.cumsum(weights)
+        ends = self._batch_ends(weights, instants, since, np.zeros_like(rows))
         last_opener = np.where(ends < len(rows), ends, rows)
         hops = (last_opener != rows).astype(np.int64)
         while hops[last_opener].any():
             hops, last_opener = hops + hops[last_opener], last_opener[last_opener]
         advances = (weights > 0) | (np.diff(instants, prepend=instants[0] - 1) > 0)
-        stop = np.flatnonzero(advances[: ends[0] + 1])
+        fits = (filled <= self.budget) & (instants < instants[0] + self.wait)
+        stop = np.flatnonzero(advances[: fits.sum() + 1])
         last = last_opener[stop]
-        return stop, filled[stop], instants[stop], hops[stop] + 1, filled[-1] - (filled - weights)[last], instants[last]
+        return stop, filled[stop], instants[stop], hops[stop] + 1, filled[-1] - (filled - weights)[last], since[last]

@@ -65,7 +65,7 @@ def _cells(placed: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataF
 
 def _with_session_start(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace each cell's start by that of its session."""
-    in_order = Window.partitionBy(*keys).orderBy("session_start", "cell_gap")
+    in_order = Window.partitionBy(*keys).orderBy("session_start", "session_end")
     covered_until = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opening = F.when(covered_until > F.col("session_start"), None).otherwise(F.col("session_start"))
     latest_opening = F.max("_opening").over(in_order.rowsBetween(Window.unboundedPreceding, 0))

@@ -1,47 +1,41 @@
 """Stateful steps whose state is a table.
 
 Spark's keyed state runs all of a key's rows through one task. A step written on DataFrames can instead split a hot
-key like any batch job. Its state is written once per micro-batch, so it should hold only what is still open.
+key like any batch job. Its state is rows with columns of any type: single values, lists, sets, maps or timers.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillway.functions.times import EPOCH, micros
-from rillway.streaming.feeds import ARRIVAL, END_OF_STREAM, without_heartbeats
+from rillway.plans.lineage import cached
+from rillway.streaming.feeds import ARRIVAL, without_heartbeats
 from rillway.streaming.flows import Flow, Transform
 from rillway.streaming.output import LiveResult, Output
-from rillway.streaming.tables import BatchTable
+from rillway.streaming.progress import FAR, ProgressLog
+from rillway.streaming.tables import BatchTable, UpsertTable
 
-# Beyond any real time, and yet safe to add durations to.
-_FAR_MICROS = 1 << 61
+TIMER = "timer"
 
 
 @dataclass(frozen=True)
 class Turn:
-    """One micro-batch, and the state that the one before it left. The first has no state."""
+    """One micro-batch, and the state that the one before it left. The first has no state.
+
+    ``now`` is the newest arrival time so far. Later batches may hold that same instant again, but no earlier one.
+    """
 
     batch: int
     arrived: DataFrame
     state: DataFrame | None
-    is_whole_input: bool = False
+    now: Column
 
     @property
     def rows(self) -> DataFrame:
         return without_heartbeats(self.arrived)
 
-    @cached_property
-    def now(self) -> Column:
-        """The batch's newest arrival time. Later batches may hold that same instant again, but no earlier one."""
-        newest = _FAR_MICROS if self.is_whole_input else self.arrived.agg(F.unix_micros(F.max(ARRIVAL))).first()[0]
-        if newest is None:
-            return F.timestamp_micros(F.lit(-_FAR_MICROS))
-        return F.timestamp_micros(F.lit(_FAR_MICROS if newest >= micros(END_OF_STREAM - EPOCH) else newest))
-
     def with_carried(self, rows: DataFrame, condition: str = "true") -> DataFrame:
         """``rows``, and with the same columns the rows of the state that meet ``condition``."""
         return rows if self.state is None else self.state.where(condition).select(*rows.columns).unionByName(rows)
@@ -51,26 +45,50 @@ class Turn:
 class Stepped(Flow):
     """Stores ``step(turn)`` as the new state after each micro-batch, and appends ``emit(state)`` to the results.
 
-    Without ``emit`` the state itself is the result. Results come from the stored state, so a batch that is run
-    again publishes the same rows even if the step isn't deterministic.
+    Results come from the stored state, so a batch that is run again publishes the same rows even if the step isn't
+    deterministic. With ``appends`` off, they replace the earlier ones. ``counters`` are amounts to sum over all rows.
+
+    Without ``keys`` all state passes through every step, so it should hold only what is still open. With them, a step
+    gets and replaces only the state of the keys that have a row in the batch, or a row of state whose column ``TIMER``
+    the clock has reached since the batch before. All other state is neither read nor rewritten.
     """
 
     rows: DataFrame
     step: Callable[[Turn], DataFrame]
-    emit: Transform | None = None
+    emit: Transform
+    keys: Sequence[str] = ()
+    counters: Mapping[str, Column] = field(default_factory=dict)
+    appends: bool = True
 
     def compute(self) -> DataFrame:
-        state = self.step(Turn(0, self.rows, None, is_whole_input=True))
-        return self.emit(state) if self.emit else state
+        return self.emit(self.step(Turn(0, self.rows, None, F.timestamp_micros(F.lit(FAR)))))
+
+    def shown_as(self, present: Transform) -> "Stepped":
+        """The same flow, with ``present`` applied to the rows that each batch publishes."""
+        return replace(self, emit=lambda state: present(self.emit(state)))
 
     def publish(self, out: Output) -> LiveResult:
         spark = self.rows.sparkSession
-        results = BatchTable(spark, out.path())
-        state = BatchTable(spark, out.path("state")) if self.emit else results
-
-        def handle(rows: DataFrame, batch: int) -> None:
-            state.replace(batch, self.step(Turn(batch, rows, state.before(batch))))
-            if self.emit:
-                results.add(batch, self.emit(state.read(batch)))
-
-        return LiveResult(out.each_batch(self.rows, handle), results.read)
+        results, log = BatchTable(spark, out.path()), ProgressLog(spark, out)
+        clocks = {ARRIVAL: F.col(ARRIVAL) if ARRIVAL in self.rows.columns else F.lit(None).cast("timestamp")}
+        state = UpsertTable(spark, out.path("state"), self.keys) if self.keys else BatchTable(spark, out.path("state"))
+
+        def step_all(rows: DataFrame, batch: int, now: Column) -> DataFrame:
+            state.replace(batch, self.step(Turn(batch, rows, state.before(batch), now)))
+            return state.read(batch)
+
+        def step_keys(rows: DataFrame, batch: int, now: Column) -> DataFrame:
+            awake = None
+            if state.has_batches(batch - 1):
+                woken = state.keys_with((F.col(TIMER) > log.after(batch - 1).time) & (F.col(TIMER) <= now), batch - 1)
+                awake = without_heartbeats(rows).select(*self.keys).union(woken).distinct()
+            state.add(batch, self.step(Turn(batch, rows, state.before(batch, among=awake), now)), cleared=awake)
+            return state.added(batch)
+
+        def handle(arrived: DataFrame, batch: int) -> None:
+            with cached(arrived) as rows:
+                now = log.advance(batch, rows, clocks, self.counters).time
+                stepped = (step_keys if self.keys else step_all)(rows, batch, now)
+            (results.add if self.appends else results.replace)(batch, self.emit(stepped))
+
+        return LiveResult(out.each_batch(self.rows, handle), results.read, log.counters)

@@ -10,13 +10,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DataType
 
 from rillway.plans.lineage import cached
 from rillway.sources.catalog import CatalogTable
 from rillway.sources.messages import MESSAGE_ID
 from rillway.streaming.flows import Flow
 from rillway.streaming.output import LiveResult, Output
+from rillway.streaming.sinks import CatalogBatches
 from rillway.streaming.tables import BatchTable, MergedTable
 
 _WORD = ["offset_word", "topic", "partition_id"]
@@ -33,39 +33,24 @@ class DeliveredOnce(Flow):
 
     def publish(self, out: Output) -> LiveResult:
         results = BatchTable(self.messages.sparkSession, out.path())
-        return LiveResult(self._start(out, results, lambda batch: None), results.read)
+        return LiveResult(self.start(out, results.add), results.read)
 
     def publish_to(self, out: Output, table: CatalogTable, schema: str) -> LiveResult:
         """Publish as a catalog table with one partition per batch, which is created with ``schema`` if missing."""
-        spark, table = self.messages.sparkSession, table.located(out.path())
-        results = BatchTable(spark, table.location)
-        # The catalog points at the batches' own folders.
-        results.compact_after = None
+        results = CatalogBatches(self.messages.sparkSession, out, table, schema)
+        return LiveResult(self.start(out, results.add), results.read)
 
-        def register(batch: int) -> None:
-            table.add_partitions(spark, "batch", {batch: results.folders()[batch]})
-
-        table.create(spark, schema, partition="batch")
-        # A catalog that lives in memory has forgotten the batches of earlier runs.
-        table.add_partitions(spark, "batch", results.folders())
-        out.require_own(spark, table)
-        query = DeliveredOnce(self.messages.to(DataType.fromDDL(schema)))._start(out, results, register)
-        return LiveResult(query, lambda: table.read(spark).drop("batch"))
-
-    def _start(self, out: Output, results: BatchTable, written: Callable[[int], None]) -> StreamingQuery:
-        seen = MergedTable(results.spark, out.path("offsets"), _WORD, {"seen": "bit_or(seen)"})
+    def start(self, out: Output, sink: Callable[[int, DataFrame], None]) -> StreamingQuery:
+        """Hand each batch's number and new messages to ``sink``, which has to ignore a repeated batch."""
+        seen = MergedTable(self.messages.sparkSession, out.path("offsets"), _WORD, {"seen": "bit_or(seen)"})
 
         def handle(rows: DataFrame, batch: int) -> None:
-            unique = rows.dropDuplicates(MESSAGE_ID)
-            if seen.has_batches(batch - 1):
-                with cached(_with_bit(unique)) as marked:
-                    earlier = seen.read(batch - 1, among=marked.select(*_WORD).distinct())
+            with cached(_with_bit(rows.dropDuplicates(MESSAGE_ID))) as marked:
+                fresh = marked
+                if (earlier := seen.before(batch, among=marked.select(*_WORD).distinct())) is not None:
                     fresh = marked.join(earlier, _WORD, "left").where("coalesce(seen, 0) & offset_bit = 0")
-                    results.add(batch, fresh.select(*rows.columns))
-            else:
-                results.add(batch, unique)
-            seen.add(batch, _with_bit(results.added(batch)).withColumnRenamed("offset_bit", "seen"))
-            written(batch)
+                sink(batch, fresh.select(*rows.columns))
+                seen.add(batch, marked.withColumnRenamed("offset_bit", "seen"))
 
         return out.each_batch(self.messages, handle)
 

@@ -7,6 +7,7 @@ heartbeat: a row that has ``heartbeat`` set and nothing but the clock. Jobs on a
 
 import json
 import math
+import time
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from typing import Annotated
@@ -17,7 +18,6 @@ from pyspark.sql.types import StructType
 
 from rillway.plans.lineage import work_folder
 from rillway.plans.sizing import MEBIBYTE, SPLIT_BYTES, estimated_bytes, spread, tasks_per_stage
-from rillway.sources.files import list_files
 from rillway.sources.filesystem import FileSystem
 from rillway.sources.tables import load_table, parquet_schema, table_path
 
@@ -27,6 +27,7 @@ HEARTBEAT = "heartbeat"
 END_OF_STREAM = datetime(2262, 1, 1, tzinfo=UTC)
 
 _MS_BETWEEN_FILES = 10
+_COARSEST_FILE_TIME_SECONDS = 1
 
 
 @dataclass(frozen=True)
@@ -85,17 +86,35 @@ def replay(
         path = files.new_folder(folder, "sorted").path
         by_origin = rows.withColumn("_origin", F.spark_partition_id())
         by_origin.repartitionByRange(batches * per_batch, order, "_origin").drop("_origin").write.parquet(path)
-        if not _stamp_in_order(files, files.glob(f"{path}/part-*")):
-            _list_in_order(spark, path)
+        if not _stamp_in_order(files, parts := files.glob(f"{path}/part-*")):
+            path = _copy_in_order(spark, parts, per_batch, files.new_folder(folder, "copied").path)
         files.create_text(manifest, json.dumps({"path": path, "files_per_batch": per_batch}))
+    elif (replayed := spark.read.parquet(json.loads(files.read_text(manifest))["path"]).count()) != rows.count():
+        raise ValueError(f"the table has changed since {replayed} rows of it were replayed; start in a new folder")
     plan = json.loads(files.read_text(manifest))
     reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", plan["files_per_batch"])
     return reader.parquet(plan["path"])
 
 
-def with_heartbeat(rows: DataFrame, clock: str, time: datetime) -> DataFrame:
-    """``rows`` and a heartbeat, which promises that no later row has a ``clock`` before ``time``."""
-    beat = rows.sparkSession.range(0, 1, 1, 1).select(F.lit(time).alias(clock), F.lit(True).alias(HEARTBEAT))
+class Ending:
+    """Ends a stream whose rows come in no order, and so carry no heartbeat of their own.
+
+    Run the job on ``stream`` until it has taken all rows, call ``end``, and let it take one more batch.
+    """
+
+    def __init__(self, rows: DataFrame, folder: str) -> None:
+        self._beat = with_heartbeat(rows.sparkSession.range(0).drop("id"), ARRIVAL, END_OF_STREAM)
+        self._folder = folder
+        beats = watch_folder(rows.sparkSession, f"{folder}/*.parquet", self._beat.schema)
+        self.stream = rows.unionByName(beats, allowMissingColumns=True)
+
+    def end(self) -> None:
+        self._beat.write.mode("ignore").parquet(self._folder)
+
+
+def with_heartbeat(rows: DataFrame, clock: str, reached: datetime) -> DataFrame:
+    """``rows`` and a heartbeat, which promises that no later row has a ``clock`` before ``reached``."""
+    beat = rows.sparkSession.range(0, 1, 1, 1).select(F.lit(reached).alias(clock), F.lit(True).alias(HEARTBEAT))
     return rows.unionByName(beat, allowMissingColumns=True)
 
 
@@ -119,12 +138,9 @@ def _stamp_in_order(files: FileSystem, paths: list[str]) -> bool:
     return True
 
 
-def _list_in_order(spark: SparkSession, folder: str) -> None:
-    """The file source prefers a file sink's listing to the file system's, so one with made-up times orders it too."""
-    sizes = list_files(spark, folder).select("_metadata.file_path", "file_bytes").collect()
-    common = {"isDir": False, "blockReplication": 1, "blockSize": SPLIT_BYTES, "action": "add"}
-    entries = [
-        json.dumps({"path": path, "size": size, "modificationTime": position, **common})
-        for position, (path, size) in enumerate(sorted(sizes), start=1)
-    ]
-    FileSystem(spark, folder).create_text(f"{folder}/_spark_metadata/0", "\n".join(["v1", *entries]))
+def _copy_in_order(spark: SparkSession, paths: list[str], per_batch: int, folder: str) -> str:
+    """Write each micro-batch's files after those of the one before, so that they are younger in fact."""
+    for first in range(0, len(paths), per_batch):
+        spark.read.parquet(*paths[first : first + per_batch]).repartition(per_batch).write.mode("append").parquet(folder)
+        time.sleep(_COARSEST_FILE_TIME_SECONDS)
+    return folder

@@ -7,7 +7,7 @@ further ones are in ``revisions``, ``carry``, ``joins`` and ``delivery``.
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -93,13 +93,17 @@ class Upserted(Flow):
 
 @dataclass(frozen=True)
 class Merged(Flow):
-    """Changes folded into a table with one row per key, which may begin as ``start``. See ``MergedTable``."""
+    """Changes folded into a table with one row per key, which may begin as ``start``. See ``MergedTable``.
+
+    ``counters`` are SQL aggregates over the stored rows, including those that aren't ``shown``.
+    """
 
     changes: DataFrame
     keys: Sequence[str]
     merge: Mapping[str, str]
     start: DataFrame | None = None
     shown: Shown = ALL_OF_IT
+    counters: Mapping[str, str] = field(default_factory=dict)
 
     def compute(self) -> DataFrame:
         rows = self.changes if self.start is None else self._start().unionByName(self.changes)
@@ -109,7 +113,13 @@ class Merged(Flow):
         table = MergedTable(self.changes.sparkSession, out.path(), self.keys, self.merge, self.shown)
         if self.start is not None and not table.has_batches():
             table.replace(BEFORE_FIRST_BATCH, self._start())
-        return LiveResult(out.each_batch(self.changes, lambda rows, batch: table.add(batch, rows)), table.published)
+
+        def counted() -> dict[str, int]:
+            totals = table.read().agg(*named(**self.counters)).first() if self.counters and table.has_batches() else ()
+            return {name: total or 0 for name, total in zip(self.counters, totals, strict=False)}
+
+        query = out.each_batch(self.changes, lambda rows, batch: table.add(batch, rows))
+        return LiveResult(query, table.published, counted)
 
     def _start(self) -> DataFrame:
         """With nulls in the columns that only the changes have."""

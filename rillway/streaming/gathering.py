@@ -1,4 +1,4 @@
-"""Gathering each key's arrivals: into panes by count or delay, into lists of a fixed size, or to drop repeats.
+"""Gathering each key's arrivals: into panes by count or delay, or into lists of a fixed size.
 
 Results don't depend on how the stream is cut into micro-batches, and hot keys are processed in chunks.
 """
@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from rillway.functions.aggregates import Total, array_agg
 from rillway.functions.columns import as_column
 from rillway.functions.numbers import divide_toward_zero
-from rillway.functions.times import shift
+from rillway.functions.times import MICROSECOND, shift
 from rillway.operators.batching import number_batches
 from rillway.operators.ordered import number_rows
 from rillway.plans.skew import join_on_equal
-from rillway.streaming.carry import Stepped, Turn
+from rillway.streaming.carry import TIMER, Stepped, Turn
 from rillway.streaming.feeds import ARRIVAL, END_OF_STREAM, Arrivals
 from rillway.streaming.flows import Flow
 
@@ -34,8 +34,8 @@ def gather_panes(
     """Fire a key's pane when it has ``max_rows`` rows or ``max_wait`` after its first, whichever comes first.
 
     A pane has ``opened``, its number of ``rows`` and ``totals``. Rows that arrive together go by ``tiebreak``.
-    ``numbered`` adds ``pane_index``, for which one counter per key is kept for good. An open pane is carried as one
-    row of totals, whatever its size.
+    ``numbered`` adds ``pane_index``, from a counter per key that only that key's batches touch. An open pane is
+    carried as one row of totals, whatever its size.
     """
     values = [as_column(total.value).alias(name) for name, total in totals.items()]
 
@@ -59,50 +59,42 @@ def gather_panes(
             *[total.of(name).alias(name) for name, total in totals.items()],
         )
         fires = (shift(ARRIVAL, max_wait) <= turn.now) | F.col("rows").eqNullSafe(max_rows)
-        panes = panes.withColumn("status", F.when(fires, "fired").otherwise("open"))
-        panes = _numbered_on(panes, turn, keys) if numbered else panes
-        return panes.unionByName(candidates.where(undecided), allowMissingColumns=True)
+        panes = panes.withColumns(
+            {"status": F.when(fires, "fired").otherwise("open"), TIMER: F.when(~fires, shift(ARRIVAL, max_wait))}
+        )
+        held = candidates.where(undecided).withColumn(TIMER, shift(ARRIVAL, MICROSECOND))
+        return (_numbered_on(panes, turn, keys) if numbered else panes).unionByName(held, allowMissingColumns=True)
 
     def emit(state: DataFrame) -> DataFrame:
         index = [F.col("batch_no").alias("pane_index")] if numbered else []
         return state.where("status = 'fired'").select(*keys, *index, F.col(ARRIVAL).alias("opened"), "rows", *totals)
 
-    return Stepped(stream, step, emit)
+    return Stepped(stream, step, emit, keys if numbered else ())
 
 
 def gather_batches(stream: Arrivals, keys: Sequence[str], value: str, size: int) -> Flow:
-    """Emit each key's ``values`` in lists of ``size`` as soon as they are full, and the rest when the stream ends."""
+    """Emit each key's ``values`` in lists of ``size`` as soon as they are full, and the rest when the stream ends.
+
+    Rows may come in any order. A key's remainder is only touched by the batches that bring it more values.
+    """
 
     def step(turn: Turn) -> DataFrame:
-        waiting = turn.rows.select(*keys, ARRIVAL, value)
+        waiting = turn.rows.select(*keys, value, F.lit(True).alias("fresh"))
         if turn.state is not None:
             carried = turn.state.where("status = 'open'").select(*keys, F.explode("values").alias(value))
             waiting = waiting.unionByName(carried, allowMissingColumns=True)
         batch_no = divide_toward_zero(F.col("row_no") - 1, F.lit(size)).alias("batch_no")
-        batches = number_rows(waiting, keys, [ARRIVAL], "row_no").groupBy(*keys, batch_no)
+        batches = number_rows(waiting, keys, ["fresh", value], "row_no").groupBy(*keys, batch_no)
         fires = (F.size("values") == size) | (turn.now >= END_OF_STREAM)
-        filled = batches.agg(array_agg(value, "row_no").alias("values"))
-        return _numbered_on(filled.withColumn("status", F.when(fires, "fired").otherwise("open")), turn, keys)
+        filled = batches.agg(array_agg(value, "row_no").alias("values")).withColumns(
+            {"status": F.when(fires, "fired").otherwise("open"), TIMER: F.when(~fires, F.lit(END_OF_STREAM))}
+        )
+        return _numbered_on(filled, turn, keys)
 
     def emit(state: DataFrame) -> DataFrame:
         return state.where("status = 'fired'").select(*keys, "batch_no", "values")
 
-    return Stepped(stream, step, emit)
-
-
-def deduplicate(stream: Arrivals, keys: Sequence[str], duration: timedelta) -> Flow:
-    """Let a key's row through, drop its rows for the next ``duration``, and then forget the key.
-
-    Dropped rows don't extend the time. Spark's ``dropDuplicatesWithinWatermark`` only promises a least duration.
-    """
-
-    def step(turn: Turn) -> DataFrame:
-        candidates = turn.with_carried(turn.rows.withColumn("_batch", F.lit(turn.batch).cast("long")), "_remembered")
-        runs = number_batches(candidates, keys, [ARRIVAL, "_batch"], wait=duration, clock=ARRIVAL)
-        flags = {"_fresh": F.col("_batch") == turn.batch, "_remembered": shift(ARRIVAL, duration) > turn.now}
-        return runs.where("opens_batch").select(*candidates.columns).withColumns(flags)
-
-    return Stepped(stream, step, lambda state: state.where("_fresh").drop("_batch", "_fresh", "_remembered"))
+    return Stepped(stream, step, emit, keys)
 
 
 def _status(name: str) -> Column:

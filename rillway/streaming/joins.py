@@ -1,29 +1,36 @@
-"""Joins of two streams. Both emit a match as soon as its two rows have come, in either order."""
+"""Joins of two streams, in which either side may come first. Each row is stored once and never rewritten per batch."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rillway.operators.joins import tagged_union, without_partner
-from rillway.operators.windows import Windows
+from rillway.functions.columns import named
+from rillway.functions.times import shift
+from rillway.operators.joins import tagged_union
+from rillway.operators.windows import WindowRule
+from rillway.plans.lineage import cached, materialize
 from rillway.plans.skew import skew_join
+from rillway.streaming.feeds import ARRIVAL, HEARTBEAT, is_heartbeat
 from rillway.streaming.flows import Flow, Transform
 from rillway.streaming.output import LiveResult, Output
-from rillway.streaming.tables import BatchTable
-from rillway.streaming.watermarks import within_horizon
+from rillway.streaming.progress import ProgressLog
+from rillway.streaming.tables import BatchTable, HeldTable
+
+JoinKind = Literal["inner", "left", "right", "full"]
 
 
 @dataclass(frozen=True)
 class Matched(Flow):
-    """Joins each row of ``many`` to the only row of ``one`` with its keys, however far apart the two arrive.
+    """Joins each row of ``many`` to the only row of ``one`` with its keys, as soon as both have come.
 
     Without a time limit, Spark's stream-stream join would hold every row of both sides for good, and a hot key's
-    rows in one task. Here ``one`` is stored as a table, a row of ``many`` waits only until its partner has come, and
-    each batch is joined like any skewed input. ``finish`` is applied to the matches before they are appended.
+    rows in one task. Here ``one`` is stored as a table, and so are the rows of ``many`` that came before their partner.
+    A batch looks up just its own keys in each. ``finish`` is applied to the matches before they are appended.
     """
 
     many: DataFrame
@@ -40,38 +47,91 @@ class Matched(Flow):
 
     def start(self, out: Output, sink: Callable[[int, DataFrame], None]) -> StreamingQuery:
         """Hand each batch's number and finished matches to ``sink``, which has to ignore a repeated batch."""
-        spark = self.many.sparkSession
-        partners, waiting = BatchTable(spark, out.path("partners")), BatchTable(spark, out.path("waiting"))
+        spark, keys = self.many.sparkSession, list(self.keys)
+        partners, early = (BatchTable(spark, out.path(name), sorted_by=keys[0]) for name in ("partners", "early"))
 
         def handle(both: DataFrame, batch: int) -> None:
             partners.add(batch, both.where("one IS NOT NULL").select("one.*"))
-            known, seeking = partners.read(batch), both.where("many IS NOT NULL").select("many.*")
-            if (carried := waiting.before(batch)) is not None:
-                seeking = seeking.unionByName(carried)
-            sink(batch, self.finish(skew_join(seeking, known, self.keys)))
-            waiting.replace(batch, without_partner(seeking, known, self.keys))
+            seeking = both.where("many IS NOT NULL").select("many.*").dropna(subset=keys)
+            known = newcomers = partners.added(batch)
+            if partners.has_batches(batch - 1):
+                known = materialize(partners.read(batch, among=seeking.select(*keys).distinct()))
+            with cached(skew_join(seeking, known.withColumn("_found", F.lit(True)), keys, "left")) as probed:
+                matches = probed.where("_found").drop("_found")
+                if (waited := early.before(batch, among=newcomers.select(*keys))) is not None:
+                    matches = matches.unionByName(skew_join(materialize(waited), newcomers, keys))
+                sink(batch, self.finish(matches))
+                early.add(batch, probed.where("_found IS NULL").select(*seeking.columns))
 
         return out.each_batch(tagged_union(many=self.many, one=self.one), handle)
 
 
-def join_in_windows(
-    many: DataFrame,
-    few: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    windows: Windows,
-    horizon: timedelta,
-    fanout: int = 8,
-) -> DataFrame:
-    """Join the rows that share ``keys`` and a ``window`` over ``time``, on Spark's state, which a watermark retires.
+@dataclass(frozen=True)
+class Windowed:
+    """A stream in the order of its arrival times, whose rows lie in the ``windows`` of their ``time``."""
+
+    rows: DataFrame
+    time: str
+    windows: WindowRule
+
+
+@dataclass(frozen=True)
+class WindowJoin(Flow):
+    """Joins the rows of two streams that share ``keys`` and a window, when that window closes.
 
-    Rows further than ``horizon`` behind their stream are dropped. Streams get no adaptive skew handling, so each
-    key's rows of ``many`` are dealt out over ``fanout`` state partitions and its rows of ``few`` copied to all.
+    A window closes when both streams have reached ``delay`` after its end. Its rows are then joined once, in which a
+    key may have any share of ``right``, and forgotten. A row that arrives later is dropped, and counted as
+    ``dropped_left`` or ``dropped_right``. ``how`` names the sides whose unmatched rows are kept. ``finish`` gets
+    ``window_start``, the keys and the structs ``left`` and ``right``, of which an unmatched row lacks one.
     """
 
-    def windowed(stream: DataFrame) -> DataFrame:
-        return within_horizon(stream, time, horizon).select("*", windows.grouping(time)).drop(time)
+    left: Windowed
+    right: Windowed
+    keys: Sequence[str]
+    delay: timedelta
+    finish: Transform
+    how: JoinKind = "inner"
+
+    def __post_init__(self) -> None:
+        if self.left.windows != self.right.windows:
+            raise ValueError("streams can only be joined in the same windows")
 
-    dealt = windowed(many.withColumn("_salt", F.pmod(F.hash(*many.columns), F.lit(fanout))))
-    copied = windowed(few.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(fanout - 1)))))
-    return dealt.join(copied, [*keys, "window", "_salt"]).drop("_salt")
+    def compute(self) -> DataFrame:
+        return self._joined(self._placed().where(_in_time()))
+
+    def publish(self, out: Output) -> LiveResult:
+        spark = self.left.rows.sparkSession
+        held, results = HeldTable(spark, out.path("open"), "closes"), BatchTable(spark, out.path())
+        log, sides = ProgressLog(spark, out), {side: F.col(side).isNotNull() for side in ("left", "right")}
+        clocks = {side: F.when(is_own, F.col(ARRIVAL)) for side, is_own in sides.items()}
+        dropped = {f"dropped_{side}": is_own & ~_in_time() for side, is_own in sides.items()}
+
+        def handle(rows: DataFrame, batch: int) -> None:
+            now = log.advance(batch, rows, clocks, dropped).now
+            held.add(batch, rows.where(_in_time()).drop(ARRIVAL))
+            results.add(batch, self._joined(held.falling_due(batch, log.after(batch - 1).now, now)))
+
+        return LiveResult(out.each_batch(self._placed(), handle), results.read, log.counters)
+
+    def _placed(self) -> DataFrame:
+        """Both streams as one, with a row per window. Heartbeats and rows without a time stay, to move the clock."""
+        sides = []
+        for name, side in (("left", self.left), ("right", self.right)):
+            windows = F.inline_outer(F.when(~is_heartbeat(side.rows), side.windows(F.col(side.time))))
+            own = F.struct(*side.rows.drop(HEARTBEAT, ARRIVAL, *self.keys).columns).alias(name)
+            sides.append(side.rows.select(*self.keys, ARRIVAL, own, windows))
+        both = sides[0].unionByName(sides[1], allowMissingColumns=True)
+        return both.select("*", *named(closes=shift("window_end", self.delay))).drop("window_end")
+
+    def _joined(self, rows: DataFrame) -> DataFrame:
+        on = ["window_start", "closes", *self.keys]
+        left, right = (rows.where(F.col(side).isNotNull()).select(*on, side) for side in ("left", "right"))
+        joined = skew_join(right, left, on, "left" if self.how in ("right", "full") else "inner")
+        if self.how in ("left", "full"):
+            unmatched = left.join(right.select(*on).distinct(), on, "left_anti")
+            joined = joined.unionByName(unmatched, allowMissingColumns=True)
+        return self.finish(joined.drop("closes"))
+
+
+def _in_time() -> Column:
+    return F.col(ARRIVAL) < F.col("closes")

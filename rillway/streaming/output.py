@@ -1,7 +1,7 @@
 """Where a streaming job writes, and the handle that it returns."""
 
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -10,7 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rillway.functions.times import interval_text
 from rillway.plans.lineage import short_lived_tables, work_folder
-from rillway.plans.sizing import SHUFFLE_PARTITIONS, tasks_per_stage
+from rillway.plans.sizing import SHUFFLE_PARTITIONS, shuffle_partitions, tasks_per_stage
+from rillway.session import setting
 from rillway.sources.catalog import CatalogTable, LoadRefused
 from rillway.sources.filesystem import FileSystem
 
@@ -42,13 +43,8 @@ class Output:
         """Prepare a writer with this output's trigger and checkpoint, for ``launch`` to choose a sink and start."""
         trigger = {"availableNow": True} if self.every is None else {"processingTime": interval_text(self.every)}
         writer = stream.writeStream.outputMode(mode).trigger(**trigger)
-        settings = stream.sparkSession.conf
-        usual = settings.get(SHUFFLE_PARTITIONS)
-        settings.set(SHUFFLE_PARTITIONS, self.state_partitions or usual)
-        try:
+        with setting(stream.sparkSession, SHUFFLE_PARTITIONS, self.state_partitions or shuffle_partitions(stream)):
             return launch(writer.option("checkpointLocation", self.path("checkpoint")))
-        finally:
-            settings.set(SHUFFLE_PARTITIONS, usual)
 
     def each_batch(
         self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
@@ -70,26 +66,24 @@ def work_output(spark: SparkSession) -> Output:
 
 @dataclass(frozen=True)
 class LiveResult:
-    """A started job. ``read`` gives the result that it has published so far, and ``finish`` publishes the rest."""
+    """A started job. ``read`` gives what it has published so far, and ``counted`` the counters that it has stored."""
 
     query: StreamingQuery
     read: Callable[[], DataFrame]
-    finish: Callable[[], None] | None = None
+    counted: Callable[[], Mapping[str, int]] = dict
 
     def wait(self) -> DataFrame:
         """Block until the job stops, and give its result."""
         self.query.awaitTermination()
-        if self.finish:
-            self.finish()
         return self.read()
 
     def view(self, present: Callable[[DataFrame], DataFrame]) -> "LiveResult":
         """The same job, with ``present`` applied whenever its result is read."""
-        return LiveResult(self.query, lambda: present(self.read()), self.finish)
+        return LiveResult(self.query, lambda: present(self.read()), self.counted)
 
     def counters(self) -> Counter:
-        """The number of ``batches`` and the job's own counters, over as many batches as Spark keeps reports of."""
-        totals = Counter(batches=0)
+        """The stored counters, and the ``batches`` and observed counters of as many as Spark keeps reports of."""
+        totals = Counter(batches=0, **self.counted())
         for progress in self.query.recentProgress:
             totals["batches"] += "addBatch" in progress.durationMs
             totals.update({name: values[0] for name, values in progress.observedMetrics.items()})

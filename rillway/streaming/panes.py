@@ -8,20 +8,21 @@ depend on how the stream is cut into micro-batches, and each task can total its
 the shuffle. State and the task of a hot key only ever see those totals.
 """
 
-import json
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from itertools import takewhile
-from operator import add, itemgetter
-from typing import TypedDict
+from itertools import chain, starmap, takewhile
+from operator import add, attrgetter
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import DataType
 
 from rillway.functions.aggregates import Total
 from rillway.functions.columns import as_column
@@ -30,13 +31,22 @@ from rillway.operators.windows import Sessions, WindowRule, window_bounds
 from rillway.plans.chunks import in_large_tables
 from rillway.sources.formats import EXACT_TIMES
 from rillway.streaming.feeds import ARRIVAL, END_OF_STREAM, is_heartbeat
-from rillway.streaming.triggers import Progress, Trigger, at_window_end, merge_progress, round_up
+from rillway.streaming.triggers import Progress, Trigger, at_window_end, flattened, merge_progress, round_up
 from rillway.streaming.watermarks import drop_expired
 
 # Spark's watermark starts at the epoch, and would drop rows that claim to be no later than that.
 _EARLIEST = micros(MILLISECOND)
 _END = micros(END_OF_STREAM - EPOCH)
 _COMBINE = {"sum": add, "min": min, "max": max}
+_MODES = ("pane", "total")
+_PANE_LABELS = "key string, start long, end long, index int, at long, timing string, last boolean"
+_STATE = """
+windows array<struct<
+    key: string, start: long, end: long, index: int, wake: long, pane: {values}, total: {values},
+    progress: array<struct<rows: long, since: long, done: boolean>>
+>>,
+waiting array<struct<key: string, tick: long, start: long, end: long, values: {values}>>
+"""
 
 
 @dataclass(frozen=True)
@@ -45,6 +55,8 @@ class Firing:
 
     The watermark is the clock minus ``watermark_delay``. A window expires ``lateness`` after the watermark passes
     its end. Rows that no pane has taken by then fire in a last one, and with ``closing_pane`` so does an empty one.
+    A trigger that fires at the window's end gives an on-time pane even without new rows. A window whose first row is
+    late has no on-time pane: its trigger starts from where it would be after that pane.
     """
 
     windows: WindowRule | Sessions | None
@@ -68,10 +80,11 @@ def fire_panes(
     state_group: Column | None = None,
     **totals: Total,
 ) -> DataFrame:
-    """A stream of panes: keys, window bounds, ``pane_index``, ``fire_time``, ``timing`` and ``is_last``.
+    """A stream of panes: keys, window bounds, ``pane_index``, ``fire_time``, ``timing``, ``is_first``, ``is_last``.
 
     The number of rows and each of ``totals`` comes twice: as ``pane_<name>`` over the rows since the pane before,
-    and as ``total_<name>`` over all of the window's rows so far.
+    and as ``total_<name>`` over all of the window's rows so far. The pane that closes the global window fires when the
+    stream ends, and has neither a ``window_end`` nor a ``fire_time``.
 
     Spark spends milliseconds on each state entry in each batch. Where keys are many and quiet, ``state_group``, an
     expression of the keys that a bounded number of them share, lets those keys use one entry.
@@ -79,36 +92,36 @@ def fire_panes(
     totals = {"rows": Total("sum", F.lit(1)), **totals}
     arrivals = _arrivals(stream, keys, time, clock, firing, totals, state_group)
     kinds = {name: total.kind for name, total in totals.items()}
+    values = arrivals.select(*totals).schema
     ticked = (
         arrivals.mapInArrow(lambda batches: _per_tick(batches, kinds), arrivals.schema)
-        .select(
-            F.coalesce("group", "key").alias("group"),
-            F.timestamp_micros(F.greatest(F.col("tick") - micros(firing.tick), F.lit(_EARLIEST))).alias("tick_start"),
-            F.to_json(F.struct("key", "tick", "start", "end", F.struct(*totals).alias("values"))).alias("arrival"),
-        )
+        .withColumns({f"has_{name}": F.isnotnull(name) for name in totals})
+        # A null would make pandas read a whole column as inexact floating-point numbers.
+        .fillna(0)
+        .withColumn("group", F.coalesce("group", "key"))
+        .withColumn("tick_start", F.timestamp_micros(F.greatest(F.col("tick") - micros(firing.tick), F.lit(_EARLIEST))))
         # Spark drops rows at its watermark, so it is held just short of the newest tick.
         .withWatermark("tick_start", interval_text(MILLISECOND))
     )
+    both = ", ".join(f"{mode}_{value.name} {value.dataType.simpleString()}" for value in values for mode in _MODES)
+    pane = DataType.fromDDL(f"{_PANE_LABELS}, {both}")
     fired = ticked.groupBy("group").applyInPandasWithState(
-        _KeyWindows(firing, kinds).update,
-        "key string, pane string",
-        "windows string",
+        _KeyWindows(firing, kinds, pane.names).update,
+        pane,
+        _STATE.format(values=values.simpleString()),
         "append",
         GroupStateTimeout.EventTimeTimeout,
     )
-    values = arrivals.select(*totals).schema.simpleString()
-    pane = f"start long, end long, index int, at long, timing string, last boolean, pane {values}, total {values}"
-    panes = fired.select(
-        F.from_json("key", stream.select(*keys).schema, EXACT_TIMES).alias("key"), F.from_json("pane", pane).alias("p")
-    ).selectExpr(
+    panes = fired.withColumn("key", F.from_json("key", stream.select(*keys).schema, EXACT_TIMES)).selectExpr(
         "key.*",
-        "timestamp_micros(p.start) AS window_start",
-        "timestamp_micros(p.end) AS window_end",
-        "p.index AS pane_index",
-        "timestamp_micros(p.at) AS fire_time",
-        "p.timing",
-        "p.last AS is_last",
-        *[f"p.{mode}.{name} AS {mode}_{name}" for name in totals for mode in ("pane", "total")],
+        "timestamp_micros(start) AS window_start",
+        f"timestamp_micros(if(end < {_END}, end, NULL)) AS window_end",
+        "index AS pane_index",
+        f"timestamp_micros(if(at < {_END}, at, NULL)) AS fire_time",
+        "timing",
+        "index = 0 AS is_first",
+        "last AS is_last",
+        *[f"{mode}_{name}" for name in totals for mode in _MODES],
     )
     return panes.fillna({"pane_rows": 0})
 
@@ -154,62 +167,71 @@ def _per_tick(batches: Iterator[pa.RecordBatch], kinds: dict[str, str]) -> Itera
         yield from ordered.rename_columns(table.column_names).to_batches()
 
 
-class _Arrival(TypedDict):
+@dataclass
+class _Arrival:
     """The totals of a key's rows for one window that one task saw in the tick ending at ``tick``."""
 
     key: str
     tick: int
     start: int
     end: int
-    values: dict[str, float]
+    values: tuple
 
 
-class _OpenWindow(TypedDict):
+@dataclass
+class _OpenWindow:
     """``pane`` has the totals that haven't fired yet, and ``wake`` the next time at which there is anything to do."""
 
+    key: str
     start: int
     end: int
     index: int
-    pane: dict[str, float]
-    total: dict[str, float]
-    progress: Progress
     wake: int
+    pane: tuple
+    total: tuple
+    progress: Progress
 
 
 class _KeyWindows:
     """Keeps each key's open windows, and the arrivals of the tick that is still running."""
 
-    def __init__(self, firing: Firing, kinds: dict[str, str]) -> None:
+    def __init__(self, firing: Firing, kinds: dict[str, str], columns: list[str]) -> None:
         self.trigger = firing.trigger
         self.merging = isinstance(firing.windows, Sessions)
         self.closing_pane = firing.closing_pane
         self.tick, self.delay, self.lateness = map(micros, (firing.tick, firing.watermark_delay, firing.lateness))
-        self.kinds = kinds
+        self.kinds, self.nothing, self.columns = kinds, (None,) * len(kinds), columns
 
     def update(self, group: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        fresh = [json.loads(arrival) for frame in frames if len(frame) for arrival in frame["arrival"]]
-        by_key, waiting = json.loads(state.get[0]) if state.exists else ({}, [])
-        arrivals = sorted(waiting + [arrival for arrival in fresh if "key" in arrival], key=itemgetter("tick", "start"))
+        stored, waiting = state.get if state.exists else ([], [])
+        by_key = defaultdict(list)
+        for *fields, progress in stored:
+            by_key[fields[0]].append(_OpenWindow(*fields, self.trigger.restore(iter(progress))))
+        arrivals = sorted(starmap(_Arrival, chain(waiting, *map(self._read, frames))), key=attrgetter("tick", "start"))
         now = self._clock(state.getCurrentWatermarkMs(), arrivals)
 
         panes = []
-        for arrival in takewhile(lambda arrival: arrival["tick"] <= now, arrivals):
-            windows = by_key.setdefault(arrival["key"], [])
-            panes += [(arrival["key"], json.dumps(pane)) for pane in self._fire_through(windows, arrival["tick"] - 1)]
-            self._add(windows, arrival)
-        for key, windows in by_key.items():
-            panes += [(key, json.dumps(pane)) for pane in self._fire_through(windows, now)]
-
-        open_keys = {key: windows for key, windows in by_key.items() if windows}
-        self._save(state, open_keys, [arrival for arrival in arrivals if arrival["tick"] > now])
-        if panes:
-            yield pd.DataFrame(panes, columns=["key", "pane"])
+        for arrival in takewhile(lambda arrival: arrival.tick <= now, arrivals):
+            panes += self._fire_through(by_key[arrival.key], arrival.tick - 1)
+            self._add(by_key[arrival.key], arrival)
+        for windows in by_key.values():
+            panes += self._fire_through(windows, now)
 
-    def _save(self, state: GroupState, by_key: dict[str, list[_OpenWindow]], waiting: list[_Arrival]) -> None:
-        wake_times = [window["wake"] for windows in by_key.values() for window in windows]
-        wake_times += [arrival["tick"] for arrival in waiting]
-        if wake_times:
-            state.update((json.dumps([by_key, waiting]),))
+        self._save(state, list(chain(*by_key.values())), [arrival for arrival in arrivals if arrival.tick > now])
+        if panes:
+            yield pd.DataFrame(panes, columns=self.columns, dtype=object)
+
+    def _read(self, frame: pd.DataFrame) -> list[tuple]:
+        if frame.empty:
+            return []
+        values = [np.where(frame[f"has_{name}"], frame[name].to_numpy(object), None) for name in self.kinds]
+        labels = [frame[name].tolist() for name in ("key", "tick", "start", "end")]
+        return [row for row in zip(*labels, zip(*values, strict=True), strict=True) if row[0] is not None]
+
+    def _save(self, state: GroupState, windows: list[_OpenWindow], waiting: list[_Arrival]) -> None:
+        if wake_times := [window.wake for window in windows] + [arrival.tick for arrival in waiting]:
+            stored = [tuple({**vars(window), "progress": flattened(window.progress)}.values()) for window in windows]
+            state.update((stored, [tuple(vars(arrival).values()) for arrival in waiting]))
             # A timeout needs the watermark to pass it, and the watermark stands a millisecond before the clock.
             state.setTimeoutTimestamp(max(min(wake_times) // 1000 - 2, 1))
         elif state.exists:
@@ -218,52 +240,62 @@ class _KeyWindows:
     def _clock(self, watermark_ms: int, arrivals: list[_Arrival]) -> float:
         """The time up to which all ticks are complete. The group's own newest tick may be ahead of the watermark."""
         by_watermark = (watermark_ms + 1) * 1000 if watermark_ms else -math.inf
-        now = max(by_watermark, arrivals[-1]["tick"] - self.tick) if arrivals else by_watermark
+        now = max(by_watermark, arrivals[-1].tick - self.tick) if arrivals else by_watermark
         return math.inf if now + self.tick > _END else now
 
     def _add(self, windows: list[_OpenWindow], arrival: _Arrival) -> None:
         """Put the arrival into its window. A session absorbs all others that it then overlaps."""
-        start, end = arrival["start"], arrival["end"]
+        start, end = arrival.start, arrival.end
         if self.merging:
-            met = [window for window in windows if window["start"] < end and start < window["end"]]
+            met = [window for window in windows if window.start < end and start < window.end]
         else:
-            met = [window for window in windows if window["start"] == start and window["end"] == end]
-        pane = total = arrival["values"]
+            met = [window for window in windows if window.start == start and window.end == end]
+        pane = total = arrival.values
         index, progress = 0, None
         for window in met:
             windows.remove(window)
-            start, end, index = min(start, window["start"]), max(end, window["end"]), max(index, window["index"])
-            pane, total = self._combine(pane, window["pane"]), self._combine(total, window["total"])
-            progress = merge_progress(progress, window["progress"]) if progress else window["progress"]
-        progress = progress or self.trigger.start()
-        self.trigger.observe(progress, arrival["values"]["rows"], arrival["tick"])
-        window = {"start": start, "end": end, "index": index, "pane": pane, "total": total, "progress": progress}
-        window["wake"] = min(max(self._due(window), arrival["tick"]), self._expiry(window))
+            start, end, index = min(start, window.start), max(end, window.end), max(index, window.index)
+            pane, total = self._combine(pane, window.pane), self._combine(total, window.total)
+            progress = merge_progress(progress, window.progress) if progress else window.progress
+        progress = progress or self._start(end + self.delay, arrival.tick)
+        self.trigger.observe(progress, arrival.values[0], arrival.tick)
+        window = _OpenWindow(arrival.key, start, end, index, 0, pane, total, progress)
+        window.wake = min(max(self._due(window), arrival.tick), self._expiry(window))
         windows.append(window)
 
-    def _fire_through(self, windows: list[_OpenWindow], time: float) -> Iterator[dict]:
+    def _start(self, on_time: int, tick: int) -> Progress:
+        """The progress of a new window. If its end has passed, the trigger goes on from there, unless that ends it."""
+        progress = self.trigger.start()
+        if tick > round_up(on_time, self.tick) and self.trigger.due(progress, on_time) <= on_time:
+            self.trigger.fire(progress, on_time, on_time)
+        return self.trigger.start() if progress["done"] else progress
+
+    def _fire_through(self, windows: list[_OpenWindow], time: float) -> Iterator[tuple]:
         """The panes that are due up to and including ``time``. Windows that expire by then are removed."""
-        for window in [window for window in windows if window["wake"] <= time]:
-            on_time, expiry = round_up(window["end"] + self.delay, self.tick), self._expiry(window)
-            while (at := window["wake"]) <= time:
-                if window["pane"] or (at == expiry and self.closing_pane):
+        for window in [window for window in windows if window.wake <= time]:
+            on_time, expiry = round_up(window.end + self.delay, self.tick), self._expiry(window)
+            while (at := window.wake) <= time:
+                due_on_time = at == on_time and self._due(window) <= at
+                if window.pane != self.nothing or due_on_time or (at == expiry and self.closing_pane):
                     timing = "EARLY" if at < on_time else "ON_TIME" if at == on_time else "LATE"
-                    contents = {name: window[name] for name in ("start", "end", "index", "pane", "total")}
-                    yield {**contents, "at": at, "timing": timing, "last": at == expiry}
-                    window.update(pane={}, index=window["index"] + 1)
+                    values = chain(*zip(window.pane, window.total, strict=True))
+                    yield window.key, window.start, window.end, window.index, at, timing, at == expiry, *values
+                    window.pane, window.index = self.nothing, window.index + 1
                 if at == expiry:
                     windows.remove(window)
                     break
-                self.trigger.fire(window["progress"], window["end"] + self.delay, at)
+                self.trigger.fire(window.progress, window.end + self.delay, at)
                 # A trigger that is due again at once has nothing to fire until more rows come.
-                window["wake"] = min(due, expiry) if (due := self._due(window)) > at else expiry
+                window.wake = min(due, expiry) if (due := self._due(window)) > at else expiry
 
-    def _due(self, window: dict) -> float:
-        return round_up(self.trigger.due(window["progress"], window["end"] + self.delay), self.tick)
+    def _due(self, window: _OpenWindow) -> float:
+        return round_up(self.trigger.due(window.progress, window.end + self.delay), self.tick)
 
-    def _expiry(self, window: dict) -> int:
-        return round_up(window["end"] + self.delay + self.lateness, self.tick)
+    def _expiry(self, window: _OpenWindow) -> int:
+        return round_up(window.end + self.delay + self.lateness, self.tick)
 
-    def _combine(self, first: dict, second: dict) -> dict:
-        both = {name: _COMBINE[self.kinds[name]](first[name], second[name]) for name in first.keys() & second.keys()}
-        return {**first, **second, **both}
+    def _combine(self, first: tuple, second: tuple) -> tuple:
+        return tuple(
+            a if b is None else b if a is None else _COMBINE[kind](a, b)
+            for kind, a, b in zip(self.kinds.values(), first, second, strict=True)
+        )

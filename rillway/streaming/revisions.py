@@ -5,14 +5,16 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from rillway.functions.columns import named
 from rillway.functions.times import micros
 from rillway.operators.windows import Windows
+from rillway.plans.lineage import cached
 from rillway.plans.skew import join_on_equal
+from rillway.streaming.feeds import END_OF_STREAM, without_heartbeats
 from rillway.streaming.flows import Flow, Transform
 from rillway.streaming.output import LiveResult, Output
+from rillway.streaming.progress import ProgressLog
 from rillway.streaming.tables import BatchTable, MergedTable, UpsertTable
 
 
@@ -28,6 +30,9 @@ class Scope:
     def needed_for(self, touched: DataFrame) -> DataFrame:
         return touched
 
+    def complete(self, revised: DataFrame, touched: DataFrame) -> DataFrame:
+        return revised
+
 
 @dataclass(frozen=True)
 class SlidingScope:
@@ -46,6 +51,10 @@ class SlidingScope:
     def needed_for(self, touched: DataFrame) -> DataFrame:
         return self._reach(touched, "window_start", "slice_start", 1)
 
+    def complete(self, revised: DataFrame, touched: DataFrame) -> DataFrame:
+        """Leave out the neighbouring windows, of which only some slices were read."""
+        return join_on_equal(revised, touched, self.columns, "left_semi")
+
     def _reach(self, rows: DataFrame, source: str, target: str, direction: int) -> DataFrame:
         origin, step = F.unix_micros(source), direction * micros(self.windows.period)
         instants = F.sequence(origin, origin + direction * micros(self.windows.size) - step, F.lit(step).cast("long"))
@@ -60,8 +69,8 @@ class Revised(Flow):
     Each batch is merged by ``keys`` into stored totals. ``report`` is then run on the totals of the scopes that the
     batch touched, and its rows replace those published for these scopes. Nothing is held in memory between batches.
 
-    Without ``merge``, the report must be one that gives the same result when run on its own results for parts of
-    the rows, as a search for maximums does. Its result for each batch is then stored in place of totals.
+    Without ``merge`` the rows themselves are stored. If the report gives the same result when run on its own results
+    for parts of the rows, as a search for maximums does, it ``condenses`` each batch before that.
     """
 
     rows: DataFrame
@@ -69,51 +78,81 @@ class Revised(Flow):
     scope: Scope | SlidingScope
     keys: Sequence[str] = ()
     merge: Mapping[str, str] = field(default_factory=dict)
+    condenses: bool = False
 
     def compute(self) -> DataFrame:
-        return self.report(self.rows.groupBy(*self.keys).agg(*named(**self.merge)) if self.merge else self.rows)
+        rows = without_heartbeats(self.rows)
+        return self.report(rows.groupBy(*self.keys).agg(*named(**self.merge)) if self.merge else rows)
 
     def publish(self, out: Output) -> LiveResult:
-        spark, path = self.rows.sparkSession, out.path("totals")
-        totals = MergedTable(spark, path, self.keys, self.merge) if self.merge else BatchTable(spark, path)
-        reviser = Reviser(totals, self.report, self.scope, out)
-        return reviser.result_of(out.each_batch(self.rows, lambda rows, batch: reviser.add(batch, self._partial(rows))))
+        reviser = self.reviser(out, out.path())
 
-    def _partial(self, rows: DataFrame) -> DataFrame:
-        return rows if self.merge else self.report(rows)
+        def handle(rows: DataFrame, batch: int) -> None:
+            reviser.add(batch, self.report(rows) if self.condenses else rows)
 
+        return LiveResult(out.each_batch(without_heartbeats(self.rows), handle), reviser.results.read)
 
-class Reviser:
-    """Adds batches to ``totals``, and keeps ``report(totals)`` published in ``out``.
+    def reviser(self, out: Output, results: str) -> "Reviser":
+        spark, path = self.rows.sparkSession, out.path("totals")
+        if self.merge:
+            return Reviser(MergedTable(spark, path, self.keys, self.merge), self.report, self.scope, results)
+        return Reviser(BatchTable(spark, path, self.scope.columns[0]), self.report, self.scope, results)
 
-    A job that keeps running publishes after every batch. One that works off a backlog would recompute the same scopes
-    over and over, so it publishes after its 1st, 2nd, 4th, 8th batch and so on, and once more when it is waited for.
-    """
 
-    def __init__(self, totals: BatchTable, report: Transform, scope: Scope | SlidingScope, out: Output) -> None:
+class Reviser:
+    """Adds batches to ``totals``, and with each of them brings ``report(totals)`` up to date in ``results``."""
+
+    def __init__(self, totals: BatchTable, report: Transform, scope: Scope | SlidingScope, results: str) -> None:
         self._totals = totals
         self._report = report
         self._scope = scope
-        self._results = UpsertTable(totals.spark, out.path(), scope.columns)
-        self._keeps_running = out.every is not None
-        self._batches_of_this_run = 0
+        self.results = UpsertTable(totals.spark, results, scope.columns)
 
     def add(self, batch: int, rows: DataFrame) -> None:
         self._totals.add(batch, rows)
-        self._batches_of_this_run += 1
-        if self._keeps_running or self._batches_of_this_run.bit_count() == 1:
-            self._catch_up()
-
-    def result_of(self, query: StreamingQuery) -> LiveResult:
-        return LiveResult(query, self._results.read, self._catch_up)
-
-    def _catch_up(self) -> None:
-        published, batch = self._results.last_batch, self._totals.last_batch
-        if published == batch:
-            return
-        if published is None or published + 1 not in self._totals.folders():
-            self._results.replace(batch, self._report(self._totals.read()))
+        if not self._totals.has_batches(batch - 1):
+            self.results.add(batch, self._report(self._totals.read()))
             return
-        touched = self._scope.touched_by(self._totals.added(*range(published + 1, batch + 1)))
+        touched = self.touched_by(batch)
         revised = self._report(self._totals.read(among=self._scope.needed_for(touched)))
-        self._results.add(batch, join_on_equal(revised, touched, self._scope.columns, "left_semi"), cleared=touched)
+        self.results.add(batch, self._scope.complete(revised, touched), cleared=touched)
+
+    def touched_by(self, batch: int) -> DataFrame:
+        """The scopes that the newest batch has changed."""
+        return self._scope.touched_by(self._totals.added(batch))
+
+
+@dataclass(frozen=True)
+class Timed(Flow):
+    """Publishes each row of a revised result once the stream's clock has reached its time ``due``.
+
+    The rows are timers: they are stored apart from the results and so survive a stop, and a late row of input can move
+    or withdraw one even after it has fired. The clock is the newest value of the input's column ``clock``. A heartbeat
+    moves it too, and all timers fire at once if the stream is known to have ``ended``.
+    """
+
+    timers: Revised
+    due: str
+    clock: str
+    ended: bool = False
+
+    def compute(self) -> DataFrame:
+        return self.timers.compute()
+
+    def publish(self, out: Output) -> LiveResult:
+        spark, due = self.timers.rows.sparkSession, F.col(self.due)
+        reviser, log = self.timers.reviser(out, out.path("timers")), ProgressLog(spark, out)
+        pending, fired = reviser.results, UpsertTable(spark, out.path(), self.timers.scope.columns)
+        clocks = {self.clock: F.lit(END_OF_STREAM) if self.ended else F.col(self.clock)}
+
+        def handle(arrived: DataFrame, batch: int) -> None:
+            with cached(arrived) as rows:
+                now = log.advance(batch, rows, clocks).time
+                reviser.add(batch, without_heartbeats(rows))
+            changed = None
+            if pending.has_batches(batch - 1):
+                woken = pending.keys_with((due > log.after(batch - 1).time) & (due <= now), batch - 1)
+                changed = reviser.touched_by(batch).union(woken).distinct()
+            fired.add(batch, pending.read(batch, among=changed).where(due <= now), cleared=changed)
+
+        return LiveResult(out.each_batch(self.timers.rows, handle), fired.read)

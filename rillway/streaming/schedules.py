@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from rillway.functions.aggregates import Total
 from rillway.functions.columns import as_column
 from rillway.functions.times import floor_time, shift
+from rillway.operators.sessions import merge_cells, sessionize
 from rillway.operators.windows import WindowRule, assign_windows
 from rillway.streaming.carry import Stepped, Turn
 from rillway.streaming.feeds import ARRIVAL, Arrivals
 from rillway.streaming.flows import Flow
-from rillway.streaming.watermarks import is_expired
+from rillway.streaming.watermarks import DROPPED, is_expired
 
 
 def every(slot: timedelta) -> Column:
@@ -46,9 +47,10 @@ def scheduled_panes(
 ) -> Flow:
     """Append each pane when the clock reaches its ``fire_time``, which must be later than its rows' arrivals.
 
-    A pane has its window's bounds, the keys, ``pane_index``, ``fire_time`` and ``timing``. Each of ``totals`` comes
-    as ``pane_<name>`` over the pane's own rows and as ``total_<name>`` with those of the earlier panes. The state
-    is one row per pane, kept until its window expires.
+    A pane has its window's bounds, the keys, ``pane_index``, ``fire_time``, ``timing``, ``is_first`` and, if its
+    window can't fire again, ``is_last``. Each of ``totals`` comes as ``pane_<name>`` over the pane's own rows and as
+    ``total_<name>`` with those of the earlier panes. A row is dropped from a window that ended ``lateness`` before it
+    arrived, and counted. Rows without a time only move the clock. The state is one row per pane of an open window.
     """
     window = ["window_start", "window_end", *keys]
     in_order = Window.partitionBy(*window).orderBy("fire_time")
@@ -69,8 +71,42 @@ def scheduled_panes(
     def emit(state: DataFrame) -> DataFrame:
         index = F.row_number().over(in_order) - 1
         columns = {"pane_index": index, "fire_time": F.col("fire_time"), "timing": F.expr(timing)}
+        columns |= {"is_first": index == 0, "is_last": F.col("fire_time") >= shift("window_end", lateness)}
         for name, total in totals.items():
             columns |= {f"pane_{name}": F.col(name), f"total_{name}": total.of(name).over(in_order)}
         return state.withColumns(columns).where("fired AND NOT fired_before").select(*window, *columns)
 
-    return Stepped(stream, step, emit)
+    missed = F.filter(windows(F.col(time)), lambda bounds: is_expired(bounds["window_end"], lateness))
+    return Stepped(stream, step, emit, counters={DROPPED: F.array_size(missed)})
+
+
+def closed_windows(
+    stream: Arrivals, keys: Sequence[str], time: str, windows: WindowRule, delay: timedelta, **totals: Total
+) -> Flow:
+    """Each key's ``totals`` per window, appended once when the watermark, arrival time minus ``delay``, ends it.
+
+    A row counts in every window of its own that is still open, however long ago it happened.
+    """
+    panes = scheduled_panes(stream, keys, time, windows, once_after(delay), delay, **totals)
+    sums = [f"total_{name} AS {name}" for name in totals]
+    return panes.shown_as(lambda rows: rows.selectExpr(*keys, "window_start", "window_end", *sums))
+
+
+def closed_sessions(
+    stream: Arrivals, keys: Sequence[str], time: str, gap: timedelta, delay: timedelta, **totals: Total
+) -> Flow:
+    """Each key's sessions with their ``totals``, each appended once when no row that is still accepted can join it.
+
+    A row is dropped, and counted, if the watermark of arrival time minus ``delay`` has passed its ``time`` plus ``gap``.
+    """
+    too_late = is_expired(shift(time, gap), delay)
+
+    def step(turn: Turn) -> DataFrame:
+        spans = turn.with_carried(sessionize(turn.rows.where(~too_late), keys, time, gap, **totals), "NOT closed")
+        sessions = merge_cells(spans, keys, *[total.of(name).alias(name) for name, total in totals.items()])
+        return sessions.withColumn("closed", shift("session_end", gap + delay) <= turn.now)
+
+    def emit(state: DataFrame) -> DataFrame:
+        return state.where("closed").selectExpr(*keys, "session_start window_start", "session_end window_end", *totals)
+
+    return Stepped(stream, step, emit, counters={DROPPED: too_late})

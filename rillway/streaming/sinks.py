@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from rillway.sources.catalog import CatalogTable
 from rillway.sources.formats import EXACT_TIMES
 from rillway.streaming.output import LiveResult, Output
+from rillway.streaming.tables import BatchTable
 
 
 def append_to_files(
@@ -27,3 +29,30 @@ def append_to_table(stream: DataFrame, out: Output, table: CatalogTable, schema:
     declared = [F.col(field.name).cast(field.dataType) for field in spark.table(table.name).schema]
     query = out.start(stream.select(*declared), lambda writer: writer.toTable(table.name, table.file_format))
     return LiveResult(query, lambda: table.read(spark))
+
+
+class CatalogBatches:
+    """A catalog table, created with ``schema`` if missing, that gets each micro-batch's rows as one partition.
+
+    This is for jobs that handle their batches themselves. Adding a batch again changes nothing.
+    """
+
+    def __init__(self, spark: SparkSession, out: Output, table: CatalogTable, schema: str) -> None:
+        self._spark, self._table, self._schema = spark, table.located(out.path()), DataType.fromDDL(schema)
+        self._batches = BatchTable(spark, self._table.location)
+        # The catalog points at the batches' own folders.
+        self._batches.compact_every = None
+        self._table.create(spark, schema, partition="batch")
+        # A catalog that lives in memory has forgotten the batches of earlier runs.
+        self._table.add_partitions(spark, "batch", self._batches.folders())
+        out.require_own(spark, self._table)
+
+    def add(self, batch: int, rows: DataFrame) -> None:
+        self._batches.add(batch, rows.to(self._schema))
+        self._table.add_partitions(self._spark, "batch", {batch: self._batches.folders()[batch]})
+
+    def added(self, batch: int) -> DataFrame:
+        return self._batches.added(batch)
+
+    def read(self) -> DataFrame:
+        return self._table.read(self._spark).drop("batch")

@@ -1,15 +1,21 @@
 """Parquet tables that a stream writes exactly once, one folder per micro-batch.
 
 Every attempt at a batch writes to a new folder, and only folders with Spark's success marker count. A batch that is
-run again after a failure finds its folder and writes nothing, and readers never see half a batch. Keyed tables are
-merged when they are read, so a batch costs its own size and not the table's. Now and then a table is compacted.
+run again after a failure finds its folder and writes nothing, and readers never see half a batch.
+
+A batch costs its own size and not the table's. Keyed tables are merged when they are read, their files are sorted so
+that a read of some keys skips the rest, and compaction only joins folders of like size: every 8th batch joins the last
+8, every 64th the last 64, and so on. A row is thus rewritten once per factor of 8 by which the table grows.
 """
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from rillway.functions.columns import named
@@ -20,13 +26,25 @@ from rillway.sources.filesystem import FileSystem, OwnFolder
 
 BEFORE_FIRST_BATCH = -1
 _DESCRIPTION = "_table.json"
+_KEY_CELLS, _KEY_RANGES = 1024, 32
 
 
 class Segment(NamedTuple):
-    """What a batch added or, if ``whole``, everything up to and including that batch."""
+    """What the last ``span`` batches up to and including ``batch`` added or, without a span, all of them."""
 
     batch: int
-    whole: bool
+    span: int | None = 1
+
+    @classmethod
+    def named(cls, name: str) -> "Segment":
+        kind, batch, *span = name.split("_")
+        return cls(int(batch), None) if kind == "through" else cls(int(batch), *map(int, span))
+
+    @property
+    def name(self) -> str:
+        if self.span is None:
+            return f"through_{self.batch}"
+        return f"batch_{self.batch}" if self.span == 1 else f"batches_{self.batch}_{self.span}"
 
 
 class Shown(NamedTuple):
@@ -52,81 +70,89 @@ class BatchFolders:
         self._own: dict[Segment, OwnFolder] = {}
         for marker in self.files.glob(f"{folder}/*/_SUCCESS"):
             path = marker.removesuffix("/_SUCCESS")
-            kind, _, batch = path.rpartition("/")[2].rpartition("-")[0].partition("_")
-            self.paths.setdefault(Segment(int(batch), kind == "through"), path)
+            self.paths.setdefault(Segment.named(path.rpartition("/")[2].rpartition("-")[0]), path)
 
     def write_once(self, segment: Segment, writer: Callable[[], DataFrameWriter]) -> str:
         """Save ``writer()`` unless the segment is there already, and return the segment's path."""
         if segment not in self.paths:
-            folder = self.files.new_folder(self._folder, f"{'through' if segment.whole else 'batch'}_{segment.batch}")
+            folder = self.files.new_folder(self._folder, segment.name)
             writer().option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(folder.path)
             self.paths[segment], self._own[segment] = folder.path, folder
         return self.paths[segment]
 
     def current(self, through: int | None = None) -> list[Segment]:
-        """The segments that make up the output as it stood after batch ``through``."""
-        segments = [segment for segment in sorted(self.paths) if through is None or segment.batch <= through]
-        return segments[max((at for at, segment in enumerate(segments) if segment.whole), default=0) :]
-
-    def release_before(self, oldest_needed: Segment) -> None:
-        """Remove superseded folders that this run wrote. Those of earlier runs are left alone."""
-        for segment in [segment for segment in self._own if segment < oldest_needed]:
-            self._own.pop(segment).remove()
+        """The fewest segments that make up the output as it stood after batch ``through``, oldest first."""
+        chosen = []
+        for segment in sorted(self.paths, key=lambda segment: (segment.batch, segment.span or np.inf), reverse=True):
+            if through is None or segment.batch <= through:
+                chosen.append(segment)
+                if segment.span is None:
+                    break
+                through = segment.batch - segment.span
+        return chosen[::-1]
+
+    def release(self, segments: Iterable[Segment]) -> None:
+        """Stop reading ``segments``, and remove those that this run wrote. Folders of earlier runs are left alone."""
+        for segment in list(segments):
             del self.paths[segment]
+            if segment in self._own:
+                self._own.pop(segment).remove()
 
 
 class BatchTable:
-    """A table to which each batch appends rows, or whose rows it replaces."""
+    """A table to which each batch appends rows, or whose rows it replaces. It is looked up by ``sorted_by``."""
 
-    compact_after: int | None = 128
+    compact_every: int | None = 8
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, sorted_by: str | None = None) -> None:
         self.spark = spark
         self.folder = folder
+        self._sorted_by = sorted_by
         self._folders = BatchFolders(spark, folder)
         self._schema = None
 
     def add(self, batch: int, rows: DataFrame) -> None:
         """Store ``rows`` beside the table's others, unless this batch has done so already."""
-        self._write(Segment(batch, False), rows)
-        if self.compact_after and len(self._folders.current(batch)) > self.compact_after:
-            self._write(Segment(batch, True), self._stored(batch))
+        self._write(Segment(batch), rows)
+        span = 1
+        while self.compact_every and (batch + 1) % (span * self.compact_every) == 0:
+            span *= self.compact_every
+        if span > 1:
+            joined = [segment for segment in self._folders.current(batch) if segment.batch > batch - span]
+            self._write(Segment(batch, joined[0].span and span), self._merged(self._scan(joined)))
 
     def replace(self, batch: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, unless this batch has done so already."""
-        self._write(Segment(batch, True), rows)
+        self._write(Segment(batch, None), rows)
 
     @property
     def last_batch(self) -> int | None:
-        return max((segment.batch for segment in self._folders.current()), default=None)
+        return max((segment.batch for segment in self._folders.paths), default=None)
 
     def has_batches(self, through: int | None = None) -> bool:
         return bool(self._folders.current(through))
 
     def read(self, through: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The table as it is now or stood after batch ``through``, perhaps only for the keys in ``among``."""
-        if not self.has_batches(through):
+        if not (segments := self._folders.current(through)):
             raise LookupError(f"no batch has been written to {self.folder} yet")
-        return self._stored(through, among)
+        rows = self._scan(segments)
+        if among is not None:
+            near = rows if fits_broadcast(rows) else rows.where(_in_ranges_of(among))
+            rows = join_on_equal(near, among, among.columns, "left_semi")
+        return rows if len(segments) == 1 else self._merged(rows)
 
     def before(self, batch: int, among: DataFrame | None = None) -> DataFrame | None:
         """The table as ``batch`` found it, or None for the first batch."""
         return self.read(batch - 1, among) if self.has_batches(batch - 1) else None
 
-    def added(self, *batches: int) -> DataFrame:
-        """The rows that these batches added. A compaction may have removed those of all but the last."""
-        return self._scan([Segment(batch, False) for batch in batches])
+    def added(self, batch: int) -> DataFrame:
+        """The rows that the newest batch added."""
+        return self._scan([Segment(batch)])
 
     def folders(self) -> dict[int, str]:
-        """Where each batch's added rows are."""
-        return {segment.batch: path for segment, path in self._folders.paths.items() if not segment.whole}
-
-    def _stored(self, through: int | None, among: DataFrame | None = None) -> DataFrame:
-        segments = self._folders.current(through)
-        rows = self._scan(segments)
-        if among is not None:
-            rows = join_on_equal(_in_range_of(rows, among), among, among.columns, "left_semi")
-        return rows if len(segments) == 1 else self._merged(rows)
+        """Where each batch's added rows are, as long as no compaction has moved them."""
+        return {segment.batch: path for segment, path in self._folders.paths.items() if segment.span == 1}
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         return rows
@@ -143,20 +169,21 @@ class BatchTable:
         if self._schema is None and self._description() and not self._folders.files.exists(description):
             self._folders.files.create_text(description, json.dumps(self._description()))
         self._schema = rows.schema
-        self._folders.write_once(segment, lambda: rows.write.format("parquet"))
-        if segment.whole and self.has_batches(segment.batch - 1):
-            self._folders.release_before(self._folders.current(segment.batch - 1)[0])
+        ordered = rows.sortWithinPartitions(self._sorted_by) if self._sorted_by else rows
+        self._folders.write_once(segment, lambda: ordered.write.format("parquet"))
+        if segment.span != 1:
+            # What the previous batch left stays readable, for a repeat of this batch and for readers under way.
+            needed = self._folders.current(segment.batch - 1)
+            self._folders.release(old for old in self._folders.paths if old.batch < segment.batch and old not in needed)
 
 
 class MergedTable(BatchTable):
     """One row per key. ``merge`` gives each other column's SQL aggregate, which must also apply to its own results."""
 
-    compact_after = 16
-
     def __init__(
         self, spark: SparkSession, folder: str, keys: Sequence[str], merge: Mapping[str, str], shown: Shown = ALL_OF_IT
     ) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, sorted_by=keys[0])
         self.keys = list(keys)
         self.merge = dict(merge)
         self.shown = Shown(*shown)
@@ -177,10 +204,8 @@ class MergedTable(BatchTable):
 class UpsertTable(BatchTable):
     """A key's rows, which may be several, are those of the newest batch that names the key."""
 
-    compact_after = 16
-
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str]) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, sorted_by=keys[0])
         self.keys = list(keys)
 
     def add(self, batch: int, rows: DataFrame, cleared: DataFrame | None = None) -> None:
@@ -194,21 +219,49 @@ class UpsertTable(BatchTable):
         super().replace(batch, self._versions(batch, rows, present=True))
 
     def read(self, through: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        return super().read(through, among).drop("_present", "_batch")
+        return self._present(super().read(through, among))
+
+    def added(self, batch: int) -> DataFrame:
+        return self._present(super().added(batch))
 
-    def _stored(self, through: int | None, among: DataFrame | None = None) -> DataFrame:
-        return super()._stored(through, among).where("_present")
+    def keys_with(self, condition: Column, through: int) -> DataFrame:
+        """The keys that have or once had a row that meets ``condition``, which therefore reaches the scan."""
+        return self._scan(self._folders.current(through)).where(condition).select(*self.keys)
 
     def _versions(self, batch: int, rows: DataFrame, present: bool) -> DataFrame:
-        return rows.withColumns({"_present": F.lit(present), "_batch": F.lit(batch).cast("long")})
+        return rows.withColumns({"_present": F.lit(present), "_version": F.lit(batch).cast("long")})
+
+    def _present(self, versions: DataFrame) -> DataFrame:
+        return versions.where("_present").drop("_present", "_version")
 
     def _merged(self, rows: DataFrame) -> DataFrame:
-        return rows_at_maximum(rows, self.keys, "_batch")
+        return rows_at_maximum(rows, self.keys, "_version")
 
     def _description(self) -> dict:
         return {"keys": self.keys}
 
 
+class HeldTable(BatchTable):
+    """Rows that wait until the clock reaches their time ``due``. A batch's folder goes once all its rows were due."""
+
+    compact_every = None
+
+    def __init__(self, spark: SparkSession, folder: str, due: str) -> None:
+        super().__init__(spark, folder, sorted_by=due)
+        self._last_due: dict[Segment, float] = {}
+
+    def falling_due(self, batch: int, after: int, through: int) -> DataFrame:
+        """The rows due later than ``after`` and by ``through``, the clock before and after ``batch`` in microseconds."""
+        due = F.col(self._sorted_by)
+        earlier = self._folders.current(batch - 1)
+        for segment in set(earlier) - self._last_due.keys():
+            last = self._scan([segment]).agg(F.unix_micros(F.max(due))).first()[0]
+            self._last_due[segment] = -np.inf if last is None else last
+        self._folders.release(segment for segment in earlier if self._last_due[segment] <= after)
+        bounds = (F.timestamp_micros(F.lit(bound)) for bound in (after + 1, through))
+        return self._scan(self._folders.current(batch)).where(due.between(*bounds))
+
+
 def read_published(spark: SparkSession, folder: str) -> DataFrame:
     """The current rows of a table that a stream writes, for readers outside the job."""
     files, description = FileSystem(spark, folder), f"{folder}/{_DESCRIPTION}"
@@ -222,10 +275,22 @@ def read_published(spark: SparkSession, folder: str) -> DataFrame:
     return UpsertTable(spark, folder, **layout).read()
 
 
-def _in_range_of(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Let the scan of a large table skip old files: times, offsets and ids of a batch mostly lie close together."""
+def _in_ranges_of(keys: DataFrame) -> Column:
+    """A few ranges that cover the first column of ``keys``, for the scan of a large table to skip all other pages.
+
+    The times, offsets and ids of a batch mostly lie close together. The widest gaps between them are left out, so a
+    few late rows don't stretch the range over all of the table's history.
+    """
     name, kind = keys.dtypes[0]
-    if kind not in ("int", "bigint", "date", "timestamp") or fits_broadcast(rows):
-        return rows
-    least, greatest = (bound[0].as_py() for bound in keys.agg(F.min(name), F.max(name)).toArrow().columns)
-    return rows.where(F.isnull(name) | F.col(name).between(least, greatest))
+    if kind not in ("int", "bigint", "timestamp", "date", "string"):
+        return F.lit(True)
+    key = F.col(name)
+    place = {"timestamp": F.unix_micros(key), "date": F.unix_date(key), "string": F.ascii(key)}.get(kind, key)
+    placed = keys.where(key.isNotNull()).select(key, place.cast("double").alias("place"))
+    extremes = (placed.agg(extreme("place")).scalar() for extreme in (F.min, F.max))
+    cells = placed.groupBy(F.width_bucket("place", *extremes, F.lit(_KEY_CELLS)).alias("cell"))
+    cells = cells.agg(F.min(key).alias("low"), F.max(key).alias("high")).toArrow().sort_by("cell").to_pylist()
+    gaps = np.diff([cell["cell"] or 0 for cell in cells])
+    cuts = sorted(at + 1 for at in np.argsort(-gaps)[: _KEY_RANGES - 1] if gaps[at] > 1)
+    runs = [run for run in np.split(np.array(cells), cuts) if len(run)]
+    return reduce(or_, [key.between(run[0]["low"], run[-1]["high"]) for run in runs], key.isNull())

@@ -5,6 +5,7 @@ clock time, in epoch microseconds, it is due if no further rows come.
 """
 
 import math
+from collections.abc import Iterator
 from datetime import timedelta
 from typing import TypedDict
 
@@ -36,6 +37,12 @@ class Trigger:
     def start(self) -> Progress:
         return {"rows": 0, "since": NEVER, "done": False, "parts": [part.start() for part in self.parts]}
 
+    def restore(self, stored: Iterator[tuple]) -> Progress:
+        """The inverse of ``flattened``."""
+        rows, since, done = next(stored)
+        parts = [part.restore(stored) for part in self.parts]
+        return {"rows": rows, "since": NEVER if since is None else since, "done": done, "parts": parts}
+
     def observe(self, progress: Progress, rows: int, clock: int) -> None:
         progress["rows"] += rows
         progress["since"] = min(progress["since"], clock)
@@ -141,6 +148,12 @@ def at_window_end(early: Trigger | None = None, late: Trigger | None = None) ->
     return InOrder(Repeat(early or Never()).until(AfterWindowEnd()), Repeat(late or AfterCount(1)))
 
 
+def flattened(progress: Progress) -> list[tuple]:
+    """The progress of a trigger and then of each of its parts, as rows for Spark's state."""
+    own = progress["rows"], None if progress["since"] == NEVER else progress["since"], progress["done"]
+    return [own, *(row for part in progress["parts"] for row in flattened(part))]
+
+
 def merge_progress(first: Progress, second: Progress) -> Progress:
     """The progress of two sessions that have grown together. A part is finished only if it was in both."""
     if first["done"] != second["done"]:

@@ -7,10 +7,11 @@ import numpy as np
 import pytest
 
 from rillway.jobs.embeddings import clusters, queries, scoring
-from rillway.ml.clustering import OutlierDetector
+from rillway.ml.clustering import OnlineCentres, OutlierDetector
 from rillway.ml.inference import LinearClassifier, Model, Shortlister
+from rillway.sources.catalog import work_table
 from rillway.sources.text import read_lines
-from rillway.streaming.tables import UpsertTable, read_published
+from rillway.streaming.tables import BatchTable, UpsertTable, read_published
 from tests.comparing import answer, assert_rows
 from tests.sessions import arrow_table, table
 from tests.waves import cut, run_with_crash
@@ -64,6 +65,16 @@ def test_online_clustering_survives_a_crash_and_publishes_only_changes(spark, sa
     assert UpsertTable(spark, f"{tmp_path}/out/results", ["vec_id"]).added(1).count() == moved + len(second)
 
 
+def test_online_clustering_scores_again_only_vectors_near_a_border(spark, tmp_path):
+    angles = np.random.default_rng(0).normal(0, 0.6, 3000) + np.arange(3000) % 3 * 2.1
+    vectors = np.column_stack([np.cos(angles), np.sin(angles)]).astype(np.float32)
+    stored = arrow_table(EMBEDDING, [(n, vector.tolist(), None) for n, vector in enumerate(vectors)])
+    result = run_with_crash(spark, tmp_path, partial(clusters.cluster_online, clusters=3, dimensions=2), cut(stored, 5))
+    final, _ = OnlineCentres.load(spark, f"{tmp_path}/out/models/after_4.json").predict(vectors)
+    assert_rows(result, enumerate(final.tolist()))
+    assert 0 < BatchTable(spark, f"{tmp_path}/out/vectors").added(4).where("was IS NOT NULL").count() < 100
+
+
 def test_a_saved_classifier_writes_labels_and_predictions(spark, tmp_path):
     LinearClassifier(LABELS, AXES).save(spark, f"{tmp_path}/model.json")
     result = scoring.classify(table(spark, EMBEDDING, PLANE + UNUSABLE), f"{tmp_path}/model.json", str(tmp_path), 2)
@@ -95,7 +106,8 @@ def test_the_second_model_chooses_among_the_candidates_only(spark, tmp_path):
 
 def test_one_alert_per_anomaly_despite_a_crash(spark, tmp_path):
     OutlierDetector(LABELS, AXES, threshold=1.0).save(spark, f"{tmp_path}/model")
-    detect = partial(clusters.detect_anomalies, model_path=f"{tmp_path}/model", dimensions=2)
-    result = run_with_crash(spark, tmp_path, detect, cut(arrow_table(EMBEDDING, PLANE[::-1] + UNUSABLE)))
-    assert_rows(result.select("vec_id", "cluster_id"), enumerate([5, 7, 5, -1]))
+    stored = work_table(spark, "predictions")
+    detect = partial(clusters.detect_anomalies, table=stored, model_path=f"{tmp_path}/model", dimensions=2)
+    run_with_crash(spark, tmp_path, detect, cut(arrow_table(EMBEDDING, PLANE[::-1] + UNUSABLE)))
+    assert_rows(spark.table(stored.name).select("vec_id", "cluster_id"), enumerate([5, 7, 5, -1]))
     assert_rows(read_published(spark, f"{tmp_path}/out/alerts").select("vec_id"), [(3,)])

@@ -35,6 +35,16 @@ def test_team_scores_exclude_both_ends_of_their_range(spark):
     assert (rows_of(outcome.rows), outcome.metrics) == ([(utc(HOUR), "blue", -2)], {"parse_errors": 5})
 
 
+def test_running_a_range_again_replaces_its_scores_and_keeps_the_others(spark):
+    lines, teams = table(spark, "line string", [(line,) for line in LINES]), work_table(spark, "teams")
+    scores.total_team_scores(lines, teams, utc(HOUR + 1), utc(HOUR + 7200))
+    for _ in range(2):
+        # Stands for a new session, whose catalog doesn't know the table.
+        spark.sql(f"DROP TABLE {teams.name}")
+        outcome = scores.total_team_scores(lines, teams, utc(HOUR), utc(HOUR + 3600))
+        assert_rows(outcome.rows, [(utc(HOUR), "blue", -2), (utc(HOUR + 3600), "red", 1)])
+
+
 def test_every_message_has_a_clock_or_an_error(spark):
     clocks = log.read_client_clocks(table(spark, "message_id long, line string", enumerate([*LINES, None])))
     assert_rows(clocks.where("error IS NULL").selectExpr("string(local_time)"), [("2024-03-03 16:00:00.001",)])
@@ -44,7 +54,7 @@ def test_every_message_has_a_clock_or_an_error(spark):
 @pytest.mark.parametrize(
     ("trigger", "minutes_per_tick", "sql"),
     [
-        (Repeat(AfterCount(1)), 10, queries.TEAM_SCORE_PANES_SQL),
+        (Repeat(AfterCount(1)), 10, queries.FLAGGED_TEAM_SCORE_PANES_SQL),
         (at_window_end(), 1, queries.ON_TIME_AND_LATE_PANES_SQL),
         (Never(), 10, queries.PANES_AT_EXPIRY_SQL),
     ],
@@ -77,10 +87,12 @@ def test_delayed_early_and_late_panes(spark, tiny_dir):
         for minute, _, score in minutes:
             if not panes or minute > max(panes):
                 delay, limit = (5, end) if minute <= end else (10, end + timedelta(hours=2))
-                first_is_late = minute > end and not panes
-                panes[minute if first_is_late else min(minute + timedelta(minutes=delay), limit)] = 0
+                panes[min(minute + timedelta(minutes=delay), limit)] = 0
             panes[max(panes)] += score
-        expected += [(start, team, index, *pane) for index, pane in enumerate(panes.items())]
+        if min(panes) < end:
+            panes.setdefault(end, 0)
+        for index, (at, score) in enumerate(sorted(panes.items())):
+            expected.append((start, team, index, at, index == 0, at == end + timedelta(hours=2), score))
     assert_rows(queries.delayed_early_and_late_panes(spark, tiny_dir).drop("timing", "total_score"), expected)
 
 
@@ -88,10 +100,11 @@ def test_all_time_panes(spark, tiny_dir):
     expected = []
     for (team,), minutes in arrivals(tiny_dir, "team").items():
         waiting, total, totals = 0, 0, []
-        for _, events, score in minutes:
+        for minute, events, score in minutes:
             waiting, total = waiting + events, total + score
             if waiting >= 25:
                 waiting = 0
-                totals.append(total)
-        expected += [(team, *pane) for pane in enumerate(totals + [total] * (waiting > 0))]
-    assert_rows(queries.all_time_panes(spark, tiny_dir).select("team", "pane_index", "total_score"), expected)
+                totals.append((minute, total))
+        expected += [(team, index, at, at is None, score) for index, (at, score) in enumerate([*totals, (None, total)])]
+    panes = queries.all_time_panes(spark, tiny_dir)
+    assert_rows(panes.select("team", "pane_index", "fire_time", "is_last", "total_score"), expected)

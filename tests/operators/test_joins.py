@@ -47,12 +47,6 @@ def test_stand_ins_fill_unmatched_rows_only(sides):
     assert_rows(joined.select("key", "name"), [(2, None), (3, "?"), (3, "?")])
 
 
-def test_rows_without_a_partner(sides, either_plan):
-    many, few = sides
-    assert_rows(joins.without_partner(many, few, ["key"]), [row for row in MANY if row[0] in (3, 9)])
-    assert_rows(joins.without_partner(many, many, ["key"]), [])
-
-
 def test_co_group_keeps_null_keys_and_one_sided_keys(sides):
     many, few = sides
     grouped = joins.co_group(["key"], many=many, few=few).agg(F.count("many"), F.max("few.name"))

@@ -13,27 +13,28 @@ import pytest
 from rillway.functions.times import MINUTE
 from rillway.jobs.accounts import queries as accounts
 from rillway.jobs.accounts.changes import apply_changes
-from rillway.jobs.auctions import activity, archive, bids, enrichment, leads, panes, sales, sellers
+from rillway.jobs.auctions import activity, archive, bids, enrichment, leads, live, panes, sales, sellers
 from rillway.jobs.auctions import queries as auctions
 from rillway.jobs.games import leaderboards, sessions, spam
 from rillway.jobs.games import queries as games
-from rillway.jobs.rides import decoding, monitoring
+from rillway.jobs.rides import decoding, monitoring, tracking
 from rillway.jobs.rides import queries as rides
 from rillway.jobs.wiki import edits
 from rillway.jobs.wiki import queries as wiki
 from rillway.sources.catalog import work_table
 from rillway.sources.tables import load_table, table_path
-from rillway.streaming.gathering import deduplicate
 from rillway.streaming.output import Output
-from rillway.streaming.tables import BatchFolders, read_published
+from rillway.streaming.repeats import deduplicate, deduplicate_by_event_time
+from rillway.streaming.schedules import on_time_then_every
+from rillway.streaming.tables import BatchTable, UpsertTable, read_published
 from tests.comparing import answer, assert_matches_sql, assert_rows, rows_of
 from tests.waves import Inbox, cut, run_with_crash, shuffled, with_end
 
-# A third of the bids go to one auction and a third come from one bidder, all within about three hours.
+# One auction, one bidder and one price each have a third of the bids, all within about three hours.
 CROWDED = {
     "bids": """
         SELECT if(hash(price, bidder) % 3 = 0, 1000, auction) AS auction,
-               if(hash(price, auction) % 3 = 0, 1001, bidder) AS bidder, price,
+               if(hash(price, auction) % 3 = 0, 1001, bidder) AS bidder, if(price % 3 = 0, 900, price) AS price,
                to_timestamp(1709510400 + (epoch(date_time) - 1709510400)::INT // 640 * 40) AS date_time, extra,
                to_timestamp(1709510400 + (epoch(arrival_time) - 1709510400)::INT // 640 * 40) AS arrival_time
         FROM bids
@@ -42,6 +43,8 @@ CROWDED = {
 }
 AS_THEY_ARE = ["persons", "auctions", "person_changes", "wiki_edits", "ride_messages"]
 
+OF_A_WINDOW_KIND = f"SELECT * EXCLUDE window_kind FROM ({auctions.BIDS_PER_SQL_WINDOW_SQL}) WHERE window_kind = '{{}}'"
+
 IN_ANY_ORDER = {
     "currency": (bids.convert_currency, ["bids"], auctions.CONVERTED_BIDS_SQL),
     "hot items": (bids.hot_items, ["bids"], auctions.HOT_ITEMS_SQL),
@@ -49,6 +52,9 @@ IN_ANY_ORDER = {
     "bidder sessions": (bids.bidder_sessions, ["bids"], auctions.BIDDER_SESSIONS_SQL),
     "winning bids": (sales.winning_bids, ["auctions", "bids"], auctions.WINNING_BIDS_SQL),
     "seller prices": (sales.seller_prices, ["auctions", "bids"], auctions.SELLER_PRICES_SQL),
+    "category prices": (sales.category_prices, ["auctions", "bids"], auctions.CATEGORY_PRICES_SQL),
+    "tumbling SQL": (live.query_bid_windows, ["bids"], OF_A_WINDOW_KIND.format("tumble")),
+    "session SQL": (partial(live.query_bid_windows, sql=live.BIDS_PER_SESSION), ["bids"], OF_A_WINDOW_KIND.format("session")),
     "local items": (sellers.local_items, ["persons", "auctions"], auctions.LOCAL_ITEMS_SQL),
     "new users": (sellers.new_users, ["persons", "auctions"], auctions.NEW_USERS_SQL),
     "archive": (archive.archive_site, ["persons", "auctions", "bids"], auctions.ARCHIVED_EVENTS_SQL),
@@ -56,11 +62,13 @@ IN_ANY_ORDER = {
     "team leaderboard": (leaderboards.team_leaderboard, ["game_log"], games.TEAM_LEADERBOARD_SQL),
     "clean team scores": (spam.clean_team_scores, ["game_log"], games.CLEAN_TEAM_SCORES_SQL),
     "session lengths": (sessions.session_lengths, ["game_log"], games.SESSION_LENGTHS_SQL),
-    "comment words": (edits.count_comment_words, ["wiki_edits"], wiki.COMMENT_WORD_COUNTS_SQL),
     "hashtags": (edits.complete_hashtags, ["wiki_edits"], wiki.HASHTAG_COMPLETIONS_SQL),
     "status windows": (monitoring.status_windows, ["ride_messages"], rides.STATUS_WINDOWS_SQL),
     "silence alerts": (partial(monitoring.silence_alerts, ended=True), ["ride_messages"], rides.SILENCE_ALERTS_SQL),
+    "ride legs": (partial(tracking.ride_legs, ended=True), ["ride_messages"], rides.RIDE_LEGS_SQL),
 }
+# These publish log files and encoded messages, and return a summary and a decoding of them.
+NOT_PUBLISHED_AS_RETURNED = (archive.archive_site, monitoring.status_windows)
 
 
 def kept_messages(log):
@@ -68,12 +76,24 @@ def kept_messages(log):
     return kept.shown_as(lambda rows: rows.select("message_id", "arrival_time", "line"))
 
 
+def on_time_and_late(log):
+    return leaderboards.scheduled_team_scores(log, on_time_then_every(MINUTE))
+
+
+def distinct_offers(stream):
+    kept = deduplicate_by_event_time(stream, ["auction", "bidder", "price"], "date_time", 10 * MINUTE, MINUTE)
+    return kept.shown_as(lambda rows: rows.drop("extra"))
+
+
 IN_ARRIVAL_ORDER = {
     "processing time": (panes.processing_time_counts, "bids", auctions.PROCESSING_TIME_COUNTS_SQL),
     "count or delay": (panes.count_or_delay, "bids", auctions.COUNT_OR_DELAY_PANES_SQL),
     "lead changes": (leads.lead_changes, "bids", auctions.LEAD_CHANGES_SQL),
     "final sessions": (activity.final_sessions, "bids", auctions.FINAL_SESSIONS_SQL),
+    "final turnover": (activity.final_turnover, "bids", auctions.FINAL_TURNOVER_SQL),
+    "distinct offers": (distinct_offers, "bids", auctions.DISTINCT_OFFERS_SQL),
     "team panes": (leaderboards.team_score_panes, "game_log", games.TEAM_SCORE_PANES_SQL),
+    "on time and late": (on_time_and_late, "game_log", games.ON_TIME_AND_LATE_PANES_SQL),
     "deduplication": (kept_messages, "game_log", games.DEDUPLICATED_MESSAGES_SQL),
 }
 
@@ -87,6 +107,11 @@ def data_dir(tiny_dir, small_dir, tmp_path_factory):
     return folder
 
 
+@pytest.fixture(autouse=True)
+def frequent_compaction(monkeypatch):
+    monkeypatch.setattr(BatchTable, "compact_every", 2)
+
+
 def read(data_dir, name):
     return pq.read_table(table_path(data_dir, name))
 
@@ -99,13 +124,21 @@ def publishing(job):
 def test_rows_may_come_in_any_order(spark, data_dir, tmp_path, job, tables, sql):
     waves = [shuffled(read(data_dir, name)) for name in tables]
     assert_matches_sql(run_with_crash(spark, tmp_path, publishing(job), *waves), sql, data_dir)
+    if job not in NOT_PUBLISHED_AS_RETURNED:
+        assert_matches_sql(read_published(spark, f"{tmp_path}/out/results"), sql, data_dir)
     assert_matches_sql(job(*[load_table(spark, data_dir, name) for name in tables]).compute(), sql, data_dir)
 
 
 @pytest.mark.parametrize(("job", "name", "sql"), IN_ARRIVAL_ORDER.values(), ids=IN_ARRIVAL_ORDER)
-def test_waves_may_be_cut_within_an_instant(spark, data_dir, tmp_path, job, name, sql):
-    waves = cut(with_end(read(data_dir, name)))
-    assert_matches_sql(run_with_crash(spark, tmp_path, publishing(job), waves), sql, data_dir)
+def test_waves_may_be_cut_within_an_instant_or_hold_nothing_valid(spark, data_dir, tmp_path, job, name, sql):
+    first, *others = cut(with_end(read(data_dir, name)))
+    worthless = first.slice(0, 0)
+    if "score" in sql:
+        # A line that is deliberately broken for the test.
+        broken = {**first.slice(len(first) - 1).to_pylist()[0], "line": "broken"}
+        worthless = pa.Table.from_pylist([broken], first.schema)
+    run_with_crash(spark, tmp_path, publishing(job), [first, worthless, *others])
+    assert_matches_sql(read_published(spark, f"{tmp_path}/out/results"), sql, data_dir)
 
 
 @pytest.mark.parametrize(("job", "name", "sql"), IN_ARRIVAL_ORDER.values(), ids=IN_ARRIVAL_ORDER)
@@ -125,12 +158,31 @@ def test_full_batches_of_a_hot_key_hold_every_price_once(spark, data_dir, tmp_pa
     assert_rows(batches.drop("prices"), rows_of(answer(sizes, data_dir)))
 
 
-def test_a_backlog_is_published_at_growing_intervals_and_at_its_end(spark, data_dir, tmp_path):
-    waves = shuffled(read(data_dir, "bids"), 6)
+def test_every_batch_of_a_backlog_is_published(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(BatchTable, "compact_every", None)
+    waves = shuffled(read(data_dir, "bids"), 7)
     inbox, out = Inbox(spark, tmp_path / "inbox", waves[0].schema), Output(str(tmp_path / "out"))
     inbox.deliver(*waves)
-    assert_matches_sql(bids.highest_bids(inbox.stream).publish(out).wait(), auctions.HIGHEST_BIDS_SQL, data_dir)
-    assert sorted(segment.batch for segment in BatchFolders(spark, out.path()).paths) == [0, 1, 3, 5]
+    bids.bidder_sessions(inbox.stream).publish(out).query.awaitTermination()
+    for batch in range(7):
+        so_far = bids.bidder_sessions(spark.createDataFrame(pa.concat_tables(waves[: batch + 1]).drop("extra"))).compute()
+        assert_rows(UpsertTable(spark, out.path(), ["bidder"]).read(through=batch), rows_of(so_far))
+
+
+def test_word_counts_are_appended_to_a_table_of_the_catalog(spark, data_dir, tmp_path):
+    table, waves = work_table(spark, "counts"), shuffled(read(data_dir, "wiki_edits"))
+    run_with_crash(spark, tmp_path, partial(edits.count_comment_words, table=table), waves)
+    assert_matches_sql(spark.table(f"{table.name}_totals"), wiki.COMMENT_WORD_COUNTS_SQL, data_dir)
+
+
+def test_streams_that_advance_unevenly_are_joined_and_monitored_alike(spark, tiny_dir, tmp_path):
+    persons, lots, offers = (with_end(read(tiny_dir, name)) for name in ("persons", "auctions", "bids"))
+    joined = run_with_crash(spark, tmp_path / "join", publishing(activity.auctions_with_bids), cut(lots, 2), cut(offers, 4))
+    assert_matches_sql(joined, auctions.AUCTIONS_WITH_BIDS_SQL, tiny_dir)
+    reports = run_with_crash(spark, tmp_path, live.monitor_site, cut(persons, 1), cut(lots, 2), cut(offers, 3))
+    assert_matches_sql(reports, auctions.STREAM_REPORTS_SQL, tiny_dir)
+    for name in ("persons", "auctions", "bids"):
+        assert_matches_sql(read_published(spark, f"{tmp_path}/out/{name}"), f"FROM {name}", tiny_dir)
 
 
 def test_window_summaries(spark, data_dir, tmp_path):

@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from rillway.sources.filesystem import FileSystem
 from rillway.streaming.feeds import END_OF_STREAM, replay
 from rillway.streaming.output import Output
-from rillway.streaming.tables import BatchTable, MergedTable, UpsertTable, read_published
+from rillway.streaming.tables import BatchTable, HeldTable, MergedTable, UpsertTable, read_published
 from tests.comparing import assert_rows, rows_of, utc
 from tests.sessions import table
 
@@ -40,22 +40,23 @@ def test_a_repeated_batch_adds_nothing_and_a_failed_one_shows_nothing(spark, tmp
 def test_compaction_keeps_totals_and_removes_only_folders_of_this_run(spark, tmp_path):
     def opened():
         merged = MergedTable(spark, str(tmp_path), ["key"], {"n": "sum(n)"})
-        merged.compact_after = 2
+        merged.compact_every = 2
         return merged
 
     rows = table(spark, SCHEMA, [("a", 1), ("a", 1), (None, 5)])
     opened().add(0, rows)
     resumed = opened()
-    for batch in range(1, 5):
+    for batch in range(1, 6):
         resumed.add(batch, rows)
-    assert folders(tmp_path) == ["batch_0", "batch_3", "batch_4", "through_2", "through_4"]
-    assert_rows(read_published(spark, str(tmp_path)), [("a", 10), (None, 25)])
-    assert_rows(resumed.before(4), [("a", 8), (None, 20)])
+    # The last compaction joined two batches and left the folder of the first four as it was.
+    assert folders(tmp_path) == ["batch_0", "batch_4", "batch_5", "batches_3_4", "batches_5_2"]
+    assert_rows(read_published(spark, str(tmp_path)), [("a", 12), (None, 30)])
+    assert_rows(resumed.before(5), [("a", 10), (None, 25)])
 
 
 def test_an_upsert_replaces_and_clears_all_rows_of_a_key(spark, tmp_path):
     upserted = UpsertTable(spark, str(tmp_path), ["key"])
-    upserted.compact_after = 2
+    upserted.compact_every = 2
     upserted.add(0, table(spark, SCHEMA, [("a", 1), ("a", 2), ("b", 3), (None, 4), ("c", 5)]))
     upserted.add(1, table(spark, SCHEMA, [("a", 6), (None, 7), (None, 7)]), table(spark, "key string", [("b",)]))
     assert_rows(read_published(spark, str(tmp_path)), [("a", 6), (None, 7), (None, 7), ("c", 5)])
@@ -64,13 +65,26 @@ def test_an_upsert_replaces_and_clears_all_rows_of_a_key(spark, tmp_path):
     assert_rows(upserted.read(), [("a", 6), (None, 7), (None, 7), ("c", 8), ("b", 9)])
 
 
-def test_a_keyed_read_pushes_the_range_of_its_keys_to_the_scan(spark, tmp_path, hot_keys_split, capsys):
-    stored = BatchTable(spark, str(tmp_path))
-    stored.add(0, spark.range(100).selectExpr("nullif(id, 0) AS id"))
-    wanted = stored.read(among=table(spark, "id long", [(40,), (45,), (None,)]))
+def test_a_keyed_read_pushes_the_ranges_of_its_keys_to_the_scan(spark, tmp_path, hot_keys_split, capsys):
+    stored = BatchTable(spark, str(tmp_path), sorted_by="id")
+    stored.add(0, spark.range(10_000).selectExpr("nullif(id, 0) AS id"))
+    keys = [(3,), (9000,), (9001,), (9003,), (None,)]
+    wanted = stored.read(among=table(spark, "id long", keys))
     wanted.explain("formatted")
-    assert "GreaterThanOrEqual(id,40),LessThanOrEqual(id,45)" in capsys.readouterr().out
-    assert_rows(wanted, [(40,), (45,), (None,)])
+    plan = capsys.readouterr().out
+    assert "GreaterThanOrEqual(id,9000),LessThanOrEqual(id,9003)" in plan and "LessThanOrEqual(id,3)" in plan
+    assert_rows(wanted, keys)
+    for few in ([], [(7,)]):
+        assert_rows(stored.read(among=table(spark, "id long", few)), few)
+
+
+def test_held_rows_fall_due_once_and_their_folders_then_go(spark, tmp_path):
+    held, clock = HeldTable(spark, str(tmp_path), "due"), [0, 10, 20, 30]
+    for batch, (added, due) in enumerate([([5, 10, 11], [5, 10]), ([25], [11]), ([21, 31], [21, 25])]):
+        held.add(batch, table(spark, "due timestamp", [(utc(second),) for second in added]))
+        falling = held.falling_due(batch, clock[batch] * 10**6, clock[batch + 1] * 10**6)
+        assert_rows(falling, [(utc(second),) for second in due])
+    assert folders(tmp_path) == ["batch_1", "batch_2"]
 
 
 @pytest.mark.parametrize("times_can_be_set", [True, False])
@@ -87,3 +101,6 @@ def test_a_replay_comes_in_order_with_a_last_heartbeat_and_only_once(spark, tmp_
         out.each_batch(stream, lambda batch, _: batches.append(sorted(rows_of(batch)))).awaitTermination()
     assert len(batches) == 4
     assert [time for batch in batches for (time,) in batch] == [utc(n // 3) for n in range(300)] + [END_OF_STREAM]
+    assert not list(tmp_path.rglob("_spark_metadata"))
+    with pytest.raises(ValueError, match="has changed"):
+        replay(rows.union(rows), folder=str(tmp_path / "replay"))

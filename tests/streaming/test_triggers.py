@@ -82,9 +82,11 @@ def test_sessions_grow_merge_and_close_however_the_stream_is_cut(spark, tmp_path
     firing = Firing(Sessions(10 * SECOND), at_window_end(early=AfterCount(2)), 30 * SECOND, closing_pane=True)
     expected = [
         (key, 0, 11, 2, 0, "EARLY", False, 3, 3),
+        (key, 0, 11, 11, 1, "ON_TIME", False, None, 3),
         # The late row at 9 joins both sessions. With the row at 18 it makes two that no pane has taken.
-        (key, 0, 28, 23, 1, "EARLY", False, 12, 15),
-        (key, 0, 28, 58, 2, "LATE", True, None, 15),
+        (key, 0, 28, 23, 2, "EARLY", False, 12, 15),
+        (key, 0, 28, 28, 3, "ON_TIME", False, None, 15),
+        (key, 0, 28, 58, 4, "LATE", True, None, 15),
         # This session only touches the one before, and the row at 2 came after its window had expired.
         (key, 28, 38, 38, 0, "ON_TIME", False, 32, 32),
         (key, 28, 38, 68, 1, "LATE", True, None, 32),

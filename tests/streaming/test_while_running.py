@@ -3,23 +3,32 @@
 import pyarrow.parquet as pq
 import pytest
 
-from rillway.functions.times import MILLISECOND
-from rillway.jobs.auctions import archive, enrichment, leads, panes
+from rillway.functions.times import MILLISECOND, SECOND
+from rillway.jobs.auctions import activity, archive, enrichment, leads, live, panes
 from rillway.jobs.games.leaderboards import team_leaderboard
 from rillway.jobs.rides.monitoring import silence_alerts
+from rillway.jobs.rides.tracking import ride_legs
 from rillway.streaming.output import Output
+from rillway.streaming.repeats import deduplicate_by_event_time
+from rillway.streaming.statements import limited_sql
 from rillway.streaming.tables import read_published
+from rillway.streaming.watermarks import DROPPED
 from tests.comparing import assert_rows, utc
-from tests.sessions import arrow_table
+from tests.sessions import arrow_table, table
 from tests.waves import Inbox
 
 BID = "auction long, bidder long, price long, date_time timestamp, arrival_time timestamp, heartbeat boolean"
+MESSAGE = "payload binary, record_time timestamp, heartbeat boolean"
 
 
 def bid(price, made, arrived=None, bidder=1):
     return 7, bidder, price, utc(made), utc(made if arrived is None else arrived), None
 
 
+def message(ride, time, status="enroute"):
+    return f'{{"ride_id":"{ride}","ride_status":"{status}"}}'.encode(), utc(time), None
+
+
 def heartbeat(time):
     return None, None, None, None, utc(time), True
 
@@ -31,21 +40,21 @@ def running(spark, tmp_path):
 
     def start(schema, publish):
         inbox = Inbox(spark, tmp_path / "inbox", arrow_table(schema, []).schema)
-        live = publish(inbox.stream, Output(str(tmp_path / "out"), every=100 * MILLISECOND))
-        started.append(live)
+        job = publish(inbox.stream, Output(str(tmp_path / "out"), every=100 * MILLISECOND))
+        started.append(job)
 
         def send(*rows):
             inbox.deliver(arrow_table(schema, rows))
             # A look at the folder that began before the delivery can end the wait too early.
-            while sum(progress.numInputRows > 0 for progress in live.query.recentProgress) < inbox.delivered:
-                live.query.processAllAvailable()
-            return live
+            while sum(progress.numInputRows > 0 for progress in job.query.recentProgress) < inbox.delivered:
+                job.query.processAllAvailable()
+            return job
 
         return send
 
     yield start
-    for live in started:
-        live.query.stop()
+    for job in started:
+        job.query.stop()
 
 
 def test_a_lead_is_emitted_once_no_earlier_bid_can_come(running):
@@ -72,25 +81,73 @@ def test_a_summary_follows_its_details_when_the_window_closes(spark, running, tm
 def test_team_totals_are_early_then_corrected_and_too_late_events_are_counted(spark, running, tmp_path):
     hour = 1_709_510_400
 
-    def event(score, arrived):
-        return f"ada,red,{score},{hour}000,", utc(hour + arrived)
+    def event(score, arrived, team="red"):
+        return f"ada,{team},{score},{hour}000,", utc(hour + arrived)
 
     send = running("line string, arrival_time timestamp", lambda log, out: team_leaderboard(log).publish(out))
     assert_rows(send(event(1, 5)).read(), [(utc(hour), "red", 1, 0)])
-    assert_rows(send(event(2, 3600), event(4, 3 * 3600)).read(), [(utc(hour), "red", 3, 1)])
-    assert_rows(read_published(spark, f"{tmp_path}/out/results").select("dropped_events"), [(1,)])
+    job = send(event(2, 3600), event(4, 3 * 3600), event(8, 3 * 3600, "blue"))
+    assert_rows(read_published(spark, f"{tmp_path}/out/results"), [(utc(hour), "red", 3, 1)])
+    assert job.counters()[DROPPED] == 2
 
 
 def test_a_silence_alert_waits_for_its_time_and_a_late_message_withdraws_it(running):
-    def message(ride, time, status="enroute"):
-        return f'{{"ride_id":"{ride}","ride_status":"{status}"}}'.encode(), utc(time)
-
-    send = running("payload binary, record_time timestamp", lambda rides, out: silence_alerts(rides).publish(out))
+    send = running(MESSAGE, lambda rides, out: silence_alerts(rides).publish(out))
     assert_rows(send(message("a", 0), message("b", 299)).read(), [])
     assert_rows(send(message("b", 300, "dropoff")).read(), [("a", utc(0), utc(300))])
     assert_rows(send(message("a", 200, "dropoff")).read(), [])
 
 
+def test_a_leg_ends_after_exactly_five_silent_minutes_or_at_a_drop_off(running):
+    send = running(MESSAGE, lambda rides, out: ride_legs(rides).publish(out))
+    legs = send(message("a", 300.1), message("b", 0), message("b", 300, "dropoff"), message("a", 0.9, "pickup")).read()
+    ended = [("b", utc(0), utc(300), 1, "enroute", "silence"), ("b", utc(300), utc(300), 1, "dropoff", "dropoff")]
+    assert_rows(legs, ended)
+    assert_rows(send((None, utc(600.1), True)).read(), [*ended, ("a", utc(0.9), utc(600.1), 2, "enroute,pickup", "silence")])
+
+
+def test_a_late_bid_counts_in_those_of_its_windows_that_are_still_open(running):
+    send = running(BID, lambda bids, out: activity.final_turnover(bids).publish(out))
+    job = send(bid(1, made=301, arrived=1199), bid(2, made=301, arrived=1200))
+    assert_rows(job.read(), [(7, utc(0), utc(600), 1, 1)])
+    assert_rows(send(heartbeat(1500)).read(), [(7, utc(0), utc(600), 1, 1), (7, utc(300), utc(900), 2, 3)])
+    assert job.counters()[DROPPED] == 1
+
+
+def test_sql_sessions_one_gap_apart_are_separate_until_a_late_bid_joins_them(running):
+    send = running(BID, lambda bids, out: live.query_bid_windows(bids, live.BIDS_PER_SESSION).publish(out))
+    assert_rows(send(bid(1, 0), bid(2, 300)).read(), [(7, utc(0), utc(300), 1, 1), (7, utc(300), utc(600), 1, 2)])
+    assert_rows(send(bid(9, made=150, arrived=9000)).read(), [(7, utc(0), utc(600), 3, 9)])
+
+
+def test_hopping_sql_windows_allow_any_aggregate_and_only_one_window(spark):
+    bids, hop = table(spark, BID, [bid(1, 0), bid(1, 70), bid(2, 70)]), "(date_time, INTERVAL 1 MINUTE, INTERVAL 2 MINUTE)"
+    sql = f"SELECT hop_start{hop} AS window_start, count(DISTINCT price) FROM bids GROUP BY hop{hop}"
+    assert_rows(live.query_bid_windows(bids, sql, keys=[]).compute(), [(utc(-60), 1), (utc(0), 2), (utc(60), 2)])
+    with pytest.raises(ValueError, match="exactly one"):
+        live.query_bid_windows(bids, sql.replace("2 MINUTE", "3 MINUTE", 1))
+
+
+def test_a_limit_holds_across_batches_and_waits_for_ties(running):
+    sql = "SELECT price, arrival_time FROM bids WHERE price > 0 LIMIT 3"
+    send = running(BID, lambda bids, out: limited_sql(bids, "bids", sql, ["price"]).publish(out))
+    assert_rows(send(bid(8, 1), bid(0, 1), bid(7, 2), bid(6, 2)).read(), [(8, utc(1))])
+    assert_rows(send(bid(5, 2), bid(1, 3), heartbeat(4)).read(), [(8, utc(1)), (5, utc(2)), (6, utc(2))])
+
+
+def test_an_offer_passes_again_once_event_time_has_moved_on_and_is_then_forgotten(spark, running, tmp_path):
+    def publish(bids, out):
+        return deduplicate_by_event_time(bids, ["price"], "date_time", 10 * SECOND, SECOND).publish(out)
+
+    send = running(BID, publish)
+    # The bids of price 2 and 3 move the watermark to 109 and then to 110, ten seconds past the first offer.
+    send(bid(1, 104, 1), bid(1, 100, 1), bid(2, 110, 2), bid(1, 50, 3), bid(3, 111, 4))
+    kept = send(bid(1, 60, 4), bid(1, 70, 5), bid(1, 105, 6), bid(1, 105, 7), heartbeat(8)).read()
+    assert_rows(kept.where("price = 1").selectExpr("unix_seconds(date_time)"), [(100,), (70,), (105,)])
+    send(bid(4, 500, 9), heartbeat(10))
+    assert_rows(read_published(spark, f"{tmp_path}/out/state").where("_status = 'remembered'").select("price"), [(4,)])
+
+
 def test_new_account_versions_are_taken_up_without_a_stop(running, tmp_path):
     def publish_change(seq, state, time):
         schema = "change_seq long, person_id long, after_row struct<state: string>, change_time timestamp"
