@@ -19,7 +19,7 @@ def prose(seed: int, words: int = 60) -> str:
     return " ".join("".join(chance.choices("aeioubdklmnrst", k=chance.randint(2, 7))) for _ in range(words))
 
 
-LONG_TEXT = prose(-1, 250_000)
+LONG_TEXT = prose(10**6, 250_000)
 ODD_TEXTS = [None, "", " \t\n", "one", "Ünï ÇODE 日本語 🙂 x", "same text", "same text", "a" * 100_000, LONG_TEXT]
 
 

@@ -18,7 +18,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     # The insult is made up for the test.
     texts = [(n, prose(n) + " zarquon" * (n % 5 == 0)) for n in range(300)]
     texts += [(300, prose(1)), (301, prose(2).upper()), (302, LONG_TEXT), (303, LONG_TEXT + " more")]
-    texts += [(304, None), (305, ""), (306, " "), (3, prose(3)), (None, prose(-2))]
+    texts += [(304, None), (305, ""), (306, " "), (3, prose(3)), (None, prose(999))]
     rows = [(n, text, ["a", "b", None][(n or 0) % 3]) for n, text in texts]
     write_tables(spark, tmp_path, rows, [(n, int(n % 5 == 0)) for n in range(200)])
 
