@@ -35,22 +35,22 @@ def fit_positive_unlabelled(
     *,
     prior: float,
     start: np.ndarray,
-    sparsity: float,
+    penalties: np.ndarray,
     steps: int,
 ) -> tuple[np.ndarray, float]:
     """The weights and the bias for examples that are lists of the features they have.
 
-    Weights begin at ``start``, can't be negative and pay an L1 penalty. So no amount of harmless text around a
-    passage lowers its score, and features that others make redundant drop out.
+    Weights begin at ``start`` and can't be negative, so no amount of harmless text around a passage lowers its score.
+    Each pays its own L1 penalty per unit, counted in missed positives, so doubtful features that add little drop out.
     """
     rows, examples = owners(offsets), len(offsets) - 1
     shares = positive / positive.sum(), unlabelled / unlabelled.sum()
-    penalty = sparsity * prior / positive.sum()
+    one_miss = prior / positive.sum()
     weights, bias = start.astype(np.float64), -3.0
-    for_weights, for_bias = Adam(0.1, damping=penalty), Adam(0.02)
+    for_weights, for_bias = Adam(0.1, damping=one_miss / 20), Adam(0.02)
     for _ in range(steps):
         by_example = risk_gradient(bias + np.bincount(rows, weights[features], examples), *shares, prior)
-        gradient = np.bincount(features, by_example[rows], len(weights)) + penalty
+        gradient = np.bincount(features, by_example[rows], len(weights)) + penalties * one_miss
         weights = np.maximum(weights - for_weights.step(gradient), 0)
         bias -= for_bias.step(by_example.sum())
     return weights, float(bias)

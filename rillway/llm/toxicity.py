@@ -25,7 +25,8 @@ from rillway.plans.lineage import materialize
 from rillway.plans.sizing import spread
 
 _WORD_BITS = 40
-_STEM_BYTES = 5
+_STEM_BYTES = (4, 6)
+_PER_WORD = 1 + len(_STEM_BYTES)
 # A log-likelihood ratio of 3 arises by chance for about one word in a hundred.
 _LEAST_EVIDENCE = 3.0
 _DECISIVE_WEIGHT = 8.0
@@ -61,7 +62,7 @@ def train_toxicity_model(
     max_positives: int = 8_000,
     max_unlabelled: int = 24_000,
     max_words: int = 4096,
-    sparsity: float = 0.05,
+    sparsity: float = 0.1,
     steps: int = 150,
     seed: int = 0,
     label: str = "toxic",
@@ -73,6 +74,7 @@ def train_toxicity_model(
     ``prior`` is the share of toxic documents in the corpus. By default it is their share among the labelled ones,
     which is the only use of the labels that are 0. Both sets of examples are seeded samples of a bounded size. Spark
     reduces them to the ``max_words`` words most typical of the positives, and only that matrix is collected.
+    ``sparsity`` is the L1 penalty of the least significant word; as in the adaptive lasso, surer words pay less.
     """
     verdicts = labels.select(*named(doc_id=F.col(doc_id), toxic=F.col(label).cast("int") == 1)).dropna()
     verdicts = verdicts.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -98,7 +100,7 @@ def train_toxicity_model(
         matrix["unlabelled"].to_numpy(),
         prior=prior,
         start=_DECISIVE_WEIGHT * typical["least_precision"].to_numpy().clip(0, 1) ** 2,
-        sparsity=sparsity,
+        penalties=sparsity * (_LEAST_EVIDENCE / typical["evidence"].to_numpy()) ** 2,
         steps=steps,
     )
     return ToxicityModel(words[weights > 0], weights[weights > 0], bias)
@@ -107,7 +109,7 @@ def train_toxicity_model(
 def _examples(texts: DataFrame, positives: DataFrame, unlabelled: DataFrame) -> DataFrame:
     """The ``words`` of the sampled documents.
 
-    Near copies mostly share their smallest hash of three consecutive words. One example is kept per such hash, or
+    Near copies mostly share their smallest hash of five consecutive words. One example is kept per such hash, or
     else every harmless word of a much copied toxic text would look toxic.
     """
     drawn = positives.withColumn("positive", F.lit(True)).union(unlabelled.withColumn("positive", F.lit(False)))
@@ -126,29 +128,28 @@ def _typical_words(examples: DataFrame, prior: float, count: int) -> pa.Table:
     seen, expected = F.col("seen"), (F.col("usual") + 1) * (max(positives, 1) / (others + 1))
     evidence = seen * F.ln(seen / expected) - seen + expected
     typical = counts.where((seen > expected) & (prior * seen > expected / 2) & (evidence > _LEAST_EVIDENCE))
-    least_precision = (prior * (seen - 2 * F.sqrt(seen)) / expected).alias("least_precision")
-    return typical.orderBy(evidence.desc(), "word").limit(count).select("word", least_precision).toArrow()
+    measures = named(evidence=evidence, least_precision=prior * (seen - 2 * F.sqrt(seen)) / expected)
+    return typical.select("word", *measures).orderBy(F.desc("evidence"), "word").limit(count).toArrow()
 
 
 def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each run of letters and digits in lower case, and its stem, through which unseen inflections are recognised."""
+    """Each run of letters and digits in lower case, and its stems, by which unseen inflections are recognised."""
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7f\pL\pM\pN]", " ").cast(pa.string())
     data, offsets = flat_bytes(pc.binary_join_element_wise(plain, "", " "))
     edges = np.flatnonzero(np.diff(_IN_WORD.take(data), prepend=False))
     starts, ends, windows = edges[::2], edges[1::2], ByteWindows(data)
     words = buckets(_WORD_BITS, windows.heads(starts, ends), windows.tails(starts, ends), ends - starts)
-    stems = buckets(_WORD_BITS, windows.heads(starts, ends, _STEM_BYTES))
-    return np.stack([words, stems], axis=1).ravel(), 2 * starts.searchsorted(offsets)
+    stems = [buckets(_WORD_BITS, windows.heads(starts, ends, width)) for width in _STEM_BYTES]
+    return np.stack([words, *stems], axis=1).ravel(), _PER_WORD * starts.searchsorted(offsets)
 
 
 def _described(texts: pa.Array) -> pa.StructArray:
     features, offsets = _hashed_words(texts)
-    rows, words = owners(offsets // 2), features[::2]
     min_hashes = [
-        buckets(_WORD_BITS, own, np.roll(own, 1), np.roll(own, 2)).min(initial=1 << _WORD_BITS)
-        for own in np.split(words, offsets[1:-1] // 2)
+        buckets(_WORD_BITS, *[np.roll(own, back) for back in range(5)]).min(initial=1 << _WORD_BITS)
+        for own in np.split(features[::_PER_WORD], offsets[1:-1] // _PER_WORD)
     ]
-    return pa.StructArray.from_arrays([_sets(features, rows.repeat(2), len(texts)), min_hashes], ["words", "min_hash"])
+    return pa.StructArray.from_arrays([_sets(features, owners(offsets), len(texts)), min_hashes], ["words", "min_hash"])
 
 
 def _known_words(texts: pa.Array, vocabulary: np.ndarray) -> pa.ListArray:
