@@ -5,7 +5,10 @@ between neighbouring tags. Every token has the same number of features, one per
 """
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
+from operator import iadd
 
 import numpy as np
 
@@ -19,12 +22,9 @@ class LinearChain:
     weights: np.ndarray
     transitions: np.ndarray
 
-    def emissions(self, features: np.ndarray | list[np.ndarray]) -> np.ndarray:
+    def emissions(self, features: Iterable[np.ndarray]) -> np.ndarray:
         """Each token's score for each tag, from one array of feature numbers per template."""
-        scores = self.weights.take(features[0], axis=0)
-        for template in features[1:]:
-            scores += self.weights.take(template, axis=0)
-        return scores
+        return reduce(iadd, (self.weights.take(template, axis=0) for template in features))
 
 
 def viterbi(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:

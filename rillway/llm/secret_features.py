@@ -1,5 +1,7 @@
 """The tokens of many texts, and the features by which a secret is told from other text."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -61,16 +63,15 @@ class Tokens:
     def has_digit(self) -> np.ndarray:
         return np.bitwise_or.reduceat(self._classes, self._starts) & _DIGIT != 0
 
-    def features(self) -> list[np.ndarray]:
+    def features(self) -> Iterator[np.ndarray]:
         """For each template, every token's feature number. No feature looks into another text."""
-        attributes, features = self._attributes(), []
+        attributes = self._attributes()
         firsts, stops = self.offsets[:-1, None], self.offsets[1:, None]
         for number, (name, distance) in enumerate(TEMPLATES):
             values, reach = np.roll(attributes[name], -distance), np.arange(abs(distance))
             values[np.clip(firsts + reach if distance < 0 else stops - 1 - reach, firsts, stops - 1)] = 0
             values += number << _BITS_PER_TEMPLATE
-            features.append(values)
-        return features
+            yield values
 
     def _attributes(self) -> dict[str, np.ndarray]:
         starts, ends, first_bytes = self._starts, self._ends, self._data[self._starts]

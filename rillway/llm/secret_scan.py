@@ -41,16 +41,22 @@ _WINDOW = 32
 
 @dataclass(frozen=True)
 class SecretTagger:
-    """A trained field. It is small enough to travel with the tasks."""
+    """A trained field. It is small enough to travel with the tasks.
+
+    Secrets are far rarer in a corpus than among the examples, so opening one costs ``caution`` more in log-odds.
+    """
 
     chain: LinearChain
+    caution: float = 1.5
 
     def tag(self, texts: pa.Array) -> list[list[Span]]:
         """The secrets on the best path through each text."""
         tokens = Tokens(texts)
         emissions = self.chain.emissions(tokens.features())
         emissions[tokens.offsets[1:] - 1, BEGIN:] = -np.inf
-        tags = viterbi(emissions, self.chain.transitions)
+        transitions = self.chain.transitions.copy()
+        transitions[OUTSIDE, BEGIN:] -= self.caution
+        tags = viterbi(emissions, transitions)
         opens = (tags == BEGIN) | ((tags == INSIDE) & (np.roll(tags, 1) == OUTSIDE))
         rows, starts, _ = tokens.locate(np.flatnonzero(opens))
         *_, ends = tokens.locate(np.flatnonzero((tags != OUTSIDE) & (np.roll(tags, -1) != INSIDE)))
@@ -106,7 +112,7 @@ def planted_examples(
 
 
 def train_secret_tagger(
-    examples: DataFrame, *, max_windows: int = 12_000, epochs: int = 4, seed: int = 0
+    examples: DataFrame, *, max_windows: int = 12_000, epochs: int = 6, seed: int = 0
 ) -> SecretTagger:
     """Learn from ``text`` and its ``secrets``, each a start and an end in code points.
 
