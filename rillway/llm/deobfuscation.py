@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from operator import itemgetter
 
+import regex
+
 
 @dataclass(frozen=True)
 class Transducer:
@@ -61,6 +63,7 @@ _LOOKALIKES = {
 _DIGIT_LOOKALIKES = str.maketrans("OoIl", "0011")
 _DIGIT_NAMES = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
 _DIGIT_NAME = "|".join(_DIGIT_NAMES)
+_PLAIN_DOMAIN = r"(?![\w.-]*@)[\w.-]+\.[A-Za-z]{2}"
 _SIGNS = {"at": "@", "@": "@", "dot": ".", ".": "."}
 
 
@@ -93,12 +96,15 @@ SPELLED_DIGITS = (
 )
 AT_AND_DOT = (
     Transducer(_pattern(r" ?[\[({<_] ?(at|@|dot|\.) ?[\])}>_] ?"), lambda match: _SIGNS[match[1].lower()]),
-    # A bare "at" is a common word. It counts before a disguised domain, or between a user's handle and a domain.
+    # A bare "at" is a common word. It counts before a disguised domain, and before a plain one only if it is in capitals
+    # or follows what looks like a user's handle.
     Transducer(_pattern(r" (?<=\w )(?:at (?=[a-z0-9.-]+ dot [a-z])|@ (?=\w))"), lambda match: "@"),
-    Transducer(_pattern(r" at (?<=[0-9] at )(?=[a-z0-9.-]+\.[a-z]{2,}(?![\w.-]*@))"), lambda match: "@"),
+    Transducer(regex.compile(rf"(?a) (?:AT |at (?<=(?:[0-9]|\w[._]\w+) at ))(?={_PLAIN_DOMAIN})"), lambda match: "@"),
     Transducer(_pattern(r" (?<=\w )(?:dot|\.) (?=\w)"), lambda match: "."),
 )
 DISGUISES = (*HOMOGLYPHS, *SPELLED_DIGITS, *AT_AND_DOT)
 
 # In RE2 syntax: a text without any of this has no digit and no @, neither before nor after ``DISGUISES``.
-MAY_HOLD_DIGIT_OR_AT = rf"[0-9@]|[^\x00-\x7f\xc0-\x{{17f}}]|(?i:\b(?:{_DIGIT_NAME}|dot)\b|[\[({{<_] ?at)"
+MAY_HOLD_DIGIT_OR_AT = "|".join(
+    [r"[0-9@]", r"[^\x00-\x7f\xc0-\x{17f}]", rf"(?i:\b(?:{_DIGIT_NAME}|dot)\b)", r"(?i:[\[({<_] ?at| at [\w.-]+\.\w)"]
+)

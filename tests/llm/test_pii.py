@@ -40,7 +40,7 @@ def plain_spans(text: str) -> list[tuple[str, int, int]]:
 
 FRAGMENTS = [
     *"a@._-+ 1(é", "b.c", "a@b.c", "1.2", ".256", "0000", "4111 1111", "4111111111111111", "+1 555", " at ", " dot ",
-    "[at]", "_AT_", "(dot)", "one", "One ", "plus ", "１", "＠", "​", "о", "O",
+    "[at]", "_AT_", " AT ", "b.org", "(dot)", "one", "One ", "plus ", "１", "＠", "​", "о", "O",
 ]
 
 
@@ -60,6 +60,8 @@ def test_base_spans_are_those_of_the_plain_rules_and_the_prefilter_loses_nothing
         ("email", "bob dot ray(AT)mail{DOT}example.org"),
         ("email", "bob at mail dot example dot org"),
         ("email", "bob.42 at mail3.example.com"),
+        ("email", "bob.ray at example.com"),
+        ("email", "bob AT example.com"),
         ("email", "bob @ example . org"),
         ("email", "bоb＠ехаmple．org"),
         ("email", "bo​b@exam­ple.org"),
