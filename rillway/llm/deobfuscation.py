@@ -96,8 +96,8 @@ SPELLED_DIGITS = (
 )
 AT_AND_DOT = (
     Transducer(_pattern(r" ?[\[({<_] ?(at|@|dot|\.) ?[\])}>_] ?"), lambda match: _SIGNS[match[1].lower()]),
-    # A bare "at" is a common word. It counts before a disguised domain, and before a plain one only if it is in capitals
-    # or follows what looks like a user's handle.
+    # A bare "at" is a common word. It counts before a disguised domain, and before a plain one only if it is in
+    # capitals or follows what looks like a user's handle.
     Transducer(_pattern(r" (?<=\w )(?:at (?=[a-z0-9.-]+ dot [a-z])|@ (?=\w))"), lambda match: "@"),
     Transducer(regex.compile(rf"(?a) (?:AT |at (?<=(?:[0-9]|\w[._]\w+) at ))(?={_PLAIN_DOMAIN})"), lambda match: "@"),
     Transducer(_pattern(r" (?<=\w )(?:dot|\.) (?=\w)"), lambda match: "."),

@@ -38,7 +38,10 @@ def test_the_queue_always_pops_its_lowest_rank(pushes):
 
 
 @settings(deadline=None, max_examples=150)
-@given(st.lists(st.text("abc", min_size=2, max_size=5), unique=True, max_size=40), st.lists(st.text("abc", max_size=40)))
+@given(
+    tokens=st.lists(st.text("abc", min_size=2, max_size=5), unique=True, max_size=40),
+    pieces=st.lists(st.text("abc", max_size=40)),
+)
 def test_any_rank_table_merges_as_the_library_does(tokens, pieces):
     spellings = [*(bytes([byte]) for byte in range(256)), *(token.encode() for token in tokens)]
     ranks = {spelling: rank for rank, spelling in enumerate(spellings)}

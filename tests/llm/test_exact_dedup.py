@@ -44,7 +44,7 @@ def test_an_empty_table_stays_empty(spark):
 
 
 def test_the_filter_holds_all_repeats_and_lets_nearly_all_other_rows_pass(spark):
-    rows = spark.range(30_000).select(F.expr("CASE WHEN id < 10000 THEN 0 WHEN id < 10300 THEN id div 3 ELSE id END AS v"))
+    rows = spark.range(30_000).selectExpr("CASE WHEN id < 10000 THEN 0 WHEN id < 10300 THEN id div 3 ELSE id END v")
     suspects, unique = BloomFilter.of_repeated(rows, F.xxhash64("v")).split(rows, F.xxhash64("v"))
     assert unique.count() == unique.distinct().count() > 19_000
     assert suspects.count() + unique.count() == 30_000

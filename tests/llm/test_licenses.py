@@ -16,16 +16,20 @@ def full_text(identifier: str) -> str:
 
 def test_a_licence_is_recognised_in_any_layout_but_not_in_other_words(spark):
     # The holders are made up.
-    mit = "The MIT Licence\r\n\r\nCopyright (c) 2019-2024 Jo Example\r\n\r\n" + full_text("MIT").replace("sublicense", "sub-licence")
-    commented = textwrap.indent("© Example Ltd.\nAll rights reserved.\n" + textwrap.fill(full_text("MIT").upper(), 31), " * ")
-    bsd = full_text("BSD-3-Clause").replace("1.", "*").replace("2.", "(b)").replace("HOLDER OR", "OWNER OR").replace('"', "“")
+    mit = "The MIT Licence\r\n\r\nCopyright (c) 2019-2024 Jo Example\r\n\r\n"
+    mit += full_text("MIT").replace("sublicense", "sub-licence")
+    rewrapped = textwrap.fill(full_text("MIT").upper(), 31)
+    commented = textwrap.indent(f"© Example Ltd.\nAll rights reserved.\n{rewrapped}", " * ")
+    bsd = full_text("BSD-3-Clause").replace("1.", "*").replace("2.", "(b)")
+    bsd = bsd.replace("HOLDER OR", "OWNER OR").replace('"', "“")
     rows = [(1, mit), (2, commented), (3, bsd), (4, full_text("MIT").replace("free of charge", "for a fee"))]
     expected = [(1, ["MIT"], True), (2, ["MIT"], True), (3, ["BSD-3-Clause"], True), (4, [], False)]
     assert_rows(scan_licenses(documents(spark, rows)).drop("canonical_sha256"), expected)
 
 
 def test_notices_are_found_in_odd_rows(spark):
-    wrapped = "intro\n\n# This file is licenced under the\n# Mozilla Public License, v. 2.0\n\n// SPDX-License-Identifier: ISC"
+    wrapped = "intro\n\n# This file is licenced under the\n# Mozilla Public License, v. 2.0\n\n"
+    wrapped += "// SPDX-License-Identifier: ISC"
     rows = [(1, None), (2, ""), (3, "Not licensed under the MIT License."), (4, wrapped), (4, wrapped)]
     result = scan_licenses(documents(spark, [*rows, (None, LONG_TEXT + "\nReleased under CC-BY-SA 4.0")]))
     expected = [(1, []), (2, []), (3, []), (4, ["ISC", "MPL-2.0"]), (None, ["CC-BY-SA-4.0"])]

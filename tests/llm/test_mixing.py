@@ -49,7 +49,8 @@ def test_another_seed_takes_other_documents_and_texts_are_not_shuffled(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(1, None, "a"), (2, "x y", "a"), (2, "x y", "a"), (None, LONG_TEXT, "a"), (3, "", "blank"), (4, "z", "unnamed")]
+    rows = [(1, None, "a"), (2, "x y", "a"), (2, "x y", "a"), (None, LONG_TEXT, "a")]
+    rows += [(3, "", "blank"), (4, "z", "unnamed")]
     report = plan_mixture(documents(spark, rows, SCHEMA), {"a": 1, "blank": 1}, budget_ratio=5, max_epochs=2).report()
     expected = [(1, 0, 2), (2, 2, 2), (2, 2, 2), (None, 250_000, 2), (3, 0, 0), (4, 1, 0)]
     assert_rows(report.select("doc_id", "size", "repeats"), expected)

@@ -35,7 +35,7 @@ PLAIN_RULES = {
 
 def plain_spans(text: str) -> list[tuple[str, int, int]]:
     rules = PLAIN_RULES.items()
-    return [(kind, *match.span()) for kind, (rule, valid) in rules for match in re.finditer(rule, text) if valid(match[0])]
+    return [(kind, *hit.span()) for kind, (rule, valid) in rules for hit in re.finditer(rule, text) if valid(hit[0])]
 
 
 FRAGMENTS = [
@@ -83,7 +83,7 @@ def test_a_disguise_is_mapped_back_to_exactly_its_characters(kind, disguised):
 
 @pytest.mark.parametrize(
     "text",
-    ["Look at example.com at noon.", "One or two at a time. Dot the i.", "Привет, мир. Это текст", "plus one for v1.2.3"],
+    ["Look at example.com at noon.", "One or two at a time. Dot the i.", "Привет, мир.", "plus one for v1.2.3"],
 )
 def test_ordinary_text_is_left_alone(text):
     assert personal_data_spans(text) == []

@@ -13,7 +13,8 @@ from tests.llm.corpora import documents
 def brute_force(ids: np.ndarray, vectors: np.ndarray, asking: np.ndarray, k: int) -> list[tuple]:
     results = []
     for query_id, query in zip(ids[asking].tolist(), vectors[asking], strict=True):
-        scored = [(-score, n) for score, n in zip((vectors @ query).tolist(), ids.tolist(), strict=True) if n != query_id]
+        others = ids != query_id
+        scored = zip((-vectors[others] @ query).tolist(), ids[others].tolist(), strict=True)
         results += [(query_id, rank, n, -score) for rank, (score, n) in enumerate(sorted(scored)[:k], 1)]
     return results
 
@@ -35,8 +36,10 @@ def test_waves_of_shards_give_exact_results_with_ties_and_a_hot_vector(spark, sc
     vectors = np.random.default_rng(1).integers(-3, 4, (900, 4)) * scale
     vectors[::3] = vectors[0]
     ids = np.random.default_rng(2).permutation(900)
-    rows = documents(spark, list(zip(ids.tolist(), vectors.tolist(), strict=True)), "vec_id long, embedding array<long>")
-    found = top_k_by_inner_product(rows.where("vec_id % 20 = 0"), rows, 7, exclude_own_id=True, shard_size=50, block_size=20)
+    pairs = list(zip(ids.tolist(), vectors.tolist(), strict=True))
+    rows = documents(spark, pairs, "vec_id long, embedding array<long>")
+    asked = rows.where("vec_id % 20 = 0")
+    found = top_k_by_inner_product(asked, rows, 7, exclude_own_id=True, shard_size=50, block_size=20)
     assert_rows(found, brute_force(ids, vectors, ids % 20 == 0, 7))
 
 
@@ -50,10 +53,12 @@ def test_odd_vectors(spark):
     whole = rows.withColumn("embedding", quantized("embedding", 3))
     found = top_k_by_inner_product(whole.where("vec_id >= 4"), whole, 9, exclude_own_id=True)
     assert_rows(found, [(4, 1, 1, 18), (4, 2, 2, 0), (4, 3, 3, 0)])
-    assert top_k_by_inner_product(rows, rows.limit(0), 2).isEmpty() and top_k_by_inner_product(rows.limit(0), rows, 2).isEmpty()
+    assert top_k_by_inner_product(rows, rows.limit(0), 2).isEmpty()
+    assert top_k_by_inner_product(rows.limit(0), rows, 2).isEmpty()
 
 
 def test_the_query_matches_brute_force(spark, small_dir):
-    ids, vectors = map(np.array, zip(*rows_of(answer("SELECT vec_id, embedding FROM embeddings", small_dir)), strict=True))
+    stored = rows_of(answer("SELECT vec_id, embedding FROM embeddings", small_dir))
+    ids, vectors = map(np.array, zip(*stored, strict=True))
     expected = brute_force(ids, np.floor(256 * vectors).astype(int), ids % 50 == 0, 5)
     assert_rows(queries.nearest_embeddings(spark, small_dir), expected)

@@ -24,8 +24,12 @@ PLAIN_RULES = {
 
 
 def plain_spans(text: str) -> list[tuple[str, int, int]]:
-    rules = PLAIN_RULES.items()
-    found = [(kind, *m.span()) for kind, (rule, group, least) in rules for m in re.finditer(rule, text) if len(m[group]) >= least]
+    found = [
+        (kind, *match.span())
+        for kind, (rule, group, least) in PLAIN_RULES.items()
+        for match in re.finditer(rule, text)
+        if len(match[group]) >= least
+    ]
     return sorted(found, key=lambda span: span[1])
 
 
@@ -42,7 +46,8 @@ def tagger(spark, small_dir):
 def test_viterbi_finds_the_best_of_all_paths(length):
     chance = np.random.default_rng(length)
     emissions, transitions = chance.normal(size=(length, 3)), 2 * chance.normal(size=(3, 3))
-    best = max(product(range(3), repeat=length), key=lambda p: transitions[0, p[0]] + path_score(p, emissions, transitions))
+    paths = product(range(3), repeat=length)
+    best = max(paths, key=lambda path: transitions[0, path[0]] + path_score(path, emissions, transitions))
     assert tuple(viterbi(emissions, transitions)) == best
 
 
@@ -67,18 +72,20 @@ def test_held_out_secrets_are_tagged_exactly(tagger):
 
 def test_context_and_shape_find_what_the_rules_miss(spark, tagger):
     rows = [
-        ("é🙂 so my passphrase is Walnut482! and that is all", "é🙂 so my passphrase is [TAGGED] and that is all"),
+        ("é🙂 so my passphrase is Walnut482! for now", "é🙂 so my passphrase is [TAGGED] for now"),
         ("send Authorization: Bearer q8ZtR2mV7xLp04Ka to it", "send Authorization: Bearer [TAGGED] to it"),
         ("they left demo_Zq8tR2mV7xLp04KaB9wYc3NfH6uJ in there", "they left [TAGGED] in there"),
-        *[(text, text) for text in ["room Walnut482 is on floor 3", "the password is required", "call getUserNameFromCache"]],
     ]
+    harmless = ["room Walnut482 is on floor 3", "the password is required", "call getUserNameFromCache"]
+    rows += zip(harmless, harmless, strict=True)
     found = find_secrets(documents(spark, [(n, text) for n, (text, _) in enumerate(rows)]), tagger)
     assert_rows(found.select("text", redacted("text", "spans")), rows)
 
 
 def test_odd_rows_keep_every_plain_match(spark, tagger):
     texts = [
-        None, "", " \n", "\0", "a" * 100_000, LONG_TEXT + " é TOKEN = '" + "0f" * 20 + "'", "toKen=12345678 token=1234567",
+        None, "", " \n", "\0", "a" * 100_000, LONG_TEXT + " é TOKEN = '" + "0f" * 20 + "'",
+        "to\u212aen=12345678 token=1234567",
         "secret=token=12345678", "apikey:x password=  AKIA" + "X" * 12, "AKIA" + "X" * 11, "0" * 31,
     ]
     rows = [*enumerate(texts), (None, texts[5]), (8, texts[8])]

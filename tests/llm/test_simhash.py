@@ -60,7 +60,8 @@ def test_links_connect_exactly_what_all_close_pairs_would(spark, distance, segme
         centre, loose = chance.getrandbits(64), chance.sample(range(64), 14)
         values |= {centre ^ sum(1 << bit for bit in chance.sample(loose, chance.randint(0, 6))) for _ in range(members)}
     values = [value - 2**63 for value in values]
-    links = rows_of(hamming_links(table(spark, "fingerprint long", [(v,) for v in values]), distance, segments, tile_size))
+    fingerprints = table(spark, "fingerprint long", [(value,) for value in values])
+    links = rows_of(hamming_links(fingerprints, distance, segments, tile_size))
     assert components(values, links) == components(values, close_pairs(values, distance))
     assert len(links) < len(close_pairs(values, distance)) / 2
 
@@ -80,8 +81,9 @@ def test_odd_rows_have_defined_groups_and_one_of_each_stays(spark):
         (9, prose(2)), (9, prose(2)), (9, prose(3)), (10, prose(4)), (11, prose(4).upper()),
     ]
     docs = documents(spark, rows)
-    groups = [(5, 3, 3), (3, 3, 3), (4, 3, 3), (8, 7, 3), (7, 7, 3), (None, 7, 3), (None, None, 1), (9, 9, 2), (9, 9, 2)]
-    assert_rows(SimHash().near_duplicates(docs).drop("fingerprint"), [*groups, (9, 9, 1), (10, 10, 2), (11, 10, 2)])
+    groups = [(5, 3, 3), (3, 3, 3), (4, 3, 3), (8, 7, 3), (7, 7, 3), (None, 7, 3), (None, None, 1)]
+    groups += [(9, 9, 2), (9, 9, 2), (9, 9, 1), (10, 10, 2), (11, 10, 2)]
+    assert_rows(SimHash().near_duplicates(docs).drop("fingerprint"), groups)
     kept = SimHash().drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     assert_rows(kept.select("doc_id", "text"), [rows[place] for place in (1, 4, 6, 7, 9, 10)])
@@ -93,7 +95,8 @@ def test_an_empty_table_stays_empty(spark):
 
 
 def test_the_query_matches_brute_force(spark, small_dir):
-    prints = {doc_id: fingerprint(text) for doc_id, text in rows_of(answer("SELECT doc_id, text FROM documents", small_dir))}
+    texts = rows_of(answer("SELECT doc_id, text FROM documents", small_dir))
+    prints = {doc_id: fingerprint(text) for doc_id, text in texts}
     expected = []
     for group in components(prints.values(), close_pairs(prints.values(), 4)):
         members = [doc_id for doc_id, value in prints.items() if value in group]

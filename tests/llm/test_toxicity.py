@@ -27,7 +27,8 @@ def model(spark):
     odd = [(None, "no id"), (3, "id taken"), (3, "id taken"), *enumerate(ODD_TEXTS, 6000)]
     confirmed = [(n, 1) for n in [*range(0, 2000, 15), *range(5000, 5300, 3)]]
     labels = table(spark, LABELS, [*confirmed, (0, 1), (15, 0), (1, None), (None, 1), (9999, 1)])
-    return train_toxicity_model(documents(spark, [(n, text_of(n)) for n in range(2000)] + copies + odd), labels, prior=0.2)
+    docs = documents(spark, [(n, text_of(n)) for n in range(2000)] + copies + odd)
+    return train_toxicity_model(docs, labels, prior=0.2)
 
 
 @pytest.mark.parametrize("memorised", [False, True])
@@ -74,6 +75,7 @@ def test_the_query_is_accurate_on_held_out_documents_whose_labels_it_never_reads
     assert judged.count((1, 0)) <= 1 and judged.count((1, 1)) >= judged.count((0, 1))
 
     flipped = F.when(queries.is_held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
-    spark.read.parquet(f"{small_dir}/labels.parquet").withColumn("toxic", flipped).write.save(f"{tmp_path}/labels.parquet")
+    other_labels = spark.read.parquet(f"{small_dir}/labels.parquet").withColumn("toxic", flipped)
+    other_labels.write.parquet(f"{tmp_path}/labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{small_dir}/documents.parquet")
     assert_rows(queries.toxicity_scores(spark, str(tmp_path)), scored)
