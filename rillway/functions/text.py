@@ -17,7 +17,7 @@ def words(text: ColumnOrName, pattern: str = LETTERS) -> Column:
 
 
 def lower_case(text: ColumnOrName) -> Column:
-    """Unicode's full mapping. Spark's plain ``lower`` follows the JVM's locale, under which I may become a dotless i."""
+    """Unicode's full mapping. Spark's plain ``lower`` follows the JVM's locale, which may turn I into a dotless i."""
     return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
 
 

@@ -10,7 +10,7 @@ from rillway.functions.times import HOUR, MINUTE
 from rillway.jobs.auctions.bids import BID_FIELDS, SESSION_GAP
 from rillway.operators.joins import join_windowed_side
 from rillway.operators.ordered import rank_within, running
-from rillway.operators.windows import assign_windows, fixed, sliding
+from rillway.operators.windows import Windows, assign_windows, fixed, sliding
 from rillway.plans.skew import skew_join
 from rillway.sources.generators import ticks
 from rillway.streaming.feeds import ARRIVAL, HEARTBEAT, Arrivals, is_heartbeat
@@ -75,20 +75,27 @@ def auctions_with_bids(
 ) -> Flow:
     """Join auctions and their bids of the same window. A left join keeps auctions without any, a right join bids."""
     columns = ["window_start", "auction AS auction_id", "left.seller", "right.bidder", "right.price"]
-    return _in_same_window(auctions, "seller", bids, size, delay, how, [*columns, "right.date_time AS bid_time"])
+    return _in_same_window(auctions, "seller", bids, fixed(size), delay, how, columns)
 
 
 def opening_bids(auctions: Arrivals, bids: Arrivals, size: timedelta = HOUR, delay: timedelta = 10 * MINUTE) -> Flow:
     """The bids made in the window in which their auction opened, each with that auction's initial bid."""
     columns = ["window_start", "auction", "left.initial_bid", "right.bidder", "right.price"]
-    return _in_same_window(auctions, "initial_bid", bids, size, delay, "inner", columns)
+    return _in_same_window(auctions, "initial_bid", bids, fixed(size), delay, "inner", columns)
 
 
 def _in_same_window(
-    auctions: DataFrame, detail: str, bids: DataFrame, size: timedelta, delay: timedelta, how: JoinKind, columns: list[str]
+    auctions: DataFrame,
+    detail: str,
+    bids: DataFrame,
+    windows: Windows,
+    delay: timedelta,
+    how: JoinKind,
+    columns: list[str],
 ) -> Flow:
     def windowed(rows: DataFrame, *fields: str) -> Windowed:
-        return Windowed(rows.select(*fields, ARRIVAL, is_heartbeat(rows).alias(HEARTBEAT)), "date_time", fixed(size))
+        return Windowed(rows.select(*fields, ARRIVAL, is_heartbeat(rows).alias(HEARTBEAT)), "date_time", windows)
 
     lots = windowed(auctions.withColumnRenamed("id", "auction"), "auction", detail, "date_time")
-    return WindowJoin(lots, windowed(bids, *BID_FIELDS), ["auction"], delay, lambda rows: rows.selectExpr(*columns), how)
+    offers = windowed(bids, *BID_FIELDS)
+    return WindowJoin(lots, offers, ["auction"], delay, lambda rows: rows.selectExpr(*columns), how)

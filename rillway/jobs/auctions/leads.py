@@ -23,8 +23,8 @@ _STANDING = {"newcomers": "sum(newcomers)", "offer": "max(offer)"}
 def lead_changes(bids: Arrivals, max_delay: timedelta = 6 * MINUTE) -> Flow:
     """Each bid above all before it, with the price that it beats and the number of bidders seen so far.
 
-    Bids that arrive more than ``max_delay`` after they were made are dropped and counted. The others are held that long,
-    so a lead is emitted once no earlier bid can still be accepted, and is never revised.
+    Bids that arrive more than ``max_delay`` after they were made are dropped and counted. The others are held that
+    long, so a lead is emitted once no earlier bid can still be accepted, and is never revised.
     """
     return _LeadChanges(bids, max_delay)
 

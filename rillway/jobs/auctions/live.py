@@ -37,7 +37,9 @@ def query_bid_windows(bids: Stream, sql: str = BIDS_PER_HOUR, keys: Sequence[str
     return windowed_sql(without_heartbeats(bids).select(*BID_FIELDS), "bids", sql, keys)
 
 
-def first_auctions(auctions: Arrivals, sql: str = FIRST_OF_A_CATEGORY, tiebreak: Sequence[str] = ("auction_id",)) -> Flow:
+def first_auctions(
+    auctions: Arrivals, sql: str = FIRST_OF_A_CATEGORY, tiebreak: Sequence[str] = ("auction_id",)
+) -> Flow:
     """Pass on the first rows to arrive that SQL over the stream ``auctions`` selects, up to its LIMIT."""
     return limited_sql(auctions, "auctions", sql, tiebreak)
 

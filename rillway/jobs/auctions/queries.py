@@ -537,7 +537,7 @@ SELECT 'session', auction, min(date_time), max(date_time) + INTERVAL 5 MINUTE, c
 FROM (
     SELECT *, count(*) FILTER (opens) OVER (PARTITION BY auction ORDER BY date_time) AS session
     FROM (
-        SELECT *, date_time >= lag(date_time) OVER (PARTITION BY auction ORDER BY date_time) + INTERVAL 5 MINUTE AS opens
+        SELECT *, date_time >= lag(date_time) OVER (PARTITION BY auction ORDER BY date_time) + INTERVAL 5 MINUTE opens
         FROM bids
     )
 )

@@ -18,11 +18,15 @@ def local_items(
     persons: Stream, auctions: Stream, category: int = 10, states: Sequence[str] = ("OR", "ID", "CA")
 ) -> Flow:
     """Auctions of one category whose seller lives in one of ``states``. Either side may come first, any time apart."""
-    # Every seller is matched, so that no auction waits for one who lives elsewhere. Only local ones keep their details.
+    # Every seller is matched, so that no auction waits for one who lives elsewhere. Only local ones keep details.
     local = F.when(F.col("state").isin(*states), F.struct("name", "city", "state")).alias("local")
     sellers = persons.select(F.col("id").alias("seller"), local)
     lots = auctions.where(F.col("category") == category).selectExpr("id AS auction_id", "seller")
-    return Matched(lots, sellers, ["seller"], lambda rows: rows.where("local IS NOT NULL").select("auction_id", "local.*"))
+
+    def of_local_sellers(matches: DataFrame) -> DataFrame:
+        return matches.where("local IS NOT NULL").select("auction_id", "local.*")
+
+    return Matched(lots, sellers, ["seller"], of_local_sellers)
 
 
 def new_users(persons: Stream, auctions: Stream, size: timedelta = 12 * HOUR) -> Flow:

@@ -48,7 +48,8 @@ def status_windows(messages: Stream, sql: str = STATUS_TOTALS, size: timedelta =
 
     no_rides = messages.sparkSession.createDataFrame([], rides.select(*columns).schema)
     decoded = F.from_json(F.col("payload").cast("string"), run_sql(sql, {"rides": no_rides}).schema).alias("result")
-    return _WindowReports(DeliveredOnce(rides), as_messages).shown_as(lambda rows: rows.select(decoded).select("result.*"))
+    topic = _WindowReports(DeliveredOnce(rides), as_messages)
+    return topic.shown_as(lambda published: published.select(decoded).select("result.*"))
 
 
 @dataclass(frozen=True)

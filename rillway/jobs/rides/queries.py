@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rillway.jobs.rides import decoding, monitoring, tracking
 from rillway.plans.lineage import work_folder
-from rillway.plans.sizing import shuffle_partitions
 from rillway.sources.catalog import work_table
 from rillway.sources.messages import MESSAGE_ID
 from rillway.sources.tables import load_table

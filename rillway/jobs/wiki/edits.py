@@ -43,7 +43,8 @@ def count_comment_words(export: Stream, out: Output, table: CatalogTable, size:
     Late comments add further rows for their window. The view ``<table>_totals`` adds them up.
     """
     spark, keys = export.sparkSession, ["window_start", "window_end", "word"]
-    occurrences = assign_windows(_comments(export), "time", fixed(size)).withColumn("word", words("comment", ASCII_WORD))
+    comments = assign_windows(_comments(export), "time", fixed(size))
+    occurrences = comments.withColumn("word", words("comment", ASCII_WORD))
     counts, view = CatalogBatches(spark, out, table, WORD_COUNTS), f"{table.name}_totals"
     totals = f"SELECT {', '.join(keys)}, sum(occurrences) AS occurrences FROM {table.name} GROUP BY ALL"
     spark.sql(f"CREATE VIEW IF NOT EXISTS {view} AS {totals}")

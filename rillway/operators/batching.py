@@ -112,7 +112,9 @@ class _Packer:
                 open_weight += outcomes["chunk_weight"][chunk].as_py()
         return {"_continued": continued, "_opened": opened_before}
 
-    def _batch_ends(self, weights: np.ndarray, instants: np.ndarray, since: np.ndarray, chunk: np.ndarray) -> np.ndarray:
+    def _batch_ends(
+        self, weights: np.ndarray, instants: np.ndarray, since: np.ndarray, chunk: np.ndarray
+    ) -> np.ndarray:
         """For every row, the position after the last row of the batch that it would open in its ``chunk``."""
         filled, known = np.cumsum(weights), np.sort(instants)
         by_weight = np.searchsorted(filled, filled - weights + self.budget, side="right")

@@ -71,7 +71,7 @@ class CatalogTable:
         return spark.table(self.name)
 
     def replace_partitions(self, rows: DataFrame, schema: str, partition: str, value: Column) -> DataFrame:
-        """Replace just the partitions, by the whole number ``value``, in which ``rows`` lie. Returns the whole table."""
+        """Replace just the partitions, by the whole number ``value``, in which ``rows`` lie; return the table."""
         spark = rows.sparkSession
         if not spark.catalog.tableExists(self.name):
             self.create(spark, schema, partition)

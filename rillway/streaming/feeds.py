@@ -141,6 +141,7 @@ def _stamp_in_order(files: FileSystem, paths: list[str]) -> bool:
 def _copy_in_order(spark: SparkSession, paths: list[str], per_batch: int, folder: str) -> str:
     """Write each micro-batch's files after those of the one before, so that they are younger in fact."""
     for first in range(0, len(paths), per_batch):
-        spark.read.parquet(*paths[first : first + per_batch]).repartition(per_batch).write.mode("append").parquet(folder)
+        batch = spark.read.parquet(*paths[first : first + per_batch])
+        batch.repartition(per_batch).write.mode("append").parquet(folder)
         time.sleep(_COARSEST_FILE_TIME_SECONDS)
     return folder

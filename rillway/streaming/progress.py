@@ -1,4 +1,4 @@
-"""What a job has seen up to each micro-batch: clocks that never fall, and counters that a repeated batch leaves as is."""
+"""What a job has seen up to each micro-batch: clocks that never fall, and counters that count no batch twice."""
 
 import json
 from collections import Counter

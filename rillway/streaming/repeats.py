@@ -55,7 +55,8 @@ def deduplicate_by_event_time(
         met = materialize(met.select(ARRIVAL, F.coalesce("_met", F.timestamp_micros(F.lit(-FAR))).alias("_met")))
 
         fresh = skew_join(decided, met, [ARRIVAL]).withColumn("_batch", F.lit(turn.batch).cast("long"))
-        kept = _let_through(turn.with_carried(fresh, "_status = 'remembered'"), keys, [ARRIVAL, time], time, "_met", wait)
+        candidates = turn.with_carried(fresh, "_status = 'remembered'")
+        kept = _let_through(candidates, keys, [ARRIVAL, time], time, "_met", wait)
         newest = instants.agg(F.max(ARRIVAL).alias(ARRIVAL), F.max(time).alias(time))
         status = F.when(shift(time, wait) > newest.select(time).scalar(), "remembered").otherwise("forgotten")
         state = kept.withColumns({"_status": status, "_fresh": F.col("_batch") == turn.batch})
@@ -69,7 +70,7 @@ def deduplicate_by_event_time(
 def _let_through(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], since: str, clock: str, wait: timedelta
 ) -> DataFrame:
-    """Each key's first row in ``order``, then the first of a later arrival whose ``clock`` is ``wait`` past its ``since``.
+    """Each key's first row in ``order``, then the next arrival whose ``clock`` is ``wait`` past its ``since``, etc.
 
     For nearly all keys the first row is the only one, which an aggregate decides. Only the others are walked through.
     """

@@ -97,7 +97,7 @@ def closed_sessions(
 ) -> Flow:
     """Each key's sessions with their ``totals``, each appended once when no row that is still accepted can join it.
 
-    A row is dropped, and counted, if the watermark of arrival time minus ``delay`` has passed its ``time`` plus ``gap``.
+    A row is dropped, and counted, if the watermark, arrival time minus ``delay``, is ``gap`` past its ``time``.
     """
     too_late = is_expired(shift(time, gap), delay)
 

@@ -251,7 +251,7 @@ class HeldTable(BatchTable):
         self._last_due: dict[Segment, float] = {}
 
     def falling_due(self, batch: int, after: int, through: int) -> DataFrame:
-        """The rows due later than ``after`` and by ``through``, the clock before and after ``batch`` in microseconds."""
+        """The rows due in ``(after, through]``: the clock before and after ``batch``, in microseconds."""
         due = F.col(self._sorted_by)
         earlier = self._folders.current(batch - 1)
         for segment in set(earlier) - self._last_due.keys():

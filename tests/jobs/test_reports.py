@@ -62,18 +62,22 @@ def test_high_returners_have_to_be_strictly_above_the_limit(report):
 def test_split_orders(report):
     days = [datetime(2001, 3, 31), datetime(2001, 4, 1), datetime(2001, 5, 31, 23), datetime(2001, 6, 1)]
     lines = [line(suppkey=n, shipdate=day) for n, day in enumerate(days)] + [line(price=math.nan, shipdate=days[1])]
-    lines += [line(2, shipdate=days[1]), line(2, suppkey=None), line(3, shipdate=days[1]), line(3, suppkey=2, returnflag="R")]
+    lines += [line(2, shipdate=days[1]), line(2, suppkey=None)]
+    lines += [line(3, shipdate=days[1]), line(3, suppkey=2, returnflag="R")]
     assert_rows(report("split_orders", lines, orders=orders_on(*[(1, None)] * 3)), [(None, 1, 3, 200)])
 
 
 def test_margin_rollup_ranks_ties_alike_and_tells_null_brands_from_subtotals(report):
-    lines = [line(discount=0.5), line(partkey=2, discount=0.5), line(discount=math.nan), line(price=math.inf, discount=0.0)]
-    result = report("margin_rollup", lines, part=[{"partkey": 1, "type": "t"}, {"partkey": 2, "type": "t", "brand": "b"}])
-    assert_rows(result, [(0, "t", None, 0.5, 1), (0, "t", "b", 0.5, 1), (1, "t", None, 0.5, 1), (2, None, None, 0.5, 1)])
+    lines = [line(discount=0.5), line(partkey=2, discount=0.5)]
+    lines += [line(discount=math.nan), line(price=math.inf, discount=0.0)]
+    parts = [{"partkey": 1, "type": "t"}, {"partkey": 2, "type": "t", "brand": "b"}]
+    groups = [(0, "t", None), (0, "t", "b"), (1, "t", None), (2, None, None)]
+    assert_rows(report("margin_rollup", lines, part=parts), [(*group, 0.5, 1) for group in groups])
 
 
 def test_running_channels(report):
-    sales = [("O", 1.0, END_1999), ("F", 1.0, START_2000), ("O", 0.005, END_2000), ("F", math.nan, END_2000), ("O", 9.0, None)]
+    sales = [("O", 1.0, END_1999), ("F", 1.0, START_2000), ("O", 0.005, END_2000)]
+    sales += [("F", math.nan, END_2000), ("O", 9.0, None)]
     lines = [line(price=price, linestatus=status, shipdate=day) for status, price, day in sales]
     assert_rows(report("running_channels", lines), [(1, date(2000, 12, 31), 101, 100)])
 
@@ -94,13 +98,14 @@ def test_channel_overlap(report):
 def test_channel_growth_needs_all_four_sums_and_a_strictly_faster_growth(report):
     dated = [(who, day) for who in (1, 2, 3) for day in (START_1999, END_2000)] + [(2, START_2001), (1, END_1998)]
     web, store = [1.0, 2.01, 1.0, 2.0, 1.0, 9.0, 9.0, 9.0], [3.0, 6.0, 3.0, 6.0, 1.0, math.inf]
-    lines = [line(n, price, linestatus=at) for at, prices in (("O", web), ("F", store)) for n, price in enumerate(prices, 1)]
+    lines = [line(order, price, linestatus="O") for order, price in enumerate(web, 1)]
+    lines += [line(order, price, linestatus="F") for order, price in enumerate(store, 1)]
     result = report("channel_growth", lines, orders=orders_on(*dated), customer=[{"custkey": n} for n in (1, 2, 3)])
     assert_rows(result, [(1, None, 100, 201, 300, 600)])
 
 
 def test_returns_pair_with_every_web_line_of_their_customer(report):
-    returned = [line(order, quantity=amount, linestatus="F", returnflag="R") for order, amount in [(1, 1), (1, 2), (2, 4)]]
+    returned = [line(order, quantity=n, linestatus="F", returnflag="R") for order, n in [(1, 1), (1, 2), (2, 4)]]
     web = [line(quantity=amount, linestatus="O", suppkey=None) for amount in (10, 20, 20, math.nan, None)]
     result = report("returns_and_web_sales", returned + web, orders=orders_on((1, None), (2, None)))
     assert_rows(result, [(1, 1, 6, 1, 9.0, 100.0)])
@@ -118,8 +123,8 @@ def test_regional_share(report):
 
 
 def test_reports_by_year_take_both_of_its_bounds_and_nothing_beyond(report):
-    dated = [(1, START_1999), (1, END_2000), (2, END_1998), (2, START_2000), (2, START_2000), (3, END_1999), (3, START_2001)]
-    orders = orders_on(*dated, (None, END_1999), (None, END_2000), orderpriority="1-URGENT")
+    dated = [(1, START_1999), (1, END_2000), (2, END_1998), (2, START_2000), (2, START_2000), (3, END_1999)]
+    orders = orders_on(*dated, (3, START_2001), (None, END_1999), (None, END_2000), orderpriority="1-URGENT")
     assert_rows(report("loyal_customers", orders=orders), [(1,)])
     assert_rows(report("year_over_year", orders=orders), [(1, 1, 1), (2, None, 2), (3, 1, None)])
     assert_rows(report("urgent_buyers", orders=orders, customer=[{"custkey": n} for n in (1, 2, 3)]), [(None, 2)])
@@ -128,7 +133,7 @@ def test_reports_by_year_take_both_of_its_bounds_and_nothing_beyond(report):
 
 
 def test_overdrawn_partners_are_listed_once(report):
-    partners = [{"name": "both", "acctbal": -1.0}, {"name": "zero", "acctbal": 0.0}, {"name": "nan", "acctbal": math.nan}]
+    partners = [{"name": name, "acctbal": at} for name, at in [("both", -1.0), ("zero", 0.0), ("nan", math.nan)]]
     assert_rows(report("overdrawn_partners", customer=partners, supplier=partners), [(None, "both")])
 
 
@@ -150,7 +155,9 @@ def test_varied_baskets_count_neither_repeats_nor_nulls_as_products(report):
     assert_rows(report("varied_baskets", lines), [(2, 8, 10)])
 
 
-@pytest.mark.parametrize("name", ["lapsed_products", "loyal_customers", "urgent_buyers", "year_over_year", "channel_growth"])
+@pytest.mark.parametrize(
+    "name", ["lapsed_products", "loyal_customers", "urgent_buyers", "year_over_year", "channel_growth"]
+)
 def test_the_years_reach_the_scan(spark, tiny_dir, capsys, name):
     getattr(queries, name)(spark, tiny_dir).explain("formatted")
     pushed = [row for row in capsys.readouterr().out.splitlines() if row.startswith("PushedFilters") and "date" in row]

@@ -44,6 +44,7 @@ CROWDED = {
 AS_THEY_ARE = ["persons", "auctions", "person_changes", "wiki_edits", "ride_messages"]
 
 OF_A_WINDOW_KIND = f"SELECT * EXCLUDE window_kind FROM ({auctions.BIDS_PER_SQL_WINDOW_SQL}) WHERE window_kind = '{{}}'"
+sessions_by_sql = partial(live.query_bid_windows, sql=live.BIDS_PER_SESSION)
 
 IN_ANY_ORDER = {
     "currency": (bids.convert_currency, ["bids"], auctions.CONVERTED_BIDS_SQL),
@@ -54,7 +55,7 @@ IN_ANY_ORDER = {
     "seller prices": (sales.seller_prices, ["auctions", "bids"], auctions.SELLER_PRICES_SQL),
     "category prices": (sales.category_prices, ["auctions", "bids"], auctions.CATEGORY_PRICES_SQL),
     "tumbling SQL": (live.query_bid_windows, ["bids"], OF_A_WINDOW_KIND.format("tumble")),
-    "session SQL": (partial(live.query_bid_windows, sql=live.BIDS_PER_SESSION), ["bids"], OF_A_WINDOW_KIND.format("session")),
+    "session SQL": (sessions_by_sql, ["bids"], OF_A_WINDOW_KIND.format("session")),
     "local items": (sellers.local_items, ["persons", "auctions"], auctions.LOCAL_ITEMS_SQL),
     "new users": (sellers.new_users, ["persons", "auctions"], auctions.NEW_USERS_SQL),
     "archive": (archive.archive_site, ["persons", "auctions", "bids"], auctions.ARCHIVED_EVENTS_SQL),
@@ -165,8 +166,9 @@ def test_every_batch_of_a_backlog_is_published(spark, data_dir, tmp_path, monkey
     inbox.deliver(*waves)
     bids.bidder_sessions(inbox.stream).publish(out).query.awaitTermination()
     for batch in range(7):
-        so_far = bids.bidder_sessions(spark.createDataFrame(pa.concat_tables(waves[: batch + 1]).drop("extra"))).compute()
-        assert_rows(UpsertTable(spark, out.path(), ["bidder"]).read(through=batch), rows_of(so_far))
+        so_far = spark.createDataFrame(pa.concat_tables(waves[: batch + 1]).drop("extra"))
+        published = UpsertTable(spark, out.path(), ["bidder"]).read(through=batch)
+        assert_rows(published, rows_of(bids.bidder_sessions(so_far).compute()))
 
 
 def test_word_counts_are_appended_to_a_table_of_the_catalog(spark, data_dir, tmp_path):
@@ -177,7 +179,8 @@ def test_word_counts_are_appended_to_a_table_of_the_catalog(spark, data_dir, tmp
 
 def test_streams_that_advance_unevenly_are_joined_and_monitored_alike(spark, tiny_dir, tmp_path):
     persons, lots, offers = (with_end(read(tiny_dir, name)) for name in ("persons", "auctions", "bids"))
-    joined = run_with_crash(spark, tmp_path / "join", publishing(activity.auctions_with_bids), cut(lots, 2), cut(offers, 4))
+    join = publishing(activity.auctions_with_bids)
+    joined = run_with_crash(spark, tmp_path / "join", join, cut(lots, 2), cut(offers, 4))
     assert_matches_sql(joined, auctions.AUCTIONS_WITH_BIDS_SQL, tiny_dir)
     reports = run_with_crash(spark, tmp_path, live.monitor_site, cut(persons, 1), cut(lots, 2), cut(offers, 3))
     assert_matches_sql(reports, auctions.STREAM_REPORTS_SQL, tiny_dir)

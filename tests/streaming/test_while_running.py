@@ -103,7 +103,8 @@ def test_a_leg_ends_after_exactly_five_silent_minutes_or_at_a_drop_off(running):
     legs = send(message("a", 300.1), message("b", 0), message("b", 300, "dropoff"), message("a", 0.9, "pickup")).read()
     ended = [("b", utc(0), utc(300), 1, "enroute", "silence"), ("b", utc(300), utc(300), 1, "dropoff", "dropoff")]
     assert_rows(legs, ended)
-    assert_rows(send((None, utc(600.1), True)).read(), [*ended, ("a", utc(0.9), utc(600.1), 2, "enroute,pickup", "silence")])
+    ended.append(("a", utc(0.9), utc(600.1), 2, "enroute,pickup", "silence"))
+    assert_rows(send((None, utc(600.1), True)).read(), ended)
 
 
 def test_a_late_bid_counts_in_those_of_its_windows_that_are_still_open(running):
@@ -121,7 +122,8 @@ def test_sql_sessions_one_gap_apart_are_separate_until_a_late_bid_joins_them(run
 
 
 def test_hopping_sql_windows_allow_any_aggregate_and_only_one_window(spark):
-    bids, hop = table(spark, BID, [bid(1, 0), bid(1, 70), bid(2, 70)]), "(date_time, INTERVAL 1 MINUTE, INTERVAL 2 MINUTE)"
+    bids = table(spark, BID, [bid(1, 0), bid(1, 70), bid(2, 70)])
+    hop = "(date_time, INTERVAL 1 MINUTE, INTERVAL 2 MINUTE)"
     sql = f"SELECT hop_start{hop} AS window_start, count(DISTINCT price) FROM bids GROUP BY hop{hop}"
     assert_rows(live.query_bid_windows(bids, sql, keys=[]).compute(), [(utc(-60), 1), (utc(0), 2), (utc(60), 2)])
     with pytest.raises(ValueError, match="exactly one"):

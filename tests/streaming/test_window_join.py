@@ -20,7 +20,8 @@ def row(key, name, time, arrived):
 def joined(left, right, how, right_size=10 * SECOND):
     """In windows of ten seconds that close five seconds after their end."""
     sides = Windowed(left, "time", fixed(10 * SECOND)), Windowed(right, "time", fixed(right_size))
-    return WindowJoin(*sides, ["key"], 5 * SECOND, lambda rows: rows.selectExpr("key", "left.name a", "right.name b"), how)
+    columns = ["key", "left.name AS left_name", "right.name AS right_name"]
+    return WindowJoin(*sides, ["key"], 5 * SECOND, lambda rows: rows.selectExpr(*columns), how)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "right", "full"])
