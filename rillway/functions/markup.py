@@ -36,7 +36,7 @@ def plain_text(markup: ColumnOrName) -> Column:
     # No tag ends after the last '>'. Leaving that tail out keeps the search from running to the end for each '<' in it.
     tail = F.substring_index(markup, ">", -1)
     untagged = F.concat(F.regexp_replace(F.left(markup, F.length(markup) - F.length(tail)), _TAG, " "), tail)
-    # Python gets only the texts that hold a reference, and a null for all others.
+    # Python gets only the texts that hold a character reference, and a null for all others.
     has_reference = F.regexp_like(markup, F.lit(_REFERENCE.pattern))
     decoded = F.coalesce(F.pandas_udf(_decode_references, "string")(F.when(has_reference, untagged)), untagged)
     return F.trim(F.regexp_replace(decoded, r"\s+", " "))

@@ -74,7 +74,8 @@ def auctions_with_bids(
     auctions: Arrivals, bids: Arrivals, how: JoinKind = "left", size: timedelta = HOUR, delay: timedelta = 10 * MINUTE
 ) -> Flow:
     """Join auctions and their bids of the same window. A left join keeps auctions without any, a right join bids."""
-    columns = ["window_start", "auction AS auction_id", "left.seller", "right.bidder", "right.price"]
+    bid = ["right.bidder", "right.price", "right.date_time AS bid_time"]
+    columns = ["window_start", "auction AS auction_id", "left.seller", *bid]
     return _in_same_window(auctions, "seller", bids, fixed(size), delay, how, columns)
 
 

@@ -9,13 +9,13 @@ import pytest
 from rillway.cli import build_parser, main
 from rillway.jobs.auctions import queries as auctions
 from rillway.jobs.commands import COMMANDS
-from rillway.jobs.games.queries import TEAM_SCORE_PANES_SQL
+from rillway.jobs.games.queries import SCORE_EVENTS_SQL, TEAM_SCORE_PANES_SQL
 from rillway.jobs.reports.suite import SCHEMAS
 from rillway.jobs.weather.queries import TORNADO_COUNTS_SQL
 from rillway.sources.catalog import LoadRefused
 from rillway.sources.formats import export_rows
 from rillway.sources.tables import load_table
-from tests.comparing import assert_matches_sql, assert_rows
+from tests.comparing import answer, assert_matches_sql, assert_rows
 
 
 @pytest.fixture
@@ -39,10 +39,11 @@ def test_an_auction_job_by_number_or_name_in_either_mode(spark, run, tiny_dir, t
 
 def test_a_replayed_stream_resumes_with_nothing_left_to_do(spark, run, small_dir, tmp_path, capsys):
     command = f"game-team-panes --log {small_dir}/game_log.parquet --replay --output {tmp_path}/out"
+    too_late = answer(f"FROM ({SCORE_EVENTS_SQL}) WHERE arrival_time >= window_start + INTERVAL 3 HOUR", small_dir)
     run(f"{command} --lateness 120min")
-    assert json.loads(capsys.readouterr().out) == {"batches": 2}
+    assert json.loads(capsys.readouterr().out) == {"batches": 2, "dropped_as_late": too_late.num_rows}
     run(f"{command} --copy-to {tmp_path}/copy")
-    assert json.loads(capsys.readouterr().out) == {"batches": 0}
+    assert json.loads(capsys.readouterr().out) == {"batches": 0, "dropped_as_late": too_late.num_rows}
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/copy"), TEAM_SCORE_PANES_SQL, small_dir)
 
 
