@@ -10,6 +10,7 @@ A null text has no tokens, and null ids decode to no bytes. There are no special
 
 import base64
 from collections.abc import Mapping
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -27,6 +28,7 @@ from rillway.plans.sizing import MEBIBYTE
 
 # The split of the public byte-level vocabularies: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_TEXT_AT_ONCE = 4 * MEBIBYTE
 
 
 class BytePairCodec:
@@ -48,23 +50,32 @@ class BytePairCodec:
 
     def encode(self, text: ColumnOrName, as_bytes: bool = False) -> Column:
         """The ids of a whole text, as a list or as little-endian unsigned 32-bit integers."""
-        memo = PieceMemo(self.encode_pieces)
-
-        def encode_texts(texts: pa.Array) -> pa.Array:
-            pieces = pa.concat_arrays([self._split(few) for few in slices(texts, MEBIBYTE // 8)])
-            return ids_column(*memo.encode(pieces), as_bytes)
-
-        return in_slices(encode_texts, readable_text(text), ids_type(as_bytes), 6 * MEBIBYTE)
+        encode = partial(self._encode, PieceMemo(self.encode_pieces), as_bytes)
+        return in_slices(encode, readable_text(text), ids_type(as_bytes), _TEXT_AT_ONCE)
 
     def decode(self, ids: ColumnOrName) -> Column:
         """The bytes that ids in either form stand for. An id that the vocabulary lacks is an error."""
         return in_slices(self._decode, as_column(ids), "binary")
 
+    def round_trip(self, text: ColumnOrName, as_bytes: bool = False) -> Column:
+        """A struct of a text's ``ids`` and what they are ``decoded`` to. It needs one Python worker instead of two."""
+        memo = PieceMemo(self.encode_pieces)
+
+        def both_ways(texts: pa.Array) -> pa.StructArray:
+            ids = self._encode(memo, as_bytes, texts)
+            return pa.StructArray.from_arrays([ids, self._decode(ids)], ["ids", "decoded"])
+
+        return in_slices(both_ways, readable_text(text), f"ids {ids_type(as_bytes)}, decoded binary", _TEXT_AT_ONCE)
+
     def encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         """The ids of pre-tokens. One that is a token itself is that token, whether or not merging would reach it."""
         whole = pc.index_in(pieces.cast(pa.binary()), self._tokens).fill_null(self._merges.none).to_numpy()
         return _Chain(self._merges, *flat_bytes(pieces), whole).merged()
 
+    def _encode(self, memo: PieceMemo, as_bytes: bool, texts: pa.Array) -> pa.Array:
+        pieces = pa.concat_arrays([self._split(few) for few in slices(texts, MEBIBYTE // 8)])
+        return ids_column(*memo.encode(pieces), as_bytes)
+
     def _split(self, texts: pa.Array) -> pa.ListArray:
         if self._pattern.groups:
             pieces = [[match[0] for match in self._pattern.finditer(text)] for text in texts.to_pylist()]

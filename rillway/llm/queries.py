@@ -82,9 +82,14 @@ def packed_token_checksums(spark: SparkSession, data_dir: str, tokenizer_dir: st
 def byte_pair_encoded(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each row's ``token_ids`` as bytes, with their number, their digest and the digest of what they decode to."""
     codec = BytePairCodec.from_file(tokenizer_path("byte_bpe_50k.tiktoken", tokenizer_dir))
-    encoded = spread(docs).select("doc_id", codec.encode("text", as_bytes=True).alias("token_ids"))
-    digests = named(ids_sha256=F.sha2("token_ids", 256), decoded_sha256=F.sha2(codec.decode("token_ids"), 256))
-    return encoded.select("doc_id", F.expr("octet_length(token_ids) div 4 AS n_tokens"), *digests, "token_ids")
+    encoded = spread(docs).select("doc_id", codec.round_trip("text", as_bytes=True).alias("trip"))
+    return encoded.selectExpr(
+        "doc_id",
+        "octet_length(trip.ids) div 4 AS n_tokens",
+        "sha2(trip.ids, 256) AS ids_sha256",
+        "sha2(trip.decoded, 256) AS decoded_sha256",
+        "trip.ids AS token_ids",
+    )
 
 
 def byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -49,5 +49,7 @@ class PieceMemo:
         table = pa.concat_arrays([self._ids, self._encode(numbered.dictionary[known:])])
         if numbered.dictionary.nbytes + table.nbytes <= _MEMO_BYTES:
             self._pieces, self._ids = numbered.dictionary, table
+        # Arrow would keep the memory of its hash table, and a reused worker would hold that through later stages.
+        pa.default_memory_pool().release_unused()
         ids, piece_offsets = flat_numbers(table.take(numbered.indices[known:]))
         return ids, piece_offsets[offsets_of(pc.list_value_length(texts).to_numpy())]
