@@ -8,6 +8,7 @@ Null and empty texts get the model's lowest score. If no word is typical of the
 Null labels and labels of unknown documents are ignored, and a document is confirmed if any of its labels says so.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,12 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillway.functions.columns import ColumnOrName, named
-from rillway.llm.columns import in_slices, one_row_per_key, readable_text, seeded_sample
+from rillway.llm.columns import in_slices, readable_text, seeded_sample
 from rillway.llm.hashing import ByteWindows, buckets
 from rillway.llm.positive_unlabelled import fit_positive_unlabelled, sigmoid
-from rillway.llm.ragged import as_lists, flat_bytes, flat_numbers, owners
+from rillway.llm.ragged import as_lists, flat_bytes, flat_numbers, owners, row_groups
 from rillway.plans.lineage import materialize
-from rillway.plans.sizing import spread
+from rillway.plans.sizing import MEBIBYTE, spread
 
 _WORD_BITS = 40
 _STEM_BYTES = (4, 6)
@@ -92,7 +93,7 @@ def train_toxicity_model(
     words = typical["word"].to_numpy()
     if not len(words):
         return ToxicityModel(words, np.zeros(0), -np.inf)
-    known = in_slices(lambda sets: _places_in(words, *flat_numbers(sets)), F.col("words"), "array<int>")
+    known = in_slices(lambda texts: _known_words(texts, words), F.col("text"), "array<int>")
     matrix = examples.select(known.alias("known"), "positive", "unlabelled", "doc_id").toArrow().sort_by("doc_id")
     weights, bias = fit_positive_unlabelled(
         *flat_numbers(matrix["known"].combine_chunks()),
@@ -107,24 +108,25 @@ def train_toxicity_model(
 
 
 def _examples(texts: DataFrame, positives: DataFrame, unlabelled: DataFrame) -> DataFrame:
-    """The ``words`` of the sampled documents.
+    """The sampled documents, one per id.
 
     Near copies mostly share their smallest hash of five consecutive words. One example is kept per such hash, or
     else every harmless word of a much copied toxic text would look toxic.
     """
     drawn = positives.withColumn("positive", F.lit(True)).union(unlabelled.withColumn("positive", F.lit(False)))
     roles = drawn.groupBy("doc_id").agg(*named(positive="any(positive)", unlabelled="any(NOT positive)"))
-    described = in_slices(_described, F.col("text"), "words array<long>, min_hash long").alias("described")
-    examples = texts.join(F.broadcast(roles), "doc_id").select(*roles.columns, described)
-    examples = one_row_per_key(examples.select(*roles.columns, "described.*"), F.col("min_hash"), F.xxhash64("doc_id"))
-    return materialize(one_row_per_key(examples, F.col("doc_id"), F.col("min_hash")))
+    marks = {"min_hash": in_slices(_min_hashes, F.col("text"), "long"), "serial": F.monotonically_increasing_id()}
+    sample = materialize(texts.join(F.broadcast(roles), "doc_id").withColumns(marks))
+    distinct = sample.groupBy("min_hash").agg(F.expr("max(struct(xxhash64(doc_id), doc_id, serial)) AS kept"))
+    kept = distinct.groupBy("kept.doc_id").agg(F.max_by("kept.serial", "min_hash").alias("serial"))
+    return sample.join(F.broadcast(materialize(kept.select("serial"))), "serial")
 
 
 def _typical_words(examples: DataFrame, prior: float, count: int) -> pa.Table:
     """Words whose documents are mostly toxic, by Bayes' rule, the most significant by log-likelihood ratio first."""
     positives, others = examples.agg(F.count_if("positive"), F.count_if("unlabelled")).first()
-    occurrences = examples.select(F.explode("words").alias("word"), "positive", "unlabelled")
-    counts = occurrences.groupBy("word").agg(*named(seen="count_if(positive)", usual="count_if(unlabelled)"))
+    per_batch = examples.mapInArrow(_word_counts, "word long, seen long, usual long")
+    counts = per_batch.groupBy("word").agg(*named(seen="sum(seen)", usual="sum(usual)"))
     seen, expected = F.col("seen"), (F.col("usual") + 1) * (max(positives, 1) / (others + 1))
     evidence = seen * F.ln(seen / expected) - seen + expected
     typical = counts.where((seen > expected) & (prior * seen > expected / 2) & (evidence > _LEAST_EVIDENCE))
@@ -143,23 +145,30 @@ def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.stack([words, *stems], axis=1).ravel(), _PER_WORD * starts.searchsorted(offsets)
 
 
-def _described(texts: pa.Array) -> pa.StructArray:
+def _min_hashes(texts: pa.Array) -> pa.Array:
     features, offsets = _hashed_words(texts)
-    min_hashes = [
-        buckets(_WORD_BITS, *[np.roll(own, back) for back in range(5)]).min(initial=1 << _WORD_BITS)
-        for own in np.split(features[::_PER_WORD], offsets[1:-1] // _PER_WORD)
-    ]
-    return pa.StructArray.from_arrays([_sets(features, owners(offsets), len(texts)), min_hashes], ["words", "min_hash"])
+    per_text = np.split(features[::_PER_WORD], offsets[1:-1] // _PER_WORD)
+    shingles = (buckets(_WORD_BITS, *[np.roll(words, back) for back in range(5)]) for words in per_text)
+    return pa.array([hashes.min(initial=1 << _WORD_BITS) for hashes in shingles])
 
 
-def _known_words(texts: pa.Array, vocabulary: np.ndarray) -> pa.ListArray:
-    return _places_in(vocabulary, *_hashed_words(texts))
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many of the positive and of the unlabelled examples each word occurs, a few megabytes at a time."""
+    for batch in (whole[few] for whole in batches for few in row_groups(flat_bytes(whole["text"])[1], 2 * MEBIBYTE)):
+        features, offsets = _hashed_words(batch["text"])
+        features, offsets = flat_numbers(_sets(features, owners(offsets), len(batch)))
+        words, places = np.unique(features, return_inverse=True)
+        in_role = (batch[role].to_numpy(zero_copy_only=False)[owners(offsets)] for role in ("positive", "unlabelled"))
+        seen, usual = (np.bincount(places[members], minlength=len(words)) for members in in_role)
+        yield pa.record_batch({"word": words, "seen": seen, "usual": usual})
 
 
-def _places_in(vocabulary: np.ndarray, words: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+def _known_words(texts: pa.Array, vocabulary: np.ndarray) -> pa.ListArray:
+    """The places in ``vocabulary`` of the words that each text has."""
+    words, offsets = _hashed_words(texts)
     places = pc.index_in(words, pa.array(vocabulary)).fill_null(-1).to_numpy()
     known = np.flatnonzero(places >= 0)
-    return _sets(places[known], offsets.searchsorted(known, side="right") - 1, len(offsets) - 1)
+    return _sets(places[known], offsets.searchsorted(known, side="right") - 1, len(texts))
 
 
 def _sets(values: np.ndarray, rows: np.ndarray, count: int) -> pa.ListArray:
