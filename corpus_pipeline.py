@@ -1,7 +1,7 @@
 """From raw documents to a tokenized training mix: filter toxicity, drop copies and near copies, mix and encode.
 
 Each stage takes the session, what the stage before it kept, and the folder of tables. All but the last return the
-columns of the documents unchanged.
+columns of the documents unchanged. The stages that run Python lower the session's limit on Arrow batches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +11,13 @@ from rillway.llm.queries import SIMHASH, TOXIC_FROM, byte_pair_encoded, toxicity
 from rillway.plans.lineage import materialize
 from rillway.sources.tables import load_table
 
+# Spark sends Python up to 64 MB at a time, and holds that several times over outside the executor's heap.
+ARROW_BATCH_LIMIT = ("spark.sql.execution.arrow.maxBytesPerBatch", "3m")
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that a classifier, learnt from them and the folder's labels, doesn't reject."""
+    spark.conf.set(*ARROW_BATCH_LIMIT)
     return toxicity_model(docs, sf_dir).drop_toxic(docs, TOXIC_FROM)
 
 
@@ -24,6 +28,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates, the document with the smallest id."""
+    spark.conf.set(*ARROW_BATCH_LIMIT)
     return SIMHASH.drop_near_duplicates(docs)
 
 
@@ -34,6 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every row of the mix, with digests of them and of their decoding."""
+    spark.conf.set(*ARROW_BATCH_LIMIT)
     return byte_pair_encoded(docs)
 
 
