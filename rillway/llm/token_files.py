@@ -8,6 +8,7 @@ A null text has only its end id. Null ids come first. Rows with equal ids are al
 their texts. An empty table gives an empty manifest. Other columns are not stored.
 """
 
+import os
 import uuid
 from collections.abc import Iterator
 from itertools import chain
@@ -20,11 +21,11 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from rillway.functions.columns import ColumnOrName, named
 from rillway.llm.columns import readable_text
-from rillway.llm.ragged import as_lists, flat_bytes, flat_numbers, offsets_of, row_groups, slices
+from rillway.llm.ragged import as_lists, flat_bytes, flat_numbers, row_groups, slices
 from rillway.llm.token_ids import PieceMemo, ids_column, ids_type
 from rillway.llm.token_shards import ShardReader, ShardWriter, bits_for
 from rillway.plans.sizing import MEBIBYTE
@@ -51,26 +52,31 @@ class TextEncoder:
         """The flat ids and the offsets of texts."""
         if self._words:
             return self._words.encode(pc.ascii_split_whitespace(texts))
-        encoded = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False) for text in texts.to_pylist())
-        return flat_numbers(pa.array([one.ids for (one,) in encoded], pa.list_(pa.int32())))
-
-    @property
-    def _tokenizer(self) -> Tokenizer:
-        """Loaded by the task that uses it, since a tokenizer loses these settings when it is sent."""
-        if self._loaded is None:
-            self._loaded = Tokenizer.from_str(self._definition)
-            self._loaded.encode_special_tokens = True
-            self._loaded.no_truncation()
-            self._loaded.no_padding()
-        return self._loaded
+        return flat_numbers(pa.array(map(self._ids, texts.to_pylist()), pa.list_(pa.int32())))
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        parts = [pa.array([], pa.list_(pa.int32()))]
-        for few in slices(words, 8192):
-            encoded = self._tokenizer.encode(few.to_pylist(), is_pretokenized=True, add_special_tokens=False)
-            lengths = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(few))
-            parts.append(as_lists(np.array(encoded.ids, np.int32), offsets_of(lengths)))
-        return pa.concat_arrays(parts)
+        """Many words go into one call, each followed by a line break that stands for an id outside the vocabulary."""
+        passages = ("\n".join([*few.to_pylist(), ""]) for few in slices(words, 4096))
+        ids = np.fromiter(chain.from_iterable(map(self._ids, passages)), np.int32)
+        breaks = np.flatnonzero(ids > self.largest_id)
+        return as_lists(np.delete(ids, breaks), np.append(0, breaks - np.arange(len(words))))
+
+    def _ids(self, text: str) -> list[int]:
+        if self._loaded is None:
+            self._loaded = self._load()
+        return self._loaded.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _load(self) -> Tokenizer:
+        """This happens in the task, since a tokenizer loses its settings when it is sent."""
+        # Spark runs a task on every core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.encode_special_tokens = True
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        if self._words:
+            tokenizer.add_tokens([AddedToken("\n", normalized=False)])
+        return tokenizer
 
 
 def write_tokens(
