@@ -56,12 +56,17 @@ class SoFar:
         return self._row - self._start
 
     def sum(self, column: str) -> np.ndarray:
-        sums, _ = self._columns.cumulative(column)
-        return sums[self._row] - sums[self._start]
+        amounts, _ = self._columns.summands(column)
+        return self._total_before(amounts)
 
     def mean(self, column: str) -> np.ndarray:
-        _, counts = self._columns.cumulative(column)
-        return self.sum(column) / (counts[self._row] - counts[self._start])
+        _, known = self._columns.summands(column)
+        return self.sum(column) / self._total_before(known)
+
+    def _total_before(self, amounts: np.ndarray) -> np.ndarray:
+        """Each match adds up from its own start, so that a NaN or a huge value before it can't spoil its sums."""
+        totals = np.cumsum(amounts[self._row], axis=1)
+        return np.hstack([np.zeros_like(totals[:, :1]), totals[:, :-1]])
 
 
 def match_running_pattern(
@@ -163,22 +168,22 @@ def _extents(chunks: pa.Table, starts: np.ndarray) -> Iterator[tuple[int, int, i
 
 
 class _Columns:
-    """A table's columns and their running sums as arrays, converted when a condition first asks for them."""
+    """A table's columns as arrays, converted when a condition first asks for them."""
 
     def __init__(self, table: pa.Table) -> None:
-        self._table, self._values, self._cumulative = table, {}, {}
+        self._table, self._values, self._summands = table, {}, {}
 
     def values(self, column: str) -> np.ndarray:
         if column not in self._values:
             self._values[column] = self._table[column].to_numpy()
         return self._values[column]
 
-    def cumulative(self, column: str) -> list[np.ndarray]:
-        """The sum and the number of the values before each row."""
-        if column not in self._cumulative:
-            amounts = self._table[column].fill_null(0), self._table[column].is_valid()
-            self._cumulative[column] = [np.append(0, np.cumsum(amount.to_numpy())) for amount in amounts]
-        return self._cumulative[column]
+    def summands(self, column: str) -> tuple[np.ndarray, np.ndarray]:
+        """The values with 0 for null, and which of them aren't null."""
+        if column not in self._summands:
+            values = self._table[column]
+            self._summands[column] = values.fill_null(0).to_numpy(), values.is_valid().to_numpy()
+        return self._summands[column]
 
 
 class _Scanner:

@@ -65,3 +65,15 @@ def test_means_skip_nulls_and_reluctant_steps_take_as_little_as_they_can(spark):
     ]
     measures = {"rows": F.count("*"), "between": F.count(during("between", "place"))}
     assert_rows(match_running_pattern(rows, ["key"], ["place"], pattern, measures), [(None, 1, 4, 2)])
+
+
+def test_sums_are_untouched_by_the_values_before_a_match(spark, either_plan):
+    openers = [float("nan"), float("inf"), 1e30, 7.0]
+    series = [(key, n, value) for key, opener in enumerate(openers) for n, value in enumerate([opener, 0.5, 1.0, 1.5])]
+    rows = table(spark, "key int, place int, value double", series)
+    pattern = [
+        Step("part", lambda so_far: so_far["value"] <= 1, "+"),
+        Step("total", lambda so_far: so_far["value"] == so_far.sum("value")),
+    ]
+    matches = match_running_pattern(rows, ["key"], ["place"], pattern, {"rows": F.count("*")})
+    assert_rows(matches, [(key, 1, 3) for key in range(len(openers))])
