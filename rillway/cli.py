@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 from types import NoneType, UnionType
@@ -55,11 +55,13 @@ _OPTION_TYPES: dict[Any, tuple[Callable[[str], Any], str]] = {
 }
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+def main(
+    argv: Sequence[str] | None = None, spark: SparkSession | None = None, parser: argparse.ArgumentParser | None = None
+) -> None:
     """Run the job that the arguments name, in ``spark`` or else in a new session."""
-    options = build_parser().parse_args(argv)
+    options = (parser or build_parser()).parse_args(argv)
     spark = spark or build_session(f"rillway {options.command}", options.master, dict(options.conf))
-    job = COMMANDS[options.command]
+    job = options.function
     arguments = {}
     for name, parameter in inspect.signature(job).parameters.items():
         if parameter.annotation is SparkSession:
@@ -75,15 +77,20 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     _finish(job(**arguments), options)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with a subcommand for each job."""
-    parser = argparse.ArgumentParser(prog="rillway", description="Event-time analytics for tables and streams.")
+def build_parser(
+    jobs: Mapping[str, Callable] = COMMANDS,
+    program: str = "rillway",
+    description: str = "Event-time analytics for tables and streams.",
+) -> argparse.ArgumentParser:
+    """A parser with a subcommand for each of the ``jobs``, which may be a user's own annotated functions."""
+    parser = argparse.ArgumentParser(prog=program, description=description)
     parser.add_argument("--master", metavar="URL", help="where Spark runs, such as local[8] or yarn")
     parser.add_argument("--conf", type=setting, action="append", default=[], metavar="KEY=VALUE", help="for Spark")
     commands = parser.add_subparsers(dest="command", required=True, metavar="JOB")
-    for name, job in COMMANDS.items():
+    for name, job in jobs.items():
         about, signature = inspect.getdoc(job).replace("``", ""), inspect.signature(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        command.set_defaults(function=job)
         for parameter in signature.parameters.values():
             _add_option(command, parameter)
         _add_output_options(command, signature)

@@ -5,6 +5,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from rillway.cli import build_parser, main
 from rillway.jobs.auctions import queries as auctions
@@ -31,6 +32,15 @@ def test_every_command_has_help(capsys):
         assert "usage: rillway" in capsys.readouterr().out
 
 
+def test_a_users_own_function_becomes_a_command(spark, tmp_path):
+    def count_up(spark: SparkSession, below: int) -> DataFrame:
+        """The first whole numbers."""
+        return spark.range(below)
+
+    main(f"count-up --below 2 --output {tmp_path}/numbers".split(), spark, build_parser({"count-up": count_up}))
+    assert_rows(spark.read.parquet(f"{tmp_path}/numbers"), [(0,), (1,)])
+
+
 @pytest.mark.parametrize(("job", "mode"), [("1", "batch"), ("currency", "stream")])
 def test_an_auction_job_by_number_or_name_in_either_mode(spark, run, tiny_dir, tmp_path, job, mode):
     run(f"auction --job {job} --mode {mode} --data-dir {tiny_dir} --output {tmp_path}")
