@@ -1,8 +1,6 @@
 """Results and metrics when tasks fail part of the way through and are run again."""
 
 import pytest
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
 
 from rillway.jobs.ledger import queries, transactions
 from rillway.operators.metrics import distribution_table
@@ -10,22 +8,11 @@ from rillway.operators.ordered import number_rows
 from rillway.plans.skew import skew_join
 from rillway.sources.tables import load_table
 from tests.comparing import assert_matches_sql, assert_rows
+from tests.sessions import failing_once
 
 pytestmark = pytest.mark.usefixtures("hot_keys_split")
 
 
-def failing_once(rows: DataFrame) -> DataFrame:
-    """The same rows, from tasks whose first attempt dies after it has passed some of them on."""
-
-    def relay(batches):
-        for batch in batches:
-            yield batch
-            if TaskContext.get().attemptNumber() == 0:
-                raise OSError("executor lost")
-
-    return rows.mapInArrow(relay, rows.schema)
-
-
 def test_retried_work_is_neither_written_nor_counted_twice(spark, tiny_dir, tmp_path):
     ledger = failing_once(load_table(spark, tiny_dir, "coin_transactions"))
     outcome = transactions.summarize_transactions(ledger, str(tmp_path / "out"))
