@@ -21,6 +21,7 @@ from pyspark.sql import Column
 
 from rillway.functions.columns import ColumnOrName, as_column
 from rillway.llm.columns import in_slices, readable_text
+from rillway.llm.pre_tokens import pre_tokens
 from rillway.llm.ragged import as_binaries, as_lists, flat_bytes, slices
 from rillway.llm.rank_queue import RankQueue
 from rillway.llm.token_ids import PieceMemo, flat_ids, ids_column, ids_type
@@ -73,16 +74,9 @@ class BytePairCodec:
         return _Chain(self._merges, *flat_bytes(pieces), whole).merged()
 
     def _encode(self, memo: PieceMemo, as_bytes: bool, texts: pa.Array) -> pa.Array:
-        pieces = pa.concat_arrays([self._split(few) for few in slices(texts, MEBIBYTE // 8)])
+        pieces = pa.concat_arrays([pre_tokens(few, self._pattern) for few in slices(texts, MEBIBYTE // 8)])
         return ids_column(*memo.encode(pieces), as_bytes)
 
-    def _split(self, texts: pa.Array) -> pa.ListArray:
-        if self._pattern.groups:
-            pieces = [[match[0] for match in self._pattern.finditer(text)] for text in texts.to_pylist()]
-        else:
-            pieces = [self._pattern.findall(text, concurrent=False) for text in texts.to_pylist()]
-        return pa.array(pieces, pa.list_(pa.string()))
-
     def _decode(self, column: pa.Array) -> pa.Array:
         ids, offsets = flat_ids(column)
         tokens = self._tokens.take(ids)

@@ -6,12 +6,14 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rillway.llm import queries
 from rillway.llm.bpe import SPLIT_PATTERN, BytePairCodec
+from rillway.llm.pre_tokens import pre_tokens
 from rillway.llm.rank_queue import RankQueue
 from rillway.llm.token_ids import tokenizer_path
 from tests.comparing import answer, assert_rows, rows_of
@@ -51,12 +53,23 @@ def test_any_rank_table_merges_as_the_library_does(tokens, pieces):
     assert encoded.to_pylist() == [library.encode_ordinary(piece) for piece in pieces]
 
 
+@pytest.mark.parametrize("kind", [r"\p{L}+", r"\p{N}+", r"\s+", r"(\p{L})\p{L}"])
+def test_every_character_is_split_as_the_library_does(kind):
+    characters = "".join(chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000)
+    texts = [characters[start : start + 256] for start in range(0, len(characters), 256)]
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    library = tiktoken.Encoding("bytes", pat_str=kind, mergeable_ranks=ranks, special_tokens={})
+    matched = ["".join(pieces) for pieces in pre_tokens(pa.array(texts), regex.compile(kind)).to_pylist()]
+    assert matched == [bytes(library.encode_ordinary(text)).decode() for text in texts]
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
 def test_odd_texts_encode_as_the_library_does_and_decode_to_themselves(spark, name):
     chance = random.Random(0)
     signs = [*" \t\n\r\x0b\x1c\x85\xa0 ​'sdtLé1٣½-_.\x00", "'ll", "🙂", "é", "<|endoftext|>"]
     texts = [
         *ODD_TEXTS,
+        "\U000323b0's \U00011de0'll",
         "".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=100_000)),
         " " * 20_000 + "x",
         *("".join(chance.choices(signs, k=30)) for _ in range(300)),
