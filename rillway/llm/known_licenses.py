@@ -1,6 +1,6 @@
-"""The built-in catalogue of licences: the short standard texts, and the notices by which a work names its licence.
+"""The built-in catalogue: short licences in full, long ones by digest, and the notices by which a work names one.
 
-Licences are keyed by their SPDX identifiers. Long texts such as the GPL's are loaded with ``read_license_texts``.
+Licences are keyed by their SPDX identifiers. Further texts are loaded with ``licenses.read_license_texts``.
 """
 
 from collections.abc import Iterator
@@ -56,11 +56,21 @@ _BSD_THIRD_CLAUSE = """
 products derived from this software without specific prior written permission.
 """
 
-_GPL_HEADER = """
-This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public
-License as published by the Free Software Foundation, either version {version} of the License, or (at your option) any
-later version.
+# The first paragraphs of the headers that licences recommend for source files.
+_GNU_HEADER = """
+This {work} is free software: you can redistribute it and/or modify it under the terms of the {family} as published by
+the Free Software Foundation, either version {version} of the License, or (at your option) any later version.
 """
+_HEADERS = {
+    "Apache-2.0": """
+        Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance
+        with the License. You may obtain a copy of the License at
+    """,
+    "MPL-2.0": """
+        This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
+        not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.
+    """,
+}
 
 _TEXTS = {
     "MIT": _MIT,
@@ -68,8 +78,41 @@ _TEXTS = {
     "0BSD": _ISC.format(condition=""),
     "BSD-2-Clause": _BSD.format(third_clause=""),
     "BSD-3-Clause": _BSD.format(third_clause=_BSD_THIRD_CLAUSE),
-    "GPL-2.0-or-later": _GPL_HEADER.format(version=2),
-    "GPL-3.0-or-later": _GPL_HEADER.format(version=3),
+}
+
+# The SHA-256 of each long licence's canonical form, and of that form without the appendix on how to apply it.
+_DIGESTS = {
+    "Apache-2.0": (
+        "ad453d3fec67cf89735a4e1f0664c00e9103e6f5db2d4e8d2da21d6fa938fcf3",
+        "d88cf585fb7a7b7697b7a6ad65b35b66319d29b6c8b45995eefe85710bb7ad77",
+    ),
+    "Artistic-1.0-Perl": ("e1fa9a11cce5cc6214496f02833af373a6b77897fa3287b804c2488f505d058c",),
+    "CC0-1.0": ("4ce633fa20a384ee749624283216a478a3954de468799908de33b7111b71f3db",),
+    "GFDL-1.2": ("14d7cb1f2f4ab09c5b38733a11c56491926bbc58cc236c129d09cbcf088a7325",),
+    "GFDL-1.3": ("2eb68d3aa5766687531e81d62cf23da9b0d5570c3ccad7ae77ef0453014de39a",),
+    "GPL-1.0": (
+        "42bfbd13c07a001a0317d3292bb822f38c31b5f4bf0e36043476b9317d48fad6",
+        "ed6fa0792943aa3191794cb45ca06915b44df9646495141bbe8b822eb54c6605",
+    ),
+    "GPL-2.0": (
+        "fe176cafffa2c1ba9e2dfe55a80c3ab5773119771e337955384202efd7d4ebbf",
+        "06143679bb24e36da35515f18e869f1cfafb4c0d516967c0018a0bc506af500f",
+    ),
+    "GPL-3.0": (
+        "5c104515274bd2df6b72398f6c91068fa4f50b6b2f65d8f5a418c4872f10d7dc",
+        "37d119492a85f073ce62aeaa683cdccd4b1e9f3ab9e6e4f0dbd85f7110c38de8",
+    ),
+    "LGPL-2.0": (
+        "b52c52caeeec187e542bb72773615124aa970146f02b339eeaad118bab3e330a",
+        "49d9ceecefca00eb05373c1f66d5826a0c3071ce469ac27ff7dfb50153e9d098",
+    ),
+    "LGPL-2.1": (
+        "fd58a1b985a3221582f02cc210ab8762404c72903d1bd4150b0fce9d7f153132",
+        "dd627a46666a800d1e9068037baf2f4d6c8dd28f161bc00b316426563d51136d",
+    ),
+    "LGPL-3.0": ("3fd8c609ab9d50abd8cf8a51de58489cc08be69be96b0cae8e720ee4670ed12a",),
+    "MPL-1.1": ("761690d1d6acca052e51aebc4d26e892df5d7b6d3f4df767292d9444b710ac3f",),
+    "MPL-2.0": ("67cd926481cbd29aaf316ce8d4888368cab666410d0cd00b0a4c212ed4c20c51",),
 }
 
 # Families of licences: the identifier's stem, the full name and the versions.
@@ -102,11 +145,21 @@ def license_wordings() -> Iterator[tuple[str, str]]:
     for identifier, text in _TEXTS.items():
         for title in ("", "{0} License", "The {0} License", "The {0} License ({0})"):
             yield identifier, title.format(identifier) + text
+    yield from _HEADERS.items()
+    for (stem, family, versions), work in product(_FAMILIES, ("program", "library", "file")):
+        for version in versions if stem.endswith("GPL") else ():
+            header = _GNU_HEADER.format(work=work, family=family, version=version.removesuffix(".0"))
+            yield f"{stem}-{version}-or-later", header
     openings = ["License:", "SPDX-License-Identifier:", *map(" ".join, product(*_NOTICE_PARTS))]
     for (identifier, name), opening in product(_names(), openings):
         yield identifier, f"{opening} {name}"
 
 
+def license_digests() -> Iterator[tuple[str, str]]:
+    """The identifier of every long licence with each digest that stands for it."""
+    return ((identifier, digest) for identifier, digests in _DIGESTS.items() for digest in digests)
+
+
 def _names() -> Iterator[tuple[str, str]]:
     for identifier in (*_TEXTS, "Unlicense", "Zlib"):
         yield from ((identifier, identifier), (identifier, f"{identifier} License"))

@@ -4,11 +4,13 @@ Case, white space, punctuation, list markers, copyright lines and equivalent spe
 says, so they are removed or unified. The SHA-256 of what remains is hash-joined to the digests of known wordings. The
 entire text is looked up, and so is each entire paragraph and line, which finds a notice inside other text. Any change
 of wording is a different digest: there are no near matches, so "not licensed under ..." is never taken for a grant.
+A list marker like ``2.`` is only told from wording by opening a line, so a wrapping that moves one changes the digest.
 
 A null or empty text has the digest of no bytes and no licence. Rows with the same id and canonical text give one row.
 """
 
 import re
+from collections.abc import Iterable
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 
 from rillway.functions.columns import ColumnOrName, named
 from rillway.llm.columns import in_slices, readable_text
-from rillway.llm.known_licenses import license_wordings
+from rillway.llm.known_licenses import license_digests, license_wordings
 from rillway.plans.lineage import materialize
 from rillway.plans.sizing import spread
 from rillway.plans.skew import skew_join
@@ -37,7 +39,9 @@ _VARIANT = re.compile("|".join(_EQUIVALENTS))
 # In RE2 syntax. A wrapped line of a licence may begin with the word "copyright", but not with a sign or a year next.
 _LINE_START = r"(?m)^[^\pL\pN\n©]*"
 _COPYRIGHT_LINE = rf"{_LINE_START}(?:(?:copyright:? *(?:\(c\)|©|\pN|[\[<{{])|©|\(c\) *\pN).*|all rights reserved)"
-_LIST_MARKER = rf"{_LINE_START}(?:[0-9]{{1,2}}|[a-z]|[ivx]{{2,4}})[.)][ \t]"
+_ITEM = "(?:[0-9]{1,2}|[a-z]|[ivx]{2,4})"
+# A marker in parentheses goes wherever it stands, since wrapping moves it to and from the start of a line.
+_LIST_MARKER = rf"{_LINE_START}{_ITEM}[.)][ \t]|\({_ITEM}\)"
 _PUNCTUATION = r"[^\pL\pN \n]+"
 
 
@@ -46,16 +50,26 @@ def canonical_lines(text: ColumnOrName) -> Column:
     return in_slices(_canonical, readable_text(text), "string")
 
 
+def catalogue_of(texts: DataFrame) -> DataFrame:
+    """Turn each ``license`` and ``text`` into a ``license`` and ``digest``. Catalogues are combined by ``union``."""
+    digests = texts.select("license", F.sha2(_without_breaks(canonical_lines("text")), 256).alias("digest"))
+    return digests.where(F.col("digest") != F.sha2(F.lit(""), 256))
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """The built-in catalogue, as ``license`` and ``text``."""
-    identifiers, texts = zip(*license_wordings(), strict=True)
-    return spark.createDataFrame(pa.table({"license": identifiers, "text": texts}))
+    """The built-in catalogue."""
+
+    def listed(pairs: Iterable[tuple[str, str]], name: str) -> DataFrame:
+        return spark.createDataFrame(pa.table(list(zip(*pairs, strict=True)), ["license", name]))
+
+    return catalogue_of(listed(license_wordings(), "text")).union(listed(license_digests(), "digest"))
 
 
 def read_license_texts(spark: SparkSession, path: str) -> DataFrame:
     """A catalogue from text files that are named after their licences, like those of the SPDX licence list."""
     files = spark.read.text(path, wholetext=True)
-    return files.select(*named(license=F.regexp_replace("_metadata.file_name", r"\.txt$", ""), text="value"))
+    name = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
+    return catalogue_of(files.select(*named(license=name, text="value")))
 
 
 def scan_licenses(
@@ -66,9 +80,7 @@ def scan_licenses(
     Beyond ``MAX_BROADCAST_DIGESTS`` wordings, the digests are joined by a shuffle. Texts never are shuffled.
     """
     catalogue = known_licenses(docs.sparkSession) if catalogue is None else catalogue
-    wordings = catalogue.select("license", _without_breaks(canonical_lines("text")).alias("wording"))
-    known = wordings.where("wording != ''").groupBy(F.sha2("wording", 256).alias("digest"))
-    known = materialize(known.agg(F.collect_set("license").alias("licenses")))
+    known = materialize(catalogue.groupBy("digest").agg(F.collect_set("license").alias("licenses")))
 
     canonical = spread(docs).select(*named(doc_id=F.col(doc_id), lines=canonical_lines(text)))
     paragraphs = F.when(F.contains("lines", F.lit("\n\n")), F.transform(F.split("lines", "\n\n"), _without_breaks))

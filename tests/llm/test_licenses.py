@@ -1,14 +1,17 @@
 import hashlib
 import textwrap
+from pathlib import Path
 
 import pytest
 
 from rillway.llm import licenses, queries
-from rillway.llm.known_licenses import license_wordings
+from rillway.llm.known_licenses import license_digests, license_wordings
 from rillway.llm.licenses import read_license_texts, scan_licenses
 from tests.comparing import answer, assert_rows, rows_of
 from tests.llm.corpora import LONG_TEXT, documents
 
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+
 
 def full_text(identifier: str) -> str:
     return next(text for name, text in license_wordings() if name == identifier)
@@ -27,6 +30,38 @@ def test_a_licence_is_recognised_in_any_layout_but_not_in_other_words(spark):
     assert_rows(scan_licenses(documents(spark, rows)).drop("canonical_sha256"), expected)
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="needs the licence texts that Debian installs")
+def test_long_licences_are_known_by_their_digests(spark):
+    files = {"Artistic-1.0-Perl": "Artistic"} | {name: name for name in ("Apache-2.0", "CC0-1.0", "MPL-2.0")}
+    rows, expected = [], []
+    for name in dict(license_digests()):
+        text = (SYSTEM_LICENSES / files.get(name, name.removesuffix(".0"))).read_text()
+        # The holder is made up.
+        restyled = textwrap.indent(f"Copyright 2024 Jo Example\n{text}".upper(), "# ").replace("\n", "\r\n")
+        without_appendix = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        for variant, known in [(text, True), (restyled, True), (without_appendix, True), (text + "Or not.", False)]:
+            expected.append((len(rows), name, known))
+            rows.append((len(rows), variant))
+    found = {row.doc_id: row for row in scan_licenses(documents(spark, rows)).collect()}
+    assert [(n, name, found[n].is_license and name in found[n].licenses) for n, name, _ in expected] == expected
+
+
+def test_the_header_of_a_source_file_names_its_licence(spark):
+    # The file is made up.
+    source = """/*
+     * Copyright (C) 2021 Jo Example
+     *
+     * This library is free software; you can redistribute it and/or
+     * modify it under the terms of the GNU Lesser General Public
+     * License as published by the Free Software Foundation; either
+     * version 2.1 of the License, or (at your option) any later version.
+     */
+    int main() {}
+    """
+    result = scan_licenses(documents(spark, [(1, source)])).drop("canonical_sha256")
+    assert_rows(result, [(1, ["LGPL-2.1-or-later"], False)])
+
+
 def test_notices_are_found_in_odd_rows(spark):
     wrapped = "intro\n\n# This file is licenced under the\n# Mozilla Public License, v. 2.0\n\n"
     wrapped += "// SPDX-License-Identifier: ISC"
