@@ -73,15 +73,17 @@ def train_toxicity_model(
     """Learn from the documents whose ``label`` is 1, against documents drawn without regard to any label.
 
     ``prior`` is the share of toxic documents in the corpus. By default it is their share among the labelled ones,
-    which is the only use of the labels that are 0. Both sets of examples are seeded samples of a bounded size. Spark
-    reduces them to the ``max_words`` words most typical of the positives, and only that matrix is collected.
+    which is the only use of the labels that are 0; if there are none, it is estimated from the examples' words.
+
+    Both sets of examples are seeded samples of a bounded size. Spark reduces them to the ``max_words`` words most
+    typical of the positives, and only that matrix is collected.
     ``sparsity`` is the L1 penalty of the least significant word; as in the adaptive lasso, surer words pay less.
     """
     verdicts = labels.select(*named(doc_id=F.col(doc_id), toxic=F.col(label).cast("int") == 1)).dropna()
     verdicts = verdicts.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     if prior is None:
-        prior = verdicts.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
-    if not 0 <= prior <= 1:
+        prior = verdicts.agg(F.expr("nullif(avg(int(toxic)), 1)")).first()[0]
+    elif not 0 <= prior <= 1:
         raise ValueError("prior has to be a share")
 
     texts = docs.select(*named(doc_id=F.col(doc_id), text=readable_text(text))).where("doc_id IS NOT NULL")
@@ -89,7 +91,9 @@ def train_toxicity_model(
     positives = seeded_sample(materialize(confirmed), max_positives, seed)
     examples = _examples(texts, positives, seeded_sample(texts.select("doc_id"), max_unlabelled, seed + 1))
 
-    typical = _typical_words(examples, prior, max_words)
+    counts = _compared_words(examples)
+    prior = _estimated_prior(counts) if prior is None else prior
+    typical = _typical_words(counts, prior, max_words)
     words = typical["word"].to_numpy()
     if not len(words):
         return ToxicityModel(words, np.zeros(0), -np.inf)
@@ -122,12 +126,28 @@ def _examples(texts: DataFrame, positives: DataFrame, unlabelled: DataFrame) ->
     return sample.join(F.broadcast(materialize(kept.select("serial"))), "serial")
 
 
-def _typical_words(examples: DataFrame, prior: float, count: int) -> pa.Table:
-    """Words whose documents are mostly toxic, by Bayes' rule, the most significant by log-likelihood ratio first."""
+def _compared_words(examples: DataFrame) -> DataFrame:
+    """Per ``word``: the positives it is ``seen`` in, its ``usual`` unlabelled examples, the positives ``expected``."""
     positives, others = examples.agg(F.count_if("positive"), F.count_if("unlabelled")).first()
     per_batch = examples.mapInArrow(_word_counts, "word long, seen long, usual long")
     counts = per_batch.groupBy("word").agg(*named(seen="sum(seen)", usual="sum(usual)"))
-    seen, expected = F.col("seen"), (F.col("usual") + 1) * (max(positives, 1) / (others + 1))
+    return counts.withColumn("expected", (F.col("usual") + 1) * (max(positives, 1) / (others + 1)))
+
+
+def _estimated_prior(counts: DataFrame) -> float:
+    """The share of toxic documents by best-bin estimation (Garg and others, 2021), or 0 if no word stands out.
+
+    A word's rate in the corpus over its rate among the positives is at least that share, and equal to it if only toxic
+    documents have the word. The ratio is taken from the word for which it is most surely low.
+    """
+    at_most = F.expr("try_divide(expected * (1 + 2 / sqrt(usual + 1)), seen - 2 * sqrt(seen))")
+    surest = F.min_by(F.expr("expected / seen"), F.struct(at_most, "word"))
+    return counts.where(at_most.between(0, 1)).agg(surest).first()[0] or 0.0
+
+
+def _typical_words(counts: DataFrame, prior: float, count: int) -> pa.Table:
+    """Words whose documents are mostly toxic, by Bayes' rule, the most significant by log-likelihood ratio first."""
+    seen, expected = F.col("seen"), F.col("expected")
     evidence = seen * F.ln(seen / expected) - seen + expected
     typical = counts.where((seen > expected) & (prior * seen > expected / 2) & (evidence > _LEAST_EVIDENCE))
     measures = named(evidence=evidence, least_precision=prior * (seen - 2 * F.sqrt(seen)) / expected)

@@ -52,6 +52,14 @@ def test_unseen_documents_are_told_apart_though_most_toxic_ones_were_unlabelled(
     assert_rows(kept.select("doc_id"), [(n,) for n in range(2000, 2500) if n % 5])
 
 
+def test_confirmed_examples_alone_are_enough_without_a_prior(spark):
+    # A harmless word that all toxic texts have, and a quarter of the others.
+    rows = [(n, text_of(n) + " football" * (n % 5 < 2)) for n in range(2500)]
+    confirmed = table(spark, LABELS, [(n, 1) for n in range(0, 2000, 15)])
+    kept = train_toxicity_model(documents(spark, rows[:2000]), confirmed).drop_toxic(documents(spark, rows[2000:]), 0.7)
+    assert_rows(kept.select("doc_id"), [(n,) for n in range(2000, 2500) if n % 5])
+
+
 def test_odd_texts_get_a_score_from_all_of_their_words(spark, model):
     clean = [*ODD_TEXTS, prose(0) + " bystander"]
     toxic = [LONG_TEXT + " “ZARQUON”", "vogony"]
