@@ -3,7 +3,8 @@
 Moderators confirm what is toxic but rarely what is clean, and the corpus holds toxic text that nobody has reported.
 Treating it as clean would teach the classifier to miss it; ``positive_unlabelled`` corrects for that.
 
-A score depends on nothing but the set of words in the whole text, so an insult counts as much in a book as in a line.
+A score depends on nothing but which words the whole text has, and whether it has them once, twice or four times, so an
+insult counts as much in a book as in a line, and a word that is harmless in passing can still be toxic in a rant.
 Null and empty texts get the model's lowest score. If no word is typical of the confirmed examples, all score 0.
 Null labels and labels of unknown documents are ignored, and a document is confirmed if any of its labels says so.
 """
@@ -28,6 +29,7 @@ from rillway.plans.sizing import MEBIBYTE, spread
 _WORD_BITS = 40
 _STEM_BYTES = (4, 6)
 _PER_WORD = 1 + len(_STEM_BYTES)
+_REPEATS = np.array([1, 2, 4])
 # A log-likelihood ratio of 3 arises by chance for about one word in a hundred.
 _LEAST_EVIDENCE = 3.0
 _DECISIVE_WEIGHT = 8.0
@@ -36,7 +38,7 @@ _IN_WORD = np.array([byte >= 128 or chr(byte).isalnum() for byte in range(256)])
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ``weights`` of the hashed ``words`` that speak for toxicity."""
+    """The ``weights`` of the ``words`` that speak for toxicity, each a hash together with a least number of uses."""
 
     words: np.ndarray
     weights: np.ndarray
@@ -175,23 +177,26 @@ def _min_hashes(texts: pa.Array) -> pa.Array:
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many of the positive and of the unlabelled examples each word occurs, a few megabytes at a time."""
     for batch in (whole[few] for whole in batches for few in row_groups(flat_bytes(whole["text"])[1], 2 * MEBIBYTE)):
-        features, offsets = _hashed_words(batch["text"])
-        features, offsets = flat_numbers(_sets(features, owners(offsets), len(batch)))
+        hashes, offsets = _hashed_words(batch["text"])
+        features, rows = _with_repeats(hashes, owners(offsets))
         words, places = np.unique(features, return_inverse=True)
-        in_role = (batch[role].to_numpy(zero_copy_only=False)[owners(offsets)] for role in ("positive", "unlabelled"))
+        in_role = (batch[role].to_numpy(zero_copy_only=False)[rows] for role in ("positive", "unlabelled"))
         seen, usual = (np.bincount(places[members], minlength=len(words)) for members in in_role)
         yield pa.record_batch({"word": words, "seen": seen, "usual": usual})
 
 
 def _known_words(texts: pa.Array, vocabulary: np.ndarray) -> pa.ListArray:
-    """The places in ``vocabulary`` of the words that each text has."""
-    words, offsets = _hashed_words(texts)
-    places = pc.index_in(words, pa.array(vocabulary)).fill_null(-1).to_numpy()
-    known = np.flatnonzero(places >= 0)
-    return _sets(places[known], offsets.searchsorted(known, side="right") - 1, len(texts))
-
-
-def _sets(values: np.ndarray, rows: np.ndarray, count: int) -> pa.ListArray:
-    keys = np.sort(rows << _WORD_BITS | values)
-    rows, distinct = np.divmod(keys[np.diff(keys, prepend=-1) != 0], 1 << _WORD_BITS)
-    return as_lists(distinct.astype(values.dtype), rows.searchsorted(np.arange(count + 1)))
+    """The places in ``vocabulary`` of the words that each text has often enough. No other words are counted."""
+    hashes, offsets = _hashed_words(texts)
+    relevant = np.flatnonzero(pc.is_in(hashes, pa.array(vocabulary // len(_REPEATS))).to_numpy(zero_copy_only=False))
+    features, rows = _with_repeats(hashes[relevant], offsets.searchsorted(relevant, side="right") - 1)
+    places = pc.index_in(features, pa.array(vocabulary)).fill_null(-1).to_numpy()
+    return as_lists(places[places >= 0], rows[places >= 0].searchsorted(np.arange(len(texts) + 1)))
+
+
+def _with_repeats(hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A feature for each distinct hash of a row and each of ``_REPEATS`` that it reaches there, and their rows."""
+    keys, uses = np.unique(rows << _WORD_BITS | hashes, return_counts=True)
+    reached, level = np.nonzero(uses[:, None] >= _REPEATS)
+    rows, distinct = np.divmod(keys[reached], 1 << _WORD_BITS)
+    return distinct * len(_REPEATS) + level, rows

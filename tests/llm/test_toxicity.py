@@ -60,6 +60,14 @@ def test_confirmed_examples_alone_are_enough_without_a_prior(spark):
     assert_rows(kept.select("doc_id"), [(n,) for n in range(2000, 2500) if n % 5])
 
 
+def test_a_word_can_be_harmless_in_passing_and_toxic_when_repeated(spark):
+    rows = [(n, prose(n) + " pig" * (4 if n % 5 == 0 else 1)) for n in range(1250)]
+    confirmed = table(spark, LABELS, [(n, 1) for n in range(0, 1000, 15)])
+    ranting = train_toxicity_model(documents(spark, rows[:1000]), confirmed, prior=0.2)
+    kept = ranting.drop_toxic(documents(spark, rows[1000:]), 0.7)
+    assert_rows(kept.select("doc_id"), [(n,) for n in range(1000, 1250) if n % 5])
+
+
 def test_odd_texts_get_a_score_from_all_of_their_words(spark, model):
     clean = [*ODD_TEXTS, prose(0) + " bystander"]
     toxic = [LONG_TEXT + " “ZARQUON”", "vogony"]
