@@ -1,5 +1,6 @@
 """Transducers that undo the usual disguises of identifiers, and remember where each character came from."""
 
+import html
 import re
 import unicodedata
 from bisect import bisect_right
@@ -63,8 +64,22 @@ _LOOKALIKES = {
 _DIGIT_LOOKALIKES = str.maketrans("OoIl", "0011")
 _DIGIT_NAMES = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
 _DIGIT_NAME = "|".join(_DIGIT_NAMES)
+# The digits in German, Spanish and French. Several are everyday words too, so they count only in runs of three.
+_OTHER_DIGIT_NAMES = (
+    ("null", "eins", "zwei", "drei", "vier", "fünf", "sechs", "sieben", "acht", "neun"),
+    ("cero", "uno", "dos", "tres", "cuatro", "cinco", "seis", "siete", "ocho", "nueve"),
+    ("zéro", "un", "deux", "trois", "quatre", "cinq", "six", "sept", "huit", "neuf"),
+)
+_OTHER_DIGITS = {name: str(digit) for names in _OTHER_DIGIT_NAMES for digit, name in enumerate(names)}
+_OTHER_DIGIT_NAME = "|".join([*_OTHER_DIGITS, *(name.upper() for name in _OTHER_DIGITS if not name.isascii())])
+_OTHER_DIGIT_RUN = rf"\b(?:{_OTHER_DIGIT_NAME})(?:[ -](?:{_OTHER_DIGIT_NAME})){{2,}}\b"
 _PLAIN_DOMAIN = r"(?![\w.-]*@)[\w.-]+\.[A-Za-z]{2}"
-_SIGNS = {"at": "@", "@": "@", "dot": ".", ".": "."}
+# What the two signs of an address are called in those four languages.
+_SIGNS = {
+    **dict.fromkeys(["@", "at", "arroba", "arobase"], "@"),
+    **dict.fromkeys([".", "dot", "punkt", "punto", "point"], "."),
+}
+_SIGN_NAME = "|".join(map(re.escape, _SIGNS))
 
 
 def _plain_character(match: re.Match) -> str:
@@ -78,16 +93,25 @@ def _plain_character(match: re.Match) -> str:
     return plain if plain.isascii() else character
 
 
+def _other_digits(match: re.Match) -> str:
+    return "".join(_OTHER_DIGITS[name] for name in re.split("[ -]", match[0].lower()))
+
+
 def _pattern(source: str) -> re.Pattern:
     return re.compile(source, re.ASCII | re.IGNORECASE)
 
 
+ESCAPES = (
+    Transducer(_pattern(r"&(?:#\d{1,7}|#x[0-9a-f]{1,6}|commat|period|plus);"), lambda match: html.unescape(match[0])),
+    Transducer(_pattern(rf"%40(?={_PLAIN_DOMAIN})"), lambda match: "@"),
+)
 HOMOGLYPHS = (
     # Accented Latin letters are ordinary text and are skipped.
     Transducer(re.compile(r"[^\x00-\x7f\xc0-\u017f]"), _plain_character),
     Transducer(re.compile(r"(?<=[0-9])[OoIl]+(?=[ .-]?[0-9]|\b)"), lambda match: match[0].translate(_DIGIT_LOOKALIKES)),
 )
 SPELLED_DIGITS = (
+    Transducer(_pattern(_OTHER_DIGIT_RUN), _other_digits),
     Transducer(
         _pattern(rf"\b({_DIGIT_NAME})\b(?:[ -](?=(?:{_DIGIT_NAME})\b))?"),
         lambda match: str(_DIGIT_NAMES.index(match[1].lower())),
@@ -95,16 +119,21 @@ SPELLED_DIGITS = (
     Transducer(_pattern(r"\bplus ?(?=[0-9])|\+ (?=[0-9])"), lambda match: "+"),
 )
 AT_AND_DOT = (
-    Transducer(_pattern(r" ?[\[({<_] ?(at|@|dot|\.) ?[\])}>_] ?"), lambda match: _SIGNS[match[1].lower()]),
+    Transducer(_pattern(rf" ?[\[({{<_] ?({_SIGN_NAME}) ?[\])}}>_] ?"), lambda match: _SIGNS[match[1].lower()]),
     # A bare "at" is a common word. It counts before a disguised domain, and before a plain one only if it is in
     # capitals or follows what looks like a user's handle.
     Transducer(_pattern(r" (?<=\w )(?:at (?=[a-z0-9.-]+ dot [a-z])|@ (?=\w))"), lambda match: "@"),
     Transducer(regex.compile(rf"(?a) (?:AT |at (?<=(?:[0-9]|\w[._]\w+) at ))(?={_PLAIN_DOMAIN})"), lambda match: "@"),
     Transducer(_pattern(r" (?<=\w )(?:dot|\.) (?=\w)"), lambda match: "."),
 )
-DISGUISES = (*HOMOGLYPHS, *SPELLED_DIGITS, *AT_AND_DOT)
+DISGUISES = (*ESCAPES, *HOMOGLYPHS, *SPELLED_DIGITS, *AT_AND_DOT)
 
 # In RE2 syntax: a text without any of this has no digit and no @, neither before nor after ``DISGUISES``.
 MAY_HOLD_DIGIT_OR_AT = "|".join(
-    [r"[0-9@]", r"[^\x00-\x7f\xc0-\x{17f}]", rf"(?i:\b(?:{_DIGIT_NAME}|dot)\b)", r"(?i:[\[({<_] ?at| at [\w.-]+\.\w)"]
+    [
+        r"[0-9@]|&commat;",
+        r"[^\x00-\x7f\xc0-\x{17f}]",
+        rf"(?i:\b(?:{_DIGIT_NAME}|dot)\b|{_OTHER_DIGIT_RUN})",
+        r"(?i:[\[({<_] ?(?:at|arroba|arobase)| at [\w.-]+\.\w)",
+    ]
 )

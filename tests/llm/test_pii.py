@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from rillway.llm import queries
 from rillway.llm.deobfuscation import MAY_HOLD_DIGIT_OR_AT
 from rillway.llm.pii import find_personal_data, personal_data_spans
-from rillway.llm.spans import redacted
+from rillway.llm.spans import listed, redacted
 from tests.comparing import answer, assert_rows, rows_of
 from tests.llm.corpora import LONG_TEXT, ODD_TEXTS, documents
 
@@ -107,3 +107,22 @@ def test_the_query_reports_the_plain_matches_and_nothing_in_clean_documents(spar
         counts = [sum(span[0] == kind for span in spans) for kind in PLAIN_RULES]
         expected.append((doc_id, *counts, hashlib.sha256(joined.encode()).hexdigest(), joined, 0))
     assert_rows(queries.personal_data_findings(spark, small_dir), expected)
+
+
+def test_escapes_and_other_languages_are_seen_through(spark):
+    # All identifiers are made up for the test.
+    disguised = [
+        ("email", "&#98;ob&#x40;example&period;org"),
+        ("email", "bob&commat;example.org"),
+        ("email", "bob%40example.org"),
+        ("email", "ana (arroba) example (punto) org"),
+        ("email", "luc [arobase] example [point] org"),
+        ("phone", "plus vier neun drei null FÜNF fünf fünf null eins"),
+        ("phone", "+tres-cuatro cinco cinco cinco cero uno dos"),
+        ("phone", "+33 un cinq cinq cinq zéro un six"),
+    ]
+    ordinary = ["un point, dos puntos &amp; 100%40", "+33 15550 un deux"]
+    texts = [f"é {text} !" for _, text in disguised] + ordinary
+    scanned = find_personal_data(documents(spark, list(enumerate(texts))))
+    expected = [f"{kind}:2:{2 + len(text)}" for kind, text in disguised] + [""] * len(ordinary)
+    assert sorted(rows_of(scanned.select("doc_id", listed("spans")))) == list(enumerate(expected))
