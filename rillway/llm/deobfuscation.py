@@ -94,7 +94,9 @@ def _plain_character(match: re.Match) -> str:
 
 
 def _other_digits(match: re.Match) -> str:
-    return "".join(_OTHER_DIGITS[name] for name in re.split("[ -]", match[0].lower()))
+    """A run of nothing but "six" is left alone, since it may be part of a longer English one."""
+    names = re.split("[ -]", match[0].lower())
+    return match[0] if set(names) == {"six"} else "".join(_OTHER_DIGITS[name] for name in names)
 
 
 def _pattern(source: str) -> re.Pattern:

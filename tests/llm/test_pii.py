@@ -110,13 +110,13 @@ def test_the_query_reports_the_plain_matches_and_nothing_in_clean_documents(spar
 
 
 def test_escapes_and_other_languages_are_seen_through(spark):
-    # All identifiers are made up for the test.
     disguised = [
         ("email", "&#98;ob&#x40;example&period;org"),
         ("email", "bob&commat;example.org"),
         ("email", "bob%40example.org"),
         ("email", "ana (arroba) example (punto) org"),
         ("email", "luc [arobase] example [point] org"),
+        ("email", "one six six six two [at] example.org"),
         ("phone", "plus vier neun drei null FÜNF fünf fünf null eins"),
         ("phone", "+tres-cuatro cinco cinco cinco cero uno dos"),
         ("phone", "+33 un cinq cinq cinq zéro un six"),
