@@ -1,7 +1,8 @@
 """A user's own mergeable aggregates.
 
-Spark hands a Python aggregate its whole group at once. A combiner instead folds each input partition into one small
-accumulator per key, and only accumulators are shuffled, so a hot key costs no more than any other.
+Spark hands a Python aggregate its whole group at once. A combiner instead folds each input partition into small
+accumulators per key, and only those are shuffled, so a hot key costs little more than any other. Spark sorts the
+partition by key first, spilling if it must, so Python holds one Arrow batch at a time however large the partition is.
 """
 
 import pickle
@@ -19,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import BinaryType, DataType, StructField, StructType
 
 from rillway.functions.columns import ColumnOrName, as_column
-from rillway.plans.chunks import in_large_tables, map_sorted_groups, run_starts
+from rillway.plans.chunks import map_sorted_groups, run_starts
 
 
 class Combiner(ABC):
@@ -63,8 +64,7 @@ def combine_per_key(rows: DataFrame, keys: Sequence[str], **calls: CombinerCall)
     group = keys or ["_everything"]
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in in_large_tables(batches):
-            table = table.sort_by([(key, "ascending") for key in group])
+        for table in map(pa.table, batches):
             starts = run_starts(table, group)
             folded = table.select(group).take(starts)
             for name, combiner in combiners.items():
@@ -82,7 +82,8 @@ def combine_per_key(rows: DataFrame, keys: Sequence[str], **calls: CombinerCall)
 
     selected = rows.select(*(keys or [F.lit(True).alias("_everything")]), *arguments)
     key_fields = [selected.schema[key] for key in group]
-    partials = selected.mapInArrow(fold, StructType(key_fields + [StructField(name, BinaryType()) for name in calls]))
+    accumulators = StructType(key_fields + [StructField(name, BinaryType()) for name in calls])
+    partials = selected.sortWithinPartitions(*group).mapInArrow(fold, accumulators)
     schema = StructType(key_fields + [StructField(name, combiner.result_type) for name, combiner in combiners.items()])
     return map_sorted_groups(partials.repartition(*group), group, [], finish, schema).drop("_everything")
 

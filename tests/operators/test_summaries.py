@@ -5,15 +5,16 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from rillway.jobs.auctions.statistics import CountAbove, GeometricMean, SecondHighest
-from rillway.operators.combiners import combine_per_key, register_combiner
+from rillway.operators.combiners import Combiner, combine_per_key, register_combiner
 from rillway.operators.joins import side_value
 from rillway.operators.sampling import any_rows, sample_overall, sample_per_key
 from rillway.operators.sketches import CountMin, approx_distinct, approx_quantiles, distinct_sketch, merged_distinct
 from rillway.operators.sql import run_sql
 from tests.comparing import assert_rows, rows_of
-from tests.sessions import table
+from tests.sessions import settings, table
 
 VALUES = [("a", 2), ("a", 8), ("a", 8), ("a", -1), ("a", None), (None, 5), (None, 5), ("nothing", None)]
 
@@ -35,6 +36,30 @@ def test_several_combiners_per_key_and_overall(spark):
     assert_rows(combine_per_key(rows, [], **calls), [(5, 4)])
 
 
+def test_scattered_keys_are_folded_one_batch_at_a_time_into_few_accumulators(spark):
+    class RunLengths(Combiner):
+        result_type = ArrayType(LongType())
+
+        def create(self):
+            return []
+
+        def add(self, accumulator, values):
+            return [*accumulator, len(values)]
+
+        def merge(self, first, second):
+            return first + second
+
+        def extract(self, accumulator):
+            return sorted(accumulator)
+
+    rows = spark.range(0, 1000, 1, 1).selectExpr("nullif(id % 4, 0) AS key", "id")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 100}):
+        per_key = combine_per_key(rows, ["key"], runs=RunLengths().of("id"))
+        assert_rows(per_key, [(key, [50, 100, 100]) for key in (None, 1, 2, 3)])
+        assert_rows(combine_per_key(rows, [], runs=RunLengths().of("id")), [([100] * 10,)])
+        assert_rows(combine_per_key(rows.where("id < 0"), ["key"], runs=RunLengths().of("id")), [])
+
+
 def test_a_combiner_is_callable_from_sql_in_one_step_or_two(spark):
     register_combiner(spark, "runner_up", SecondHighest())
     tables = {"t": table(spark, "key string, x long", VALUES)}
