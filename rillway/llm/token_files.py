@@ -11,6 +11,7 @@ their texts. An empty table gives an empty manifest. Other columns are not store
 import os
 import uuid
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
@@ -25,7 +26,8 @@ from tokenizers import AddedToken, Tokenizer
 
 from rillway.functions.columns import ColumnOrName, named
 from rillway.llm.columns import readable_text
-from rillway.llm.ragged import as_lists, flat_bytes, flat_numbers, row_groups, slices
+from rillway.llm.plain_words import are_prepared, for_prepared, split_plain, word_end_ids
+from rillway.llm.ragged import as_lists, flat_bytes, flat_numbers, row_groups
 from rillway.llm.token_ids import PieceMemo, ids_column, ids_type
 from rillway.llm.token_shards import ShardReader, ShardWriter, bits_for
 from rillway.plans.sizing import MEBIBYTE
@@ -33,40 +35,51 @@ from rillway.sources.filesystem import FileSystem
 
 _MANIFEST = "shard int, file string, documents long, ids long"
 _TEXT_PER_BLOCK = 4 * MEBIBYTE
+_TEXT_PER_CALL = 4096
 
 
 class TextEncoder:
     """A tokenizer of the ``tokenizers`` library. It adds no special tokens, and takes their spelling as plain text.
 
     ``by_word`` is for tokenizers that drop white space and never look across it. Each distinct word of a task is
-    then encoded once, which gives the same ids several times faster.
+    then encoded once, which gives the same ids several times faster. See also ``plain_words``.
     """
 
     def __init__(self, path: str, by_word: bool = False) -> None:
         self._definition = Path(path).read_text(encoding="utf-8")
-        self._words = PieceMemo(self._encode_words) if by_word else None
-        self._loaded: Tokenizer | None = None
         self.largest_id = max(Tokenizer.from_str(self._definition).get_vocab().values())
+        self._word_ends = word_end_ids(self._definition) if by_word else None
+        encode = self._encode_words if self._word_ends is None else self._encode_pieces
+        self._words = PieceMemo(encode) if by_word else None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The flat ids and the offsets of texts."""
-        if self._words:
-            return self._words.encode(pc.ascii_split_whitespace(texts))
-        return flat_numbers(pa.array(map(self._ids, texts.to_pylist()), pa.list_(pa.int32())))
+        if not self._words:
+            ids = (_ids(self._tokenizer, text) for text in texts.to_pylist())
+            return flat_numbers(pa.array(ids, pa.list_(pa.int32())))
+        # Distinct words are split once per call; only their pieces, which are fewer, are remembered beyond it.
+        memo = self._words if self._word_ends is None else PieceMemo(self._split_and_encode)
+        return memo.encode(pc.ascii_split_whitespace(texts))
+
+    def _split_and_encode(self, words: pa.Array) -> pa.ListArray:
+        return as_lists(*self._words.encode(split_plain(words)))
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        """Prepared pieces go straight to the tokenizer's model, where each gives exactly one id that ends a word."""
+        prepared = are_prepared(pieces)
+        ids = _ids_of_lines(for_prepared(self._tokenizer), pieces.filter(prepared))
+        ends = np.flatnonzero(np.isin(ids, self._word_ends)) + 1
+        encoded = pa.concat_arrays([as_lists(ids, np.append(0, ends)), self._encode_words(pieces.filter(~prepared))])
+        return encoded.take(np.where(prepared, prepared.cumsum(), len(ends) + (~prepared).cumsum()) - 1)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        """Many words go into one call, each followed by a line break that stands for an id outside the vocabulary."""
-        passages = ("\n".join([*few.to_pylist(), ""]) for few in slices(words, 4096))
-        ids = np.fromiter(chain.from_iterable(map(self._ids, passages)), np.int32)
+        """The line break after each word stands for an id outside the vocabulary."""
+        ids = _ids_of_lines(self._tokenizer, words)
         breaks = np.flatnonzero(ids > self.largest_id)
         return as_lists(np.delete(ids, breaks), np.append(0, breaks - np.arange(len(words))))
 
-    def _ids(self, text: str) -> list[int]:
-        if self._loaded is None:
-            self._loaded = self._load()
-        return self._loaded.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
-    def _load(self) -> Tokenizer:
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
         """This happens in the task, since a tokenizer loses its settings when it is sent."""
         # Spark runs a task on every core already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -160,6 +173,17 @@ def read_token_range(spark: SparkSession, folder: str, start: int, stop: int) ->
     return _task_per_shard(touched).mapInArrow(read_parts, "start long, ids array<int>")
 
 
+def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _ids_of_lines(tokenizer: Tokenizer, words: pa.Array) -> np.ndarray:
+    """The flat ids of words that are each followed by a line break. Many words go into one call."""
+    cuts = np.array([0, *(few.stop for few in row_groups(flat_bytes(words)[1], _TEXT_PER_CALL))])
+    passages = pc.binary_join(as_lists(words, cuts), "\n").to_pylist()
+    return np.fromiter(chain.from_iterable(_ids(tokenizer, f"{passage}\n") for passage in passages), np.int32)
+
+
 def _task_per_shard(manifest: DataFrame) -> DataFrame:
     return manifest.repartition(max(manifest.count(), 1))
 

@@ -1,5 +1,9 @@
+import json
+import random
+import string
 import zlib
-from itertools import accumulate
+from itertools import accumulate, pairwise
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +26,11 @@ def library_ids(name: str, texts: list[str | None]) -> list[list[int]]:
     return [[*one.ids, 1] for one in tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)]
 
 
+def ids_by_word(name: str, texts: list[str]) -> list[list[int]]:
+    ids, offsets = TextEncoder(tokenizer_path(name), by_word=True).encode(pa.array(texts, pa.string()))
+    return [[*ids[start:end].tolist(), 1] for start, end in pairwise(offsets)]
+
+
 @pytest.mark.parametrize("bits", range(1, 32))
 def test_ids_lie_side_by_side_in_their_bits(bits):
     ids = np.append(np.random.default_rng(bits).integers(0, 1 << bits, 130), (1 << bits) - 1)
@@ -66,6 +75,41 @@ def test_odd_rows_come_back_in_the_order_of_their_ids(spark, tmp_path, name, by_
     assert parts[0][0] == 3 and sum((part for _, part in parts), []) == sum(ids, [])[3:-9]
 
 
+def test_plain_words_are_spared_the_normalizer_and_the_splitter(monkeypatch):
+    whole_way, encode_words = [], TextEncoder._encode_words
+
+    def recording(encoder, words):
+        whole_way.extend(words.to_pylist())
+        return encode_words(encoder, words)
+
+    monkeypatch.setattr(TextEncoder, "_encode_words", recording)
+    texts = ["Word word, WORD?! Größe, Ёлка", "it's 4x 日本語"]
+    assert ids_by_word(WORD_BPE, texts) == library_ids(WORD_BPE, texts)
+    assert sorted(whole_way) == [",", "4x", "?!", "it's", "日本語"]
+
+
+def test_words_of_any_characters_get_the_ids_of_the_library():
+    # All of these texts are made up for the test.
+    chance, alphabet = random.Random(0), "aJstIİßẞÿŸΣяЁ×7 \n\xa0\u030c\u0307" * 3 + string.punctuation
+    around = [f"{sign} {sign}. A{sign} {sign}b, a{sign}'" for sign in map(chr, range(0x3100))]
+    mixed = ["".join(chance.choices(alphabet, k=chance.randint(0, 12))) for _ in range(20_000)]
+    for texts in (around, mixed, ["only plain"], ["42"], [""], []):
+        assert ids_by_word(WORD_BPE, texts) == library_ids(WORD_BPE, texts)
+
+
+@pytest.mark.parametrize("change", ["keeps case", "keeps punctuation", "has an added word"])
+def test_a_tokenizer_of_another_kind_prepares_all_words_itself(tmp_path, change):
+    definition = json.loads(Path(tokenizer_path(WORD_BPE)).read_text(encoding="utf-8"))
+    definition |= {
+        "keeps case": {"normalizer": None},
+        "keeps punctuation": {"pre_tokenizer": {"type": "WhitespaceSplit"}},
+        "has an added word": {"added_tokens": [definition["added_tokens"][0] | {"content": "qxq", "special": False}]},
+    }[change]
+    (path := tmp_path / "changed.json").write_text(json.dumps(definition))
+    texts = ["Word word, aqxqb."]
+    assert ids_by_word(str(path), texts) == library_ids(str(path), texts) != library_ids(WORD_BPE, texts)
+
+
 def test_an_empty_corpus_can_be_read_and_nothing_is_overwritten(spark, tmp_path):
     folder, encoder = str(tmp_path / "tokens"), TextEncoder(tokenizer_path(WORD_BPE))
     write_tokens(documents(spark, []), folder, encoder, end_id=1)
