@@ -20,7 +20,7 @@ from rillway.plans.lineage import materialize
 from rillway.plans.skew import hot_keys, join_on_equal, may_be_skewed, piece_count
 
 CHUNK = "_chunk"
-_LARGE_TABLE_BYTES = 64 << 20
+_LARGE_TABLE_BYTES = 4 << 20
 
 # Takes whole chunks, sorted and laid end to end, and the position at which each begins.
 ChunkFunction = Callable[[pa.Table, np.ndarray], dict[str, pa.Array]]

@@ -9,12 +9,13 @@ the shuffle. State and the task of a hot key only ever see those totals.
 """
 
 import math
+from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from itertools import chain, starmap, takewhile
-from operator import add, attrgetter
+from itertools import chain
+from operator import add, itemgetter
 
 import numpy as np
 import pandas as pd
@@ -31,7 +32,7 @@ from rillway.operators.windows import Sessions, WindowRule, window_bounds
 from rillway.plans.chunks import in_large_tables
 from rillway.sources.formats import EXACT_TIMES
 from rillway.streaming.feeds import ARRIVAL, END_OF_STREAM, is_heartbeat
-from rillway.streaming.triggers import Progress, Trigger, at_window_end, flattened, merge_progress, round_up
+from rillway.streaming.triggers import Progress, Trigger, at_window_end, flattened, round_up
 from rillway.streaming.watermarks import drop_expired
 
 # Spark's watermark starts at the epoch, and would drop rows that claim to be no later than that.
@@ -103,7 +104,7 @@ def fire_panes(
         # Spark drops rows at its watermark, so it is held just short of the newest tick.
         .withWatermark("tick_start", interval_text(MILLISECOND))
     )
-    both = ", ".join(f"{mode}_{value.name} {value.dataType.simpleString()}" for value in values for mode in _MODES)
+    both = ", ".join(f"{mode}_{value.name} {value.dataType.simpleString()}" for mode in _MODES for value in values)
     pane = DataType.fromDDL(f"{_PANE_LABELS}, {both}")
     fired = ticked.groupBy("group").applyInPandasWithState(
         _KeyWindows(firing, kinds, pane.names).update,
@@ -167,18 +168,12 @@ def _per_tick(batches: Iterator[pa.RecordBatch], kinds: dict[str, str]) -> Itera
         yield from ordered.rename_columns(table.column_names).to_batches()
 
 
-@dataclass
-class _Arrival:
-    """The totals of a key's rows for one window that one task saw in the tick ending at ``tick``."""
-
-    key: str
-    tick: int
-    start: int
-    end: int
-    values: tuple
+# Key, tick, start, end and values: the totals of a key's rows for one window in the tick that ends at that time.
+_Arrival = tuple[str, int, int, int, tuple]
+_tick_of = itemgetter(1)
 
 
-@dataclass
+@dataclass(slots=True, eq=False)
 class _OpenWindow:
     """``pane`` has the totals that haven't fired yet, and ``wake`` the next time at which there is anything to do."""
 
@@ -191,6 +186,9 @@ class _OpenWindow:
     total: tuple
     progress: Progress
 
+    def stored(self) -> tuple:
+        return self.key, self.start, self.end, self.index, self.wake, self.pane, self.total, flattened(self.progress)
+
 
 class _KeyWindows:
     """Keeps each key's open windows, and the arrivals of the tick that is still running."""
@@ -198,40 +196,51 @@ class _KeyWindows:
     def __init__(self, firing: Firing, kinds: dict[str, str], columns: list[str]) -> None:
         self.trigger = firing.trigger
         self.merging = isinstance(firing.windows, Sessions)
+        self.cell = micros(firing.windows.gap) if self.merging else 1
         self.closing_pane = firing.closing_pane
         self.tick, self.delay, self.lateness = map(micros, (firing.tick, firing.watermark_delay, firing.lateness))
         self.kinds, self.nothing, self.columns = kinds, (None,) * len(kinds), columns
+        self.operations = [_COMBINE[kind] for kind in kinds.values()]
 
     def update(self, group: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         stored, waiting = state.get if state.exists else ([], [])
         by_key = defaultdict(list)
         for *fields, progress in stored:
-            by_key[fields[0]].append(_OpenWindow(*fields, self.trigger.restore(iter(progress))))
-        arrivals = sorted(starmap(_Arrival, chain(waiting, *map(self._read, frames))), key=attrgetter("tick", "start"))
+            by_key[fields[0]].append(_OpenWindow(*fields, self.trigger.restore(progress)))
+        arrivals = self._in_order(chain(waiting, chain.from_iterable(map(self._read, frames))))
         now = self._clock(state.getCurrentWatermarkMs(), arrivals)
+        complete = bisect_right(arrivals, now, key=_tick_of)
 
         panes = []
-        for arrival in takewhile(lambda arrival: arrival.tick <= now, arrivals):
-            panes += self._fire_through(by_key[arrival.key], arrival.tick - 1)
-            self._add(by_key[arrival.key], arrival)
-        for windows in by_key.values():
-            panes += self._fire_through(windows, now)
+        for arrival in arrivals[:complete]:
+            self._add(by_key[arrival[0]], arrival, panes)
+        still_open = [window for window in chain(*by_key.values()) if self._fire_through(window, now, panes)]
 
-        self._save(state, list(chain(*by_key.values())), [arrival for arrival in arrivals if arrival.tick > now])
+        self._save(state, still_open, arrivals[complete:])
         if panes:
-            yield pd.DataFrame(panes, columns=self.columns, dtype=object)
+            yield pd.DataFrame(np.array(panes, object), columns=self.columns, dtype=object)
 
-    def _read(self, frame: pd.DataFrame) -> list[tuple]:
+    def _read(self, frame: pd.DataFrame) -> Iterable[_Arrival]:
         if frame.empty:
             return []
-        values = [np.where(frame[f"has_{name}"], frame[name].to_numpy(object), None) for name in self.kinds]
+        values = [np.where(frame[f"has_{name}"], frame[name].to_numpy(object), None).tolist() for name in self.kinds]
         labels = [frame[name].tolist() for name in ("key", "tick", "start", "end")]
         return [row for row in zip(*labels, zip(*values, strict=True), strict=True) if row[0] is not None]
 
+    def _in_order(self, arrivals: Iterable[_Arrival]) -> list[_Arrival]:
+        """One arrival per key, cell and tick, however tasks have divided its rows, sorted by tick and start."""
+        totals = {}
+        for arrival in arrivals:
+            key, tick, start, end, values = arrival
+            cell = key, tick, start // self.cell
+            if (other := totals.setdefault(cell, arrival)) is not arrival:
+                *_, other_start, other_end, more = other
+                totals[cell] = key, tick, min(start, other_start), max(end, other_end), self._combine(values, more)
+        return sorted(totals.values(), key=itemgetter(1, 2))
+
     def _save(self, state: GroupState, windows: list[_OpenWindow], waiting: list[_Arrival]) -> None:
-        if wake_times := [window.wake for window in windows] + [arrival.tick for arrival in waiting]:
-            stored = [tuple({**vars(window), "progress": flattened(window.progress)}.values()) for window in windows]
-            state.update((stored, [tuple(vars(arrival).values()) for arrival in waiting]))
+        if wake_times := [*(window.wake for window in windows), *map(_tick_of, waiting)]:
+            state.update(([window.stored() for window in windows], waiting))
             # A timeout needs the watermark to pass it, and the watermark stands a millisecond before the clock.
             state.setTimeoutTimestamp(max(min(wake_times) // 1000 - 2, 1))
         elif state.exists:
@@ -240,62 +249,66 @@ class _KeyWindows:
     def _clock(self, watermark_ms: int, arrivals: list[_Arrival]) -> float:
         """The time up to which all ticks are complete. The group's own newest tick may be ahead of the watermark."""
         by_watermark = (watermark_ms + 1) * 1000 if watermark_ms else -math.inf
-        now = max(by_watermark, arrivals[-1].tick - self.tick) if arrivals else by_watermark
+        now = max(by_watermark, _tick_of(arrivals[-1]) - self.tick) if arrivals else by_watermark
         return math.inf if now + self.tick > _END else now
 
-    def _add(self, windows: list[_OpenWindow], arrival: _Arrival) -> None:
-        """Put the arrival into its window. A session absorbs all others that it then overlaps."""
-        start, end = arrival.start, arrival.end
-        if self.merging:
-            met = [window for window in windows if window.start < end and start < window.end]
-        else:
-            met = [window for window in windows if window.start == start and window.end == end]
-        pane = total = arrival.values
+    def _add(self, windows: list[_OpenWindow], arrival: _Arrival, panes: list[tuple]) -> None:
+        """Fire what is due before the arrival, and put it into its window. A session absorbs all that it overlaps."""
+        key, tick, start, end, values = arrival
+        met = []
+        for window in windows.copy():
+            if window.wake < tick and not self._fire_through(window, tick - 1, panes):
+                windows.remove(window)
+            elif self.merging:
+                if start < window.end and window.start < end:
+                    met.append(window)
+            elif window.start == start and window.end == end:
+                met.append(window)
+        pane = total = values
         index, progress = 0, None
         for window in met:
             windows.remove(window)
             start, end, index = min(start, window.start), max(end, window.end), max(index, window.index)
             pane, total = self._combine(pane, window.pane), self._combine(total, window.total)
-            progress = merge_progress(progress, window.progress) if progress else window.progress
-        progress = progress or self._start(end + self.delay, arrival.tick)
-        self.trigger.observe(progress, arrival.values[0], arrival.tick)
-        window = _OpenWindow(arrival.key, start, end, index, 0, pane, total, progress)
-        window.wake = min(max(self._due(window), arrival.tick), self._expiry(window))
-        windows.append(window)
+            progress = self.trigger.merge(progress, window.progress) if progress else window.progress
+        passed = end + self.delay
+        progress = progress or self._start(passed, tick)
+        self.trigger.observe(progress, values[0], tick)
+        wake = round_up(min(max(self.trigger.due(progress, passed), tick), passed + self.lateness), self.tick)
+        windows.append(_OpenWindow(key, start, end, index, wake, pane, total, progress))
 
     def _start(self, on_time: int, tick: int) -> Progress:
         """The progress of a new window. If its end has passed, the trigger goes on from there, unless that ends it."""
         progress = self.trigger.start()
-        if tick > round_up(on_time, self.tick) and self.trigger.due(progress, on_time) <= on_time:
+        if tick - self.tick >= on_time and self.trigger.due(progress, on_time) <= on_time:
             self.trigger.fire(progress, on_time, on_time)
-        return self.trigger.start() if progress["done"] else progress
-
-    def _fire_through(self, windows: list[_OpenWindow], time: float) -> Iterator[tuple]:
-        """The panes that are due up to and including ``time``. Windows that expire by then are removed."""
-        for window in [window for window in windows if window.wake <= time]:
-            on_time, expiry = round_up(window.end + self.delay, self.tick), self._expiry(window)
-            while (at := window.wake) <= time:
-                due_on_time = at == on_time and self._due(window) <= at
-                if window.pane != self.nothing or due_on_time or (at == expiry and self.closing_pane):
-                    timing = "EARLY" if at < on_time else "ON_TIME" if at == on_time else "LATE"
-                    values = chain(*zip(window.pane, window.total, strict=True))
-                    yield window.key, window.start, window.end, window.index, at, timing, at == expiry, *values
-                    window.pane, window.index = self.nothing, window.index + 1
-                if at == expiry:
-                    windows.remove(window)
-                    break
-                self.trigger.fire(window.progress, window.end + self.delay, at)
-                # A trigger that is due again at once has nothing to fire until more rows come.
-                window.wake = min(due, expiry) if (due := self._due(window)) > at else expiry
-
-    def _due(self, window: _OpenWindow) -> float:
-        return round_up(self.trigger.due(window.progress, window.end + self.delay), self.tick)
-
-    def _expiry(self, window: _OpenWindow) -> int:
-        return round_up(window.end + self.delay + self.lateness, self.tick)
+            if progress.done:
+                return self.trigger.start()
+        return progress
+
+    def _fire_through(self, window: _OpenWindow, time: float, panes: list[tuple]) -> bool:
+        """Append the panes that are due up to and including ``time``, and say whether the window is then still open."""
+        trigger, progress, passed = self.trigger, window.progress, window.end + self.delay
+        on_time, expiry = round_up(passed, self.tick), round_up(passed + self.lateness, self.tick)
+        while (at := window.wake) <= time:
+            last = at == expiry
+            # Before its expiry a window only wakes when its trigger is due.
+            due_on_time = at == on_time and (not last or trigger.due(progress, passed) <= at)
+            if window.pane != self.nothing or due_on_time or (last and self.closing_pane):
+                timing = "EARLY" if at < on_time else "ON_TIME" if at == on_time else "LATE"
+                labels = window.key, window.start, window.end, window.index, at, timing, last
+                panes.append(labels + window.pane + window.total)
+                window.pane, window.index = self.nothing, window.index + 1
+            if last:
+                return False
+            trigger.fire(progress, passed, at)
+            # A trigger that is due again at once has nothing to fire until more rows come.
+            window.wake = round_up(due, self.tick) if at < (due := trigger.due(progress, passed)) < expiry else expiry
+        return True
 
     def _combine(self, first: tuple, second: tuple) -> tuple:
-        return tuple(
-            a if b is None else b if a is None else _COMBINE[kind](a, b)
-            for kind, a, b in zip(self.kinds.values(), first, second, strict=True)
-        )
+        return first if second == self.nothing else tuple(map(_skipping_nulls, self.operations, first, second))
+
+
+def _skipping_nulls(operation: Callable, first: float | None, second: float | None) -> float | None:
+    return first if second is None else second if first is None else operation(first, second)

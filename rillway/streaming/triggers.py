@@ -1,70 +1,140 @@
 """Rules for when a window's pane fires.
 
-A trigger holds no state itself. Each window has a ``Progress`` for it, and the trigger says from that at which
+A trigger holds no window's state itself. Each window has a ``Progress`` for it, and the trigger says from that at which
 clock time, in epoch microseconds, it is due if no further rows come.
+
+A trigger and its nested parts are numbered in the order in which they are written; that number is a part's ``place``.
+Which parts count depends only on which are finished, so this is worked out once per ``_Stage`` and not for every row.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass, field
 from datetime import timedelta
-from typing import TypedDict
+from functools import reduce
+from itertools import accumulate
 
 from rillway.functions.times import NO_TIME, micros
 
 NOW = -math.inf
 NEVER = math.inf
 
+# When a trigger is due, given a window's progress and its end.
+_Rule = Callable[["Progress", float], float]
+_Places = frozenset[int]
+
+
+@dataclass(slots=True, eq=False)
+class _Stage:
+    """What all windows share whose parts at the places ``done`` are finished.
+
+    ``waiting`` has the rules of the innermost running parts. ``after`` remembers, by which of those are due, the stage
+    that a firing leads to and the places that it starts afresh.
+    """
 
-class Progress(TypedDict):
-    """What a trigger has seen since it started: how many rows, and when the first of them arrived."""
+    done: _Places
+    due: _Rule
+    waiting: dict[int, _Rule]
+    after: dict[tuple[bool, ...], tuple["_Stage", list[int]]] = field(default_factory=dict)
 
-    rows: int
-    since: float
-    done: bool
-    parts: list["Progress"]
+
+@dataclass(slots=True)
+class Progress:
+    """What the part at each place has seen since it started: how many rows, and when the first of them arrived."""
+
+    rows: list[int]
+    since: list[float]
+    stage: _Stage
+
+    @property
+    def done(self) -> bool:
+        return 0 in self.stage.done
 
 
 class Trigger:
-    """Fires once, when ``_due`` says so, unless a subclass lets it go on."""
+    """Fires once, when its ``_rule`` says so, unless a subclass lets it go on."""
 
     def __init__(self, *parts: "Trigger") -> None:
         self.parts = parts
+        *self._offsets, self._size = accumulate((part._size for part in parts), initial=1)
+        self._stages: dict[_Places, _Stage] = {}
 
     def until(self, stop: "Trigger") -> "Trigger":
         """Fire as before, and one last time when ``stop``, which sees all of the window's rows, is due."""
         return _Until(self, stop)
 
     def start(self) -> Progress:
-        return {"rows": 0, "since": NEVER, "done": False, "parts": [part.start() for part in self.parts]}
+        return Progress([0] * self._size, [NEVER] * self._size, self._stage(frozenset()))
 
-    def restore(self, stored: Iterator[tuple]) -> Progress:
+    def restore(self, stored: Iterable[tuple]) -> Progress:
         """The inverse of ``flattened``."""
-        rows, since, done = next(stored)
-        parts = [part.restore(stored) for part in self.parts]
-        return {"rows": rows, "since": NEVER if since is None else since, "done": done, "parts": parts}
+        rows, since, done = zip(*stored, strict=True)
+        stage = self._stage(frozenset(place for place, finished in enumerate(done) if finished))
+        return Progress(list(rows), [NEVER if time is None else time for time in since], stage)
 
     def observe(self, progress: Progress, rows: int, clock: int) -> None:
-        progress["rows"] += rows
-        progress["since"] = min(progress["since"], clock)
-        for part, state in self._running(progress):
-            part.observe(state, rows, clock)
+        for place in progress.stage.waiting:
+            progress.rows[place] += rows
+            if clock < progress.since[place]:
+                progress.since[place] = clock
 
     def due(self, progress: Progress, window_end: float) -> float:
-        return NEVER if progress["done"] else self._due(progress, window_end)
+        return progress.stage.due(progress, window_end)
 
     def fire(self, progress: Progress, window_end: float, clock: float) -> None:
-        for part, state in self._running(progress):
-            if part.due(state, window_end) <= clock:
-                part.fire(state, window_end, clock)
-        progress["done"] = self._is_finished(progress)
-
-    def _running(self, progress: Progress) -> list[tuple["Trigger", Progress]]:
-        return [(self.parts[at], state) for at, state in enumerate(progress["parts"]) if not state["done"]]
-
-    def _due(self, progress: Progress, window_end: float) -> float:
-        return min((part.due(state, window_end) for part, state in self._running(progress)), default=NEVER)
-
-    def _is_finished(self, progress: Progress) -> bool:
+        stage = progress.stage
+        ready = tuple([rule(progress, window_end) <= clock for rule in stage.waiting.values()])
+        if ready not in stage.after:
+            done, restarted = self._fired(0, stage.done, lambda rule: rule(progress, window_end) <= clock)
+            stage.after[ready] = self._stage(done), restarted
+        progress.stage, restarted = stage.after[ready]
+        for place in restarted:
+            progress.rows[place], progress.since[place] = 0, NEVER
+
+    def merge(self, first: Progress, second: Progress) -> Progress:
+        """The progress of two sessions that have grown together. A part is finished only if it was in both."""
+        return self.restore(self._merged(0, flattened(first), flattened(second)))
+
+    def _merged(self, place: int, first: list[tuple], second: list[tuple]) -> list[tuple]:
+        rows, since, done = zip(first[place], second[place], strict=True)
+        if done[0] != done[1]:
+            return (second if done[0] else first)[place : place + self._size]
+        merged = [(sum(rows), min((time for time in since if time is not None), default=None), done[0])]
+        return merged + [row for part, at in self._placed(place) for row in part._merged(at, first, second)]
+
+    def _stage(self, done: _Places) -> _Stage:
+        if done not in self._stages:
+            self._stages[done] = _Stage(done, _never if 0 in done else self._rule(0, done), self._waiting(0, done))
+        return self._stages[done]
+
+    def _placed(self, place: int) -> list[tuple["Trigger", int]]:
+        return [(part, place + offset) for part, offset in zip(self.parts, self._offsets, strict=True)]
+
+    def _running(self, place: int, done: _Places) -> list[tuple["Trigger", int]]:
+        return [(part, at) for part, at in self._placed(place) if at not in done]
+
+    def _waiting(self, place: int, done: _Places) -> dict[int, _Rule]:
+        waiting = {} if self.parts else {place: self._rule(place, done)}
+        for part, at in self._running(place, done):
+            waiting |= part._waiting(at, done)
+        return waiting
+
+    def _rule(self, place: int, done: _Places) -> _Rule:
+        return reduce(self._together, [part._rule(at, done) for part, at in self._running(place, done)] or [_never])
+
+    def _together(self, first: _Rule, second: _Rule) -> _Rule:
+        return lambda progress, window_end: min(first(progress, window_end), second(progress, window_end))
+
+    def _fired(self, place: int, done: _Places, is_due: Callable[[_Rule], bool]) -> tuple[_Places, list[int]]:
+        """The places that are finished after a firing, and those that start afresh."""
+        restarted = []
+        for part, at in self._running(place, done):
+            if is_due(part._rule(at, done)):
+                done, fresh = part._fired(at, done, is_due)
+                restarted += fresh
+        return done | {place} if self._is_finished(place, done) else done, restarted
+
+    def _is_finished(self, place: int, done: _Places) -> bool:
         return True
 
 
@@ -75,8 +145,8 @@ class Never(Trigger):
 class AfterWindowEnd(Trigger):
     """When the watermark reaches the end of the window."""
 
-    def _due(self, progress: Progress, window_end: float) -> float:
-        return window_end
+    def _rule(self, place: int, done: _Places) -> _Rule:
+        return lambda progress, window_end: window_end
 
 
 class AfterCount(Trigger):
@@ -86,8 +156,8 @@ class AfterCount(Trigger):
         super().__init__()
         self.rows = rows
 
-    def _due(self, progress: Progress, window_end: float) -> float:
-        return NOW if progress["rows"] >= self.rows else NEVER
+    def _rule(self, place: int, done: _Places) -> _Rule:
+        return lambda progress, window_end: NOW if progress.rows[place] >= self.rows else NEVER
 
 
 class AfterDelay(Trigger):
@@ -98,8 +168,10 @@ class AfterDelay(Trigger):
         self.delay = micros(delay)
         self.step = micros(aligned_to) if aligned_to else 1
 
-    def _due(self, progress: Progress, window_end: float) -> float:
-        return round_up(progress["since"] + self.delay, self.step)
+    def _rule(self, place: int, done: _Places) -> _Rule:
+        if self.step == 1:
+            return lambda progress, window_end: progress.since[place] + self.delay
+        return lambda progress, window_end: round_up(progress.since[place] + self.delay, self.step)
 
 
 class FirstOf(Trigger):
@@ -109,18 +181,18 @@ class FirstOf(Trigger):
 class AllOf(Trigger):
     """When all of its parts are due."""
 
-    def _due(self, progress: Progress, window_end: float) -> float:
-        return max((part.due(state, window_end) for part, state in self._running(progress)), default=NEVER)
+    def _together(self, first: _Rule, second: _Rule) -> _Rule:
+        return lambda progress, window_end: max(first(progress, window_end), second(progress, window_end))
 
 
 class InOrder(Trigger):
     """Whenever its current part fires. When that part is finished, the next one starts."""
 
-    def _running(self, progress: Progress) -> list[tuple[Trigger, Progress]]:
-        return super()._running(progress)[:1]
+    def _running(self, place: int, done: _Places) -> list[tuple[Trigger, int]]:
+        return super()._running(place, done)[:1]
 
-    def _is_finished(self, progress: Progress) -> bool:
-        return not self._running(progress)
+    def _is_finished(self, place: int, done: _Places) -> bool:
+        return not self._running(place, done)
 
 
 class Repeat(Trigger):
@@ -129,18 +201,20 @@ class Repeat(Trigger):
     def __init__(self, part: Trigger) -> None:
         super().__init__(part)
 
-    def fire(self, progress: Progress, window_end: float, clock: float) -> None:
-        super().fire(progress, window_end, clock)
-        if not self._running(progress):
-            progress.update(self.start())
+    def _fired(self, place: int, done: _Places, is_due: Callable[[_Rule], bool]) -> tuple[_Places, list[int]]:
+        done, restarted = super()._fired(place, done, is_due)
+        if self._running(place, done):
+            return done, restarted
+        own = range(place, place + self._size)
+        return done.difference(own), list(own)
 
-    def _is_finished(self, progress: Progress) -> bool:
+    def _is_finished(self, place: int, done: _Places) -> bool:
         return False
 
 
 class _Until(Trigger):
-    def _is_finished(self, progress: Progress) -> bool:
-        return any(state["done"] for state in progress["parts"])
+    def _is_finished(self, place: int, done: _Places) -> bool:
+        return any(at in done for _, at in self._placed(place))
 
 
 def at_window_end(early: Trigger | None = None, late: Trigger | None = None) -> Trigger:
@@ -150,22 +224,16 @@ def at_window_end(early: Trigger | None = None, late: Trigger | None = None) ->
 
 def flattened(progress: Progress) -> list[tuple]:
     """The progress of a trigger and then of each of its parts, as rows for Spark's state."""
-    own = progress["rows"], None if progress["since"] == NEVER else progress["since"], progress["done"]
-    return [own, *(row for part in progress["parts"] for row in flattened(part))]
-
-
-def merge_progress(first: Progress, second: Progress) -> Progress:
-    """The progress of two sessions that have grown together. A part is finished only if it was in both."""
-    if first["done"] != second["done"]:
-        return second if first["done"] else first
-    return {
-        "rows": first["rows"] + second["rows"],
-        "since": min(first["since"], second["since"]),
-        "done": first["done"],
-        "parts": list(map(merge_progress, first["parts"], second["parts"])),
-    }
+    return [
+        (progress.rows[place], None if since == NEVER else since, place in progress.stage.done)
+        for place, since in enumerate(progress.since)
+    ]
 
 
 def round_up(time: float, step: int) -> float:
     """The first multiple of ``step`` that is not before ``time``."""
-    return time if math.isinf(time) else -(-time // step) * step
+    return time if math.isinf(time) else time + -time % step
+
+
+def _never(progress: Progress, window_end: float) -> float:
+    return NEVER

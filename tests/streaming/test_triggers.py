@@ -60,6 +60,27 @@ def test_when_a_trigger_fires(trigger, expected):
     assert fired == expected
 
 
+def test_nested_parts_are_not_looked_through_again_for_every_window():
+    looks = []
+
+    class Watched(InOrder):
+        def _running(self, *arguments):
+            looks.append(arguments)
+            return super()._running(*arguments)
+
+    trigger, looks_so_far = Watched(AfterCount(1), Repeat(AllOf(AfterCount(2), after(1)))), []
+    for _ in range(3):
+        progress, fired = trigger.start(), []
+        for clock in ARRIVALS:
+            trigger.observe(progress, 1, clock)
+            if trigger.due(progress, WINDOW_END) <= clock:
+                trigger.fire(progress, WINDOW_END, clock)
+                fired.append(clock)
+        assert fired == [1, 3, 11, 26]
+        looks_so_far.append(len(looks))
+    assert 0 < looks_so_far[0] == looks_so_far[-1]
+
+
 def panes_of(spark, folder, firing, rows, waves):
     """``rows`` are (key, event second, arrival second, value). Times come back as seconds."""
     schema = "key long, time timestamp, arrival_time timestamp, value long"
@@ -94,6 +115,14 @@ def test_sessions_grow_merge_and_close_however_the_stream_is_cut(spark, tmp_path
     assert_rows(panes_of(spark, tmp_path, firing, rows, waves), expected)
 
 
+def test_rows_of_one_tick_join_a_session_together_even_from_different_batches(spark, tmp_path):
+    rows = [(1, 15, 15, 1), (1, 1, 17, 2), (1, 8, 17, 4)]
+    firing = Firing(Sessions(10 * SECOND), InOrder(AfterCount(1), AfterCount(5)), 30 * SECOND)
+    # On its own, the row at 1 would open a session whose first count is still to fire.
+    expected = [(1, 15, 25, 16, 0, "EARLY", False, 1, 1), (1, 1, 25, 55, 1, "LATE", True, 6, 7)]
+    assert_rows(panes_of(spark, tmp_path, firing, rows, waves=4), expected)
+
+
 def test_sliding_windows_with_a_null_key_and_a_delayed_watermark(spark, tmp_path):
     rows = [(None, 7, 8, 1), (None, 7, 8, None), (None, 6, 13, 2), (None, 8, 16, 4)]
     firing = Firing(sliding(10 * SECOND, 5 * SECOND), lateness=4 * SECOND, watermark_delay=2 * SECOND)

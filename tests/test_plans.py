@@ -2,11 +2,13 @@
 
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from rillway.jobs.auctions import queries as auctions
 from rillway.jobs.reports import queries as reports
 from rillway.jobs.taxi import queries as taxi
+from rillway.plans.chunks import in_large_tables
 from rillway.plans.lineage import CHECKPOINT_SETTING, materialize, short_lived_tables
 from rillway.plans.sizing import broadcast_if_small
 from tests.comparing import assert_rows
@@ -58,3 +60,10 @@ def test_without_a_hot_key_all_moving_statistics_share_one_shuffle(spark, tiny_d
 
 def test_top_rows_per_key_are_trimmed_before_the_shuffle(spark, tiny_dir, plan_of):
     assert "row_number(), 10, Partial" in plan_of(taxi.trip_samples(spark, tiny_dir))
+
+
+def test_a_task_gathers_only_a_few_megabytes_of_its_rows_at_once():
+    batch = pa.record_batch({"number": range(10_000)})
+    tables = list(in_large_tables(iter([batch] * 300)))
+    assert sum(table.num_rows for table in tables) == 3_000_000
+    assert max(table.nbytes for table in tables) < 5_000_000
