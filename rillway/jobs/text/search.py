@@ -23,9 +23,12 @@ def weigh_words(documents: DataFrame, output: str) -> DataFrame:
     """Write each word of each document with its TF-IDF weight, without smoothing."""
     terms = materialize(_term_frequencies(spread(documents.select("doc_id", "text"))))
     rarity = F.ln(side_value(documents, F.count("*")) / F.col("count")).alias("idf")
+    counts, sizes = observed(
+        terms.groupBy("word").count(), total=F.zeroifnull(F.sum("count")), largest=F.zeroifnull(F.max("count"))
+    )
     # Stored, the vocabulary has its true size for the choice of join, and its counts tell which words are hot.
-    vocabulary = materialize(terms.groupBy("word").count().select("word", "count", rarity))
-    weighted = join_counted(terms, vocabulary, ["word"], "count")
+    vocabulary = materialize(counts.select("word", "count", rarity))
+    weighted = join_counted(terms, vocabulary, ["word"], "count", **sizes.get)
     return write_table(weighted.selectExpr("doc_id", "word", "tf * idf AS tf_idf"), output)
 
 

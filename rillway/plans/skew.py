@@ -82,11 +82,19 @@ def skew_join(
     return _salted_join(many, few, keys, hot_keys(many, keys), how)
 
 
-def join_counted(many: DataFrame, few: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
-    """An inner ``skew_join`` where ``few`` has each key's ``count`` of rows in ``many``, which spares the search."""
+def join_counted(
+    many: DataFrame, few: DataFrame, keys: Sequence[str], count: str, *, total: int, largest: int
+) -> DataFrame:
+    """An inner ``skew_join`` where ``few`` has each key's ``count`` of rows in ``many``, which spares the search.
+
+    The ``total`` and the ``largest`` of the counts tell whether any key is hot. Only then is ``few`` read to find out
+    which, with a filter that reaches the scan.
+    """
     if fits_broadcast(few):
         return many.join(F.broadcast(few.drop(count)), list(keys))
-    return _salted_join(many, few.drop(count), keys, _most_frequent(few, keys, F.col(count)), "inner")
+    usual = max(total // piece_count(few), _least_hot_rows(few))
+    hot = _most_frequent(few.where(F.col(count) > usual), keys, F.col(count)) if largest > usual else None
+    return _salted_join(many, few.drop(count), keys, hot, "inner")
 
 
 def _salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str], hot: DataFrame | None, how: str) -> DataFrame:

@@ -1,13 +1,13 @@
 """The shared session and the folders of sample tables."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from rillway.plans.skew import MIN_BYTES_SETTING, MIN_ROWS_SETTING
-from tests.sessions import local_session, settings
+from tests.sessions import Scan, local_session, scans_in, settings
 
 
 @pytest.fixture(scope="session")
@@ -42,3 +42,20 @@ def hot_keys_split(spark: SparkSession) -> Iterator[None]:
 def either_plan(request: pytest.FixtureRequest) -> None:
     if request.param == "split keys":
         request.getfixturevalue("hot_keys_split")
+
+
+@pytest.fixture
+def scans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list[Scan]:
+    """The file scans in the plans of all that is written or fetched as Arrow during a test, in order."""
+    found, frame = [], type(spark.range(0))
+
+    def noted(action: Callable) -> Callable:
+        def run(rows: DataFrame) -> object:
+            found.extend(scans_in(rows))
+            return action(rows)
+
+        return run
+
+    monkeypatch.setattr(frame, "write", property(noted(frame.write.fget)))
+    monkeypatch.setattr(frame, "toArrow", noted(frame.toArrow))
+    return found

@@ -156,6 +156,22 @@ def test_a_small_vocabulary_is_broadcast_however_many_terms_there_are(spark, tmp
     assert "BroadcastHashJoin" in capsys.readouterr().out
 
 
+def test_without_a_hot_word_the_vocabulary_is_read_only_for_the_join(spark, tmp_path, scans):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        search.weigh_words(table(spark, DOCUMENT, [(1, "few different words", None)]), f"{tmp_path}/out")
+    assert [scan.columns for scan in scans] == [["word"], ["doc_id", "word", "tf"], ["word", "idf"]]
+
+
+def test_weights_with_a_hot_word_and_null_or_repeated_ids(spark, tmp_path, either_plan):
+    odd = [(1, "a b b", None), (1, "a b b", None), (None, "A c", None), (2, None, None), (3, "42", None)]
+    documents = table(spark, DOCUMENT, odd + [(n, "a", None) for n in range(10, 25)])
+    a, b, c = (math.log(20 / holders) for holders in (18, 2, 1))
+    expected = [(1, "a", a / 3), (1, "b", b * 2 / 3)] * 2 + [(None, "a", a / 2), (None, "c", c / 2)]
+    assert_rows(search.weigh_words(documents, f"{tmp_path}/all"), expected + [(n, "a", a) for n in range(10, 25)])
+    assert_rows(search.weigh_words(documents.where("doc_id IN (2, 3)"), f"{tmp_path}/wordless"), [])
+    assert_rows(search.weigh_words(documents.limit(0), f"{tmp_path}/empty"), [])
+
+
 def test_case_mapping_ignores_the_locale(spark, tmp_path):
     locales = spark._jvm.java.util.Locale
     usual = locales.getDefault()

@@ -1,7 +1,10 @@
 """A local session for tests, and small tables in it."""
 
+import io
+import re
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -64,3 +67,16 @@ def failing_once(rows: DataFrame) -> DataFrame:
                 raise OSError("executor lost")
 
     return rows.mapInArrow(relay, rows.schema)
+
+
+class Scan(NamedTuple):
+    location: str
+    columns: list[str]
+
+
+def scans_in(rows: DataFrame) -> list[Scan]:
+    """The file scans in the plan of ``rows`` and in its subqueries."""
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    found = re.findall(r"Location: ([^\n]*).*?ReadSchema: ([^\n]*)", plan.getvalue(), re.DOTALL)
+    return [Scan(location, re.findall(r"(\w+):", schema)) for location, schema in found]
