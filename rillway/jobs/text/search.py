@@ -13,7 +13,7 @@ from rillway.operators.joins import side_value
 from rillway.operators.metrics import Outcome, counter, observed
 from rillway.operators.ranking import top_per_key
 from rillway.plans.lineage import materialize
-from rillway.plans.sizing import spread
+from rillway.plans.sizing import hash_joins_if_small, spread
 from rillway.plans.skew import join_counted
 from rillway.sources.catalog import CatalogTable, Existing
 from rillway.sources.tables import write_table
@@ -29,7 +29,8 @@ def weigh_words(documents: DataFrame, output: str) -> DataFrame:
     # Stored, the vocabulary has its true size for the choice of join, and its counts tell which words are hot.
     vocabulary = materialize(counts.select("word", "count", rarity))
     weighted = join_counted(terms, vocabulary, ["word"], "count", **sizes.get)
-    return write_table(weighted.selectExpr("doc_id", "word", "tf * idf AS tf_idf"), output)
+    with hash_joins_if_small(documents.sparkSession):
+        return write_table(weighted.selectExpr("doc_id", "word", "tf * idf AS tf_idf"), output)
 
 
 def complete_prefixes(documents: DataFrame, output: str, completions: int = 5) -> DataFrame:

@@ -162,6 +162,17 @@ def test_without_a_hot_word_the_vocabulary_is_read_only_for_the_join(spark, tmp_
     assert [scan.columns for scan in scans] == [["word"], ["doc_id", "word", "tf"], ["word", "idf"]]
 
 
+@pytest.mark.parametrize(("partition_size", "join"), [("1m", "ShuffledHashJoin"), ("1b", "SortMergeJoin")])
+def test_terms_are_sorted_only_if_the_vocabulary_is_too_large_to_hash(
+    spark, tmp_path, monkeypatch, capsys, hot_keys_split, partition_size, join
+):
+    monkeypatch.setattr(search, "write_table", lambda rows, path: (rows.collect(), rows.explain()))
+    documents = spark.range(300).selectExpr("id AS doc_id", "'few different words' AS text")
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": partition_size}):
+        search.weigh_words(documents, str(tmp_path))
+    assert join in capsys.readouterr().out.partition("Initial Plan")[0]
+
+
 def test_weights_with_a_hot_word_and_null_or_repeated_ids(spark, tmp_path, either_plan):
     odd = [(1, "a b b", None), (1, "a b b", None), (None, "A c", None), (2, None, None), (3, "42", None)]
     documents = table(spark, DOCUMENT, odd + [(n, "a", None) for n in range(10, 25)])
