Look up exact watermarks only for repeats in deduplicate_event_time

Symptom: deduplicate_event_time put all arrival times of a batch in one order, rereading them many times, and joined every bid to the result twice.
Evidence: For 2.3 million bids it read 40,119,241 rows in 92 stages and shuffled 478 MB, with 73 CPU seconds and 85 MB in the largest task.
Fix: A small table of watermarks per minute of arrival rules out the offers that can't pass again. The exact watermark is worked out within each minute and joined once, to the remaining offers only.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1127 -> 989 s, shuffle 4.70 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 11.96 -> 8.43 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 268 -> 201 MB; at 6 GB of input CPU 3761 -> 2529 s, shuffle 37.00 -> 15.47 GB, spill 0.00 -> 0.00 GB, read 77.50 -> 49.50 GB, longest task 8 -> 15 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1074 -> 874 s, shuffle 4.68 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 11.88 -> 8.38 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 268 -> 201 MB.

@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillway.functions.aggregates import Total
-from rillway.functions.times import NO_TIME, shift
+from rillway.functions.times import MINUTE, NO_TIME, floor_time, shift
 from rillway.operators.batching import number_batches
 from rillway.operators.ordered import running
 from rillway.plans.lineage import materialize
 from rillway.plans.skew import join_back, skew_join
 from rillway.streaming.carry import Stepped, Turn
 from rillway.streaming.feeds import ARRIVAL, Arrivals, without_heartbeats
-from rillway.streaming.flows import Flow
+from rillway.streaming.flows import Flow, Transform
 from rillway.streaming.progress import FAR
 
 
@@ -42,6 +42,9 @@ def deduplicate_by_event_time(
     The watermark that a row meets is the greatest ``time`` of all rows that arrived strictly before it, minus
     ``delay``. Of a key's rows that arrive together, only the earliest can pass. No row is dropped for being late, but
     one without a time is.
+
+    A key's first row passes whatever the watermark, and most repeats are ruled out by the watermark at the end of their
+    minute of arrival. The exact one is looked up only for the keys that are left.
     """
     wait = duration + delay
 
@@ -50,14 +53,12 @@ def deduplicate_by_event_time(
         # The next batch may bring more rows of the newest instant.
         waiting, decided = arrived.where(F.col(ARRIVAL) >= turn.now), arrived.where(F.col(ARRIVAL) < turn.now)
         times = turn.with_carried(decided.select(ARRIVAL, time), "_status = 'newest'")
-        instants = materialize(times.groupBy(ARRIVAL).agg(F.max(time).alias(time)).withColumn("_all", F.lit(0)))
-        met = running(instants, ["_all"], [ARRIVAL], _met=Total("max", time, with_own_row=False))
-        met = materialize(met.select(ARRIVAL, F.coalesce("_met", F.timestamp_micros(F.lit(-FAR))).alias("_met")))
+        watermarks = _Watermarks(times, time)
 
-        fresh = skew_join(decided, met, [ARRIVAL]).withColumn("_batch", F.lit(turn.batch).cast("long"))
+        fresh = watermarks.at_most(decided).withColumn("_batch", F.lit(turn.batch).cast("long"))
         candidates = turn.with_carried(fresh, "_status = 'remembered'")
-        kept = _let_through(candidates, keys, [ARRIVAL, time], time, "_met", wait)
-        newest = instants.agg(F.max(ARRIVAL).alias(ARRIVAL), F.max(time).alias(time))
+        kept = _let_through(candidates, keys, [ARRIVAL, time], time, "_met", wait, watermarks.exactly)
+        newest = watermarks.newest
         status = F.when(shift(time, wait) > newest.select(time).scalar(), "remembered").otherwise("forgotten")
         state = kept.withColumns({"_status": status, "_fresh": F.col("_batch") == turn.batch})
         for name, rows in (("waiting", waiting), ("newest", newest)):
@@ -67,17 +68,56 @@ def deduplicate_by_event_time(
     return Stepped(stream, step, lambda state: state.where("_fresh").select(*without_heartbeats(stream).columns))
 
 
+class _Watermarks:
+    """Gives rows ``_met``, the greatest ``time`` of the ``times`` that arrived strictly before them.
+
+    That is the greater of two running maximums, over the earlier minutes and within the row's own, so the arrivals are
+    never put in one order as a whole.
+    """
+
+    def __init__(self, times: DataFrame, time: str) -> None:
+        self._time, self._so_far = time, Total("max", time, with_own_row=False)
+        self._minute = floor_time(ARRIVAL, MINUTE).alias("_minute")
+        self._instants = materialize(times.groupBy(ARRIVAL).agg(F.max(time).alias(time))).select("*", self._minute)
+        latest = [F.max(ARRIVAL).alias(ARRIVAL), F.max(time).alias(time)]
+        minutes = materialize(self._instants.groupBy("_minute").agg(*latest).withColumn("_all", F.lit(0)))
+        self._minutes = materialize(running(minutes, ["_all"], ["_minute"], _before=self._so_far))
+        self.newest = self._minutes.agg(*latest)
+
+    def at_most(self, rows: DataFrame) -> DataFrame:
+        """With the value at the end of each row's minute, which takes only the small table of minutes."""
+        bounds = self._minutes.select("_minute", F.greatest("_before", self._time).alias("_met"))
+        return skew_join(rows.select("*", self._minute), bounds, ["_minute"]).drop("_minute")
+
+    def exactly(self, rows: DataFrame) -> DataFrame:
+        """With the value at each row's arrival. A row that no time precedes gets the distant past."""
+        before = self._minutes.select("_minute", "_before")
+        within = running(self._instants, ["_minute"], [ARRIVAL], _within=self._so_far).select(ARRIVAL, "_within")
+        placed = skew_join(rows.select("*", self._minute), before, ["_minute"], "left")
+        met = F.greatest("_before", "_within", F.timestamp_micros(F.lit(-FAR)))
+        return materialize(skew_join(placed, within, [ARRIVAL], "left").withColumn("_met", met).select(*rows.columns))
+
+
 def _let_through(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], since: str, clock: str, wait: timedelta
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    since: str,
+    clock: str,
+    wait: timedelta,
+    with_exact_clock: Transform = lambda rows: rows,
 ) -> DataFrame:
     """Each key's first row in ``order``, then the next arrival whose ``clock`` is ``wait`` past its ``since``, etc.
 
     For nearly all keys the first row is the only one, which an aggregate decides. Only the others are walked through.
+    For that choice ``clock`` may be an upper bound, which ``with_exact_clock`` replaces before the walk.
     """
     first = F.min_by(F.struct(*rows.columns), F.struct(*order)).alias("_first")
-    firsts = materialize(rows.groupBy(*keys).agg(first, F.max(clock).alias("_last")).select("_first.*", "_last"))
-    returns = F.col("_last") >= shift(since, wait)
-    returning = join_back(rows, materialize(firsts.where(returns).select(*keys)), keys)
+    totals = rows.groupBy(*keys).agg(first, F.max(clock).alias("_last"), F.max(ARRIVAL).alias("_last_arrival"))
+    returns = (F.col("_last_arrival") > F.col(ARRIVAL)) & (F.col("_last") >= shift(since, wait))
+    firsts = totals.select("_first.*", "_last", "_last_arrival")
+    firsts = materialize(firsts.select(*rows.columns, returns.alias("_returns")))
+    returning = join_back(rows, materialize(firsts.where("_returns").select(*keys)), keys)
     per_arrival = materialize(returning.groupBy(*keys, ARRIVAL).agg(first).select("_first.*"))
-    runs = number_batches(per_arrival, keys, [ARRIVAL], wait=wait, clock=clock, since=since)
-    return firsts.where(~returns).drop("_last").unionByName(runs.where("opens_batch").select(*rows.columns))
+    runs = number_batches(with_exact_clock(per_arrival), keys, [ARRIVAL], wait=wait, clock=clock, since=since)
+    return firsts.where("NOT _returns").drop("_returns").unionByName(runs.where("opens_batch").select(*rows.columns))
