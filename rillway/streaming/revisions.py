@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from rillway.functions.columns import named
 from rillway.functions.times import micros
 from rillway.operators.windows import Windows
-from rillway.plans.lineage import cached
+from rillway.plans.lineage import cached, materialize
+from rillway.plans.sizing import fits_broadcast, sized_by_count
 from rillway.plans.skew import join_on_equal
 from rillway.streaming.feeds import END_OF_STREAM, without_heartbeats
 from rillway.streaming.flows import Flow, Transform
@@ -70,7 +71,8 @@ class Revised(Flow):
     batch touched, and its rows replace those published for these scopes. Nothing is held in memory between batches.
 
     Without ``merge`` the rows themselves are stored. If the report gives the same result when run on its own results
-    for parts of the rows, as a search for maximums does, it ``condenses`` each batch before that.
+    for parts of the rows, as a search for maximums does, it ``condenses`` each batch before that. For a report that
+    ``rereads`` its input, the totals of the touched scopes are looked up once and stored for the length of the batch.
     """
 
     rows: DataFrame
@@ -79,6 +81,7 @@ class Revised(Flow):
     keys: Sequence[str] = ()
     merge: Mapping[str, str] = field(default_factory=dict)
     condenses: bool = False
+    rereads: bool = False
 
     def compute(self) -> DataFrame:
         rows = without_heartbeats(self.rows)
@@ -95,17 +98,22 @@ class Revised(Flow):
     def reviser(self, out: Output, results: str) -> "Reviser":
         spark, path = self.rows.sparkSession, out.path("totals")
         if self.merge:
-            return Reviser(MergedTable(spark, path, self.keys, self.merge), self.report, self.scope, results)
-        return Reviser(BatchTable(spark, path, self.scope.columns[0]), self.report, self.scope, results)
+            totals = MergedTable(spark, path, self.keys, self.merge)
+        else:
+            totals = BatchTable(spark, path, self.scope.columns[0])
+        return Reviser(totals, self.report, self.scope, results, self.rereads)
 
 
 class Reviser:
     """Adds batches to ``totals``, and with each of them brings ``report(totals)`` up to date in ``results``."""
 
-    def __init__(self, totals: BatchTable, report: Transform, scope: Scope | SlidingScope, results: str) -> None:
+    def __init__(
+        self, totals: BatchTable, report: Transform, scope: Scope | SlidingScope, results: str, rereads: bool = False
+    ) -> None:
         self._totals = totals
         self._report = report
         self._scope = scope
+        self._rereads = rereads
         self.results = UpsertTable(totals.spark, results, scope.columns)
 
     def add(self, batch: int, rows: DataFrame) -> None:
@@ -113,8 +121,9 @@ class Reviser:
         if not self._totals.has_batches(batch - 1):
             self.results.add(batch, self._report(self._totals.read()))
             return
-        touched = self.touched_by(batch)
-        revised = self._report(self._totals.read(among=self._scope.needed_for(touched)))
+        touched = _stored_unless_small(self.touched_by(batch))
+        needed = self._totals.read(among=self._scope.needed_for(touched))
+        revised = self._report(materialize(needed) if self._rereads else needed)
         self.results.add(batch, self._scope.complete(revised, touched), cleared=touched)
 
     def touched_by(self, batch: int) -> DataFrame:
@@ -156,3 +165,8 @@ class Timed(Flow):
             fired.add(batch, pending.read(batch, among=changed).where(due <= now), cleared=changed)
 
         return LiveResult(out.each_batch(self.timers.rows, handle), fired.read)
+
+
+def _stored_unless_small(scopes: DataFrame) -> DataFrame:
+    """A revision uses its scopes several times, and would read the whole batch for each use."""
+    return scopes if fits_broadcast(scopes) else sized_by_count(materialize(scopes))

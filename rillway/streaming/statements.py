@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rillway.functions.times import shift
 from rillway.operators.sessions import tag_sessions
 from rillway.operators.sql import run_sql
 from rillway.operators.windows import assign_windows, sliding
@@ -43,14 +44,17 @@ def windowed_sql(stream: Stream, name: str, sql: str, keys: Sequence[str] = ())
         if kind == "SESSION":
             bounds = {"session_start": "window_start", "session_end": "window_end"}
             rows = tag_sessions(rows, keys, time, durations[0]).withColumnsRenamed(bounds)
+        else:
+            rows = rows.withColumn("window_end", shift("window_start", durations[-1]))
         return run_sql(plain, {name: rows})
 
     if kind != "SESSION":
-        placed = assign_windows(stream, time, sliding(durations[-1], durations[0]))
+        # A window's end follows from its start, so it is neither stored nor carried through the lookups.
+        placed = assign_windows(stream, time, sliding(durations[-1], durations[0])).drop("window_end")
         return Revised(placed, report, Scope(["window_start", *keys]))
     if not keys:
         raise ValueError("sessions need keys")
-    return Revised(stream, report, Scope(keys))
+    return Revised(stream, report, Scope(keys), rereads=True)
 
 
 def limited_sql(stream: Arrivals, name: str, sql: str, tiebreak: Sequence[str] = ()) -> Flow:

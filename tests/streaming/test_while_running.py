@@ -121,6 +121,18 @@ def test_sql_sessions_one_gap_apart_are_separate_until_a_late_bid_joins_them(run
     assert_rows(send(bid(9, made=150, arrived=9000)).read(), [(7, utc(0), utc(600), 3, 9)])
 
 
+def test_sql_sessions_are_revised_from_one_lookup_whatever_the_rows(hot_keys_split, running, scans):
+    send = running(BID, lambda bids, out: live.query_bid_windows(bids, live.BIDS_PER_SESSION).publish(out))
+    no_auction, no_time = (None, *bid(None, 0)[1:]), (7, 1, 99, None, utc(0), None)
+    send(bid(1, 0), (8, *bid(5, 0)[1:]), no_auction)
+    scans.clear()
+    job = send(bid(2, 100), bid(2, 100), no_auction, no_time)
+    # One scan finds the auctions of the batch, and the other their bids.
+    assert sum("/totals/" in scan.location for scan in scans) == 2
+    sessions = [(7, utc(0), utc(400), 3, 2), (8, utc(0), utc(300), 1, 5), (None, utc(0), utc(300), 2, None)]
+    assert_rows(job.read(), sessions)
+
+
 def test_hopping_sql_windows_allow_any_aggregate_and_only_one_window(spark):
     bids = table(spark, BID, [bid(1, 0), bid(1, 70), bid(2, 70)])
     hop = "(date_time, INTERVAL 1 MINUTE, INTERVAL 2 MINUTE)"

@@ -10,7 +10,7 @@ from rillway.jobs.reports import queries as reports
 from rillway.jobs.taxi import queries as taxi
 from rillway.plans.chunks import in_large_tables
 from rillway.plans.lineage import CHECKPOINT_SETTING, materialize, short_lived_tables
-from rillway.plans.sizing import broadcast_if_small
+from rillway.plans.sizing import broadcast_if_small, sized_by_count
 from tests.comparing import assert_rows
 from tests.sessions import settings
 
@@ -48,6 +48,13 @@ def test_a_broadcast_needs_a_small_size(spark, plan_of):
             assert ("Broadcast" in plan_of(joined)) == broadcast
 
 
+def test_a_table_that_is_small_only_on_disk_is_not_broadcast(spark, plan_of):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 100_000}):
+        for rows, broadcast in ((10, True), (10_000, False)):
+            joined = spark.range(10**9).join(sized_by_count(materialize(spark.range(rows))), "id")
+            assert ("Broadcast" in plan_of(joined)) == broadcast
+
+
 def test_report_parameters_and_column_choices_reach_the_scan(spark, tiny_dir, plan_of):
     plan = plan_of(reports.high_returners(spark, tiny_dir), "formatted")
     assert "EqualTo(l_returnflag,R)" in plan and "GreaterThanOrEqual(l_shipdate,2000-01-01" in plan
